@@ -87,6 +87,8 @@ def call_threshold_sweep(
         partial(_grace_needed, blocks, attempts, rules),
         partial(_tolerance_needed, blocks, attempts, rules, thresholds),
     )
-    limit = blocks.select(F.lit(1).alias("rows"), calls.handling_delay().alias("needed_seconds"))
+    # A block without a delay never breaches.
+    delay = F.coalesce(calls.handling_delay(), F.lit(float("-inf")))
+    limit = blocks.select(F.lit(1).alias("rows"), delay.alias("needed_seconds"))
     needs = zip(calls.BLOCK_FINDINGS, (grace, tolerance, limit))
     return combine_findings({name: _count_failures(rows, thresholds) for name, rows in needs})
