@@ -23,12 +23,7 @@ from afterdesk.functions.times import (
     seconds_between,
 )
 from afterdesk.operators.joins import without_match
-from afterdesk.operators.temporal import (
-    Events,
-    event_days_within,
-    first_event_within,
-    interval_join,
-)
+from afterdesk.operators.temporal import Events, first_event_within, interval_join, split_by_day
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import BLOCKS, CALLS, require_columns
 
@@ -141,8 +136,7 @@ def callback_slots(promises: DataFrame, calls: Events, tolerance: Column | int)
     opens = midnight + minutes(F.greatest(promised - tolerance, F.lit(0)))
     shuts = midnight + minutes(F.least(promised + tolerance + 1, F.lit(MINUTES_PER_DAY)))
     return (
-        promises.where(promised.isNotNull() & (handled <= closed))
-        .withColumn("_slot_day", F.explode(event_days_within(calls, handled, closed)))
+        split_by_day(promises.where(promised.isNotNull()), calls, handled, closed, "_slot_day")
         .withColumn("slot_start", F.greatest(opens, handled))
         .withColumn("slot_end", F.least(just_before(shuts), closed))
         .where(F.col("slot_start") <= F.col("slot_end"))

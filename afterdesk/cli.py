@@ -13,6 +13,7 @@ from afterdesk import jobs, scratch
 from afterdesk.folders import Folder
 from afterdesk.rules import Rules, StatusRule
 from afterdesk.session import build_session
+from afterdesk.sinks.csv_report import write_csv_report
 from afterdesk.sinks.datasets import write_dataset
 from afterdesk.streaming.callbacks import OpenCallbackMonitor
 from afterdesk.streaming.cancellations import CancelledCallMonitor
@@ -63,6 +64,7 @@ def _build_parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help="folder that holds the input tables")
     source.add_argument("--files", metavar="KIND=PATH", help="uploaded files", **repeatable)
     run.add_argument("--output", help="folder for the results; without it they are only printed")
+    run.add_argument("--csv", action="store_true", help="also write the result as Windows-1251 CSV")
 
     watch = commands.add_parser("watch", parents=[shared], help="process new exports in an inbox")
     watch.add_argument("monitor", choices=MONITORS)
@@ -107,6 +109,8 @@ def _prepare_run(arguments: argparse.Namespace) -> Callable[[SparkSession], Data
     parameters, settings = inspect.signature(job).parameters, _settings(job, arguments)
     if arguments.files and "source" not in parameters:
         raise UsageError(f"{arguments.job} reads loaded tables; name them with --data")
+    if arguments.csv and not arguments.output:
+        raise UsageError("--csv needs --output")
     files: dict[str, list[str]] = {}
     for kind, path in arguments.files:
         files.setdefault(kind, []).append(path)
@@ -114,11 +118,14 @@ def _prepare_run(arguments: argparse.Namespace) -> Callable[[SparkSession], Data
 
     def run(spark: SparkSession) -> DataFrame:
         if "output_dir" in parameters:
-            return job(spark, source, arguments.output, **settings)
-        result = job(spark, source, **settings)
-        if not arguments.output:
-            return result
-        return write_dataset(result, Folder(spark, arguments.output), arguments.job)
+            result = job(spark, source, arguments.output, **settings)
+        else:
+            result = job(spark, source, **settings)
+            if arguments.output:
+                result = write_dataset(result, Folder(spark, arguments.output), arguments.job)
+        if arguments.csv:
+            write_csv_report(result, Folder(spark, arguments.output), f"{arguments.job}_csv")
+        return result
 
     return run
 

@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from afterdesk.functions.times import parse_timestamp_lenient
 from afterdesk.rules import DAY_FIRST, DEFAULT_RULES
 
-_ANY_SPACE = r"\p{IsWhite_Space}"
-_DAY_MONTH = r"[0-9]{2}\.[0-9]{2}"
-_TIME_IN_TEXT = rf"{_DAY_MONTH}(?:\.[0-9]{{4}})?{_ANY_SPACE}[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
-_YEARLESS_DATE = rf"\A{_DAY_MONTH}(?={_ANY_SPACE})"
+_TIME_IN_TEXT = r"\d\d\.\d\d(?:\.\d{4})?\p{IsWhite_Space}\d\d:\d\d:\d\d"
 
 # A promise reads "<marker> в HH:MM": three characters of any kind, then five of clock time.
 _PROMISE_GAP = 3
@@ -36,20 +33,21 @@ def extract_datetime_text(text: Column) -> Column:
 
 def lacks_year(time_text: Column) -> Column:
     """Whether a piece found by :func:`extract_datetime_text` is the form without a year."""
-    return time_text.rlike(_YEARLESS_DATE)
+    return F.length(time_text) == len("dd.MM HH:mm:ss")
 
 
 def complete_year(time_text: Column, year: Column | int = DEFAULT_RULES.default_year) -> Column:
     """Insert ``year`` into a piece that lacks one, and leave the others as they are."""
-    digits = F.lpad(F.lit(year).cast("string"), 4, "0")
-    return F.regexp_replace(time_text, F.lit(_YEARLESS_DATE), F.concat(F.lit("$0."), digits))
+    year_text = F.concat(F.lit("."), F.lpad(F.lit(year).cast("string"), 4, "0"))
+    completed = F.overlay(time_text, year_text, len("dd.MM") + 1, 0)
+    return F.when(lacks_year(time_text), completed).otherwise(time_text)
 
 
 def parse_message_time(
     time_text: Column, year: Column | int = DEFAULT_RULES.default_year
 ) -> Column:
     """The time that an extracted piece spells, in ``year`` if it names none."""
-    spaced = F.regexp_replace(complete_year(time_text, year), _ANY_SPACE, " ")
+    spaced = F.overlay(complete_year(time_text, year), F.lit(" "), DAY_FIRST.index(" ") + 1)
     return parse_timestamp_lenient(spaced, [DAY_FIRST])
 
 

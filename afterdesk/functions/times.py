@@ -7,32 +7,27 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from afterdesk.rules import DEFAULT_RULES
+from afterdesk.rules import DEFAULT_RULES, YEAR_FIRST
 
 MINUTES_PER_DAY = 24 * 60
 
-_FIELD_PATTERNS = {
-    "yyyy": "(?!0000)[0-9]{4}",
-    "MM": "[0-9]{2}",
-    "dd": "[0-9]{2}",
-    "HH": "[0-9]{2}",
-    "mm": "[0-9]{2}",
-    "ss": "[0-9]{2}",
-}
+_FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
 
 
 def _rewrite_as_iso(text: Column, layout: str) -> Column:
-    """``text`` with its fields in ISO order if it has exactly the shape of ``layout``."""
-    pieces = re.split(f"({'|'.join(_FIELD_PATTERNS)})", layout)
-    if not {"yyyy", "MM", "dd"} <= set(pieces):
+    """``text`` in ISO order if it has the shape of ``layout``, and otherwise text that is no time.
+
+    A single replacement reads ``text`` once, however costly that is to compute.
+    """
+    fields = _FIELD.findall(layout)
+    if not {"yyyy", "MM", "dd"} <= set(fields):
         raise ValueError(f"time layout {layout!r} must contain yyyy, MM and dd")
-    shape = "".join(_FIELD_PATTERNS.get(piece) or re.escape(piece) for piece in pieces)
-    fields = [
-        F.substring(text, layout.index(name) + 1, len(name)) if name in pieces else F.lit("00")
-        for name in _FIELD_PATTERNS
-    ]
-    iso = F.concat_ws(" ", F.concat_ws("-", *fields[:3]), F.concat_ws(":", *fields[3:]))
-    return F.when(text.rlike(rf"\A{shape}\z"), iso)
+    patterns = {name: "(" + r"\d" * len(name) + ")" for name in fields}
+    patterns["yyyy"] = "(?!0000)" + patterns["yyyy"]
+    groups = {name: f"${number}" for number, name in enumerate(fields, 1)}
+    shape = "".join(patterns.get(piece) or re.escape(piece) for piece in _FIELD.split(layout))
+    iso = _FIELD.sub(lambda field: groups.get(field[0], "00"), YEAR_FIRST)
+    return F.regexp_replace(text, rf"(?s)\A(?: *{shape} *\z|.*)", iso)
 
 
 def parse_timestamp_lenient(
@@ -44,8 +39,7 @@ def parse_timestamp_lenient(
     characters. ``try_to_timestamp`` is avoided because it passes through the session's zone and
     would shift times that fall into a daylight-saving gap.
     """
-    trimmed = F.trim(text)
-    readings = [_rewrite_as_iso(trimmed, layout).try_cast("timestamp_ntz") for layout in layouts]
+    readings = [_rewrite_as_iso(text, layout).try_cast("timestamp_ntz") for layout in layouts]
     return F.coalesce(*readings)
 
 

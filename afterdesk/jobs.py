@@ -23,6 +23,7 @@ from afterdesk.plans.cards.matching import (
     invalid_key_recovery,
     mistyped_txn_id_candidates,
     status_case_matrix,
+    statuses_citing_another_card,
 )
 from afterdesk.plans.control.backfill import backfill_daily_audits
 from afterdesk.plans.control.control_run import run_all_audits
@@ -70,6 +71,7 @@ from afterdesk.plans.messages.checks import (
     sms_eligible_cases,
     sms_findings_from_phone_format,
     sms_per_case_check,
+    undelivered_sms,
 )
 from afterdesk.plans.messages.texts import parse_sms_texts, sms_template_coverage, sms_year_repair
 from afterdesk.plans.models.clusters import agent_behaviour_clusters
@@ -77,6 +79,7 @@ from afterdesk.plans.models.forecast import block_volume_forecast
 from afterdesk.plans.models.linkage import orphan_status_case_linkage
 from afterdesk.plans.models.promises import unmarked_callback_promises
 from afterdesk.plans.models.risks import call_failure_risk, sla_breach_risk
+from afterdesk.plans.quality.block_times import impossible_block_times
 from afterdesk.plans.quality.deliveries import export_delivery_report
 from afterdesk.plans.quality.profile import source_column_profile
 from afterdesk.plans.quality.time_texts import validate_time_texts
@@ -127,6 +130,7 @@ __all__ = [
     "ingest_block_workbooks",
     "ingest_call_workbooks",
     "validate_export_files",
+    "impossible_block_times",
     "export_delivery_report",
     "source_column_profile",
     "validate_time_texts",
@@ -140,11 +144,13 @@ __all__ = [
     "card_status_at_case_time",
     "warm_card_ageing",
     "status_case_matrix",
+    "statuses_citing_another_card",
     "invalid_key_recovery",
     "mistyped_txn_id_candidates",
     "sms_eligible_cases",
     "sms_count_check",
     "sms_per_case_check",
+    "undelivered_sms",
     "sms_findings_from_phone_format",
     "parse_sms_texts",
     "sms_year_repair",

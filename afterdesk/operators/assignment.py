@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from afterdesk import scratch
 from afterdesk.functions.times import from_micros, to_micros
 from afterdesk.operators.joins import join_on, with_match, without_match
-from afterdesk.operators.running import SLICE, cut_into_slices, find_hot_keys, split_hot_rows
+from afterdesk.operators.running import (
+    SLICE,
+    cut_into_slices,
+    find_hot_keys,
+    one_task_per_slice,
+    split_hot_rows,
+)
 from afterdesk.operators.temporal import Events
 
 # The sweep travels with the task, so executors need not have the package installed.
@@ -28,8 +34,8 @@ def _serve(steps: Iterable[tuple]) -> list[list]:
     Returns ``[time of the event taken, whether any event fitted]`` for each claim in order.
     """
     outcomes, fresh, waiting = [], [], []
-    for _, at, end in steps:
-        if end is not None:
+    for _, is_event, at, end in steps:
+        if not is_event:
             fresh.append((end, len(outcomes)))
             outcomes.append([None, False])
             continue
@@ -51,11 +57,15 @@ def _sweep_partition(
     """Serve every timeline of a sorted partition. Events stream through; claims are kept."""
     claims = []
 
+    def values(column: pa.Array) -> list:
+        return column.to_numpy(zero_copy_only=False).tolist()
+
     def steps() -> Iterator[tuple]:
         for batch in batches:
             claims.append(batch.filter(batch["_end"].is_valid()))
-            cells = zip(*(batch[name].to_pylist() for name in cell))
-            yield from zip(cells, batch["_at"].to_pylist(), batch["_end"].to_pylist())
+            cells = zip(*(values(batch[name].cast(pa.string())) for name in cell))
+            facts = (batch["_is_event"], batch["_at"], batch["_end"].fill_null(0))
+            yield from zip(cells, *map(values, facts))
 
     timelines = groupby(steps(), key=itemgetter(0))
     outcomes = [outcome for _, timeline in timelines for outcome in _serve(timeline)]
@@ -67,7 +77,8 @@ def _sweep_partition(
 
 def _sweep(timeline: DataFrame, cell: Sequence[str], order: Sequence[str]) -> DataFrame:
     schema = f"{timeline.schema.toNullable().toDDL()}, _taken bigint, _fitted boolean"
-    in_order = timeline.repartition(*cell).sortWithinPartitions(*cell, *order)
+    spread = one_task_per_slice(timeline) if SLICE in cell else timeline.repartition(*cell)
+    in_order = spread.sortWithinPartitions(*cell, *order)
     return in_order.mapInArrow(partial(_sweep_partition, cell=list(cell)), schema)
 
 

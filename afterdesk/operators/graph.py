@@ -49,7 +49,7 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with a ``label`` that it shares with exactly the nodes of its component.
 
-    Every pass contracts neighbouring nodes into one and drops the edges inside them. The graph
+    Every pass merges neighbouring nodes into one and drops the edges inside them. The graph
     shrinks geometrically, so the passes together cost little more than the first.
     """
     edges = scratch.materialize(edges)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from afterdesk import scratch
+from afterdesk.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.afterdesk.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
@@ -81,8 +82,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     At most one key per shuffle partition is returned, heaviest first; any other key then holds no
     more than an even share of the rows. The answer affects speed only, never a result.
     """
-    conf = rows.sparkSession.conf
-    hot_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    spark = rows.sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     heaviest = (
         rows.select(*keys)
@@ -91,7 +92,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         .count()
         .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"))
-        .limit(int(conf.get("spark.sql.shuffle.partitions")))
+        .limit(shuffle_partitions(spark))
     )
     return [row.key_hash for row in heaviest.collect()]
 
@@ -118,6 +119,11 @@ def cut_into_slices(
     )
 
 
+def one_task_per_slice(rows: DataFrame) -> DataFrame:
+    """Partition by ``SLICE`` itself; hashing it would put several slices into some tasks."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -161,7 +167,7 @@ def _run_in_slices(
     )
     seed_first = Window.partitionBy(*keys, SLICE).orderBy(F.asc_nulls_first(_POSITION))
     return (
-        sliced.unionByName(seeds, allowMissingColumns=True)
+        one_task_per_slice(sliced.unionByName(seeds, allowMissingColumns=True))
         .withColumns({name: spec.over(seed_first, F.col(name)) for name, spec in columns.items()})
         .where(F.col(_POSITION).isNotNull())
         .drop(SLICE, _POSITION)

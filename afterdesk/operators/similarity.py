@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterdesk.operators.joins import join_on
+from afterdesk.session import shuffle_partitions
 
 # Deletion variants grow with a power of the length, so longer texts are matched by segments.
 _LONGEST_BY_DELETION = 32
 
 
+def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
+    # Size estimates ignore how far ``explode`` multiplies rows, so a broadcast is ruled out.
+    return join_on(left, right.hint("merge"), ["_signature"]).drop("_signature")
+
+
 def _deletion_signatures(texts: DataFrame, column: str, edits: int) -> DataFrame:
     """What is left of each text after up to ``edits`` deletions; near texts share such a rest."""
     rest, cut = F.col("_rest"), F.col("_cut")
@@ -48,23 +54,24 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int) ->
     Both inputs have a single text column, and the two names differ.
     """
     (left_text,), (right_text,) = left.columns, right.columns
+    partitions = shuffle_partitions(left.sparkSession)
 
     def signatures(texts: DataFrame, column: str, slack: int) -> DataFrame:
-        distinct = texts.dropna().distinct()
+        # The texts are few but each yields many rows, so their partitions must not be coalesced.
+        distinct = texts.dropna().distinct().repartition(partitions, column)
         short = distinct.where(F.length(column) <= _LONGEST_BY_DELETION + slack)
         long = distinct.where(F.length(column) > _LONGEST_BY_DELETION - slack)
         by_deletion = _deletion_signatures(short, column, max_distance)
         return by_deletion.unionByName(_segment_signatures(long, column, max_distance, slack))
 
-    candidates = join_on(
-        signatures(left, left_text, max_distance), signatures(right, right_text, 0), ["_signature"]
-    )
-    return (
-        candidates.select(left_text, right_text)
-        .withColumn("distance", F.levenshtein(left_text, right_text))
-        .where(F.col("distance") <= max_distance)
-        .distinct()
+    candidates = _sharing_a_signature(
+        signatures(left, left_text, max_distance), signatures(right, right_text, 0)
     )
+    # A close pair shares many signatures. Measuring aggregated values keeps the optimizer from
+    # moving the distance into the join, where it would be computed once for each.
+    distance = F.levenshtein(F.first(left_text), F.first(right_text)).alias("distance")
+    pairs = candidates.groupBy(left_text, right_text).agg(distance)
+    return pairs.where(F.col("distance") <= max_distance)
 
 
 def typing_slip_join(
@@ -91,5 +98,4 @@ def typing_slip_join(
 
     typed = signed(left, left_id, [*blanked, *swapped])
     meant = signed(right, right_id, [*blanked, digits])
-    pairs = join_on(typed, meant, ["_signature"]).drop("_signature")
-    return pairs.where(F.col(left_id) != F.col(right_id))
+    return _sharing_a_signature(typed, meant).where(F.col(left_id) != F.col(right_id))

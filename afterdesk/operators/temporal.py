@@ -24,6 +24,7 @@ from afterdesk.operators.running import (
 
 _AT = "_at"
 _PROBE = "_probe"
+_LONG_WINDOW_DAYS = 7
 
 
 @dataclass(frozen=True)
@@ -112,17 +113,31 @@ def count_events_within(
     )
 
 
-def event_days_within(events: Events, start: Column, end: Column) -> Column:
-    """The dates from ``start`` to ``end`` on which any event at all happened, as an array.
+def split_by_day(
+    rows: DataFrame, events: Events, start: Column, end: Column, name: str
+) -> DataFrame:
+    """Repeat each row for the dates from ``start`` to ``end`` on which it could meet an event.
 
-    Windows are cut into days with this calendar instead of ``sequence``, so that a placeholder end
-    such as the year 9999 costs nothing. One number per calendar day is collected.
+    A long window takes only the dates on which any event at all happened, so that a placeholder
+    end such as the year 9999 costs little. For that, one number per calendar day is collected.
     """
-    days = events.matchable().select(F.unix_date(F.col(events.time).cast("date"))).distinct()
-    calendar = np.array(sorted(day for (day,) in days.collect()), dtype=np.int32)
-    first, last = F.unix_date(start.cast("date")), F.unix_date(end.cast("date"))
-    inside = F.filter(F.lit(calendar), lambda day: day.between(first, last))
-    return F.transform(inside, lambda day: F.date_from_unix_date(day))
+
+    def day_number(time: Column) -> Column:
+        return F.unix_date(time.cast("date"))
+
+    event_days = events.rows.select(day_number(F.col(events.time))).distinct().collect()
+    calendar = np.array([day for (day,) in event_days if day is not None], dtype=np.int32)
+    first, last = F.col("_first_day"), F.col("_last_day")
+    days = F.when(last - first < _LONG_WINDOW_DAYS, F.sequence(first, last)).otherwise(
+        F.filter(F.lit(calendar), lambda day: day.between(first, last))
+    )
+    return (
+        rows.where(start <= end)
+        .withColumns({"_first_day": day_number(start), "_last_day": day_number(end)})
+        .withColumn(name, F.explode(days))
+        .withColumn(name, F.date_from_unix_date(name))
+        .drop("_first_day", "_last_day")
+    )
 
 
 def interval_join(rows: DataFrame, events: Events, start: Column, end: Column) -> DataFrame:
@@ -134,11 +149,8 @@ def interval_join(rows: DataFrame, events: Events, start: Column, end: Column) -
     day, time = F.col("_day"), F.col(events.time)
     first_hour = F.when(day == start.cast("date"), F.hour(start)).otherwise(0)
     last_hour = F.when(day == end.cast("date"), F.hour(end)).otherwise(23)
-    hourly_rows = (
-        rows.where(start <= end)
-        .withColumn("_day", F.explode(event_days_within(events, start, end)))
-        .withColumn("_hour", F.explode(F.sequence(first_hour, last_hour)))
-    )
+    daily_rows = split_by_day(rows, events, start, end, "_day")
+    hourly_rows = daily_rows.withColumn("_hour", F.explode(F.sequence(first_hour, last_hour)))
     hourly_events = events.matchable().withColumns(
         {"_day": time.cast("date"), "_hour": F.hour(time)}
     )

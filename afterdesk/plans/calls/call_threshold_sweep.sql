@@ -11,7 +11,8 @@ WITH thresholds AS (
     SELECT 'missing_callback', threshold_minutes, operation_id, EXISTS (
         SELECT 1 FROM exclude_phone_prefix c
         WHERE c.phone IS NOT DISTINCT FROM b.phone AND started_at BETWEEN handled_at AND closed_at
-            AND abs(hour(started_at) * 60 + minute(started_at) - promised_minute) <= threshold_minutes
+            AND abs(hour(started_at) * 60 + minute(started_at) - promised_minute)
+                <= threshold_minutes
     )
     FROM callback_required b, thresholds
 ), checked AS (

@@ -9,5 +9,6 @@ WITH promises AS (
 SELECT p.operation_id, p.phone, p.handled_at, p.due_at, c.started_at AS called_at,
     (epoch_us(c.started_at) - epoch_us(p.due_at)) / 1e6 AS offset_seconds,
     coalesce(abs(offset_seconds) <= 600, false) AS on_time
-FROM promises p LEFT JOIN exclude_phone_prefix c ON c.phone = p.phone AND c.started_at >= p.handled_at
+FROM promises p
+LEFT JOIN exclude_phone_prefix c ON c.phone = p.phone AND c.started_at >= p.handled_at
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY abs(offset_seconds), c.started_at) = 1

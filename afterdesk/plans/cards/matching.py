@@ -7,7 +7,7 @@ from afterdesk import scratch
 from afterdesk.audits import status
 from afterdesk.functions.free_text import last_cited_id
 from afterdesk.functions.identifiers import card_ending
-from afterdesk.operators.joins import flag_match, join_on, look_up, with_match
+from afterdesk.operators.joins import flag_match, join_on, look_up, with_match, without_match
 from afterdesk.operators.similarity import typing_slip_join
 from afterdesk.plans.inputs import read_latest_statuses
 from afterdesk.rules import DEFAULT_RULES, Rules
@@ -38,6 +38,28 @@ def status_case_matrix(
     )
 
 
+def statuses_citing_another_card(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Find latest statuses whose transaction id leads only to cases about some other card.
+
+    The status audit matches on the id alone, so it passes or faults these on a stranger's verdict.
+    ``masked_pan`` is the smallest mask among the cited cases; those without a mask prove nothing.
+    """
+    masks = read_table(spark, data_dir, CASES).select("txn_id", "masked_pan").dropna()
+    latest = read_latest_statuses(spark, data_dir, rules)
+    cited = join_on(
+        latest.select("pan", "src_order", "changed_at", "new_status", "txn_id"),
+        masks.groupBy("txn_id").agg(F.min("masked_pan").alias("masked_pan")),
+        ["txn_id"],
+    )
+    return without_match(
+        cited.withColumn("ending", card_ending(F.trim("pan"))),
+        masks.withColumn("ending", card_ending(F.trim("masked_pan"))),
+        ["txn_id", "ending"],
+    ).drop("ending")
+
+
 def invalid_key_recovery(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -1,5 +1,5 @@
 SELECT new_status, card_state, fraud_flag,
-    CASE WHEN breaks_rule THEN 'mismatch' WHEN NOT breaks_rule THEN 'ok' ELSE 'no_rule' END AS verdict,
+    CASE breaks_rule WHEN true THEN 'mismatch' WHEN false THEN 'ok' ELSE 'no_rule' END AS verdict,
     count(*) AS pairs, count(DISTINCT pan) AS cards
 FROM judged_pairs
 GROUP BY ALL

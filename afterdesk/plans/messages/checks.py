@@ -7,10 +7,10 @@ from afterdesk import scratch
 from afterdesk.audits import sms
 from afterdesk.functions.identifiers import normalize_phone, phone_digits
 from afterdesk.functions.times import minutes
-from afterdesk.operators.joins import flag_match, with_match, without_match
+from afterdesk.operators.joins import flag_match, join_on, with_match, without_match
 from afterdesk.operators.shaping import union_labelled
 from afterdesk.operators.temporal import Events, first_event_within
-from afterdesk.rules import DEFAULT_RULES, NO_CASE, NO_SMS, Rules
+from afterdesk.rules import DEFAULT_RULES, DELIVERED, NO_CASE, NO_SMS, Rules
 from afterdesk.schemas import CASES, MESSAGES
 from afterdesk.sources.tables import read_table
 
@@ -67,6 +67,28 @@ def sms_per_case_check(
     return checked.select(*_OWED, verdict.alias("verdict"), "sent_at")
 
 
+def undelivered_sms(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, delivered: str = DELIVERED
+) -> DataFrame:
+    """Find eligible cases that pass the SMS audit only on messages that never reached the phone.
+
+    Each comes with the number of ``messages`` to its phone and the time of the last of them.
+    """
+    unreached_phones = (
+        sms.parse_messages(read_table(spark, data_dir, MESSAGES), rules)
+        .groupBy("phone")
+        .agg(
+            F.count("*").alias("messages"),
+            F.max("created_at").alias("last_sent"),
+            F.count_if(F.col("gateway_state") == delivered).alias("arrived"),
+        )
+        .where(F.col("arrived") == 0)
+        .drop("arrived")
+    )
+    owed = sms.eligible_cases(read_table(spark, data_dir, CASES), rules).select(*_OWED)
+    return join_on(owed, unreached_phones, ["phone"], match_nulls=rules.match_null_keys)
+
+
 def sms_findings_from_phone_format(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

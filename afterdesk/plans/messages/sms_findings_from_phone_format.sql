@@ -10,5 +10,7 @@ WITH sides AS (
 SELECT reason, raw_phone, phone_digits, count(*) AS finding_rows
 FROM sides s
 WHERE NOT EXISTS (SELECT 1 FROM sides o WHERE o.reason <> s.reason AND o.phone = s.phone)
-    AND EXISTS (SELECT 1 FROM sides o WHERE o.reason <> s.reason AND o.phone_digits = s.phone_digits)
+    AND EXISTS (
+        SELECT 1 FROM sides o WHERE o.reason <> s.reason AND o.phone_digits = s.phone_digits
+    )
 GROUP BY ALL

@@ -20,7 +20,7 @@ DEFAULT_CUT_OFF = "2024-01-01"
 MODEL_FOLDER = "model"
 QUALITY_NOTE = "quality.json"
 
-_HASHED_FEATURES = 2**14
+_HASHED_FEATURES = 2**12
 _SCORE_DECIMALS = 4
 
 
@@ -31,7 +31,9 @@ def is_held_out(key: str, share: float = 0.2) -> Column:
 
 def hash_features(columns: Sequence[str]) -> FeatureHasher:
     """Encode categories without a vocabulary, so that unseen and null values need no handling."""
-    return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=_HASHED_FEATURES)
+    return FeatureHasher(
+        inputCols=list(columns), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
 
 
 def fit_and_save(examples: DataFrame, encoder: Transformer, folder: Folder) -> PipelineModel:

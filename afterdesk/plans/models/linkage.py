@@ -36,7 +36,10 @@ def _nearest_cases(statuses: DataFrame, cases: DataFrame, rules: Rules) -> DataF
     with the square of the data, need not be formed.
     """
     verdicts = [None, *sorted({rule.status for rule in rules.status_rules})]
-    of_verdict = [F.when(F.col("expected_status").eqNullSafe(v), F.struct(*_CASE)) for v in verdicts]
+    of_verdict = [
+        F.when(F.col("expected_status").eqNullSafe(verdict), F.struct(*_CASE))
+        for verdict in verdicts
+    ]
     before = {f"earlier_{index}": running_max(case) for index, case in enumerate(of_verdict)}
     after = {f"later_{index}": running_min(case) for index, case in enumerate(of_verdict)}
     events = Events(cases, ["ending"], "interaction_at", match_nulls=False)
@@ -88,13 +91,16 @@ def orphan_status_case_linkage(
     at most one returned link, and only links with a ``score`` of at least ``min_score`` are kept.
     """
     folder = scratch.output_folder(spark, output_dir)
-    cases = read_table(spark, data_dir, CASES).withColumns(
-        {"ending": card_ending(F.col("masked_pan")), "expected_status": status.expected_status(rules)}
+    cases = (
+        read_table(spark, data_dir, CASES)
+        .withColumn("ending", card_ending(F.trim("masked_pan")))
+        .withColumn("expected_status", status.expected_status(rules))
     )
     latest = read_latest_statuses(spark, data_dir, rules).select(*_STATUS, "txn_id")
-    latest = scratch.materialize(flag_match(latest, cases, ["txn_id"], "matched", match_nulls=False))
+    latest = flag_match(latest, cases, ["txn_id"], "matched", match_nulls=False)
+    latest = scratch.materialize(latest)
     orphans = status.cases_without_status(cases, latest).select("ending", *_CASE)
-    timed = latest.dropna(subset=["changed_at"]).withColumn("ending", card_ending(F.col("pan")))
+    timed = latest.dropna(subset=["changed_at"]).withColumn("ending", card_ending(F.trim("pan")))
     nearby = scratch.materialize(_nearest_cases(timed, scratch.materialize(orphans), rules))
 
     own_cases = cases.groupBy("txn_id", "ending").agg(F.max(F.struct(*_CASE)).alias("case"))

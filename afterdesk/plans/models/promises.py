@@ -13,7 +13,7 @@ from afterdesk.plans.models.classifier import fit_and_save, is_held_out, report_
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.sinks.datasets import write_dataset
 
-_HASHED_TRIGRAMS = 2**16
+_HASHED_TRIGRAMS = 2**14
 
 
 def _comments_with_evidence(blocks: DataFrame, attempts: DataFrame, rules: Rules) -> DataFrame:

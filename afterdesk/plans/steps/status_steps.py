@@ -23,7 +23,7 @@ def derive_txn_id(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 
 
 def latest_per_key(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show the one change of each card that the audit judges, with its own or inherited key."""
+    """Show the one change of each card that the audit checks, with its own or inherited key."""
     return read_latest_statuses(spark, data_dir, rules)
 
 

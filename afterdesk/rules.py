@@ -21,6 +21,9 @@ UNREACHABLE_OUTCOMES = ("Нет телефона", "Нет мобильного
 NO_SMS = "Нет SMS"
 NO_CASE = "Нет в CRM"
 
+# The SMS gateway's answer for a message that reached the phone.
+DELIVERED = "Доставлено"
+
 # The word that opens a promise to call back, as in "Перезвонить в 14:30".
 CALLBACK_MARKER = "Перезвонить"
 

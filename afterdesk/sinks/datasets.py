@@ -1,27 +1,32 @@
 """Parquet datasets, whole or divided by day."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterdesk.folders import Folder
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Read with a known schema. No paths give a frame that the optimizer knows to be empty."""
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows if paths else rows.where(F.lit(False))
+
+
 def read_dataset(folder: Folder, name: str, schema: StructType | str) -> DataFrame:
     """Read a dataset with a known schema; one that was never written has no rows."""
     dataset = folder / name
-    paths = [dataset.path] if dataset.exists() else []
-    return folder.spark.read.schema(schema).parquet(*paths)
+    return read_parquet(folder.spark, [dataset.path] if dataset.exists() else [], schema)
 
 
 def write_dataset(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
     """Replace the dataset ``name`` with ``rows`` and return a frame that reads it."""
     path = (folder / name).path
     rows.write.mode("overwrite").parquet(path)
-    return folder.spark.read.schema(rows.schema).parquet(path)
+    return read_parquet(folder.spark, [path], rows.schema)
 
 
 def write_counted(rows: DataFrame, folder: Folder, name: str) -> tuple[DataFrame, int]:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from afterdesk.folders import Folder
 from afterdesk.operators.history import top_per_key
 from afterdesk.operators.joins import with_match
+from afterdesk.sinks.datasets import read_parquet
+
+SUCCESS_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _PREFIX = "batch-"
 
@@ -40,7 +43,7 @@ class AppendTable:
 
     def read_batches(self, *batch_ids: int) -> DataFrame:
         paths = [self._batch_folder(batch_id).path for batch_id in batch_ids]
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        return read_parquet(self.folder.spark, paths, self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those before a given one."""
@@ -50,13 +53,15 @@ class AppendTable:
         """Store a batch unless it is already there, and return it as stored."""
         if not self.has_batch(batch_id):
             declared = rows.select(*self.read_batches().columns)
-            (
-                declared.write.mode("overwrite")
-                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .parquet(self._batch_folder(batch_id).path)
-            )
+            writer = declared.write.mode("overwrite").option(SUCCESS_MARK_OPTION, True)
+            writer.parquet(self._batch_folder(batch_id).path)
         return self.read_batches(batch_id)
 
+    def move_batch(self, batch_id: int, target: "AppendTable") -> None:
+        """Hand a finished batch over to another table, where all its files appear at once."""
+        target.folder.create()
+        self._batch_folder(batch_id).move_to(target._batch_folder(batch_id))
+
     def _batch_folder(self, batch_id: int) -> Folder:
         return self.folder / f"{_PREFIX}{batch_id}"
 

@@ -44,6 +44,7 @@ DECODED_SCHEMA = pa.schema(
 )
 
 _RECORDS_PER_BATCH = 10_000
+_ROWS_IN_MEMORY = 50_000
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 _FORMAT_ERRORS = (
     csv.Error,
@@ -64,7 +65,7 @@ class UnusableFile(Exception):
 
 def _csv_rows(content: bytes, layout: Layout) -> Iterator[tuple[int, Row]]:
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    lines = io.StringIO(content.decode(layout.encoding), newline="")
+    lines = io.TextIOWrapper(io.BytesIO(content), layout.encoding, newline="")
     for number, texts in enumerate(csv.reader(lines, delimiter=layout.separator, strict=True), 1):
         yield number, {position: (text, False) for position, text in enumerate(texts)}
 
@@ -125,22 +126,35 @@ def _sheet_rows(content: bytes) -> Iterator[tuple[int, Row]]:
                 element.clear()
 
 
-def _split_file(content: bytes | None, layout: Layout) -> tuple[dict[int, str], list[Row]]:
-    """A file's headers by position, and its data rows without titles, blanks and totals."""
-    if not content:
-        raise UnusableFile("the file has no content")
-    headers, body = {}, []
+def _filled_rows(content: bytes, layout: Layout) -> Iterator[tuple[int, Row]]:
     rows = _csv_rows(content, layout) if layout.format == "csv" else _sheet_rows(content)
     try:
         for number, row in rows:
-            filled = {at: cell for at, cell in row.items() if cell[0] not in layout.null_texts}
-            if number == layout.header_row:
-                headers = {at: text for at, (text, _) in sorted(filled.items())}
-            elif number > layout.header_row and filled:
-                body.append(filled)
+            if filled := {at: cell for at, cell in row.items() if cell[0] not in layout.null_texts}:
+                yield number, filled
     except _FORMAT_ERRORS as error:
         raise UnusableFile(f"not well-formed {layout.format.upper()}: {error}") from error
-    return headers, body[: max(len(body) - layout.footer_rows, 0)]
+
+
+def _split_file(content: bytes | None, layout: Layout) -> tuple[dict[int, str], Iterator[Row]]:
+    """A file's headers by position, and its data rows without titles, blanks and totals.
+
+    Damage at its very end makes a file unusable, so it is read through before any row is given
+    out. A long file is then read a second time rather than held in memory.
+    """
+    if not content:
+        raise UnusableFile("the file has no content")
+    headers, body, count = {}, [], 0
+    for number, row in _filled_rows(content, layout):
+        if number == layout.header_row:
+            headers = {at: text for at, (text, _) in sorted(row.items())}
+        elif number > layout.header_row:
+            count += 1
+            if count <= _ROWS_IN_MEMORY:
+                body.append(row)
+    if count > len(body):
+        body = (row for number, row in _filled_rows(content, layout) if number > layout.header_row)
+    return headers, islice(body, max(count - layout.footer_rows, 0))
 
 
 def _locate_fields(

@@ -47,7 +47,15 @@ def read_uploads(spark: SparkSession, source: UploadSource) -> DataFrame:
         return _read_files(spark, source)
     uploads = read_table(spark, source, UPLOADS)
     require_columns(uploads, UPLOADS, UPLOAD_COLUMNS)
-    return uploads
+    return spread_over_cores(uploads)
+
+
+def spread_over_cores(uploads: DataFrame) -> DataFrame:
+    """Spread a scan of few splits out, since decoding costs far more per byte than reading."""
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    if uploads.rdd.getNumPartitions() >= cores:
+        return uploads
+    return uploads.repartition(cores, "file_id")
 
 
 def _read_files(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> DataFrame:
@@ -140,10 +148,6 @@ class DecodedUploads:
 def decode_uploads(uploads: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DecodedUploads:
     """Decode each upload by the layout of its kind. No file, however damaged, fails the job."""
     files = uploads.select(*UPLOAD_COLUMNS)
-    # Decoding costs far more per byte than scanning, so an input of few splits is spread out.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_id")
     decode = partial(decode_batches, layouts=dict(layouts))
     return DecodedUploads(files.mapInArrow(decode, from_arrow_schema(DECODED_SCHEMA)), layouts)
 

@@ -18,7 +18,7 @@ _LIST_SCHEMA = "phone string, reason string, open_rows bigint, open_since timest
 class MissingSmsMonitor(Monitor):
     """Counts both sides per phone in Spark's state store.
 
-    There is no watermark, because a message clears a case of any age and the other way round.
+    There is no watermark, because either side clears the other, however old that is.
     """
 
     tables = (CASES, MESSAGES)

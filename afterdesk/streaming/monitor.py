@@ -63,21 +63,27 @@ class Monitor(ABC):
 
         This starts a monitor off from history. Exports that were delivered before are skipped.
         """
-        sources = [read_table(self.spark, data_dir, table) for table in self.tables]
-        drops = [AppendTable(self.inbox / table, declared_schema(table)) for table in self.tables]
-        delivered = {batch_id for drop in drops for batch_id in drop.batch_ids()}
+        sources = {table: read_table(self.spark, data_dir, table) for table in self.tables}
+        delivered = {id_ for table in self.tables for id_ in self._drop(table).batch_ids()}
         last_id = max(delivered, default=None)
-        ends = [batch.id for batch in pending_batches(sources, last_id, deliveries, self.arrival)]
+        pending = pending_batches(list(sources.values()), last_id, deliveries, self.arrival)
+        ends = [batch.id for batch in pending]
         # The last delivery of an earlier replay may have been cut short, so it is offered again.
         for end in ends if last_id is None else [last_id, *ends]:
-            deliver = partial(self._deliver, end=end)
-            run_together(self.spark, *[partial(deliver, *pair) for pair in zip(sources, drops)])
+            run_together(self.spark, *[partial(self._deliver, end, *s) for s in sources.items()])
             self.catch_up()
         return self.finish()
 
-    def _deliver(self, source: DataFrame, drop: AppendTable, end: int) -> None:
-        batch = ExportBatch(end, drop.last_batch_id(before=end))
-        drop.append(end, batch.take(source, self.arrival))
+    def _drop(self, table: str) -> AppendTable:
+        return AppendTable(self.inbox / table, declared_schema(table))
+
+    def _deliver(self, end: int, table: str, source: DataFrame) -> None:
+        """Write a delivery beside the inbox and move it in, so that no stream sees half of it."""
+        drop = self._drop(table)
+        if not drop.has_batch(end):
+            staging = AppendTable(self.inbox / "_incoming" / table, drop.schema)
+            staging.append(end, ExportBatch(end, drop.last_batch_id()).take(source, self.arrival))
+            staging.move_batch(end, drop)
 
     def _stream(self, table: str) -> DataFrame:
         return self._stream_folder(self.inbox / table, declared_schema(table))

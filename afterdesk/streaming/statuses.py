@@ -25,7 +25,7 @@ _LIST_SCHEMA = (
 
 
 class StatusMismatchMonitor(Monitor):
-    """Judges a card again whenever it changes or a case with its transaction id arrives."""
+    """Checks a card again whenever it changes or a case with its transaction id arrives."""
 
     tables = (CHANGES, CASES)
 

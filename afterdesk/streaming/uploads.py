@@ -13,7 +13,7 @@ from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import UPLOADS, declared_schema
 from afterdesk.sinks.stored import AppendTable
 from afterdesk.sources.layouts import LAYOUTS
-from afterdesk.sources.uploads import content_digest, decode_uploads
+from afterdesk.sources.uploads import content_digest, decode_uploads, spread_over_cores
 from afterdesk.streaming.monitor import DEFAULT_DELIVERIES, Monitor
 
 _CONTENT = ("kind", "digest")
@@ -51,8 +51,9 @@ class UploadLoader(Monitor):
         is_rejected = F.col("problem").isNotNull()
         known = self.ledger.read(before=batch_id).where(is_original)
         contents = uploads.groupBy(*_CONTENT).agg(F.min("file_id").alias("file_id"))
-        unseen = uploads.join(without_match(contents, known, _CONTENT), "file_id", "semi")
-        decoded = decode_uploads(unseen).stored()
+        unseen = without_match(contents, known, _CONTENT)
+        originals = spread_over_cores(uploads).join(unseen, "file_id", "semi")
+        decoded = decode_uploads(originals).stored()
 
         verdict = [*_CONTENT, F.col("file_id").alias("original_id"), "data_rows", "problem"]
         fresh = contents.join(decoded.verdicts().drop("kind"), "file_id")

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from afterdesk.sinks.stored import AppendTable
+from afterdesk.sinks.stored import SUCCESS_MARK_OPTION, AppendTable
 
 
 @contextmanager
@@ -17,11 +17,11 @@ def stopped_at(table: str, batch: int = 2) -> Iterator[None]:
         if self.folder.path.removesuffix("/changes").endswith(table):
             writes.append(batch_id)
             if len(writes) == batch:
-                unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+                unmarked = rows.write.option(SUCCESS_MARK_OPTION, False)
                 unmarked.parquet((self.folder / f"batch-{batch_id}").path)
                 raise RuntimeError("stopped on purpose")
         return append(self, batch_id, rows)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(AppendTable, "append", failing_append)
         yield

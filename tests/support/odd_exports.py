@@ -54,7 +54,8 @@ class _Maker(Random):
         number = f"0005550{self.skewed(count):03}"
         spelled = f"+7 ({number[:3]}) {number[3:6]}-{number[6:]}"
         usual = self.choice(["+7", "8", ""]) + number
-        return self.rarely(usual, spelled, f"{number} ", f"48{number}", "", "4812", "нет", share=0.2)
+        unusual = [spelled, f"{number} ", f"48{number}", "", "4812", "нет"]
+        return self.rarely(usual, *unusual, share=0.2)
 
     def txn_id(self) -> int:
         return self.rarely(30_000_000_000 + self.skewed(130), 21, 12, -5, 10**11 + 1, share=0.05)
@@ -91,7 +92,7 @@ class _Maker(Random):
         }
 
     def message(self) -> dict:
-        gap = self.rarely(" ", " ", "\n", " ", "\u0085", "\x1f", "  ", share=0.3)
+        gap = self.rarely(" ", "\xa0", "\n", "\N{EM SPACE}", "\x85", "\x1f", "  ", share=0.3)
         when = self.time().strftime(self.choice(["%d.%m.%Y_%H:%M:%S", "%d.%m_%H:%M:%S"]))
         text = f"Карта *{self.skewed(4):04} от {when.replace('_', gap)}"
         odd_texts = [f"250 руб. {text}", f"31.02 10:00:00 {text}", f"{text}7", "Позвоните", ""]

@@ -12,7 +12,9 @@ from tests.support.brute_force import edit_distance, exclusive_assignment
 from tests.support.tables import assert_same_rows, at, query, rows_of, stated_rows, write_tables
 
 
-@pytest.fixture(params=[("spark", "sample_dir"), ("crowded_spark", "odd_dir")], ids=["sample", "odd"])
+@pytest.fixture(
+    params=[("spark", "sample_dir"), ("crowded_spark", "odd_dir")], ids=["sample", "odd"]
+)
 def inputs(request):
     return tuple(map(request.getfixturevalue, request.param))
 
@@ -87,7 +89,10 @@ def test_handling_percentiles_are_within_their_rank_error(inputs):
 
 def test_contacted_phones_are_within_five_percent(inputs):
     groups = defaultdict(list)
-    sources = [("call", "exclude_phone_prefix", "started_at"), ("sms", "parsed_messages", "created_at")]
+    sources = [
+        ("call", "exclude_phone_prefix", "started_at"),
+        ("sms", "parsed_messages", "created_at"),
+    ]
     for medium, statement, time in sources:
         for row in stated_rows(inputs[1], statement):
             if row["phone"] is not None and row[time] is not None:

@@ -51,7 +51,8 @@ def block(number, fraud_status, handled="10:10", closed=None, promise=None, **ot
 
 
 def call(number, time, agent="101 A", prefix="8", **others):
-    return {"phone": f"{prefix}0005550{number:03}", "agent": agent, "started_at": at(time), **others}
+    phone = f"{prefix}0005550{number:03}"
+    return {"phone": phone, "agent": agent, "started_at": at(time), **others}
 
 
 @pytest.fixture(scope="module")
@@ -229,7 +230,9 @@ def test_written_call_findings_keep_all_columns_unless_narrowed(spark, call_dir,
         (jobs.audit_calls, "call", calls.FINDINGS),
     ],
 )
-def test_a_clear_rerun_replaces_the_findings(spark, odd_dir, empty_dir, tmp_path, job, audit, datasets):
+def test_a_clear_rerun_replaces_the_findings(
+    spark, odd_dir, empty_dir, tmp_path, job, audit, datasets
+):
     (tmp_path / "unrelated.txt").write_text("stays")
     assert job(spark, odd_dir, tmp_path).count() > 0
     assert job(spark, empty_dir, tmp_path).count() == 0

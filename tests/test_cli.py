@@ -22,9 +22,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 def test_a_report_is_written_under_changed_rules(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", blocked_operations=[SLOW_BLOCK])
     places = ["--data", data_dir, "--output", str(tmp_path / "out")]
-    main(["run", "sla_breaches", *places, "--rule", "sla_minutes=15"])
+    main(["run", "sla_breaches", *places, "--rule", "sla_minutes=15", "--csv"])
     written = spark.read.parquet(str(tmp_path / "out" / "sla_breaches"))
     assert tuples_of(written, "operation_id") == [("slow",)]
+    (report,) = (tmp_path / "out" / "sla_breaches_csv").glob("*.csv")
+    assert report.read_text().splitlines()[1].startswith("slow,")
 
 
 def test_a_job_takes_files(spark, tmp_path, capsys):

@@ -50,7 +50,7 @@ TEXT_CASES = {
     free_text.card_digits_from_text: {"Сумма 250, карта *0001": "250", "без цифр": None},
     free_text.message_template: {"Карта *0001 от 05.03": "Карта *# от #.#"},
     free_text.extract_datetime_text: {
-        "1 05.03 10:00:00, 06.03.2023 10:00:00": "05.03 10:00:00",
+        "1 05.03\xa010:00:00, 06.03.2023 10:00:00": "05.03\xa010:00:00",
         "105.03.2023 10:00:001": "05.03.2023 10:00:00",
         "05.03  10:00:00": None,
     },
@@ -139,7 +139,11 @@ def test_layouts_are_a_parameter(session):
     def parse(text):
         return times.parse_timestamp_lenient(text, ["MM/dd/yyyy", "yyyyMMddTHHmm"])
 
-    expected = {"03/05/2023": at("00:00"), "20230305T1001": at("10:01"), "2023-03-05 10:00:00": None}
+    expected = {
+        "03/05/2023": at("00:00"),
+        "20230305T1001": at("10:01"),
+        "2023-03-05 10:00:00": None,
+    }
     assert evaluate(session, parse, expected) == expected
     with pytest.raises(ValueError, match="must contain"):
         times.parse_timestamp_lenient(F.lit(""), ["HH:mm"])

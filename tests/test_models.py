@@ -1,7 +1,7 @@
 """The learned jobs: accuracy on rows that they have not seen, and no use of the future."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -94,7 +94,8 @@ def test_the_forecast_beats_the_mean_and_ignores_later_arrivals(spark, sample_di
 def test_agent_clusters_are_tight_and_repeatable(spark, crowded_spark, sample_dir, tmp_path):
     result = jobs.agent_behaviour_clusters(spark, sample_dir, tmp_path)
     totals = pd.DataFrame(stated_rows(sample_dir, "agent_scorecard"))
-    totals = totals.groupby("agent").sum(numeric_only=True).query("first_calls_due > 0 and calls > 0")
+    totals = totals.groupby("agent").sum(numeric_only=True)
+    totals = totals.query("first_calls_due > 0 and calls > 0")
     rates = pd.DataFrame(
         {
             "breach_rate": totals.sla_breaches / totals.blocks,
@@ -110,7 +111,7 @@ def test_agent_clusters_are_tight_and_repeatable(spark, crowded_spark, sample_di
     assert set(clusters.values()) == {0, 1, 2, 3}
     assert np.sum(residuals.values**2) <= 0.5 * np.sum(points.values**2)
     profiles = spark.read.parquet(str(tmp_path / "cluster_profiles"))
-    assert dict(tuples_of(profiles, "cluster", "agents")) == rates.groupby(clusters).size().to_dict()
+    assert dict(tuples_of(profiles, "cluster", "agents")) == Counter(clusters.values())
     again = jobs.agent_behaviour_clusters(crowded_spark, sample_dir)
     assert dict(tuples_of(again, "agent", "cluster")) == clusters
 
@@ -156,7 +157,8 @@ def test_unmarked_promises_are_found_even_when_they_were_not_kept(spark, tmp_pat
 
 
 def test_linkage_restores_links_whose_ids_were_erased(spark, sample_dir, tmp_path):
-    true_ids = {row["pan"]: row["txn_id"] for row in stated_rows(sample_dir, "match_status_to_cases")}
+    pairs = stated_rows(sample_dir, "match_status_to_cases")
+    true_ids = {row["pan"]: row["txn_id"] for row in pairs}
     erased = set(sorted(true_ids)[::10])
     changes = [
         {**row, "comment": None} if row["pan"] in erased else row

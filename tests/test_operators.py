@@ -40,8 +40,8 @@ def test_tables_are_appended_by_name(spark):
 def test_running_aggregates(either_spark, keys):
     random = Random(3)
     data = [
-        (random.choice(["hot", "hot", None, f"k{step % 40}"]), step, random.choice([None, step % 17]))
-        for step in range(300)
+        (random.choice(["hot", "hot", None, f"k{n % 40}"]), n, random.choice([None, n % 17]))
+        for n in range(300)
     ]
     value = F.col("value")
     columns = {
@@ -102,7 +102,8 @@ def test_edit_distance_join_finds_all_pairs_of_any_length(spark, max_distance):
     def mutate(text):
         for _ in range(random.randrange(4)):
             cut = random.randrange(len(text) + 1)
-            text = text[:cut] + random.choice(["", "а", "б", "📞"]) + text[cut + random.randrange(2) :]
+            inserted = random.choice(["", "а", "б", "📞"])
+            text = text[:cut] + inserted + text[cut + random.randrange(2) :]
         return text
 
     stems = ["".join(random.choices("абв", k=size)) for size in (0, 1, 2, 6, 31, 32, 33, 34, 90)]

@@ -26,7 +26,7 @@ def through_the_code_page(value):
 def test_a_csv_report_holds_true_windows_1251(spark, folder):
     # Awkward texts made up for the test.
     texts = ["Ёж №1 «да»", "a,b", '"a""', "a\\", '\\"', " a ", "007", "NA", "#a", "\t", "", None]
-    texts += ["a\nb", "a\r\nb", "a\rb", "a\r", "\n", "📞é\u0098 ", "п»ї", "\x00a"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "a\r", "\n", "📞é\x98\xa0", "п»ї", "\x00a"]
     data = [(text, number, at("10:00:01"), text) for number, text in enumerate(texts)]
     rows = spark.createDataFrame(data, "`Текст` string, n int, time timestamp_ntz, last string")
     write_csv_report(rows.repartition(3), folder, "report")
@@ -75,8 +75,14 @@ def test_a_batch_counts_once_and_only_when_finished(spark, folder):
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, folder):
     schema = "key string, value int"
     table, model = KeyedTable(folder, schema, ["key"], compact_every=2), {}
-    steps = [({"a": 1, None: 2}, []), ({"b": 3}, ["a", "x"]), ({"a": 4, "b": None}, ["b"]), ({}, [None])]
-    for batch_id, (rows, withdrawn) in enumerate([*steps, ({"c": 5}, [])]):
+    steps = [
+        ({"a": 1, None: 2}, []),
+        ({"b": 3}, ["a", "x"]),
+        ({"a": 4, "b": None}, ["b"]),
+        ({}, [None]),
+        ({"c": 5}, []),
+    ]
+    for batch_id, (rows, withdrawn) in enumerate(steps):
         earlier = model
         model = {key: value for key, value in model.items() if key not in withdrawn} | rows
         keys = spark.createDataFrame([(key,) for key in withdrawn], "key string")

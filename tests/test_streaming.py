@@ -40,12 +40,13 @@ def call(phone, time, **others):
     [
         ("stream_status_mismatches", "status_mismatches"),
         ("stream_missing_sms", "open_phones"),
-        ("stream_missing_sms", "inbox/sms_messages"),
+        ("stream_missing_sms", "_incoming/sms_messages"),
         ("stream_missing_first_calls", "alerts"),
         ("stream_open_callbacks", "open_callbacks"),
         ("stream_sla_alerts", "breaches_without_id"),
         ("stream_cancelled_call_windows", "windows"),
         ("stream_redial_sessions", "sessions"),
+        ("stream_redial_sessions", "_incoming/call_attempts"),
     ],
 )
 def test_a_stop_and_other_bounds_change_nothing(crowded_spark, odd_dir, tmp_path, name, write):
@@ -73,7 +74,7 @@ def test_a_phone_is_cleared_when_its_counterpart_arrives(folder):
     monitor = MissingSmsMonitor(folder / "inbox", folder)
     owed = {"card_state": BLOCKED, "fraud_flag": NOT_FRAUD}
     listed = deliver(monitor, crm_cases=[{**owed, "phone": "1"}], sms_messages=[{}, {}])
-    assert tuples_of(listed, "phone", "reason", "open_rows") == [(None, NO_CASE, 2), ("1", NO_SMS, 1)]
+    assert tuples_of(listed.drop("open_since")) == [(None, NO_CASE, 2), ("1", NO_SMS, 1)]
     assert deliver(monitor, "2024-01-01", crm_cases=[owed], sms_messages=[{"phone": "1"}]).isEmpty()
 
 
@@ -83,7 +84,7 @@ def test_a_first_call_alert_waits_for_late_exports(folder):
         return {"operation_id": "op", "phone": phone, "agent": "A", "fraud_status": "L", **times}
 
     monitor = FirstCallMonitor(folder / "inbox", folder, lateness_hours=48)
-    blocks = [block("called late"), block("uncalled"), block("uncalled"), block("old", "2023-01-01")]
+    blocks = [block("called late"), *[block("uncalled")] * 2, block("old", "2023-01-01")]
     assert deliver(monitor, blocked_operations=blocks, call_attempts=[call("x", None)]).isEmpty()
     assert deliver(monitor, "2023-03-07 11:00", call_attempts=[call("y", "12:00")]).isEmpty()
     alerts = deliver(
@@ -104,8 +105,8 @@ def test_a_first_call_alert_waits_for_late_exports(folder):
 
 def test_a_callback_may_arrive_before_or_after_its_promise(folder):
     def promise(phone):
-        comment = "Перезвонить в 14:30"
-        return {"operation_id": phone, "phone": phone, "handled_at": at("10:00"), "comment": comment}
+        identity = {"operation_id": phone, "phone": phone}
+        return {**identity, "handled_at": at("10:00"), "comment": "Перезвонить в 14:30"}
 
     monitor = OpenCallbackMonitor(folder / "inbox", folder)
     assert deliver(monitor, call_attempts=[call("before", "14:30")]).isEmpty()
@@ -154,7 +155,8 @@ def test_a_late_call_joins_two_sessions(folder):
 def test_each_upload_is_loaded_once_despite_a_stop(spark, sample_dir, folder):
     with stopped_at("call_attempts"):
         jobs.stream_export_inbox(spark, sample_dir, folder.path)
-    totals = {row.kind: row for row in jobs.stream_export_inbox(spark, sample_dir, folder.path).collect()}
+    ledger = jobs.stream_export_inbox(spark, sample_dir, folder.path)
+    totals = {row.kind: row for row in ledger.collect()}
 
     loader = UploadLoader(folder / "inbox", folder)
     manifest = rows_of(jobs.validate_export_files(spark, sample_dir))

@@ -130,16 +130,18 @@ def test_csv_details(spark, tmp_path):
 def test_workbook_cell_types_and_unknown_columns(spark, tmp_path):
     rich = RawCell('t="inlineStr"><is><r><t>А </t></r><r><t>Б</t></r><rPh><t>x</t></rPh></is>')
     formula, error = RawCell('t="str"><f>A1</f><v>L</v>'), RawCell('t="e"><v>#N/A</v>')
+    numbers = [RawCell("><v>7.0E+11</v>"), 70005550001.0, 1.5]
     times = [44990.5000057, "05.03.2023 13:00:00", 1e300]
     content = workbook(
         [
             [*BLOCK_HEADERS, *[None] * 20, "Офис", "Офис"],
-            [RawCell("><v>7.0E+11</v>"), 70005550001.0, 1.5, rich, formula, *times, error, 0, 1.005],
+            [*numbers, rich, formula, *times, error, 0, 1.005],
             [],
             ["1.0", *[None] * 4, "44990.5", 44990.5000058, *[None] * 3, 1e20, *[None] * 20, "x", 5],
         ]
     )
-    loaded = jobs.ingest_block_workbooks(spark, upload(tmp_path, "block", content), tmp_path / "out")
+    data_dir = upload(tmp_path, "block", content)
+    loaded = jobs.ingest_block_workbooks(spark, data_dir, tmp_path / "out")
     first, second = tuples_of(loaded.drop("file_id"))
     assert first[:6] == (1, "700000000000", "70005550001", "1.5", "А Б", "L")
     assert first[6:] == (at("12:00"), at("13:00"), None, None, "0", Decimal("1.01"))
@@ -156,8 +158,15 @@ def test_each_call_file_loses_its_own_last_row(spark, tmp_path):
     assert tuples_of(loaded, "file_id", "row_no", "failed") == [*in_first, (3, 1, 1)]
 
 
+def test_a_long_file_is_loaded_whole_or_not_at_all(spark, tmp_path):
+    long = export_file("sms", [{"phone": number} for number in range(1, 60_001)])
+    loaded = jobs.ingest_sms_csv(spark, upload(tmp_path, "sms", long, long + b'"cut off'))
+    assert tuples_of(loaded.where("phone = row_no").groupBy("file_id").count()) == [(1, 60_000)]
+
+
 def test_validation_reports_problems_and_copies(spark, tmp_path):
-    messages, blocks = export_file("sms", [{"text": "a"}] * 2), export_file("block", [{"agent": "A"}])
+    messages = export_file("sms", [{"text": "a"}] * 2)
+    blocks = export_file("block", [{"agent": "A"}])
     header = csv_file([SMS_HEADERS])
     files = [
         ("sms", messages, 2, None),
