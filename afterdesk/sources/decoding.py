@@ -193,11 +193,12 @@ def _decode_file(upload: dict, layouts: Mapping[str, Layout]) -> Iterator[dict]:
     except UnusableFile as problem:
         yield {**verdict, "problem": str(problem)}
         return
+    row_no = 0
     for row_no, row in enumerate(body, 1):
         cells = [row.get(position) for position in positions]
         unknown = [(header, row[at][0]) for header, at in others.items() if at in row]
         yield {**identity, "row_no": row_no, "cells": cells, "other_columns": unknown}
-    yield {**verdict, "data_rows": len(body)}
+    yield {**verdict, "data_rows": row_no}
 
 
 def decode_batches(

@@ -93,7 +93,7 @@ def export_file(kind: str, rows: Sequence[Mapping], seed: int = 0) -> bytes:
     else:
         headers, totals = [field.source for field in layout.fields], []
         Random(seed).shuffle(headers)
-        unplaced = {header: [f.name for f in layout.fields if f.source == header] for header in headers}
+        unplaced = {text: [f.name for f in layout.fields if f.source == text] for text in headers}
         names = [unplaced[header].pop(0) for header in headers]
     titles = [["Отчёт"]] * (layout.header_row - 1)
     lines = [*titles, headers, *[[row.get(name) for name in names] for row in rows], *totals]
