@@ -202,28 +202,17 @@ def missing_callbacks(
     return _left_undone(promises, done, CALLBACK_DUTY, rules, scope)
 
 
-def _call_evidence(calls: DataFrame, agent: str) -> DataFrame:
-    call_order = F.col("src_order").alias("call_order")
-    return calls.select("phone", F.col("agent").alias(agent), call_order, "started_at", "failed")
-
-
 def match_first_calls(
     blocks: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Every pair of a block that demands a first call and a timely call by its agent."""
-    events = call_events(_call_evidence(calls, "agent"), ["phone", "agent"], rules)
+    call_order = F.col("src_order").alias("call_order")
+    evidence = calls.select("phone", "agent", call_order, "started_at", "failed")
+    events = call_events(evidence, ["phone", "agent"], rules)
     due = first_call_required(blocks, rules)
     return interval_join(due, events, F.col("blocked_at"), F.col("call_deadline"))
 
 
-def match_callbacks(blocks: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every pair of a promise and a call that keeps it."""
-    events = call_events(_call_evidence(calls, "call_agent"), ["phone"], rules)
-    slots = callback_slots(callback_required(blocks, rules), events, rules.tolerance_minutes)
-    pairs = interval_join(slots, events, F.col("slot_start"), F.col("slot_end"))
-    return pairs.drop("slot_start", "slot_end")
-
-
 def sla_breaches(blocks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The blocks that were handled too late. One that was never handled is not among them."""
     return blocks.where(breaches_sla(rules.sla_minutes))

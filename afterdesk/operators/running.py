@@ -19,7 +19,7 @@ from afterdesk import scratch
 from afterdesk.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.afterdesk.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 250_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
 # A key just at the threshold leaves this many rows in the sample, for an error of about 10%.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -109,11 +109,12 @@ def cut_into_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Cut the ordered rows into stretches of even size, numbered in that order in ``SLICE``."""
-    # The input partition breaks ties, so that a heap of equal rows is split as well. Range bounds
-    # come from a sample, hence the slices are stored before anything is derived from them.
+    # The input partition breaks ties, so that a heap of equal rows is split as well. Such a heap
+    # compresses to almost nothing, and only a fixed count keeps Spark from coalescing it again.
+    # Range bounds come from a sample, hence the slices are stored before anything reads them.
     return scratch.materialize(
         rows.withColumn(SLICE, F.spark_partition_id())
-        .repartitionByRange(*keys, *order, SLICE)
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, SLICE)
         .sortWithinPartitions(*keys, *order)
         .withColumns({SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )

@@ -35,17 +35,11 @@ def callback_required(
 
 
 def match_callbacks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """List every pair of a promise and a call that keeps it, with the minutes between them."""
-    pairs = calls.match_callbacks(*_inputs(spark, data_dir, rules), rules)
-    minutes_off = clock_distance(F.col("started_at"), F.col("promised_minute"))
-    return pairs.select(
-        "operation_id",
-        *calls.CALLBACK_DUTY,
-        "call_order",
-        "started_at",
-        "call_agent",
-        minutes_off.alias("minutes_off"),
-    )
+    """Match each kept promise with the first call that kept it, on every day on which one did."""
+    blocks, attempts = _inputs(spark, data_dir, rules)
+    kept = calls.callbacks_made(calls.callback_required(blocks, rules), attempts, rules)
+    minutes_off = clock_distance(F.col("called_at"), F.col("promised_minute"))
+    return kept.withColumn("minutes_off", minutes_off)
 
 
 def missing_first_calls(

@@ -16,6 +16,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Incremental jobs repeat their plans for every batch; the default cache is too small for that.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows the building of plans.

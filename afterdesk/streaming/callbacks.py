@@ -84,4 +84,5 @@ def stream_open_callbacks(
     Every row counts, however late, and a call may arrive before the promise that it meets.
     """
     folder = scratch.output_folder(spark, output_dir)
-    return OpenCallbackMonitor(folder / "inbox", folder, rules).replay(data_dir, deliveries)
+    monitor = OpenCallbackMonitor(folder / "inbox", folder, rules)
+    return monitor.replay(data_dir, deliveries).finish()

@@ -120,4 +120,4 @@ def stream_cancelled_call_windows(
     """
     folder = scratch.output_folder(spark, output_dir)
     monitor = CancelledCallMonitor(folder / "inbox", folder, rules, lateness_hours)
-    return monitor.replay(data_dir, deliveries)
+    return monitor.replay(data_dir, deliveries).finish()

@@ -132,4 +132,4 @@ def stream_missing_first_calls(
     """
     folder = scratch.output_folder(spark, output_dir)
     monitor = FirstCallMonitor(folder / "inbox", folder, rules, lateness_hours)
-    return monitor.replay(data_dir, deliveries)
+    return monitor.replay(data_dir, deliveries).finish()

@@ -58,4 +58,5 @@ def stream_missing_sms(
     A phone leaves the list when its counterpart arrives. All missing phones count as one.
     """
     folder = scratch.output_folder(spark, output_dir)
-    return MissingSmsMonitor(folder / "inbox", folder, rules).replay(data_dir, deliveries)
+    monitor = MissingSmsMonitor(folder / "inbox", folder, rules)
+    return monitor.replay(data_dir, deliveries).finish()

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from functools import partial
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +58,8 @@ class Monitor(ABC):
         """Declare the streams ended and return the final result."""
         return self.result()
 
-    def replay(self, data_dir: str, deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
-        """Feed stored exports through the inbox in order of arrival, and return the final result.
+    def replay(self, data_dir: str, deliveries: int = DEFAULT_DELIVERIES) -> Self:
+        """Feed stored exports through the inbox in order of arrival.
 
         This starts a monitor off from history. Exports that were delivered before are skipped.
         """
@@ -72,7 +72,7 @@ class Monitor(ABC):
         for end in ends if last_id is None else [last_id, *ends]:
             run_together(self.spark, *[partial(self._deliver, end, *s) for s in sources.items()])
             self.catch_up()
-        return self.finish()
+        return self
 
     def _drop(self, table: str) -> AppendTable:
         return AppendTable(self.inbox / table, declared_schema(table))

@@ -81,4 +81,5 @@ def stream_redial_sessions(
     late one can join two bouts into one.
     """
     folder = scratch.output_folder(spark, output_dir)
-    return RedialMonitor(folder / "inbox", folder, rules, gap_minutes).replay(data_dir, deliveries)
+    monitor = RedialMonitor(folder / "inbox", folder, rules, gap_minutes)
+    return monitor.replay(data_dir, deliveries).finish()

@@ -65,4 +65,5 @@ def stream_sla_alerts(
     The alert bears the first export that showed a breach, and the longest delay in that export.
     """
     folder = scratch.output_folder(spark, output_dir)
-    return SlaMonitor(folder / "inbox", folder, rules).replay(data_dir, deliveries)
+    monitor = SlaMonitor(folder / "inbox", folder, rules)
+    return monitor.replay(data_dir, deliveries).finish()

@@ -83,4 +83,5 @@ def stream_status_mismatches(
     leaves it without a case.
     """
     folder = scratch.output_folder(spark, output_dir)
-    return StatusMismatchMonitor(folder / "inbox", folder, rules).replay(data_dir, deliveries)
+    monitor = StatusMismatchMonitor(folder / "inbox", folder, rules)
+    return monitor.replay(data_dir, deliveries).finish()

@@ -94,4 +94,5 @@ def stream_export_inbox(
 ) -> DataFrame:
     """Load uploads of all kinds as they arrive, each content once, and sum up what happened."""
     folder = scratch.output_folder(spark, output_dir)
-    return UploadLoader(folder / "inbox", folder, rules).replay(data_dir, deliveries)
+    monitor = UploadLoader(folder / "inbox", folder, rules)
+    return monitor.replay(data_dir, deliveries).finish()

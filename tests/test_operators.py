@@ -68,8 +68,8 @@ def test_only_heavy_keys_are_hot(crowded_spark):
     assert (tuples_of(hot.distinct()), cold.count()) == ([(None,)], 200)
 
 
-def test_a_heap_of_equal_rows_is_split_too(crowded_spark):
-    copies = crowded_spark.range(0, 800, 1, 8).select(F.lit("a").alias("key"), F.lit(1).alias("at"))
+def test_a_heap_of_equal_rows_is_split_too(either_spark):
+    copies = either_spark.range(0, 800, 1, 8).select(F.lit("a").alias("key"), F.lit(1).alias("at"))
     slices = running.cut_into_slices(copies, ["key"], ["at"]).groupBy(running.SLICE).count()
     assert max(size for _, size in slices.collect()) <= 300
     numbered = running.with_running(copies, ["key"], ["at"], {"n": running.running_count()})
