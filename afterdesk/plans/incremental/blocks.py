@@ -48,6 +48,7 @@ def upsert_current_blocks(
     """
     current = CurrentBlocks(scratch.output_folder(spark, output_dir))
     blocks = read_table(spark, data_dir, BLOCKS)
-    for batch in pending_batches([blocks], current.table.last_batch_id(), batches):
+    finished, begun = current.table.last_batch_id(), current.quarantine.last_batch_id()
+    for batch in pending_batches([blocks], finished, batches, begun):
         current.merge_blocks(batch.id, batch.take(blocks))
     return current.table.read()

@@ -71,6 +71,7 @@ def merge_case_verdict_history(
     """
     history = VerdictHistory(scratch.output_folder(spark, output_dir))
     cases = read_table(spark, data_dir, CASES)
-    for batch in pending_batches([cases], history.table.last_batch_id(), batches):
+    finished, begun = history.table.last_batch_id(), history.quarantine.last_batch_id()
+    for batch in pending_batches([cases], finished, batches, begun):
         history.merge_cases(batch.id, batch.take(cases))
     return history.table.read()

@@ -48,11 +48,22 @@ class ExportBatch:
 
 
 def pending_batches(
-    tables: Sequence[DataFrame], last_id: int | None, count: int, arrival: str = "exported_at"
+    tables: Sequence[DataFrame],
+    last_id: int | None,
+    count: int,
+    begun_id: int | None = None,
+    arrival: str = "exported_at",
 ) -> list[ExportBatch]:
-    """Cut what arrived after batch ``last_id`` into at most ``count`` spans of equal length."""
+    """Cut what arrived after batch ``last_id`` into at most ``count`` spans of equal length.
+
+    A job with several outputs passes the last batch of the one it writes first as ``begun_id``. If
+    that batch was left unfinished, it comes first, with the bounds that it had.
+    """
     if count < 1:
         raise ValueError("the number of batches must be at least 1")
+    if begun_id is not None and begun_id != last_id:
+        rest = pending_batches(tables, begun_id, count, arrival=arrival)
+        return [ExportBatch(begun_id, last_id), *rest]
     arrivals = union_exports(table.select(arrival) for table in tables)
     if last_id is not None:
         arrivals = arrivals.where(F.col(arrival) > from_micros(last_id))

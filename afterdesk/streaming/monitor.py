@@ -64,26 +64,28 @@ class Monitor(ABC):
         This starts a monitor off from history. Exports that were delivered before are skipped.
         """
         sources = {table: read_table(self.spark, data_dir, table) for table in self.tables}
-        delivered = {id_ for table in self.tables for id_ in self._drop(table).batch_ids()}
-        last_id = max(delivered, default=None)
-        pending = pending_batches(list(sources.values()), last_id, deliveries, self.arrival)
-        ends = [batch.id for batch in pending]
-        # The last delivery of an earlier replay may have been cut short, so it is offered again.
-        for end in ends if last_id is None else [last_id, *ends]:
-            run_together(self.spark, *[partial(self._deliver, end, *s) for s in sources.items()])
+        delivered = [set(self._drop(table).batch_ids()) for table in self.tables]
+        finished = max(set.intersection(*delivered), default=None)
+        begun = max(set.union(*delivered), default=None)
+        frames = list(sources.values())
+        for batch in pending_batches(frames, finished, deliveries, begun, self.arrival):
+            run_together(self.spark, *[partial(self._deliver, batch, *s) for s in sources.items()])
+            self.catch_up()
+        if begun is not None:
+            # An earlier replay may have stopped between its last delivery and taking it in.
             self.catch_up()
         return self
 
     def _drop(self, table: str) -> AppendTable:
         return AppendTable(self.inbox / table, declared_schema(table))
 
-    def _deliver(self, end: int, table: str, source: DataFrame) -> None:
+    def _deliver(self, batch: ExportBatch, table: str, source: DataFrame) -> None:
         """Write a delivery beside the inbox and move it in, so that no stream sees half of it."""
         drop = self._drop(table)
-        if not drop.has_batch(end):
+        if not drop.has_batch(batch.id):
             staging = AppendTable(self.inbox / "_incoming" / table, drop.schema)
-            staging.append(end, ExportBatch(end, drop.last_batch_id()).take(source, self.arrival))
-            staging.move_batch(end, drop)
+            staging.append(batch.id, batch.take(source, self.arrival))
+            staging.move_batch(batch.id, drop)
 
     def _stream(self, table: str) -> DataFrame:
         return self._stream_folder(self.inbox / table, declared_schema(table))

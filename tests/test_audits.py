@@ -256,7 +256,15 @@ def test_missing_columns_are_named(spark, empty_dir, audit, tables, column):
         audit(*[read_table(spark, empty_dir, table).drop(column) for table in tables])
 
 
-def test_every_judged_card_is_matched_unmatched_or_set_aside(spark, odd_dir):
+def test_more_calls_never_add_a_missing_call(spark, odd_dir):
+    blocks, attempts = read_table(spark, odd_dir, BLOCKS), read_table(spark, odd_dir, CALLS)
+    with_all = calls.audit(blocks.repartition(5), attempts.repartition(7))
+    with_fewer = calls.audit(blocks, attempts.where("failed = 0"))
+    for name in ("missing_first_call", "missing_callback"):
+        assert Counter(tuples_of(with_all[name])) < Counter(tuples_of(with_fewer[name]))
+
+
+def test_every_checked_card_is_matched_unmatched_or_set_aside(spark, odd_dir):
     fates = [
         jobs.match_status_to_cases(spark, odd_dir).select("pan").distinct(),
         jobs.statuses_without_case(spark, odd_dir),

@@ -11,7 +11,7 @@ from afterdesk.plans.incremental.blocks import CurrentBlocks
 from afterdesk.plans.incremental.cards import LatestCardStatus
 from afterdesk.plans.incremental.register import FindingRegister
 from afterdesk.plans.incremental.verdicts import VerdictHistory
-from afterdesk.schemas import BLOCKS, CHANGES
+from afterdesk.schemas import BLOCKS, CASES, CHANGES
 from afterdesk.sources.tables import pending_batches, read_table
 from tests.support.faults import stopped_at
 from tests.support.tables import assert_same_rows, at, rows_of, stated_rows, tuples_of, write_tables
@@ -41,6 +41,24 @@ def test_a_stopped_job_goes_on_and_a_finished_one_rests(spark, odd_dir, tmp_path
     assert sorted(tmp_path.rglob("*")) == everything
 
 
+@pytest.mark.parametrize(
+    ("job", "store", "last_write", "table", "key"),
+    [
+        (jobs.upsert_current_blocks, CurrentBlocks, "current_blocks", BLOCKS, "operation_id"),
+        (jobs.merge_case_verdict_history, VerdictHistory, "verdict_history", CASES, "txn_id"),
+    ],
+)
+def test_a_stop_quarantines_no_row_twice(
+    spark, odd_dir, folder, job, store, last_write, table, key
+):
+    with stopped_at(last_write, batch=1):
+        job(spark, odd_dir, folder.path, batches=2)
+    job(spark, odd_dir, folder.path, batches=1)
+    keyless = F.col(key).isNull()
+    quarantined = store(folder).quarantine.read().where(keyless)
+    assert quarantined.count() == read_table(spark, odd_dir, table).where(keyless).count()
+
+
 def test_batches_hold_every_export_whole_and_once(spark, odd_dir):
     blocks = read_table(spark, odd_dir, BLOCKS)
     batches = pending_batches([blocks], None, 7)
