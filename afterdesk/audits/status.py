@@ -14,7 +14,7 @@ from afterdesk.audits.findings import Findings
 from afterdesk.audits.preparation import prepare_cases, read_time_column
 from afterdesk.functions.identifiers import parse_txn_id
 from afterdesk.operators.history import latest_per_key
-from afterdesk.operators.joins import join_on, without_match
+from afterdesk.operators.joins import join_on, never_broadcast, without_match
 from afterdesk.operators.running import number_rows
 from afterdesk.operators.shaping import conform_by_name
 from afterdesk.rules import DEFAULT_RULES, Rules, StatusRule
@@ -151,7 +151,7 @@ def status_rule_violations(
     so pairs that agree are never formed, however many cards and cases share a placeholder id.
     """
     objections = cases.withColumn("new_status", F.explode(contradicted_statuses(rules)))
-    return match_status_to_cases(latest, objections, [*scope, "new_status"])
+    return match_status_to_cases(latest, never_broadcast(objections), [*scope, "new_status"])
 
 
 def statuses_without_case(

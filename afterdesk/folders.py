@@ -20,29 +20,29 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        return self._file_system().exists(self._hadoop_path())
+        return self.file_system().exists(self.hadoop_path())
 
     def create(self) -> None:
-        self._file_system().mkdirs(self._hadoop_path())
+        self.file_system().mkdirs(self.hadoop_path())
 
     def children(self) -> list[str]:
         """Sorted names of the entries in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._file_system().listStatus(self._hadoop_path())
+        entries = self.file_system().listStatus(self.hadoop_path())
         return sorted(entry.getPath().getName() for entry in entries)
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder. An existing ``target`` is an error and is left untouched."""
         if target.exists():
             raise FileExistsError(target.path)
-        if not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):
+        if not self.file_system().rename(self.hadoop_path(), target.hadoop_path()):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_note(self, name: str, content: Any) -> None:
         """Store a small JSON document, such as a summary, without starting a Spark job."""
         text = json.dumps(content, ensure_ascii=False, indent=2, default=str)
-        stream = self._file_system().create((self / name)._hadoop_path(), True)
+        stream = self.file_system().create((self / name).hadoop_path(), True)
         try:
             stream.write(f"{text}\n".encode())
         finally:
@@ -50,14 +50,14 @@ class Folder:
 
     def read_note(self, name: str) -> Any:
         """Load a document stored by :meth:`write_note`."""
-        stream = self._file_system().open((self / name)._hadoop_path())
+        stream = self.file_system().open((self / name).hadoop_path())
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def _hadoop_path(self) -> Any:
+    def hadoop_path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    def _file_system(self) -> Any:
-        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self) -> Any:
+        return self.hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())

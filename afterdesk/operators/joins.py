@@ -4,7 +4,7 @@ The right side is reduced to one row per key, so no pairs arise. Keys are always
 null-safe equality. Besides letting a missing key match, that gives both sides a shuffle of their
 own, which is the only plan shape in which adaptive execution splits a skewed partition: a plain
 ``=`` would reuse the partitioning of the right side's aggregation and leave the hot key in one
-task. Whether the right side is small enough to broadcast is left to Spark, which measures it.
+task. Nothing is broadcast unless Spark finds it below the session's size threshold.
 """
 
 from collections.abc import Sequence
@@ -28,6 +28,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast in the next join; size estimates ignore how ``explode`` adds rows."""
+    return rows.hint("merge")
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = True
 ) -> DataFrame:

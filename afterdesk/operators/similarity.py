@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterdesk.operators.joins import join_on
+from afterdesk.operators.joins import join_on, never_broadcast
 from afterdesk.session import shuffle_partitions
 
 # Deletion variants grow with a power of the length, so longer texts are matched by segments.
@@ -11,8 +11,7 @@ _LONGEST_BY_DELETION = 32
 
 
 def _sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
-    # Size estimates ignore how far ``explode`` multiplies rows, so a broadcast is ruled out.
-    return join_on(left, right.hint("merge"), ["_signature"]).drop("_signature")
+    return join_on(left, never_broadcast(right), ["_signature"]).drop("_signature")
 
 
 def _deletion_signatures(texts: DataFrame, column: str, edits: int) -> DataFrame:

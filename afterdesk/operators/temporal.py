@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterdesk.functions.times import just_before, minutes, moment, seconds_between
-from afterdesk.operators.joins import join_on
+from afterdesk.operators.joins import join_on, never_broadcast
 from afterdesk.operators.running import (
     Running,
     find_hot_keys,
@@ -154,7 +154,7 @@ def interval_join(rows: DataFrame, events: Events, start: Column, end: Column) -
     hourly_events = events.matchable().withColumns(
         {"_day": time.cast("date"), "_hour": F.hour(time)}
     )
-    pairs = join_on(hourly_rows, hourly_events, [*events.keys, "_day", "_hour"])
+    pairs = join_on(never_broadcast(hourly_rows), hourly_events, [*events.keys, "_day", "_hour"])
     return pairs.where(time.between(start, end)).drop("_day", "_hour")
 
 

@@ -53,7 +53,7 @@ def fit_and_save(examples: DataFrame, encoder: Transformer, folder: Folder) -> P
     # This penalty is a standard normal prior on every coefficient, whatever the size of the data.
     penalty = 1 / ((seen.get["examples"] or 0) + 2)
     regression = LogisticRegression(
-        weightCol="count", regParam=penalty, standardization=False, tol=1e-5
+        weightCol="count", regParam=penalty, standardization=False, tol=1e-4
     )
     model = Pipeline(stages=[encoder, regression]).fit(
         training.withColumn("label", F.col("label").cast("double"))

@@ -28,7 +28,8 @@ def _comments_with_evidence(blocks: DataFrame, attempts: DataFrame, rules: Rules
         comment,
         mentioned_minute(comment).alias("promised_minute"),
     )
-    followed = calls.callbacks_made(commented, attempts, rules)
+    timed = commented.drop("agent", "comment").where(F.col("promised_minute").isNotNull())
+    followed = calls.callbacks_made(scratch.materialize(timed), attempts, rules)
     flagged = flag_match(commented, followed, calls.CALLBACK_DUTY, "called_back")
     return flagged.withColumn("wording", comment_wording(comment))
 

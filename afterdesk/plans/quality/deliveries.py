@@ -47,7 +47,7 @@ def export_delivery_report(
     )
     # After this count a content has one row per export, however many copies of it there are.
     deliveries = fingerprints.groupBy(*fingerprints.columns).agg(F.count("*").alias("copies"))
-    first_export = F.min("exported_at").over(Window.partitionBy("source_table", "digest"))
+    first_export = F.min("exported_at").over(Window.partitionBy("digest", "source_table"))
     is_new = F.col("is_new")
     return (
         deliveries.withColumn("is_new", F.col("exported_at") == first_export)

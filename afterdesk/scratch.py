@@ -57,4 +57,4 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def release(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Frames that read it become invalid."""
     folder = run_folder(spark)
-    folder._file_system().delete(folder._hadoop_path(), True)
+    folder.file_system().delete(folder.hadoop_path(), True)

@@ -4,24 +4,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can be set only before a session starts.
+START_UP_SETTINGS = {
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Incremental jobs repeat their plans for every batch; the default cache is too small for that.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+QUERY_DEFAULTS = {
     # Joins count on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An estimate from compressed files can be far too low, so it is trusted only when tiny. Larger
+    # sides are broadcast once their size has been measured.
+    "spark.sql.autoBroadcastJoinThreshold": "1MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     # Streaming state grows with the number of phones and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Incremental jobs repeat their plans for every batch; the default cache is too small for that.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every expression slows the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -30,7 +38,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give a session those of ``QUERY_DEFAULTS`` that nobody has set, and return it."""
+    for name, value in QUERY_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("afterdesk")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**START_UP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("afterdesk").config(map=chosen).getOrCreate()
+    return apply_defaults(spark)

@@ -14,6 +14,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import islice
 from typing import TYPE_CHECKING
 from xml.etree import ElementTree
@@ -45,6 +46,7 @@ DECODED_SCHEMA = pa.schema(
 
 _RECORDS_PER_BATCH = 10_000
 _ROWS_IN_MEMORY = 50_000
+_XML_PIECE_BYTES = 16 * 1024
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 _FORMAT_ERRORS = (
     csv.Error,
@@ -70,65 +72,80 @@ def _csv_rows(content: bytes, layout: Layout) -> Iterator[tuple[int, Row]]:
         yield number, {position: (text, False) for position, text in enumerate(texts)}
 
 
-def _string_item(item: ElementTree.Element, namespace: str) -> str:
-    """The text of a shared or inline string, with its rich-text runs joined."""
-    holders = [item, *item.findall(f"{namespace}r")]
-    text = "".join(holder.findtext(f"{namespace}t", "") for holder in holders)
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
-
-
-def _column_position(address: str) -> int:
+def _column_position(letters: str) -> int:
     position = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         position = position * 26 + ord(letter) - ord("A") + 1
     return position - 1
 
 
-def _open_workbook(archive: zipfile.ZipFile) -> tuple[str, str, list[str]]:
-    """The XML namespace, the part that holds the first sheet, and the shared strings."""
-    workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-    namespace = workbook.tag.removesuffix("workbook")
-    sheet = workbook.findall(f"{namespace}sheets/{namespace}sheet")[0]
-    link_id = [value for name, value in sheet.items() if name.endswith("}id")][0]
-    parts, strings = {}, []
-    for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
-        part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-        parts[link.attrib["Id"]] = part
-        if link.attrib["Type"].endswith("/sharedStrings"):
-            items = ElementTree.fromstring(archive.read(part))
-            strings = [_string_item(item, namespace) for item in items]
-    return namespace, parts[link_id], strings
-
-
-def _sheet_row(element: ElementTree.Element, namespace: str, strings: list[str]) -> Row:
-    row, position = {}, -1
-    for cell in element.findall(f"{namespace}c"):
-        address, cell_type = cell.get("r"), cell.get("t", "n")
-        position = _column_position(address) if address else position + 1
-        value, inline = cell.findtext(f"{namespace}v"), cell.find(f"{namespace}is")
-        if inline is not None:
-            row[position] = (_string_item(inline, namespace), False)
-        elif value and cell_type == "s":
-            row[position] = (strings[int(value)], False)
-        elif value and cell_type != "e":
-            row[position] = (value, cell_type == "n")
-    return row
-
-
-def _sheet_rows(content: bytes) -> Iterator[tuple[int, Row]]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        namespace, sheet, strings = _open_workbook(archive)
-        number, row_tag = 0, f"{namespace}row"
-        for _, element in ElementTree.iterparse(archive.open(sheet)):
-            if element.tag == row_tag:
-                number = int(element.get("r", number + 1))
-                yield number, _sheet_row(element, namespace, strings)
-                element.clear()
+class _FirstSheet:
+    """The first sheet of a workbook, in workbook order."""
+
+    def __init__(self, content: bytes):
+        self._archive = zipfile.ZipFile(io.BytesIO(content))
+        workbook = self._parse("xl/workbook.xml")
+        namespace = workbook.tag.removesuffix("workbook")
+        self._tags = {name: namespace + name for name in ("sheetData", "c", "v", "is", "r", "t")}
+        self._position = cache(_column_position)
+
+        parts, self._strings = {}, []
+        for link in self._parse("xl/_rels/workbook.xml.rels"):
+            part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+            parts[link.attrib["Id"]] = part
+            if link.attrib["Type"].endswith("/sharedStrings"):
+                self._strings = [self._text(item) for item in self._parse(part)]
+        sheet = workbook.findall(f"{namespace}sheets/{namespace}sheet")[0]
+        (self._part,) = [parts[value] for name, value in sheet.items() if name.endswith("}id")]
+
+    def rows(self) -> Iterator[tuple[int, Row]]:
+        number = 0
+        for element in self._row_elements():
+            number = int(element.get("r", number + 1))
+            yield number, self._cells(element)
+
+    def _parse(self, part: str) -> ElementTree.Element:
+        return ElementTree.fromstring(self._archive.read(part))
+
+    def _row_elements(self) -> Iterator[ElementTree.Element]:
+        """Parse piece by piece, detaching finished rows. ``iterparse`` would visit every tag."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        path = f"*/{self._tags['sheetData']}"
+        with self._archive.open(self._part) as stream:
+            while piece := stream.read(_XML_PIECE_BYTES):
+                parser.feed(piece)
+                for table in document.findall(path):
+                    yield from table[:-1]
+                    del table[:-1]
+        parser.close()
+        yield from document.findall(f"{path}/*")
+
+    def _text(self, item: ElementTree.Element) -> str:
+        """A shared or inline string, with its rich-text runs joined."""
+        text = item.findtext(self._tags["t"], "")
+        for run in item.findall(self._tags["r"]):
+            text += run.findtext(self._tags["t"], "")
+        if "_x" in text:
+            return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+        return text
+
+    def _cells(self, element: ElementTree.Element) -> Row:
+        row, position, tags = {}, -1, self._tags
+        for cell in element.findall(tags["c"]):
+            address, cell_type = cell.get("r"), cell.get("t", "n")
+            position = self._position(address.rstrip("0123456789")) if address else position + 1
+            if (value := cell.findtext(tags["v"])) and cell_type != "e":
+                text = self._strings[int(value)] if cell_type == "s" else value
+                row[position] = (text, cell_type == "n")
+            elif (inline := cell.find(tags["is"])) is not None:
+                row[position] = (self._text(inline), False)
+        return row
 
 
 def _filled_rows(content: bytes, layout: Layout) -> Iterator[tuple[int, Row]]:
-    rows = _csv_rows(content, layout) if layout.format == "csv" else _sheet_rows(content)
     try:
+        rows = _csv_rows(content, layout) if layout.format == "csv" else _FirstSheet(content).rows()
         for number, row in rows:
             if filled := {at: cell for at, cell in row.items() if cell[0] not in layout.null_texts}:
                 yield number, filled

@@ -1,4 +1,4 @@
-"""Column expressions, on values chosen by hand."""
+"""Column expressions, on values chosen by hand. All phones, cards and names are made up."""
 
 from datetime import date, datetime
 

@@ -11,6 +11,7 @@ from afterdesk.operators.joins import flag_match, with_match, without_match
 from afterdesk.operators.running import running_count
 from afterdesk.operators.temporal import Events, as_of_join
 from afterdesk.schemas import BLOCKS, DAILY_EXPORTS
+from afterdesk.session import apply_defaults
 from afterdesk.sources.tables import pending_batches, read_table
 from tests.support.sessions import crowded_session
 
@@ -26,6 +27,12 @@ def session(spark):
     return sibling
 
 
+def test_defaults_leave_chosen_settings_alone(session):
+    apply_defaults(session)
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_the_audits_stay_in_the_jvm_and_in_parallel(session, small_dir):
     tables = {name: read_table(session, small_dir, name) for name in DAILY_EXPORTS}
     unwanted = "Python|MapInArrow|Cartesian|NestedLoop|SinglePartition|Broadcast"
@@ -33,6 +40,11 @@ def test_the_audits_stay_in_the_jvm_and_in_parallel(session, small_dir):
         assert not re.search(unwanted, plan_of(finding)), name
 
 
+@pytest.mark.parametrize("job", [jobs.status_rule_violations, jobs.first_call_matches])
+def test_exploded_rows_are_not_broadcast_however_small_they_look(spark, small_dir, job):
+    assert "Broadcast" not in plan_of(job(spark, small_dir))
+
+
 def test_a_card_is_cut_to_two_changes_before_the_only_shuffle(session, small_dir):
     _, before_shuffle = plan_of(jobs.latest_per_key(session, small_dir)).split("Exchange")
     assert re.search(r"WindowGroupLimit .*, 2, Partial", before_shuffle)
