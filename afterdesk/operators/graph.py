@@ -4,19 +4,17 @@ Both algorithms run until they are done, however long the chains are, and store
 passes. A hub's edges are only ever aggregated or joined to one row, never gathered in one place.
 """
 
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from afterdesk import scratch
-from afterdesk.concurrency import run_together
 from afterdesk.operators.joins import join_on, look_up
-from afterdesk.operators.shaping import union_exports
 
-# Hops planned as one job. They share one shuffle of the edges, and the plan stays short.
-_HOPS_PER_PASS = 8
+# Steps planned as one job. They share one shuffle of the edges, and the plan stays short.
+_STEPS_PER_PASS = 8
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -69,38 +67,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(lambda later, earlier: _relabel(earlier, later, "label"), reversed(contractions))
 
 
+def _skip_a_node(edges: DataFrame) -> DataFrame:
+    """For each node, one edge between two of its neighbours. In a chain those are all it has."""
+    ends = _both_directions(edges).groupBy(F.col("node").alias("skipped"))
+    bypasses = ends.agg(F.min("neighbour").alias("node"), F.max("neighbour").alias("neighbour"))
+    return bypasses.where(F.col("node") != F.col("neighbour")).drop("skipped")
+
+
+def _relax(reached: DataFrame, moves: DataFrame) -> DataFrame:
+    """Let the nodes that the last step ``improved`` offer their path to their neighbours."""
+    travels = F.col("length") > 0
+    offer = F.struct(
+        (F.col("hops") + F.col("length")).alias("hops"), "source", travels.alias("improved")
+    )
+    return (
+        join_on(moves, reached, ["node"])
+        .where(F.col("improved") | ~travels)
+        .groupBy(F.col("neighbour").alias("node"))
+        .agg(F.min(offer).alias("best"))
+        .select("node", "best.*")
+    )
+
+
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` in reach of ``sources``, with its ``hops`` and the least nearest ``source``.
 
-    This is a breadth-first search from all sources at once. In an undirected graph a step can lead
-    back by one level at most, so only the last two levels are carried from pass to pass.
+    Paths spread from all sources at once until none improves. Every pass adds shortcuts twice as
+    long as the last, so a chain takes a number of passes that is logarithmic in its length.
     """
-    onward = F.struct(F.col("neighbour"), F.lit(1).alias("length"))
-    stay = F.struct(F.col("node").alias("neighbour"), F.lit(0).alias("length"))
-    moves = _both_directions(edges).select("node", F.inline(F.array(onward, stay))).distinct()
-    starts = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    moves, recent = run_together(
-        edges.sparkSession,
-        partial(scratch.materialize, moves),
-        partial(scratch.materialize, starts.distinct()),
-    )
-    hops = F.col("hops")
-    reached = [recent]
-    for depth in count(0, _HOPS_PER_PASS):
-        recent = recent.where(hops >= depth - 1)
-        for level in range(depth, depth + _HOPS_PER_PASS):
-            arrival = F.struct((hops + F.col("length")).alias("hops"), "source")
-            recent = (
-                join_on(moves, recent, ["node"])
-                .where((F.col("length") == 0) | (hops == level))
-                .groupBy(F.col("neighbour").alias("node"))
-                .agg(F.min(arrival).alias("best"))
-                .select("node", "best.*")
-            )
+    edges = scratch.materialize(edges.distinct())
+    # A move of length 0 carries what a node already knows through the same join.
+    nodes = _both_directions(edges).select("node").union(sources.select("node")).distinct()
+    stays = nodes.withColumns({"neighbour": F.col("node"), "length": F.lit(0)})
+    steps = _both_directions(edges).withColumn("length", F.lit(1))
+    moves = scratch.materialize(steps.unionByName(stays))
+    start = {"hops": F.lit(0), "source": F.col("node"), "improved": F.lit(True)}
+    reached = sources.select("node").distinct().withColumns(start)
+    for doublings in count(1):
+        for _ in range(_STEPS_PER_PASS):
+            reached = _relax(reached, moves)
         progress = Observation()
-        at_rim = F.count_if(hops == depth + _HOPS_PER_PASS).alias("at_rim")
-        recent = scratch.materialize(recent.observe(progress, at_rim))
-        reached.append(recent.where(hops > depth))
-        if not progress.get["at_rim"]:
+        reached = scratch.materialize(reached.observe(progress, F.count_if("improved").alias("n")))
+        if not progress.get["n"]:
             break
-    return union_exports(reached)
+        edges = scratch.materialize(_skip_a_node(edges))
+        moves = moves.unionByName(_both_directions(edges).withColumn("length", F.lit(2**doublings)))
+    return reached.drop("improved")

@@ -146,7 +146,23 @@ def test_components_of_a_long_chain_a_hub_a_ring_and_a_pair(spark):
 
 
 def test_nearest_source_along_a_long_chain(spark):
-    edges = edge_frame(spark, [*[(n, n + 1) for n in range(50)], (100, 101)])
-    sources = spark.createDataFrame([(0,), (32,), (32,), (200,)], "node bigint")
-    expected = [(n, *min((n, 0), (abs(n - 32), 32))) for n in range(51)]
-    assert tuples_of(graph.nearest_source(edges, sources)) == [*expected, (200, 0, 200)]
+    edges = edge_frame(spark, [*[(n, n + 1) for n in range(2000)], (5000, 5001)])
+    sources = spark.createDataFrame([(0,), (32,), (32,), (6000,)], "node bigint")
+    expected = [(n, *min((n, 0), (abs(n - 32), 32))) for n in range(2001)]
+    assert tuples_of(graph.nearest_source(edges, sources)) == [*expected, (6000, 0, 6000)]
+
+
+def test_nearest_source_in_chains_with_branches_and_rings(crowded_spark):
+    random = Random(11)
+    names = random.sample(range(10_000), 500)
+    edges = [(names[n], names[max(0, n - random.choice([1, 1, 1, 1, 2]))]) for n in range(1, 500)]
+    edges += [tuple(random.sample(names, 2)) for _ in range(4)]
+    best = {node: (0, node) for node in names[:300:120]}
+    for _, (a, b) in product(names, edges):
+        for near, far in ((a, b), (b, a)):
+            if near in best:
+                offer = (best[near][0] + 1, best[near][1])
+                best[far] = min(offer, best.get(far, offer))
+    sources = crowded_spark.createDataFrame([(n,) for n in names[:300:120]], "node bigint")
+    result = graph.nearest_source(edge_frame(crowded_spark, edges), sources)
+    assert tuples_of(result) == sorted((node, *path) for node, path in best.items())
