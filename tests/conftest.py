@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from afterdesk import scratch
 from afterdesk.folders import Folder
 from afterdesk.session import build_session
 from tests.support.odd_exports import odd_exports
@@ -24,7 +25,8 @@ def spark(tmp_path_factory):
         }
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    scratch.release(session)
 
 
 @pytest.fixture(scope="session")
