@@ -9,7 +9,8 @@ candidates, and the ids are read back from the end. No merge is ever carried out
 import json
 import os
 from array import array
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,10 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterdesk.llm.columns import utf8
+from afterdesk.llm.columns import arrow_function, utf8
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -29,7 +31,6 @@ DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 # How byte-level tokenizers cut a text into pieces, which no token may span.
 _PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED_RESULTS = 340_000
-_ROWS_PER_DECODING = 256
 
 
 class Vocabulary(NamedTuple):
@@ -124,52 +125,60 @@ def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
 
 
 class _Memo(dict):
-    """The results of a function, forgotten all at once when there are too many."""
+    """A bounded number of results of a function."""
 
     def __init__(self, function: Callable[[Hashable], object]):
         self._function = function
 
     def __missing__(self, argument: Hashable) -> object:
         if len(self) >= _REMEMBERED_RESULTS:
-            self.clear()
+            # What is frequent came early, so the later entries make room.
+            for _ in range(_REMEMBERED_RESULTS // 4):
+                self.popitem()
         self[argument] = result = self._function(argument)
         return result
 
 
+def _encode_piece(vocabulary: Vocabulary, compatible: _Memo, piece: str) -> bytes:
+    """The packed ids of one piece, by way of the last token of each of its prefixes."""
+    data, ranks = piece.encode().decode("latin-1"), len(vocabulary.ids)
+    last_token, previous_end = [None] * len(data), [-1] * len(data)
+    for end, (rank, length) in vocabulary.suffixes.iter(data):
+        if last_token[end] is None:
+            before = end - length
+            if before < 0 or compatible[last_token[before] * ranks + rank]:
+                last_token[end], previous_end[end] = rank, before
+    ids, end = array("i"), len(data) - 1
+    while end >= 0:
+        ids.append(vocabulary.ids[last_token[end]])
+        end = previous_end[end]
+    return ids[::-1].tobytes()
+
+
 class Encoder:
-    """Encodes texts one by one, and remembers a bounded number of recent pieces and pairs."""
+    """Encodes texts one by one, and remembers the frequent pieces and pairs of tokens."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        self.vocabulary = vocabulary
         self._pieces = regex.compile(_PIECE).findall
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._piece_ids = _Memo(self._encode_piece).__getitem__
-        self._ranks = ranks = len(vocabulary.ids)
-        self._compatible = _Memo(lambda pair: _stay_apart(vocabulary, *divmod(pair, ranks), ranks))
+        ranks = len(vocabulary.ids)
+        compatible = _Memo(lambda pair: _stay_apart(vocabulary, *divmod(pair, ranks), before=ranks))
+        self._piece_ids = _Memo(partial(_encode_piece, vocabulary, compatible)).__getitem__
 
     def encode(self, text: str) -> np.ndarray:
         ids = array("i")
         for index, part in enumerate(self._special.split(text)):
             if index % 2:
-                ids.append(self._vocabulary.special_ids[part])
+                ids.append(self.vocabulary.special_ids[part])
             else:
-                ids.frombytes(b"".join(map(self._piece_ids, self._pieces(part))))
+                ids.frombytes(b"".join(map(self._piece_ids, self._pieces(part, concurrent=False))))
         return np.frombuffer(ids, np.int32)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data, compatible = piece.encode().decode("latin-1"), self._compatible
-        last_token, previous_end = [None] * len(data), [-1] * len(data)
-        for end, (rank, length) in self._vocabulary.suffixes.iter(data):
-            if last_token[end] is None:
-                before = end - length
-                if before < 0 or compatible[last_token[before] * self._ranks + rank]:
-                    last_token[end], previous_end[end] = rank, before
-        ids, end = [], len(data) - 1
-        while end >= 0:
-            ids.append(self._vocabulary.ids[last_token[end]])
-            end = previous_end[end]
-        return array("i", ids[::-1]).tobytes()
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        ids = [self.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
 
 
 def _spell(ids: pa.Array, spellings: pa.Array) -> pa.Array:
@@ -180,40 +189,56 @@ def _spell(ids: pa.Array, spellings: pa.Array) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
 
 
+def _worker_encoder(shared: Broadcast) -> Encoder:
+    """A worker keeps its copy of a broadcast between tasks, and with it what its encoder learnt."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(Vocabulary(*shared.value["tables"]))
+    return shared.value["encoder"]
+
+
+def _as_text(data: Column) -> Column:
+    return F.make_valid_utf8(data.cast("string"))
+
+
 class Tokenizer:
     """Column expressions for a tokenizer file, whose tables are sent to each executor once."""
 
     def __init__(self, spark: SparkSession, path: str | Path | None = None):
-        vocabulary = load_vocabulary(path)
-        self._tables = spark.sparkContext.broadcast(tuple(vocabulary))
-        self._spellings = spark.sparkContext.broadcast(vocabulary.spellings)
+        self._shared = spark.sparkContext.broadcast({"tables": tuple(load_vocabulary(path))})
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text; none if it is null or empty. No special token is added."""
-        tables = self._tables
+        shared = self._shared
 
-        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(Vocabulary(*tables.value))
-            for texts in batches:
-                ids = (encoder.encode(text.as_py().decode(errors="replace")) for text in texts)
-                yield pa.array(ids, pa.list_(pa.int32()), size=len(texts))
+        def encode_texts(texts: pa.Array) -> pa.Array:
+            return _worker_encoder(shared).encode_batch(texts)
 
-        return F.arrow_udf(encode_texts, "array<int>")(utf8(text))
+        return arrow_function(encode_texts, "array<int>")(utf8(text))
 
     def decode(self, ids: Column) -> Column:
         """The text of some ids, special tokens included.
 
         Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
         """
-        spellings = self._spellings
+        shared = self._shared
 
         def decode_ids(lists: pa.Array) -> pa.Array:
-            starts = range(0, max(len(lists), 1), _ROWS_PER_DECODING)
-            parts = [_spell(lists.slice(at, _ROWS_PER_DECODING), spellings.value) for at in starts]
-            return pa.concat_arrays(parts)
+            return _spell(lists, _worker_encoder(shared).vocabulary.spellings)
+
+        return _as_text(arrow_function(decode_ids, "binary")(ids.cast("array<int>")))
+
+    def round_trip(self, text: Column | str) -> tuple[Column, Column]:
+        """The ids of a text and what they decode to, in one Python worker instead of two."""
+        shared = self._shared
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            encoder = _worker_encoder(shared)
+            ids = encoder.encode_batch(texts)
+            spelt = _spell(ids, encoder.vocabulary.spellings)
+            return pa.StructArray.from_arrays([ids, spelt], ["ids", "spelt"])
 
-        spelt = F.arrow_udf(decode_ids, "binary")(ids.cast("array<int>"))
-        return F.make_valid_utf8(spelt.cast("string"))
+        both = arrow_function(there_and_back, "ids array<int>, spelt binary")(utf8(text))
+        return both["ids"], _as_text(both["spelt"])
 
 
 def encode_and_decode(documents: DataFrame, path: str | Path | None = None) -> DataFrame:
@@ -223,6 +248,5 @@ def encode_and_decode(documents: DataFrame, path: str | Path | None = None) -> D
     first. Rows are independent, so null ids and repeated rows stay as they are and nothing is
     shuffled. Other columns are ignored, and no rows give no rows.
     """
-    tokenizer = Tokenizer(documents.sparkSession, path)
-    encoded = documents.select("doc_id", tokenizer.encode("text").alias("token_ids"))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids")))
+    ids, decoded = Tokenizer(documents.sparkSession, path).round_trip("text")
+    return documents.select("doc_id", ids.alias("token_ids"), decoded.alias("decoded"))

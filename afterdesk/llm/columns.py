@@ -4,9 +4,12 @@ from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -46,13 +49,24 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return F.aggregate(exponents, values, widen)
 
 
+def arrow_function(function: Callable, result: DataType | str) -> Callable[..., Column]:
+    """An Arrow UDF. Unless the session says otherwise, batches are cut at a few megabytes.
+
+    Spark's own limit suits narrow rows; with texts it makes each worker hold hundreds of megabytes.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "2MB")
+    return F.arrow_udf(function, result)
+
+
 def map_texts(function: Callable[[bytes], Any], text: Column | str, result: pa.DataType) -> Column:
     """Apply ``function`` to the UTF-8 bytes of each text, exchanging Arrow batches."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.array((function(value.as_py()) for value in texts), result, size=len(texts))
 
-    return F.arrow_udf(apply, from_arrow_type(result))(utf8(text))
+    return arrow_function(apply, from_arrow_type(result))(utf8(text))
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

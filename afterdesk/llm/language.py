@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterdesk.llm.columns import bind, draw, utf8
+from afterdesk.llm.columns import arrow_function, bind, draw, utf8
 from afterdesk.llm.fitting import Adam, softmax, softmax_error
 from afterdesk.llm.tables import fetch_examples, labelled_sample
 
@@ -24,7 +24,6 @@ WINDOW_BYTES = 128
 _PADDING = 256
 _EXCERPT_BYTES = 8 * WINDOW_BYTES
 _WINDOWS_PER_BATCH = 64
-_BYTES_PER_GROUP = 2**20
 _LEARNING_RATE = 0.03
 # This share of the training windows is cut short, as short texts and the ends of long ones are.
 _SHORT_SHARE = 0.4
@@ -107,19 +106,6 @@ def _probabilities(network: ByteNetwork, texts: Sequence[bytes]) -> np.ndarray:
     return softmax(np.add.reduceat(logits * lengths, firsts) / np.add.reduceat(lengths, firsts))
 
 
-def _groups(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The texts in groups whose windows take little memory."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text.as_py())
-        size += len(group[-1]) + WINDOW_BYTES
-        if size >= _BYTES_PER_GROUP:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def _train(network: ByteNetwork, texts: Sequence[bytes], classes: np.ndarray, steps: int) -> None:
     random = np.random.default_rng(0)
     sizes = np.array([len(text) for text in texts])
@@ -185,13 +171,12 @@ def identify_languages(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     """
 
     def classify(texts: pa.Array) -> pa.Array:
-        groups = [_probabilities(network, group) for group in _groups(texts)]
-        chances = np.vstack([np.empty((0, len(network.languages))), *groups])
+        chances = _probabilities(network, texts.to_pylist())
         names = pa.array(network.languages).take(chances.argmax(axis=1))
         return pa.StructArray.from_arrays([names, chances.max(axis=1)], ["lang_pred", "score"])
 
     verdict = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if network.languages:
-        predicted = F.arrow_udf(classify, "lang_pred string, score double")(utf8("text"))
+        predicted = arrow_function(classify, "lang_pred string, score double")(utf8("text"))
         verdict = F.when(_has_letter(), predicted).otherwise(verdict)
     return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")

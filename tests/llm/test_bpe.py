@@ -70,6 +70,11 @@ def test_odd_documents_come_back_whole_without_a_shuffle(spark, library):
     assert bpe.encode_and_decode(documents(spark, [])).collect() == []
 
 
+def test_encoding_alone(spark, library):
+    rows = documents(spark, [(1, "Hello  wörld's")]).select(bpe.Tokenizer(spark).encode("text"))
+    assert rows.first()[0] == ids_of(library, "Hello  wörld's")
+
+
 def test_decoding_odd_ids(spark, library):
     half_a_character = ids_of(library, "😀")[0]
     lists = f"NULL, array(), array(64, NULL, -1, 99999, 50256), array({half_a_character}, 65)"
