@@ -38,11 +38,13 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its ``token_ids``, and say whether they decode to its text again."""
-    tokenizer = bpe.Tokenizer(spark)
-    encoded = docs.select("doc_id", "text", tokenizer.encode("text").alias("token_ids"))
-    is_lossless = tokenizer.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))
-    length = F.size("token_ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", length, "token_ids", is_lossless.alias("lossless"))
+    ids, decoded = bpe.Tokenizer(spark).round_trip("text")
+    return docs.select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        ids.alias("token_ids"),
+        (decoded == F.coalesce("text", F.lit(""))).alias("lossless"),
+    )
 
 
 STAGES = [
