@@ -5,9 +5,8 @@ passes. A hub's edges are only ever aggregated or joined to one row, never gathe
 """
 
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from afterdesk import scratch
@@ -15,6 +14,9 @@ from afterdesk.operators.joins import join_on, look_up
 
 # Steps planned as one job. They share one shuffle of the edges, and the plan stays short.
 _STEPS_PER_PASS = 8
+_CONTRACTIONS_PER_PASS = 4
+# Joining up to three neighbours directly takes no more edges than it frees.
+_FEW_NEIGHBOURS = 3
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -29,14 +31,14 @@ def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return relabelled.drop("_new")
 
 
-def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_neighbours(edges: DataFrame) -> DataFrame:
     """Label each node with the one reached by stepping twice to the luckiest node in sight.
 
-    Luck is a seeded hash. Unlike the node ids, it is never sorted along a chain, so every chain
-    shrinks by a constant factor in each pass.
+    Luck is a hash. Unlike the node ids, it is never sorted along a chain, so every chain shrinks by
+    a constant factor in each pass. A merged node keeps the best luck, so a star takes two passes.
     """
     own, other = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("luck"), F.col(end).alias("id"))
+        F.struct(F.xxhash64(end).alias("luck"), F.col(end).alias("id"))
         for end in ("node", "neighbour")
     )
     luckiest = F.min(F.least(own, other))["id"].alias("label")
@@ -52,8 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = scratch.materialize(edges)
     contractions = []
-    for seed in count():
-        labels = scratch.materialize(_merge_neighbours(edges, seed))
+    while True:
+        labels = scratch.materialize(_merge_neighbours(edges))
         contractions.append(labels)
         ends = ("node", "neighbour")
         edges, remaining = scratch.materialize_counted(
@@ -67,49 +69,77 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(lambda later, earlier: _relabel(earlier, later, "label"), reversed(contractions))
 
 
-def _skip_a_node(edges: DataFrame) -> DataFrame:
-    """For each node, one edge between two of its neighbours. In a chain those are all it has."""
-    ends = _both_directions(edges).groupBy(F.col("node").alias("skipped"))
-    bypasses = ends.agg(F.min("neighbour").alias("node"), F.max("neighbour").alias("neighbour"))
-    return bypasses.where(F.col("node") != F.col("neighbour")).drop("skipped")
+def _least_paths(offers: DataFrame) -> DataFrame:
+    """Each node's best path. One that was known before wins over an equal new one."""
+    best = F.min(F.struct("hops", "source", "improved")).alias("best")
+    return offers.groupBy("node").agg(best).select("node", "best.*")
 
 
-def _relax(reached: DataFrame, moves: DataFrame) -> DataFrame:
-    """Let the nodes that the last step ``improved`` offer their path to their neighbours."""
-    travels = F.col("length") > 0
-    offer = F.struct(
-        (F.col("hops") + F.col("length")).alias("hops"), "source", travels.alias("improved")
+def _extended_path(node: str) -> Column:
+    hops = (F.col("hops") + F.col("length")).alias("hops")
+    return F.struct(F.col(node).alias("node"), hops, "source", F.lit(True).alias("improved"))
+
+
+def _spread(reached: DataFrame, moves: DataFrame) -> tuple[DataFrame, int]:
+    """Advance the frontier of ``improved`` nodes by some steps, and say how large it is then."""
+    wave = reached.where("improved")
+    stay = F.struct("node", "hops", "source", F.lit(False).alias("improved"))
+    move = F.when(F.col("improved"), _extended_path("neighbour"))
+    for _ in range(_STEPS_PER_PASS):
+        offers = wave.join(moves, "node", "left").select(F.inline(F.array(stay, move)))
+        wave = _least_paths(offers.where(F.col("node").isNotNull()))
+    frontier = Observation()
+    merged = _least_paths(reached.withColumn("improved", F.lit(False)).unionByName(wave))
+    stored = scratch.materialize(merged.observe(frontier, F.count_if("improved").alias("size")))
+    return stored, frontier.get["size"]
+
+
+def _contract(moves: DataFrame, reached: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Take out unreached nodes of few neighbours, and join those neighbours directly instead.
+
+    Returns the remaining moves, and each node taken out with its ``links``. No two such nodes are
+    neighbours, so all distances stay as they were.
+    """
+    rank = F.struct("count", F.xxhash64(F.lit(seed), "node"), "node").alias("rank")
+    sparse = moves.groupBy("node").count().where(F.col("count") <= _FEW_NEIGHBOURS)
+    ranked = sparse.join(reached, "node", "anti").select("node", rank)
+    goes_first = F.every(F.col("rival").isNull() | (F.col("rank") < F.col("rival")))
+    removed = scratch.materialize(
+        look_up(join_on(moves, ranked, ["node"]), ranked.toDF("neighbour", "rival"), ["neighbour"])
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("neighbour", "length")).alias("links"), goes_first.alias("goes"))
+        .where("goes")
     )
-    return (
-        join_on(moves, reached, ["node"])
-        .where(F.col("improved") | ~travels)
-        .groupBy(F.col("neighbour").alias("node"))
-        .agg(F.min(offer).alias("best"))
-        .select("node", "best.*")
+    bypasses = (
+        removed.select(F.explode("links").alias("a"), F.explode("links").alias("b"))
+        .where("a.neighbour != b.neighbour")
+        .selectExpr("a.neighbour AS node", "b.neighbour", "a.length + b.length AS length")
     )
+    for end in ("node", "neighbour"):
+        moves = join_on(moves, removed.select(F.col("node").alias(end)), [end], "anti")
+    shortest = moves.unionByName(bypasses).groupBy("node", "neighbour")
+    return scratch.materialize(shortest.agg(F.min("length").alias("length"))), removed
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` in reach of ``sources``, with its ``hops`` and the least nearest ``source``.
 
-    Paths spread from all sources at once until none improves. Every pass adds shortcuts twice as
-    long as the last, so a chain takes a number of passes that is logarithmic in its length.
+    Paths spread from all sources at once until none improves. Between passes, the leaves and chains
+    that lie ahead are contracted, so depth costs a logarithmic number of passes. The nodes taken out
+    get their distance from their neighbours at the end, the last ones first.
     """
-    edges = scratch.materialize(edges.distinct())
-    # A move of length 0 carries what a node already knows through the same join.
-    nodes = _both_directions(edges).select("node").union(sources.select("node")).distinct()
-    stays = nodes.withColumns({"neighbour": F.col("node"), "length": F.lit(0)})
-    steps = _both_directions(edges).withColumn("length", F.lit(1))
-    moves = scratch.materialize(steps.unionByName(stays))
+    steps = _both_directions(edges).where(F.col("node") != F.col("neighbour")).distinct()
+    moves = scratch.materialize(steps.withColumn("length", F.lit(1)))
     start = {"hops": F.lit(0), "source": F.col("node"), "improved": F.lit(True)}
-    reached = sources.select("node").distinct().withColumns(start)
-    for doublings in count(1):
-        for _ in range(_STEPS_PER_PASS):
-            reached = _relax(reached, moves)
-        progress = Observation()
-        reached = scratch.materialize(reached.observe(progress, F.count_if("improved").alias("n")))
-        if not progress.get["n"]:
-            break
-        edges = scratch.materialize(_skip_a_node(edges))
-        moves = moves.unionByName(_both_directions(edges).withColumn("length", F.lit(2**doublings)))
+    reached, frontier = _spread(sources.select("node").distinct().withColumns(start), moves)
+    taken_out = []
+    while frontier:
+        for _ in range(_CONTRACTIONS_PER_PASS):
+            moves, removed = _contract(moves, reached, seed=len(taken_out))
+            taken_out.append(removed)
+        reached, frontier = _spread(reached, moves)
+    for removed in reversed(taken_out):
+        links = removed.select("node", F.inline("links")).toDF("returning", "node", "length")
+        offers = join_on(links, reached, ["node"]).select(_extended_path("returning").alias("path"))
+        reached = reached.unionByName(scratch.materialize(_least_paths(offers.select("path.*"))))
     return reached.drop("improved")
