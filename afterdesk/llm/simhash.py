@@ -165,6 +165,7 @@ def keep_one_per_group(documents: DataFrame, settings: SimHash = DEFAULT_SIMHASH
     name, rank = unused_name(documents, "name"), unused_name(documents, "rank")
     others = [documents[at] for at, column in enumerate(documents.columns) if column != "text"]
     order = [F.xxhash64(F.to_json(F.struct(*others)))]
-    distinct = top_per_key(documents.withColumn(name, identity), [name], order, 1, rank)
-    kept = leaders.select("leader").distinct()
+    # As text the key needs no cast, so the window and the join share one shuffle of the documents.
+    distinct = top_per_key(documents.withColumn(name, identity.cast("string")), [name], order, 1, rank)
+    kept = leaders.select(F.col("leader").cast("string")).distinct()
     return distinct.join(kept, distinct[name] == kept["leader"], "semi").drop(name, rank)
