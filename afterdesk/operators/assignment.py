@@ -2,19 +2,20 @@
 
 import heapq
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from afterdesk import scratch
 from afterdesk.functions.times import from_micros, to_micros
-from afterdesk.operators.joins import join_on, with_match, without_match
+from afterdesk.operators.joins import join_on
 from afterdesk.operators.running import (
     SLICE,
     cut_into_slices,
@@ -27,92 +28,116 @@ from afterdesk.operators.temporal import Events
 # The sweep travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_OUTCOMES_PER_BATCH = 10_000
 
-def _serve(steps: Iterable[tuple]) -> list[list]:
+
+def _serve(rows: Iterable[dict]) -> Iterator[dict]:
     """Walk one timeline, giving each event to the open claim that ends first.
 
-    Returns ``[time of the event taken, whether any event fitted]`` for each claim in order.
+    A claim is given out as soon as it is decided, with the time of the event that it has ``_taken``
+    and whether any event ``_fitted``. So is the first event that nobody took.
     """
-    outcomes, fresh, waiting = [], [], []
-    for _, is_event, at, end in steps:
-        if not is_event:
-            fresh.append((end, len(outcomes)))
-            outcomes.append([None, False])
+    fresh, waiting, all_taken = [], [], True
+    for place, row in enumerate(rows):
+        at = row["_at"]
+        if not row["_is_event"]:
+            row["_fitted"] = False
+            fresh.append(row)
+            heapq.heappush(waiting, (row["_end"], place, row))
             continue
-        for claim_end, index in fresh:
-            outcomes[index][1] = claim_end >= at
-            heapq.heappush(waiting, (claim_end, index))
-        fresh.clear()
-        while waiting:
-            claim_end, index = heapq.heappop(waiting)
-            if claim_end >= at:
-                outcomes[index][0] = at
-                break
-    return outcomes
+        while fresh:
+            claim = fresh.pop()
+            claim["_fitted"] = claim["_end"] >= at
+        while waiting and waiting[0][0] < at:
+            yield heapq.heappop(waiting)[-1]
+        if waiting:
+            yield {**heapq.heappop(waiting)[-1], "_taken": at}
+        elif all_taken:
+            all_taken = False
+            yield row
+    yield from (claim for _, _, claim in waiting)
 
 
 def _sweep_partition(
-    batches: Iterator[pa.RecordBatch], cell: Sequence[str]
+    batches: Iterator[pa.RecordBatch], cell: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Serve every timeline of a sorted partition. Events stream through; claims are kept."""
-    claims = []
+    """Serve every timeline of a sorted partition, holding only the claims that are undecided."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    timelines = groupby(rows, key=itemgetter(*cell))
+    outcomes = (outcome for _, timeline in timelines for outcome in _serve(timeline))
+    while chunk := list(islice(outcomes, _OUTCOMES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)
 
-    def values(column: pa.Array) -> list:
-        return column.to_numpy(zero_copy_only=False).tolist()
 
-    def steps() -> Iterator[tuple]:
-        for batch in batches:
-            claims.append(batch.filter(batch["_end"].is_valid()))
-            cells = zip(*(values(batch[name].cast(pa.string())) for name in cell))
-            facts = (batch["_is_event"], batch["_at"], batch["_end"].fill_null(0))
-            yield from zip(cells, *map(values, facts))
+def _sweep(timeline: DataFrame, cell: Sequence[str], order: Sequence[str]) -> DataFrame:
+    schema = timeline.schema.toNullable().add("_taken", "long").add("_fitted", "boolean")
+    spread = one_task_per_slice(timeline) if SLICE in cell else timeline.repartition(*cell)
+    serve = partial(_sweep_partition, cell=list(cell), schema=to_arrow_schema(schema))
+    return spread.sortWithinPartitions(*cell, *order).mapInArrow(serve, schema)
 
-    timelines = groupby(steps(), key=itemgetter(0))
-    outcomes = [outcome for _, timeline in timelines for outcome in _serve(timeline)]
-    if outcomes:
-        taken, fitted = zip(*outcomes)
-        table = pa.Table.from_batches(claims).append_column("_taken", pa.array(taken, pa.int64()))
-        yield from table.append_column("_fitted", pa.array(fitted)).to_batches()
 
+def _prospects(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, what its ``_slices`` can still offer; there is at most one per partition."""
+    first_free = F.min(F.when(F.col("_is_event"), F.col("_at")))
+    slices = outcomes.groupBy(*keys, SLICE).agg(
+        first_free.alias("first_free"),
+        F.least(first_free, F.min("_taken")).alias("first_event"),
+        F.max(F.when(F.col("_taken").isNotNull(), F.col("_end"))).alias("latest_end"),
+    )
+    offers = F.struct(SLICE, "first_free", "first_event", "latest_end")
+    return slices.groupBy(*keys).agg(F.collect_list(offers).alias("_slices"))
 
-def _sweep(timeline: DataFrame, cell: Sequence[str], order: Sequence[str]) -> DataFrame:
-    schema = f"{timeline.schema.toNullable().toDDL()}, _taken bigint, _fitted boolean"
-    spread = one_task_per_slice(timeline) if SLICE in cell else timeline.repartition(*cell)
-    in_order = spread.sortWithinPartitions(*cell, *order)
-    return in_order.mapInArrow(partial(_sweep_partition, cell=list(cell)), schema)
+
+def _next_slice(condition: Callable[[Column], Column]) -> Column:
+    """The first later slice with an event inside a claim's window that meets ``condition``."""
+
+    def suits(offer: Column) -> Column:
+        in_reach = (offer[SLICE] > F.col(SLICE)) & (offer["first_event"] <= F.col("_end"))
+        return in_reach & condition(offer)
+
+    return F.array_min(F.filter("_slices", suits)[SLICE])
+
+
+def _can_serve(offer: Column) -> Column:
+    return (offer["first_free"] <= F.col("_end")) | (offer["latest_end"] >= F.col("_end"))
 
 
 def _sweep_in_slices(timeline: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Serve long timelines slice by slice, all slices at once.
 
-    A claim that its slice leaves unserved moves on to the next slice if its window reaches that
-    far, and slices that gained claims are served again. A newcomer can displace a claim but never
-    free an event, so the moves only accumulate, and they end in the outcome of a single sweep
-    (this is Gale and Shapley's deferred acceptance).
+    A claim left unserved goes straight to the next slice that has a free event for it or a claim
+    that it can displace, and only slices that gained claims are served again. A newcomer never frees
+    an event, so a slice passed over could not have served it later either, and the moves end in the
+    outcome of a single sweep (this is Gale and Shapley's deferred acceptance).
     """
     cell = [*keys, SLICE]
     sliced = cut_into_slices(timeline, keys, order)
-    following = Window.partitionBy(*keys).orderBy(SLICE)
-    successors = sliced.groupBy(*cell).agg(
-        F.lead(SLICE).over(following).alias("_next_slice"),
-        F.lead(F.min("_at")).over(following).alias("_next_at"),
-    )
-    outcomes, moved_before = scratch.materialize(_sweep(sliced, cell, order)), 0
+    is_served = F.col("_taken").isNotNull()
+    is_unserved = ~F.col("_is_event") & ~is_served
+    first = latest = standing = scratch.materialize(_sweep(sliced, cell, order))
     while True:
-        movers, moved = scratch.materialize_counted(
-            join_on(outcomes.where(F.col("_taken").isNull()), successors, cell)
-            .where(F.col("_end") >= F.col("_next_at"))
-            .withColumn(SLICE, F.col("_next_slice"))
+        movers = scratch.materialize(
+            join_on(latest.where(is_unserved), _prospects(standing, keys), keys)
+            .withColumn(SLICE, _next_slice(_can_serve))
+            .dropna(subset=[SLICE])
             .select(*sliced.columns)
         )
-        if moved == moved_before:
+        contested = [index for (index,) in movers.select(SLICE).distinct().collect()]
+        if not contested:
             break
-        contested = with_match(sliced, movers, cell).unionByName(movers)
-        settled = without_match(outcomes, movers, cell)
-        outcomes = scratch.materialize(settled.unionByName(_sweep(contested, cell, order)))
-        moved_before = moved
+        is_contested = F.col(SLICE).isin(contested)
+        holders = standing.where(is_served).select(*sliced.columns)
+        rivals = sliced.where("_is_event").union(holders).where(is_contested).union(movers)
+        latest = scratch.materialize(_sweep(rivals, cell, order))
+        standing = standing.where(~is_contested).union(latest)
+    fitted = F.col("_fitted") | _next_slice(lambda _: F.lit(True)).isNotNull()
+    losers = join_on(first.where(is_unserved), _prospects(first, keys), keys)
+    outcomes = standing.where(is_served).unionByName(
+        losers.withColumn("_fitted", fitted).drop("_slices")
+    )
+    displaced = first.where(is_served).withColumn("_taken", F.lit(None))
     best = [F.max(name).alias(name) for name in ("_taken", "_fitted")]
-    return outcomes.groupBy(*timeline.columns).agg(*best)
+    return outcomes.unionByName(displaced).groupBy(*timeline.columns).agg(*best)
 
 
 def assign_exclusively(
@@ -139,7 +164,7 @@ def assign_exclusively(
         outcomes = _sweep(cold, keys, order).unionByName(_sweep_in_slices(hot, keys, order))
     else:
         outcomes = _sweep(timeline, keys, order)
-    return outcomes.select(
+    return outcomes.where(~F.col("_is_event")).select(
         *claims.columns,
         from_micros(F.col("_taken")).alias("taken_at"),
         F.col("_fitted").alias("had_events"),

@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from afterdesk.operators import graph, running
+from afterdesk.functions.times import minutes, moment
+from afterdesk.operators import assignment, graph, running
 from afterdesk.operators.joins import flag_match, look_up, with_match, without_match
 from afterdesk.operators.quantiles import exact_quantiles
 from afterdesk.operators.shaping import conform_by_name, union_labelled
 from afterdesk.operators.similarity import edit_distance_join, typing_slip_join
+from afterdesk.operators.temporal import Events
 from tests.support.brute_force import edit_distance
+from tests.support.sessions import crowded_session
 from tests.support.tables import tuples_of
 
 
@@ -152,6 +155,36 @@ def test_nearest_source_along_a_long_chain(spark):
     assert tuples_of(graph.nearest_source(edges, sources)) == [*expected, (6000, 0, 6000)]
 
 
+def calls_of(monkeypatch, module, name):
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *given: calls.append(name) or function(*given))
+    return calls
+
+
+def test_a_deep_chain_with_side_nodes_takes_few_passes(spark, monkeypatch):
+    passes = calls_of(monkeypatch, graph, "_spread")
+    edges = [(n, other) for n in range(1000) for other in (n + 1, -1 - n, 2000 + n)]
+    result = graph.nearest_source(edge_frame(spark, edges), spark.range(1).toDF("node"))
+    assert tuples_of(result) == sorted([(0, 0, 0), *[(other, n + 1, 0) for n, other in edges]])
+    assert dict(result.dtypes)["hops"] == "int" and len(passes) <= 6
+
+
+@pytest.mark.parametrize("partitions", [4, 64])
+def test_a_long_window_on_a_hot_key_takes_few_sweeps(spark, monkeypatch, partitions):
+    session, sweeps = crowded_session(spark), calls_of(monkeypatch, assignment, "_sweep")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    hour, is_long = moment("2023-03-01") + minutes(60 * F.col("id")), F.col("id") == -1
+    timed = session.range(-1, 401).withColumns({"key": F.lit("hot"), "start": hour})
+    claims = timed.where("id < 400").withColumn("end", hour + minutes(is_long.cast("int") * 30_000))
+    events = Events(timed.where(~is_long), ["key"], "start")
+    served = assignment.assign_exclusively(claims, events, "start", "end", "id")
+    waits = served.select("id", F.timestamp_diff("hour", "start", "taken_at"))
+    assert tuples_of(waits) == [(-1, 401), *[(n, 0) for n in range(400)]]
+    # Cold keys, all slices, the claims that a border parts from their call, and the long claim.
+    assert len(sweeps) <= 4
+
+
 def test_nearest_source_in_chains_with_branches_and_rings(crowded_spark):
     random = Random(11)
     names = random.sample(range(10_000), 500)
