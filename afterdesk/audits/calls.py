@@ -5,12 +5,12 @@ attempt counts as a call even if it failed.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterdesk.audits.findings import Findings
-from afterdesk.concurrency import run_together
 from afterdesk.functions.free_text import parse_callback_time
 from afterdesk.functions.identifiers import normalize_phone, strip_agent_prefix
 from afterdesk.functions.times import (
@@ -23,6 +23,7 @@ from afterdesk.functions.times import (
     seconds_between,
 )
 from afterdesk.operators.joins import without_match
+from afterdesk.operators.running import find_hot_keys
 from afterdesk.operators.temporal import Events, first_event_within, interval_join, split_by_day
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import BLOCKS, CALLS, require_columns
@@ -145,21 +146,29 @@ def callback_slots(promises: DataFrame, calls: Events, tolerance: Column | int)
 
 
 def first_calls_made(
-    due: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()
+    due: DataFrame,
+    calls: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    scope: Sequence[str] = (),
+    hot_keys: Sequence[int] | None = None,
 ) -> DataFrame:
     """The operation and duty of each block whose own agent called its phone in time."""
     duties = due.select("operation_id", *FIRST_CALL_DUTY, *scope)
-    events = call_events(calls, ["phone", "agent", *scope], rules)
+    events = replace(call_events(calls, ["phone", "agent", *scope], rules), hot_keys=hot_keys)
     start, end = F.col("blocked_at"), F.col("call_deadline")
     checked = first_event_within(duties.where(start <= end), events, start, end, "called_at")
     return checked.where(F.col("called_at").isNotNull())
 
 
 def callbacks_made(
-    promises: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()
+    promises: DataFrame,
+    calls: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    scope: Sequence[str] = (),
+    hot_keys: Sequence[int] | None = None,
 ) -> DataFrame:
     """The operation and duty of each promise that any agent kept, once per day on which it was."""
-    events = call_events(calls, ["phone", *scope], rules)
+    events = replace(call_events(calls, ["phone", *scope], rules), hot_keys=hot_keys)
     duties = promises.select("operation_id", *CALLBACK_DUTY, *scope)
     slots = callback_slots(duties, events, rules.tolerance_minutes)
     checked = first_event_within(slots, events, F.col("slot_start"), F.col("slot_end"), "called_at")
@@ -185,20 +194,28 @@ def _left_undone(
 
 
 def missing_first_calls(
-    blocks: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()
+    blocks: DataFrame,
+    calls: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    scope: Sequence[str] = (),
+    hot_keys: Sequence[int] | None = None,
 ) -> DataFrame:
     """The blocks that demand a first call, of operations that got none in time."""
     due = first_call_required(blocks, rules)
-    done = first_calls_made(due, calls, rules, scope)
+    done = first_calls_made(due, calls, rules, scope, hot_keys)
     return _left_undone(due, done, FIRST_CALL_DUTY, rules, scope)
 
 
 def missing_callbacks(
-    blocks: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()
+    blocks: DataFrame,
+    calls: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    scope: Sequence[str] = (),
+    hot_keys: Sequence[int] | None = None,
 ) -> DataFrame:
     """The blocks that promise a callback, of operations for which no promise was kept."""
     promises = callback_required(blocks, rules)
-    done = callbacks_made(promises, calls, rules, scope)
+    done = callbacks_made(promises, calls, rules, scope, hot_keys)
     return _left_undone(promises, done, CALLBACK_DUTY, rules, scope)
 
 
@@ -229,14 +246,11 @@ def audit(
     """Run the call audit on raw blocks and calls. Findings keep all columns of their source."""
     check_inputs(blocks, calls)
     blocks, calls = clean_blocks(blocks, rules), clean_calls(calls, rules)
-    no_first_call, no_callback = run_together(
-        blocks.sparkSession,
-        lambda: missing_first_calls(blocks, calls, rules, scope),
-        lambda: missing_callbacks(blocks, calls, rules, scope),
-    )
+    keys = ["phone", "agent", *scope]
+    hot_keys = find_hot_keys(blocks.select(keys).union(calls.select(keys)), keys, ["phone", *scope])
     return {
-        "missing_first_call": no_first_call,
-        "missing_callback": no_callback,
+        "missing_first_call": missing_first_calls(blocks, calls, rules, scope, hot_keys),
+        "missing_callback": missing_callbacks(blocks, calls, rules, scope, hot_keys),
         "sla_breach": sla_breaches(blocks, rules),
         "cancelled_call": cancelled_calls(calls),
     }

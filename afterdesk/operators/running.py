@@ -76,23 +76,25 @@ def previous(value: Column) -> Running:
     return Running(value, F.last, lambda column: F.max_by(column, _POSITION), last_row=-1)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold too many rows for one task, judged from a sample.
 
     At most one key per shuffle partition is returned, heaviest first; any other key then holds no
-    more than an even share of the rows. The answer affects speed only, never a result.
+    more than an even share of the rows. The answer affects speed only, never a result. Several sets
+    of key columns share one pass and one answer.
     """
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     heaviest = (
-        rows.select(*keys)
+        rows.select(*dict.fromkeys(key for keys in key_sets for key in keys))
         .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .select(F.explode(F.array(*[F.xxhash64(*keys) for keys in key_sets])).alias("key_hash"))
+        .groupBy("key_hash")
         .count()
         .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"))
-        .limit(shuffle_partitions(spark))
+        .limit(len(key_sets) * shuffle_partitions(spark))
     )
     return [row.key_hash for row in heaviest.collect()]
 

@@ -36,12 +36,14 @@ class Events:
         keys: Columns that the rows being matched must share, under the same names.
         time: Column that holds the time of the event.
         match_nulls: Whether a null key matches a null key.
+        hot_keys: What ``find_hot_keys`` gives for events and rows together, if already known.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     time: str
     match_nulls: bool = True
+    hot_keys: Sequence[int] | None = None
 
     def matchable(self) -> DataFrame:
         needed = [self.time] if self.match_nulls else [self.time, *self.keys]
@@ -70,7 +72,7 @@ def as_of_join(
     timeline = probes.unionByName(happenings, allowMissingColumns=True)
 
     is_probe = F.col(_PROBE).isNotNull()
-    hot_keys = find_hot_keys(timeline, keys)
+    hot_keys = find_hot_keys(timeline, keys) if events.hot_keys is None else events.hot_keys
     for specs, direction in ((before, F.asc_nulls_first), (after, F.desc_nulls_first)):
         if specs:
             columns = {name: replace(spec, value=F.col(name)) for name, spec in specs.items()}

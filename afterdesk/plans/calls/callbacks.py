@@ -1,6 +1,6 @@
 """A closer look at promised callbacks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterdesk.audits import calls
@@ -10,9 +10,9 @@ from afterdesk.functions.times import (
     clock_distance,
     day_start,
     just_after,
-    minute_of_day,
     minutes,
     seconds_between,
+    to_micros,
 )
 from afterdesk.operators.joins import join_on
 from afterdesk.operators.running import running_count, running_max, running_min
@@ -21,43 +21,48 @@ from afterdesk.plans.inputs import read_cleaned_blocks, read_cleaned_calls
 from afterdesk.rules import DEFAULT_RULES, Rules
 
 
-def _minute_marks(slots: DataFrame) -> DataFrame:
-    """The start of each slot, of every further minute in it, and the moment after its end."""
+def _marks(slots: DataFrame) -> DataFrame:
+    """Three moments of each slot: its start, the nearest to the promise, and just after its end."""
     start, end = F.col("slot_start"), F.col("slot_end")
-    each_minute = F.sequence(minute_of_day(start), minute_of_day(end) + 1)
-    minute_start = day_start(start) + minutes(F.col("mark"))
-    return slots.withColumn("mark", F.explode(each_minute)).withColumn(
-        "mark", F.least(F.greatest(minute_start, start), just_after(end))
-    )
+    promised = day_start(start) + minutes(F.col("promised_minute"))
+    marks = F.array(start, F.least(F.greatest(promised, start), end), just_after(end))
+    return slots.withColumn("mark", F.explode(F.array_distinct(marks)))
 
 
 def callback_matches(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each kept promise, count the calls that kept it and name the one that kept it best.
 
-    The best call is the closest to the promised minute, then the earliest. Only the first call of
-    each minute can win, and a count is a difference of running counts, so the work for a promise
-    does not grow with the number of calls to its phone.
+    The best call is the closest to the promised minute, then the earliest. It is a neighbour of
+    one of three marks, and a count is a difference of running counts, so the work for a promise
+    grows neither with the number of calls to its phone nor with the tolerance.
     """
     promises = calls.callback_required(read_cleaned_blocks(spark, data_dir, rules), rules)
     events = calls.call_events(read_cleaned_calls(spark, data_dir, rules), ["phone"], rules)
     duties = promises.select(*calls.CALLBACK_DUTY).distinct()
-    marks = _minute_marks(calls.callback_slots(duties, events, rules.tolerance_minutes))
+    marks = _marks(calls.callback_slots(duties, events, rules.tolerance_minutes))
     call = F.struct(
         "started_at", F.col("src_order").alias("call_order"), F.col("agent").alias("call_agent")
     )
     ahead = {"next_call": running_min(call), "calls_ahead": running_count()}
+    micros = to_micros(F.col("started_at"))
+    minute = micros - F.pmod(micros, F.lit(60_000_000))
+    first_of_last_minute = F.struct(minute, -micros, F.bitwise_not("src_order"), call.alias("call"))
+    behind = {"last": running_max(first_of_last_minute)}
+
+    def candidate(name: str) -> Column:
+        started = F.col(f"{name}.started_at")
+        minutes_off = clock_distance(started, F.col("promised_minute")).alias("minutes_off")
+        in_slot = started.between(F.col("slot_start"), F.col("slot_end"))
+        return F.when(in_slot, F.struct(minutes_off, f"{name}.*"))
 
-    mark, next_at = F.col("mark"), F.col("next_call.started_at")
+    mark = F.col("mark")
     sign = F.when(mark == F.col("slot_start"), 1).when(mark > F.col("slot_end"), -1)
-    minutes_off = clock_distance(next_at, F.col("promised_minute")).alias("minutes_off")
-    candidate = F.when(next_at <= F.col("slot_end"), F.struct(minutes_off, "next_call.*"))
     kept = (
-        as_of_join(marks, events, mark, after=ahead)
-        .where(next_at.isNotNull())
+        as_of_join(marks, events, mark, before=behind, after=ahead)
         .groupBy(*calls.CALLBACK_DUTY)
         .agg(
             F.sum(sign * F.col("calls_ahead")).alias("matching_calls"),
-            F.min(candidate).alias("best"),
+            F.min(F.least(candidate("next_call"), candidate("last.call"))).alias("best"),
         )
         .where(F.col("best").isNotNull())
     )

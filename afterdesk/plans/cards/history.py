@@ -11,7 +11,7 @@ from afterdesk.audits.preparation import read_time_column
 from afterdesk.functions.identifiers import parse_txn_id
 from afterdesk.functions.times import seconds_between
 from afterdesk.operators.history import carry_previous_key
-from afterdesk.operators.joins import join_on, look_up
+from afterdesk.operators.joins import join_on, look_up, without_match
 from afterdesk.operators.running import find_hot_keys, previous, running_max, with_running
 from afterdesk.operators.temporal import Events, as_of_join
 from afterdesk.rules import DEFAULT_RULES, Rules
@@ -80,7 +80,11 @@ def card_status_at_case_time(
         .select("txn_id", "interaction_at", "card_state", "fraud_flag")
         .dropna(subset=["txn_id", "interaction_at"])
     )
-    cited = scratch.materialize(join_on(cases, citations.distinct(), ["txn_id"], "left"))
+    # Only an inner join can be split on the side of the many cards that cite a placeholder id.
+    citations = scratch.materialize(citations.distinct())
+    uncited = without_match(cases, citations, ["txn_id"])
+    pairs = join_on(cases, citations, ["txn_id"])
+    cited = scratch.materialize(pairs.unionByName(uncited, allowMissingColumns=True))
     history = Events(manual, ["pan"], "changed_at", match_nulls=False)
     newest = {"change": running_max(status.recency("src_order", "new_status"))}
     return as_of_join(cited, history, F.col("interaction_at"), before=newest).select(

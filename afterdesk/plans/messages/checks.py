@@ -10,7 +10,7 @@ from afterdesk.functions.times import minutes
 from afterdesk.operators.joins import flag_match, join_on, with_match, without_match
 from afterdesk.operators.shaping import union_labelled
 from afterdesk.operators.temporal import Events, first_event_within
-from afterdesk.rules import DEFAULT_RULES, DELIVERED, NO_CASE, NO_SMS, Rules
+from afterdesk.rules import DEFAULT_RULES, DELIVERED, NO_CASE, NO_SMS, QUEUED, REJECTED, Rules
 from afterdesk.schemas import CASES, MESSAGES
 from afterdesk.sources.tables import read_table
 
@@ -68,21 +68,38 @@ def sms_per_case_check(
 
 
 def undelivered_sms(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, delivered: str = DELIVERED
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    delivered: str = DELIVERED,
+    rejected: str = REJECTED,
+    queued: str = QUEUED,
 ) -> DataFrame:
-    """Find eligible cases that pass the SMS audit only on messages that never reached the phone.
+    """Find eligible cases that pass the SMS audit although no message is known to have arrived.
 
-    Each comes with the number of ``messages`` to its phone and the time of the last of them.
+    Each comes with its phone's ``messages``, split into ``rejected``, ``queued`` and ``unknown`` (any
+    other answer of the gateway, or none). The ``verdict`` is ``undelivered`` only if all were
+    rejected, ``unknown`` if any may have arrived, and otherwise ``queued``.
     """
+    state = F.col("gateway_state")
+    verdict = (
+        F.when(F.col("unknown") > 0, "unknown")
+        .when(F.col("queued") > 0, "queued")
+        .otherwise("undelivered")
+    )
     unreached_phones = (
         sms.parse_messages(read_table(spark, data_dir, MESSAGES), rules)
         .groupBy("phone")
         .agg(
             F.count("*").alias("messages"),
             F.max("created_at").alias("last_sent"),
-            F.count_if(F.col("gateway_state") == delivered).alias("arrived"),
+            F.count_if(state == delivered).alias("arrived"),
+            F.count_if(state == rejected).alias("rejected"),
+            F.count_if(state == queued).alias("queued"),
         )
         .where(F.col("arrived") == 0)
+        .withColumn("unknown", F.col("messages") - F.col("rejected") - F.col("queued"))
+        .withColumn("verdict", verdict)
         .drop("arrived")
     )
     owed = sms.eligible_cases(read_table(spark, data_dir, CASES), rules).select(*_OWED)

@@ -21,8 +21,10 @@ UNREACHABLE_OUTCOMES = ("Нет телефона", "Нет мобильного
 NO_SMS = "Нет SMS"
 NO_CASE = "Нет в CRM"
 
-# The SMS gateway's answer for a message that reached the phone.
+# The SMS gateway's answers: the message reached the phone, was rejected, is still queued.
 DELIVERED = "Доставлено"
+REJECTED = "Отклонено"
+QUEUED = "В очереди"
 
 # The word that opens a promise to call back, as in "Перезвонить в 14:30".
 CALLBACK_MARKER = "Перезвонить"
@@ -47,7 +49,7 @@ class Rules:
 
     Attributes:
         time_layouts: Accepted layouts of times that are exported as text.
-        strict_times: Whether an unreadable time in a loaded table fails the job or reads as null.
+        strict_times: Whether an unreadable time of a change or case fails the job or reads as null.
         phone_width: Trailing characters that identify a phone, whatever its country prefix.
         match_null_keys: Whether a missing phone, agent or operation id matches another missing one.
         ignored_status: Status set by the processor itself, for which staff do not answer.
