@@ -48,6 +48,19 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_note(self, name: str, content: Any) -> None:
+        """Store a new document so that it appears whole or not at all."""
+        self.write_note(f"_{name}", content)
+        (self / f"_{name}").move_to(self / name)
+
+    def pin_settings(self, name: str, settings: Any) -> None:
+        """Record the settings of a stored result, and refuse to go on with different ones."""
+        note = f"{name}_settings.json"
+        if not (self / note).exists():
+            self.publish_note(note, settings)
+        elif self.read_note(note) != json.loads(json.dumps(settings, default=str)):
+            raise FileExistsError(f"{self.path} was made with other settings; use a new folder")
+
     def read_note(self, name: str) -> Any:
         """Load a document stored by :meth:`write_note`."""
         stream = self.file_system().open((self / name).hadoop_path())

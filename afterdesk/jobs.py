@@ -1,218 +1,40 @@
-"""Every job in one place.
+"""Every job by name, as an attribute of this module.
 
-A job is a function of a Spark session and a data folder that returns a DataFrame. Those that write
-also take an ``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``.
+A job is a public function in a subject package of ``plans``, or in ``streaming``, that takes a Spark
+session and a data folder and returns a DataFrame. Those that write also take an ``output_dir``;
+without one they write to a new folder under ``spark.checkpoint.dir``.
 """
 
-from afterdesk.plans.calls.callbacks import callback_matches, callback_punctuality
-from afterdesk.plans.calls.duties import block_duties, calls_without_block
-from afterdesk.plans.calls.first_calls import (
-    exclusive_first_call_assignment,
-    first_call_matches,
-    missing_first_call_reasons,
-    unreached_customers,
-)
-from afterdesk.plans.calls.thresholds import call_threshold_sweep
-from afterdesk.plans.cards.history import (
-    card_status_at_case_time,
-    ordered_status_history,
-    status_transitions,
-    warm_card_ageing,
-)
-from afterdesk.plans.cards.matching import (
-    invalid_key_recovery,
-    mistyped_txn_id_candidates,
-    status_case_matrix,
-    statuses_citing_another_card,
-)
-from afterdesk.plans.control.backfill import backfill_daily_audits
-from afterdesk.plans.control.control_run import run_all_audits
-from afterdesk.plans.control.file_audits import (
-    audit_call_files,
-    audit_sms_files,
-    audit_status_files,
-)
-from afterdesk.plans.control.table_audits import (
-    audit_calls,
-    audit_sms,
-    audit_statuses,
-    sms_report_export,
-)
-from afterdesk.plans.customers.contacts import customer_contact_timeline, most_affected_phones
-from afterdesk.plans.customers.links import fraud_link_distance, linked_phone_groups
-from afterdesk.plans.customers.sketches import approx_most_dialled_phones, approx_phones_contacted
-from afterdesk.plans.desk.agent_names import agent_name_matches
-from afterdesk.plans.desk.handling import approx_handling_percentiles, handling_backlog, sla_rollup
-from afterdesk.plans.desk.oversight import (
-    daily_finding_trend,
-    findings_hidden_by_loose_matching,
-    review_sample,
-)
-from afterdesk.plans.desk.scorecards import (
-    agent_cancel_outliers,
-    agent_scorecard,
-    crm_user_scorecard,
-)
-from afterdesk.plans.incremental.blocks import upsert_current_blocks
-from afterdesk.plans.incremental.cards import upsert_latest_card_status
-from afterdesk.plans.incremental.daily_sla import refresh_daily_sla
-from afterdesk.plans.incremental.register import merge_finding_register
-from afterdesk.plans.incremental.verdicts import merge_case_verdict_history
-from afterdesk.plans.ingest.loading import (
-    ingest_block_workbooks,
-    ingest_call_workbooks,
-    ingest_case_workbooks,
-    ingest_sms_csv,
-    ingest_status_csv,
-)
-from afterdesk.plans.ingest.validation import validate_export_files
-from afterdesk.plans.messages.checks import (
-    sms_count_check,
-    sms_eligible_cases,
-    sms_findings_from_phone_format,
-    sms_per_case_check,
-    undelivered_sms,
-)
-from afterdesk.plans.messages.texts import parse_sms_texts, sms_template_coverage, sms_year_repair
-from afterdesk.plans.models.clusters import agent_behaviour_clusters
-from afterdesk.plans.models.forecast import block_volume_forecast
-from afterdesk.plans.models.linkage import orphan_status_case_linkage
-from afterdesk.plans.models.promises import unmarked_callback_promises
-from afterdesk.plans.models.risks import call_failure_risk, sla_breach_risk
-from afterdesk.plans.quality.block_times import impossible_block_times
-from afterdesk.plans.quality.deliveries import export_delivery_report
-from afterdesk.plans.quality.profile import source_column_profile
-from afterdesk.plans.quality.time_texts import validate_time_texts
-from afterdesk.plans.steps.call_steps import (
-    callback_required,
-    cancelled_calls,
-    exclude_phone_prefix,
-    first_call_required,
-    match_callbacks,
-    missing_callbacks,
-    missing_first_calls,
-    sla_breaches,
-)
-from afterdesk.plans.steps.overview import summarize_findings, union_exports
-from afterdesk.plans.steps.sms_steps import cases_without_sms, compare_counts, sms_without_case
-from afterdesk.plans.steps.status_steps import (
-    cases_without_status,
-    derive_txn_id,
-    latest_per_key,
-    match_status_to_cases,
-    prepare_cases,
-    quarantine_invalid_keys,
-    status_rule_violations,
-    statuses_without_case,
-)
-from afterdesk.streaming.callbacks import stream_open_callbacks
-from afterdesk.streaming.cancellations import stream_cancelled_call_windows
-from afterdesk.streaming.first_calls import stream_missing_first_calls
-from afterdesk.streaming.messages import stream_missing_sms
-from afterdesk.streaming.redials import stream_redial_sessions
-from afterdesk.streaming.sla import stream_sla_alerts
-from afterdesk.streaming.statuses import stream_status_mismatches
-from afterdesk.streaming.uploads import stream_export_inbox
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
 
-__all__ = [
-    "audit_statuses",
-    "audit_sms",
-    "sms_report_export",
-    "audit_calls",
-    "audit_status_files",
-    "audit_sms_files",
-    "audit_call_files",
-    "backfill_daily_audits",
-    "run_all_audits",
-    "ingest_status_csv",
-    "ingest_sms_csv",
-    "ingest_case_workbooks",
-    "ingest_block_workbooks",
-    "ingest_call_workbooks",
-    "validate_export_files",
-    "impossible_block_times",
-    "export_delivery_report",
-    "source_column_profile",
-    "validate_time_texts",
-    "upsert_current_blocks",
-    "upsert_latest_card_status",
-    "refresh_daily_sla",
-    "merge_finding_register",
-    "merge_case_verdict_history",
-    "ordered_status_history",
-    "status_transitions",
-    "card_status_at_case_time",
-    "warm_card_ageing",
-    "status_case_matrix",
-    "statuses_citing_another_card",
-    "invalid_key_recovery",
-    "mistyped_txn_id_candidates",
-    "sms_eligible_cases",
-    "sms_count_check",
-    "sms_per_case_check",
-    "undelivered_sms",
-    "sms_findings_from_phone_format",
-    "parse_sms_texts",
-    "sms_year_repair",
-    "sms_template_coverage",
-    "callback_matches",
-    "callback_punctuality",
-    "block_duties",
-    "calls_without_block",
-    "first_call_matches",
-    "missing_first_call_reasons",
-    "unreached_customers",
-    "exclusive_first_call_assignment",
-    "call_threshold_sweep",
-    "agent_name_matches",
-    "sla_rollup",
-    "handling_backlog",
-    "approx_handling_percentiles",
-    "daily_finding_trend",
-    "findings_hidden_by_loose_matching",
-    "review_sample",
-    "crm_user_scorecard",
-    "agent_scorecard",
-    "agent_cancel_outliers",
-    "most_affected_phones",
-    "customer_contact_timeline",
-    "linked_phone_groups",
-    "fraud_link_distance",
-    "approx_phones_contacted",
-    "approx_most_dialled_phones",
-    "agent_behaviour_clusters",
-    "block_volume_forecast",
-    "orphan_status_case_linkage",
-    "unmarked_callback_promises",
-    "sla_breach_risk",
-    "call_failure_risk",
-    "stream_open_callbacks",
-    "stream_cancelled_call_windows",
-    "stream_missing_first_calls",
-    "stream_missing_sms",
-    "stream_redial_sessions",
-    "stream_sla_alerts",
-    "stream_status_mismatches",
-    "stream_export_inbox",
-    "exclude_phone_prefix",
-    "first_call_required",
-    "callback_required",
-    "match_callbacks",
-    "missing_first_calls",
-    "missing_callbacks",
-    "sla_breaches",
-    "cancelled_calls",
-    "summarize_findings",
-    "union_exports",
-    "compare_counts",
-    "cases_without_sms",
-    "sms_without_case",
-    "prepare_cases",
-    "derive_txn_id",
-    "latest_per_key",
-    "quarantine_invalid_keys",
-    "match_status_to_cases",
-    "status_rule_violations",
-    "statuses_without_case",
-    "cases_without_status",
-]
+from pyspark.sql import DataFrame
+
+
+def _inside(package: str) -> Iterator[pkgutil.ModuleInfo]:
+    return pkgutil.iter_modules(import_module(package).__path__, f"{package}.")
+
+
+def _find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    subjects = [module.name for module in _inside("afterdesk.plans") if module.ispkg]
+    return {
+        name: function
+        for package in [*subjects, "afterdesk.streaming"]
+        for module in _inside(package)
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name
+        and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
+    }
+
+
+_JOBS = _find_jobs()
+__all__ = list(_JOBS)
+
+
+def __getattr__(name: str) -> Callable[..., DataFrame]:
+    if name not in _JOBS:
+        raise AttributeError(f"there is no job {name!r}")
+    return _JOBS[name]

@@ -13,15 +13,14 @@ from afterdesk.audits.catalog import all_findings
 from afterdesk.concurrency import run_together
 from afterdesk.folders import Folder
 from afterdesk.functions.times import MINUTES_PER_DAY, minutes, moment
-from afterdesk.operators.shaping import union_exports
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import DAILY_EXPORTS
 from afterdesk.sinks.datasets import replace_days
 from afterdesk.sinks.stored import KeyedTable
-from afterdesk.sources.tables import read_table
+from afterdesk.sources.tables import period_fingerprints, read_table
 
 _DAY = "export_date"
-_COUNTS_SCHEMA = f"{_DAY} date, finding string, finding_rows bigint"
+_COUNTS_SCHEMA = f"{_DAY} date, finding string, finding_rows bigint, inputs string"
 
 
 def _on_days(time: str, first_day: date | str, last_day: date | str) -> Column:
@@ -30,10 +29,6 @@ def _on_days(time: str, first_day: date | str, last_day: date | str) -> Column:
     return (F.col(time) >= moment(first_day)) & (F.col(time) < end)
 
 
-def _days_of(rows: DataFrame) -> set[date]:
-    return {day for (day,) in rows.select(_DAY).distinct().collect()}
-
-
 def _write_finding(name: str, rows: DataFrame, days: Sequence[date], folder: Folder) -> list[dict]:
     """Write one finding for ``days`` and return its number of rows on each of them."""
     stored = scratch.materialize(rows)
@@ -44,13 +39,12 @@ def _write_finding(name: str, rows: DataFrame, days: Sequence[date], folder: Fol
 
 def _audit_days(
     tables: Mapping[str, DataFrame], days: Sequence[date], folder: Folder, rules: Rules
-) -> DataFrame:
+) -> list[dict]:
     wanted = _on_days("exported_at", days[0], days[-1]) & F.col(_DAY).isin(*days)
     inputs = {name: rows.where(wanted) for name, rows in tables.items()}
     findings = all_findings(inputs, rules, scope=[_DAY])
     writes = [partial(_write_finding, *finding, days, folder) for finding in findings.items()]
-    counts = [row for rows in run_together(folder.spark, *writes) for row in rows]
-    return folder.spark.createDataFrame(pa.Table.from_pylist(counts))
+    return [row for rows in run_together(folder.spark, *writes) for row in rows]
 
 
 def backfill_daily_audits(
@@ -67,7 +61,7 @@ def backfill_daily_audits(
 
     The day is one more matching key, so ``days_per_pass`` days share one pass over the data. Each
     finding is written divided by ``export_date``. A day is finished once its counts are stored,
-    and is then skipped unless ``redo`` is set, which replaces the days in range and no others.
+    and is then skipped until its rows or the rules change. ``redo`` replaces all days in range.
     """
     folder = scratch.output_folder(spark, output_dir)
     counts = KeyedTable(folder / "daily_counts", _COUNTS_SCHEMA, [_DAY, "finding"])
@@ -78,14 +72,16 @@ def backfill_daily_audits(
         .withColumn(_DAY, F.col("exported_at").cast("date"))
         for name in DAILY_EXPORTS
     }
-    exported = _days_of(union_exports(rows.select(_DAY) for rows in tables.values()))
-    finished = counts.read().where(in_range)
-    if redo:
-        days = sorted(exported | _days_of(finished))
-        counts.upsert(counts.next_batch_id(), finished.where(F.lit(False)), withdrawn=finished)
-    else:
-        days = sorted(exported - _days_of(finished))
+    inputs = period_fingerprints(tables, F.col(_DAY), rules)
+    stored = counts.read().where(in_range)
+    finished = dict(stored.select(_DAY, "inputs").distinct().collect())
+    changed = {day for day in inputs if finished.get(day) != inputs[day]}
+    days = sorted({*inputs, *finished} if redo else changed)
+    if outdated := [day for day in days if day in finished]:
+        withdrawn = stored.where(F.col(_DAY).isin(outdated))
+        counts.upsert(counts.next_batch_id(), stored.where(F.lit(False)), withdrawn)
     for start in range(0, len(days), days_per_pass):
         audited = _audit_days(tables, days[start : start + days_per_pass], folder, rules)
-        counts.upsert(counts.next_batch_id(), audited)
-    return counts.read().where(in_range)
+        rows = [{**row, "inputs": inputs.get(row[_DAY], "")} for row in audited]
+        counts.upsert(counts.next_batch_id(), spark.createDataFrame(pa.Table.from_pylist(rows)))
+    return counts.read().where(in_range).drop("inputs")

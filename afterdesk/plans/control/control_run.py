@@ -20,17 +20,23 @@ from afterdesk.operators.shaping import union_labelled
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.sinks.datasets import write_dataset
 from afterdesk.sinks.findings import summary_note, write_findings
-from afterdesk.sources.tables import read_table
+from afterdesk.sources.tables import file_fingerprint, read_table
 
 logger = logging.getLogger(__name__)
 
 
+def _settings(spark: SparkSession, data_dir: str, audit: Audit, rules: Rules) -> dict:
+    """All that an audit's findings depend on, as it reads back from a note."""
+    files = file_fingerprint(spark, data_dir, audit.tables)
+    return json.loads(json.dumps({"data_dir": str(data_dir), "files": files, "rules": asdict(rules)}))
+
+
 def _is_finished(audit: Audit, folder: Folder, settings: dict) -> bool:
     published, note = folder / audit.name, summary_note(audit.name)
     if not published.exists():
         return False
     if not (published / note).exists() or published.read_note(note).get("settings") != settings:
-        raise FileExistsError(f"{published.path} is not from this run; use a new output folder")
+        raise FileExistsError(f"{published.path} is of other inputs or rules; use a new folder")
     logger.info("The %s audit has already finished", audit.name)
     return True
 
@@ -60,8 +66,8 @@ def run_all_audits(
 
     Each audit is written to a hidden folder and then renamed to ``<output_dir>/<audit>``, so its
     findings appear together or not at all. Started again on the same folder, the run does only the
-    audits that are still missing; it refuses a folder made from other inputs or rules. The summary
-    has one row per finding and is also written to ``<output_dir>/summary``.
+    audits that are still missing; it refuses the folder if the rules or any input file have changed
+    since. The summary has one row per finding and is also written to ``<output_dir>/summary``.
     """
     chosen = choose_audits(audits)
     needed = {name for audit in chosen for name in audit.tables}
@@ -70,10 +76,13 @@ def run_all_audits(
         audit.check_inputs(*audit.inputs(tables))
 
     folder = scratch.output_folder(spark, output_dir)
-    settings = json.loads(json.dumps({"data_dir": str(data_dir), "rules": asdict(rules)}))
-    unfinished = [audit for audit in chosen if not _is_finished(audit, folder, settings)]
-    publish = partial(_publish, tables=tables, folder=folder, rules=rules, settings=settings)
-    run_together(spark, *[partial(publish, audit) for audit in unfinished])
+    settings = run_together(spark, *[partial(_settings, spark, data_dir, a, rules) for a in chosen])
+    unfinished = [
+        partial(_publish, audit, tables, folder, rules, own)
+        for audit, own in zip(chosen, settings)
+        if not _is_finished(audit, folder, own)
+    ]
+    run_together(spark, *unfinished)
 
     counts = {audit.name: _count_published(audit, folder) for audit in chosen}
     is_clear = F.max("finding_rows").over(Window.partitionBy("audit")) == 0

@@ -3,20 +3,27 @@
 ``source`` is a folder that holds the table of uploads, or a mapping from each kind to its files or
 folders, such as ``{"status": "in/statuses", "case": ["in/crm 01.xlsx", "in/crm 02.xlsx"]}``. The
 rows of all usable files are pooled; the others are listed in the output folder and skipped. Every
-finding names the file and the row that it came from.
+finding names the file and the row that it came from, and is written with the ``further_columns``
+of that row. Unreadable times are listed too, or stop the audit under ``Rules.strict_times``.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from afterdesk import scratch
 from afterdesk.audits import calls, sms, status
 from afterdesk.audits.findings import combine_findings
 from afterdesk.operators.shaping import conform_by_name
-from afterdesk.plans.control.table_audits import SMS_CSV_REPORT, publish_sms_audit
+from afterdesk.plans.control.table_audits import (
+    SMS_CSV_REPORT,
+    publish_call_audit,
+    publish_sms_audit,
+)
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.sinks.csv_report import write_csv_report
 from afterdesk.sinks.findings import write_findings
-from afterdesk.sources.uploads import UploadSource, load_uploads, read_uploads
+from afterdesk.sources.uploads import UploadSource, load_uploads
 
 _ORIGIN = ("file_id", "row_no")
 _STATUS_ORIGIN = ("status_file_id", "status_row_no")
@@ -34,8 +41,7 @@ def audit_status_files(
     Of two changes at the same time, the one in the earlier file, or higher up in it, is the newer.
     """
     folder = scratch.output_folder(spark, output_dir)
-    uploads = read_uploads(spark, source)
-    changes, cases = load_uploads(uploads, ["status", "case"], folder, rules.time_layouts)
+    changes, cases = load_uploads(source, ["status", "case"], folder, rules)
     findings = status.audit(
         conform_by_name(changes, rename=dict(zip(_ORIGIN, _STATUS_ORIGIN))),
         conform_by_name(cases, rename=dict(zip(_ORIGIN, _CASE_ORIGIN))),
@@ -67,8 +73,7 @@ def audit_sms_files(
     before that conversion.
     """
     folder = scratch.output_folder(spark, output_dir)
-    uploads = read_uploads(spark, source)
-    messages, cases = load_uploads(uploads, ["sms", "case"], folder, rules.time_layouts)
+    messages, cases = load_uploads(source, ["sms", "case"], folder, rules)
     report = publish_sms_audit(messages, cases, folder, rules).select(*_ORIGIN, *sms.REPORT_COLUMNS)
     write_csv_report(report, folder, SMS_CSV_REPORT)
     return report
@@ -79,13 +84,15 @@ def audit_call_files(
     source: UploadSource,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    columns: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Run the call audit on uploaded ``block`` and ``call`` workbooks."""
+    """Run the call audit on uploaded ``block`` and ``call`` workbooks.
+
+    A written finding keeps all columns of its source unless ``columns`` names fewer for it.
+    """
     folder = scratch.output_folder(spark, output_dir)
-    uploads = read_uploads(spark, source)
-    blocks, attempts = load_uploads(uploads, ["block", "call"], folder, rules.time_layouts)
-    findings = calls.audit(blocks, attempts, rules)
-    return combine_findings(write_findings(findings, folder, "call")).select(
+    blocks, attempts = load_uploads(source, ["block", "call"], folder, rules)
+    return publish_call_audit(blocks, attempts, folder, rules, columns).select(
         "finding",
         *_ORIGIN,
         "operation_id",

@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 SMS_FINDINGS = "sms_findings"
 SMS_CSV_REPORT = "sms_report"
 
-_STATUS_COLUMNS = (
+STATUS_COLUMNS = (
     "finding",
     "src_order",
     "pan",
@@ -38,7 +38,7 @@ _STATUS_COLUMNS = (
     "event_user",
     "interaction_user",
 )
-_CALL_COLUMNS = (
+CALL_COLUMNS = (
     "finding",
     "operation_id",
     "phone",
@@ -67,7 +67,7 @@ def audit_statuses(
     changes, cases = read_table(spark, data_dir, CHANGES), read_table(spark, data_dir, CASES)
     findings = status.audit(changes, cases, rules)
     written = write_findings(findings, scratch.output_folder(spark, output_dir), "status")
-    return combine_findings(written).select(*_STATUS_COLUMNS)
+    return combine_findings(written).select(*STATUS_COLUMNS)
 
 
 def publish_sms_audit(
@@ -115,6 +115,20 @@ def sms_report_export(
     return read_csv_report(folder, SMS_CSV_REPORT, report.schema)
 
 
+def publish_call_audit(
+    blocks: DataFrame,
+    attempts: DataFrame,
+    folder: Folder,
+    rules: Rules,
+    columns: Mapping[str, Sequence[str]] | None,
+) -> DataFrame:
+    """Write the call findings, narrowed to any ``columns``, and return them together in full."""
+    findings, columns = calls.audit(blocks, attempts, rules), columns or {}
+    in_full = {name: scratch.materialize(findings[name]) for name in findings if name in columns}
+    written = write_findings(report_columns(findings | in_full, columns), folder, "call")
+    return combine_findings(written | in_full)
+
+
 def audit_calls(
     spark: SparkSession,
     data_dir: str,
@@ -129,8 +143,7 @@ def audit_calls(
     finding keeps all columns of its source unless ``columns`` names fewer for it.
     """
     blocks, attempts = read_table(spark, data_dir, BLOCKS), read_table(spark, data_dir, CALLS)
-    findings = report_columns(calls.audit(blocks, attempts, rules), columns or {})
-    written = write_findings(findings, scratch.output_folder(spark, output_dir), "call")
-    combined = combine_findings(written)
+    folder = scratch.output_folder(spark, output_dir)
+    combined = publish_call_audit(blocks, attempts, folder, rules, columns)
     present = set(combined.columns)
-    return combined.select(*[name for name in _CALL_COLUMNS if name in present])
+    return combined.select(*[name for name in CALL_COLUMNS if name in present])

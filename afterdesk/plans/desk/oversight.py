@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from afterdesk import scratch
 from afterdesk.audits import calls, sms
-from afterdesk.audits.catalog import all_findings
+from afterdesk.audits.catalog import FINDING_TIMES, all_findings
 from afterdesk.audits.findings import combine_findings
 from afterdesk.concurrency import run_together
 from afterdesk.functions.times import week_start
@@ -21,20 +21,6 @@ from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import BLOCKS, CALLS, CASES, DAILY_EXPORTS, MESSAGES
 from afterdesk.sources.tables import read_table
 
-# The column that dates each finding.
-_FINDING_TIMES = {
-    "status_mismatch": "changed_at",
-    "status_only": "changed_at",
-    "case_only": "auth_at",
-    "invalid_key": "changed_at",
-    "missing_sms": "operation_at",
-    "missing_case": "operation_at",
-    "missing_first_call": "blocked_at",
-    "missing_callback": "blocked_at",
-    "sla_breach": "blocked_at",
-    "cancelled_call": "started_at",
-}
-
 
 def daily_finding_trend(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
@@ -45,7 +31,7 @@ def daily_finding_trend(
     """
     tables = {name: read_table(spark, data_dir, name) for name in DAILY_EXPORTS}
     dated = {
-        name: rows.select(F.col(_FINDING_TIMES[name]).cast("date").alias("finding_date"))
+        name: rows.select(F.col(FINDING_TIMES[name]).cast("date").alias("finding_date"))
         for name, rows in all_findings(tables, rules).items()
     }
     day, found = F.col("finding_date"), F.col("finding_rows")

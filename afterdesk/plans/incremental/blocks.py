@@ -8,7 +8,8 @@ from afterdesk.folders import Folder
 from afterdesk.operators.joins import join_on
 from afterdesk.schemas import BLOCKS, COLUMN_TYPES, declared_schema
 from afterdesk.sinks.stored import AppendTable, KeyedTable
-from afterdesk.sources.tables import pending_batches, read_table
+from afterdesk.sources.ledger import ExportLedger
+from afterdesk.sources.tables import read_table
 
 _COLUMNS = tuple(COLUMN_TYPES[BLOCKS])
 
@@ -46,9 +47,7 @@ def upsert_current_blocks(
 
     Rows without an operation id cannot be merged and are kept in ``blocks_without_id``.
     """
-    current = CurrentBlocks(scratch.output_folder(spark, output_dir))
-    blocks = read_table(spark, data_dir, BLOCKS)
-    finished, begun = current.table.last_batch_id(), current.quarantine.last_batch_id()
-    for batch in pending_batches([blocks], finished, batches, begun):
-        current.merge_blocks(batch.id, batch.take(blocks))
+    folder = scratch.output_folder(spark, output_dir)
+    current, ledger = CurrentBlocks(folder), ExportLedger(folder / "current_blocks_ledger")
+    ledger.apply({BLOCKS: read_table(spark, data_dir, BLOCKS)}, batches, current.merge_blocks)
     return current.table.read()

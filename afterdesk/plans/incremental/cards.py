@@ -1,5 +1,7 @@
 """The latest manual status of every card."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from afterdesk.operators.history import latest_per_key, top_per_key
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import CHANGES
 from afterdesk.sinks.stored import KeyedTable
-from afterdesk.sources.tables import pending_batches, read_table
+from afterdesk.sources.ledger import ExportLedger
+from afterdesk.sources.tables import read_table
 
 _CHANGE = ("src_order", "changed_at", "new_status", "txn_key")
 _CHANGE_SCHEMA = "src_order bigint, changed_at timestamp_ntz, new_status string, txn_key string"
@@ -61,8 +64,8 @@ def upsert_latest_card_status(
     A change that arrives late never displaces a newer one, but can become the one from which the
     newest inherits its key.
     """
-    cards = LatestCardStatus(scratch.output_folder(spark, output_dir), rules)
-    changes = read_table(spark, data_dir, CHANGES)
-    for batch in pending_batches([changes], cards.table.last_batch_id(), batches):
-        cards.merge_changes(batch.id, batch.take(changes))
+    folder = scratch.output_folder(spark, output_dir)
+    folder.pin_settings("latest_card_status", asdict(rules))
+    cards, ledger = LatestCardStatus(folder, rules), ExportLedger(folder / "card_status_ledger")
+    ledger.apply({CHANGES: read_table(spark, data_dir, CHANGES)}, batches, cards.merge_changes)
     return cards.read()

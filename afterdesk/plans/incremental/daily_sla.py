@@ -11,7 +11,8 @@ from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import BLOCKS
 from afterdesk.sinks.datasets import read_dataset, replace_days
 from afterdesk.sinks.stored import AppendTable
-from afterdesk.sources.tables import pending_batches, read_table
+from afterdesk.sources.ledger import ExportLedger
+from afterdesk.sources.tables import read_table
 
 _DAY = "block_date"
 _TABLE = "daily_sla"
@@ -72,8 +73,8 @@ def refresh_daily_sla(
     batches: int = 3,
 ) -> DataFrame:
     """Maintain a daily SLA table, rewriting only the days that a new or late export touches."""
-    sla = DailySla(scratch.output_folder(spark, output_dir), rules)
-    blocks = read_table(spark, data_dir, BLOCKS)
-    for batch in pending_batches([blocks], sla.delays.last_batch_id(), batches):
-        sla.merge_blocks(batch.id, batch.take(blocks))
+    folder = scratch.output_folder(spark, output_dir)
+    folder.pin_settings(_TABLE, {"sla_minutes": rules.sla_minutes})
+    sla, ledger = DailySla(folder, rules), ExportLedger(folder / "daily_sla_ledger")
+    ledger.apply({BLOCKS: read_table(spark, data_dir, BLOCKS)}, batches, sla.merge_blocks)
     return sla.read()

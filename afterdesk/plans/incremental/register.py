@@ -1,6 +1,8 @@
 """Call findings followed from one monthly control run to the next."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +10,13 @@ from pyspark.sql import functions as F
 from afterdesk import scratch
 from afterdesk.audits import calls
 from afterdesk.audits.findings import Findings, combine_findings
+from afterdesk.concurrency import run_together
 from afterdesk.folders import Folder
-from afterdesk.functions.times import month_start
+from afterdesk.functions.times import moment, month_start
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import BLOCKS, CALLS
 from afterdesk.sinks.stored import KeyedTable
-from afterdesk.sources.tables import read_table
+from afterdesk.sources.tables import period_fingerprints, read_table
 
 _ENTRY = ("finding", "operation_id")
 _SCHEMA = (
@@ -23,38 +26,98 @@ _SCHEMA = (
 
 
 class FindingRegister:
-    """One entry per finding and operation that any run has reported. Entries are never deleted."""
+    """One entry per finding and operation that any run has reported."""
 
     def __init__(self, folder: Folder):
         self.table = KeyedTable(folder / "finding_register", _SCHEMA, _ENTRY)
+        self._notes = folder / "register_runs"
 
-    def last_run(self) -> date | None:
-        batch_id = self.table.last_batch_id()
-        return None if batch_id is None else date.fromordinal(batch_id)
+    def runs(self) -> list[dict]:
+        """The finished runs, each with its ``month``, its ``inputs`` and its ``batch``."""
+        notes = [name for name in self._notes.children() if name.startswith("runs-")]
+        return self._notes.read_note(notes[-1]) if notes else []
 
-    def merge_run(self, run: date, findings: Findings) -> None:
-        """Add, keep or reopen what a run of the call audit reports, and resolve the rest."""
+    def outdated(self, inputs: dict[date, str]) -> list[date]:
+        """The runs to merge: all from the first that is unfinished or had other ``inputs``."""
+        runs, months = self.runs(), sorted(inputs)
+        if not runs or runs[-1]["batch"] != self.table.last_batch_id():
+            runs = runs[:-1]
+        merged = {run["month"]: run["inputs"] for run in runs}
+        changed = [month for month in months if merged.get(str(month)) != inputs[month]]
+        return [month for month in months if changed and month >= changed[0]]
+
+    def merge_run(self, run: date, findings: Findings, inputs: str = "") -> None:
+        """Add, keep or reopen what a run of the call audit reports, and resolve the rest.
+
+        A run that is merged again starts from the register as it stood before it, and undoes the
+        later ones.
+        """
+        earlier = [merged for merged in self.runs() if merged["month"] < str(run)]
+        base_id, batch_id = earlier[-1]["batch"] + 1 if earlier else 0, self.table.next_batch_id()
         this_run = F.lit(run)
         ids = {name: findings[name].select("operation_id") for name in calls.BLOCK_FINDINGS}
         reported = combine_findings(ids).dropna()
         entries = (
             reported.withColumns({"first_run": this_run, "last_run": this_run})
-            .unionByName(self.table.read(before=run.toordinal()), allowMissingColumns=True)
+            .unionByName(self.table.read(before=base_id), allowMissingColumns=True)
             .groupBy(*_ENTRY)
             .agg(
                 F.min("first_run").alias("first_run"),
                 F.max("last_run").alias("last_run"),
-                F.max("resolved_run").isNotNull().alias("was_resolved"),
+                F.max("resolved_run").alias("resolved_before"),
             )
         )
         is_open = F.col("last_run") == this_run
-        changed = entries.where(is_open | ~F.col("was_resolved")).withColumns(
+        entries = entries.withColumns(
             {
                 "state": F.when(is_open, "open").otherwise("resolved"),
-                "resolved_run": F.when(~is_open, this_run),
+                "resolved_run": F.when(~is_open, F.coalesce("resolved_before", this_run)),
             }
         )
-        self.table.upsert(run.toordinal(), changed)
+        if batch_id == base_id:
+            self.table.upsert(batch_id, entries.where(is_open | F.col("resolved_before").isNull()))
+        else:
+            self.table.upsert(batch_id, entries, withdrawn=self.table.read())
+        merged = {"month": str(run), "inputs": inputs, "batch": batch_id}
+        self._notes.publish_note(f"runs-{batch_id:09}.json", [*earlier, merged])
+
+
+def _lifetimes(blocks: DataFrame, attempts: DataFrame, rules: Rules) -> Findings:
+    """Per finding and operation, the first month of exports that made it ``due``, and ``met`` it.
+
+    Exports only add rows, so a finding is reported from the one month until just before the other.
+    A duty is checked once against each month of exports that has calls near its window.
+    """
+    month = month_start(F.col("exported_at"))
+    blocks = calls.clean_blocks(blocks, rules).withColumn("due", month)
+    attempts = calls.clean_calls(attempts, rules).withColumn("call_month", month)
+    reach = attempts.groupBy("call_month").agg(F.min("started_at"), F.max("started_at")).collect()
+
+    def checked(duties: DataFrame, made: Callable, window: Sequence[str]) -> DataFrame:
+        start, end = map(F.col, window)
+        near = [F.when((start <= moment(last)) & (end >= moment(first)), m) for m, first, last in reach]
+        probes = (
+            duties.withColumn("call_month", F.explode(F.array(*near).cast("array<date>")))
+            .where(F.col("call_month").isNotNull())
+            .withColumn("operation_id", F.struct("operation_id", "due"))
+        )
+        done = made(probes, attempts, rules, ["call_month"]).select("operation_id.*", "call_month")
+        met = done.select("operation_id", "due", F.greatest("due", "call_month").alias("met"))
+        return duties.select("operation_id", "due").unionByName(met, allowMissingColumns=True)
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        months = [F.min(name).alias(name) for name in ("due", "met")]
+        return scratch.materialize(rows.groupBy("operation_id").agg(*months))
+
+    first_calls = calls.first_call_required(blocks, rules)
+    callbacks = calls.callback_required(blocks, rules)
+    evidence = (
+        checked(first_calls, calls.first_calls_made, ("blocked_at", "call_deadline")),
+        checked(callbacks, calls.callbacks_made, ("handled_at", "closed_at")),
+        calls.sla_breaches(blocks, rules).withColumn("met", F.lit(None).cast("date")),
+    )
+    stored = run_together(blocks.sparkSession, *[partial(earliest, rows) for rows in evidence])
+    return dict(zip(calls.BLOCK_FINDINGS, stored))
 
 
 def merge_finding_register(
@@ -63,15 +126,16 @@ def merge_finding_register(
     """Track which call findings are still open and which later exports have resolved.
 
     There is one run per month of exports, named by the month's first day, over everything exported
-    up to its end. A merged run is final, so start the job when the month's exports are in.
+    up to its end. The history is audited once for all runs. If the exports of a merged month or the
+    rules have changed, that run and the later ones are merged again.
     """
     register = FindingRegister(scratch.output_folder(spark, output_dir))
-    blocks, attempts = read_table(spark, data_dir, BLOCKS), read_table(spark, data_dir, CALLS)
-    exported_at = F.col("exported_at")
-    exports = blocks.select(exported_at).union(attempts.select(exported_at))
-    months = [month for (month,) in exports.select(month_start(exported_at)).distinct().collect()]
-    last_run = register.last_run()
-    for run in sorted(month for month in months if last_run is None or month > last_run):
-        known = exported_at < F.add_months(F.lit(run), 1).cast("timestamp_ntz")
-        register.merge_run(run, calls.audit(blocks.where(known), attempts.where(known), rules))
+    tables = {name: read_table(spark, data_dir, name) for name in (BLOCKS, CALLS)}
+    inputs = period_fingerprints(tables, month_start(F.col("exported_at")), rules)
+    if runs := register.outdated(inputs):
+        lifetimes = _lifetimes(tables[BLOCKS], tables[CALLS], rules)
+        for run in runs:
+            reported = (F.col("due") <= run) & ~(F.col("met") <= run).eqNullSafe(True)
+            findings = {name: rows.where(reported) for name, rows in lifetimes.items()}
+            register.merge_run(run, findings, inputs[run])
     return register.table.read()

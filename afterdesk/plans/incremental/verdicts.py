@@ -8,7 +8,8 @@ from afterdesk.folders import Folder
 from afterdesk.operators.joins import join_on
 from afterdesk.schemas import CASES, declared_schema
 from afterdesk.sinks.stored import AppendTable, KeyedTable
-from afterdesk.sources.tables import pending_batches, read_table
+from afterdesk.sources.ledger import ExportLedger
+from afterdesk.sources.tables import read_table
 
 _SCHEMA = (
     "txn_id bigint, version int, card_state string, fraud_flag string, "
@@ -67,11 +68,11 @@ def merge_case_verdict_history(
     """Keep the history of each case's verdict across CRM exports.
 
     A version is valid from the export that first gave it until the export that changed it. Cases
-    without an id, and those that one export gives two verdicts, go to ``unusable_cases``.
+    without an id, and those that one export gives two verdicts, go to ``unusable_cases``. An export
+    older than one already merged is refused.
     """
-    history = VerdictHistory(scratch.output_folder(spark, output_dir))
-    cases = read_table(spark, data_dir, CASES)
-    finished, begun = history.table.last_batch_id(), history.quarantine.last_batch_id()
-    for batch in pending_batches([cases], finished, batches, begun):
-        history.merge_cases(batch.id, batch.take(cases))
+    folder = scratch.output_folder(spark, output_dir)
+    history = VerdictHistory(folder)
+    ledger = ExportLedger(folder / "verdict_history_ledger", oldest_first=True)
+    ledger.apply({CASES: read_table(spark, data_dir, CASES)}, batches, history.merge_cases)
     return history.table.read()

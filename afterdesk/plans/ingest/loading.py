@@ -1,22 +1,23 @@
 """Loading each kind of upload into one typed table.
 
 ``source`` is a folder that holds the table of uploads, or a mapping from the kind to its files or
-folders. Every job writes the table and a list of the files that it had to skip. Values are typed
-but not cleaned, repeats stay, and ``file_id`` and ``row_no`` keep the order of the files.
+folders. Every job writes the table, with the ``further_columns`` that offices added, and lists of
+the files that it had to skip and of the times that it could not read. Values are typed but not
+cleaned, repeats stay, and ``file_id`` and ``row_no`` keep the order of the files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from afterdesk import scratch
-from afterdesk.sources.uploads import UploadSource, load_uploads, read_uploads
+from afterdesk.sources.uploads import FURTHER, UploadSource, load_uploads
 
 
 def _ingest(
     spark: SparkSession, source: UploadSource, output_dir: str | None, kind: str
 ) -> DataFrame:
     folder = scratch.output_folder(spark, output_dir)
-    (table,) = load_uploads(read_uploads(spark, source), [kind], folder)
-    return table
+    (table,) = load_uploads(source, [kind], folder)
+    return table.drop(FURTHER)
 
 
 def ingest_status_csv(

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from afterdesk import scratch
 from afterdesk.operators.joins import look_up
+from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.sinks.datasets import write_dataset
-from afterdesk.sources.uploads import UploadSource, content_digest, decode_uploads, read_uploads
+from afterdesk.sources.uploads import (
+    UNREADABLE_TIMES,
+    UploadSource,
+    decode_source,
+    list_unreadable_times,
+    list_unusable,
+    require_readable_times,
+)
 
-
-def _copies(uploads: DataFrame) -> DataFrame:
-    """Each file that repeats the kind and bytes of an earlier one, with the earliest of those."""
-    files = uploads.where(F.length("content") > 0).select("file_id", "kind", content_digest())
-    files = scratch.materialize(files)
-    originals = files.groupBy("kind", "digest").agg(F.min("file_id").alias("copy_of"))
-    compared = look_up(files, originals, ["kind", "digest"])
-    return compared.where(F.col("copy_of") < F.col("file_id")).select("file_id", "copy_of")
+_CONTENT = ("kind", "digest")
 
 
 def validate_export_files(
@@ -25,11 +26,35 @@ def validate_export_files(
 
     Writes that ``manifest``, and a ``quarantine`` of the unusable files with bytes and problem.
     """
-    uploads = read_uploads(spark, source)
     folder = scratch.output_folder(spark, output_dir)
-    checked = decode_uploads(uploads).verdicts().join(_copies(uploads), "file_id", "left")
-    usable = F.col("problem").isNull()
-    manifest = write_dataset(checked.withColumn("usable", usable), folder, "manifest")
-    rejected = manifest.where(~usable).select("file_id", "problem")
-    write_dataset(uploads.join(rejected, "file_id"), folder, "quarantine")
+    verdicts, usable = decode_source(spark, source).verdicts(), F.col("problem").isNull()
+    write_dataset(verdicts.where(~usable).drop("data_rows"), folder, "quarantine")
+    originals = verdicts.groupBy(*_CONTENT).agg(F.min("file_id").alias("copy_of"))
+    compared = look_up(verdicts.drop("content"), originals, _CONTENT, match_nulls=False)
+    judged = compared.withColumns({"usable": usable, "copy_of": F.nullif("copy_of", "file_id")})
+    manifest = write_dataset(judged, folder, "manifest")
     return manifest.select("file_id", "kind", "usable", "data_rows", "copy_of", "problem")
+
+
+def validate_upload_times(
+    spark: SparkSession,
+    source: UploadSource,
+    output_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Name the file and row of every uploaded time that an audit would silently read as null.
+
+    All data rows are checked against ``rules.time_layouts``, also those that no audit looks at. The
+    job writes the failing rows, their number for each usable file, and the unusable files. Under
+    ``rules.strict_times`` it stops, like the file audits, at a ``changed_at`` or ``auth_at``.
+    """
+    folder, decoded = scratch.output_folder(spark, output_dir), decode_source(spark, source)
+    failures = decoded.unreadable_times(rules.time_layouts)
+    if rules.strict_times:
+        require_readable_times(failures)
+    list_unusable(decoded.unusable(), folder, "unusable_files")
+    failures = list_unreadable_times(failures, folder)
+    counts = failures.groupBy("file_id").agg(F.count("*").alias(UNREADABLE_TIMES))
+    usable = decoded.verdicts().select("file_id", "kind", "file_name", "data_rows").dropna()
+    write_dataset(usable.join(counts, "file_id", "left").fillna(0), folder, "times_per_file")
+    return failures.drop("raw_row")

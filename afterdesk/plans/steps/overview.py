@@ -1,15 +1,16 @@
 """Steps that span several audits or sources."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from afterdesk import scratch
 from afterdesk.audits import findings
 from afterdesk.audits.catalog import all_findings
 from afterdesk.operators.shaping import union_labelled
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import BLOCKS, DAILY_EXPORTS
+from afterdesk.sinks.datasets import write_dataset
 from afterdesk.sources.tables import read_table
-from afterdesk.sources.uploads import decode_uploads, read_uploads
+from afterdesk.sources.uploads import FURTHER, load_uploads
 
 
 def summarize_findings(
@@ -20,12 +21,16 @@ def summarize_findings(
     return findings.summarize_findings(all_findings(tables, rules))
 
 
-def union_exports(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def union_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Append the blocks that branch offices upload to the loaded ones, to audit the whole bank.
 
-    ``origin`` is ``table`` or ``upload``, and a column that one origin lacks is null for it.
+    ``origin`` is ``table`` or ``upload``, and a column that one origin lacks is null for it. The
+    job writes ``all_blocks``, and lists the workbooks that it had to skip.
     """
-    workbooks = read_uploads(spark, data_dir).where(F.col("kind") == "block")
-    uploaded = decode_uploads(workbooks).rows("block", rules.time_layouts).drop("other_columns")
-    loaded = read_table(spark, data_dir, BLOCKS)
-    return union_labelled({"table": loaded, "upload": uploaded}, "origin")
+    folder = scratch.output_folder(spark, output_dir)
+    (uploaded,) = load_uploads(data_dir, ["block"], folder, rules)
+    origins = {"table": read_table(spark, data_dir, BLOCKS), "upload": uploaded}
+    appended = union_labelled(origins, "origin").drop(FURTHER, "other_columns")
+    return write_dataset(appended, folder, "all_blocks")

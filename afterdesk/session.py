@@ -15,6 +15,9 @@ START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 QUERY_DEFAULTS = {
     # Joins count on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
@@ -22,8 +25,8 @@ QUERY_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An estimate from compressed files can be far too low, so it is trusted only when tiny. Larger
     # sides are broadcast once their size has been measured.
-    "spark.sql.autoBroadcastJoinThreshold": "1MB",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    _BROADCAST_LIMIT: "1MB",
+    _MEASURED_BROADCAST_LIMIT: "10MB",
     # Streaming state grows with the number of phones and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,9 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give a session those of ``QUERY_DEFAULTS`` that nobody has set, and return it."""
-    for name, value in QUERY_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    unset = [name for name in QUERY_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        # A broadcast limit that somebody chose holds for measured sizes too.
+        if name != _MEASURED_BROADCAST_LIMIT or _BROADCAST_LIMIT in unset:
+            spark.conf.set(name, QUERY_DEFAULTS[name])
     return spark
 
 

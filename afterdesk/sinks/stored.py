@@ -9,19 +9,47 @@ between any two writes and run again.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from afterdesk import scratch
 from afterdesk.folders import Folder
 from afterdesk.operators.history import top_per_key
-from afterdesk.operators.joins import with_match
+from afterdesk.operators.joins import join_on
 from afterdesk.sinks.datasets import read_parquet
 
 SUCCESS_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 _PREFIX = "batch-"
 
 
+def _narrow(history: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` with a key of ``batch``. The first column is a text or a number.
+
+    Files outside the range of the keys are skipped. The keys are counted, and broadcast if there
+    are at most ``MAX_BROADCAST_KEYS``, so that a small batch never shuffles the history.
+    """
+    if not history.inputFiles():
+        return history
+    first, seen = F.col(columns[0]), Observation()
+    keys = batch.select(*columns).distinct()
+    keys = keys.observe(
+        seen,
+        F.count("*").alias("keys"),
+        (F.count_if(first.isNull()) > 0).alias("has_null"),
+        F.min(first).alias("least"),
+        F.max(first).alias("greatest"),
+    )
+    keys, measured = scratch.materialize(keys), seen.get
+    if measured["keys"] <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    in_range = first.between(measured["least"], measured["greatest"])
+    candidates = history.where(in_range | (first.isNull() & F.lit(measured["has_null"])))
+    return join_on(candidates, keys, columns, "left_semi")
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only grows, by one folder per batch."""
@@ -34,9 +62,10 @@ class AppendTable:
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The finished batches in ascending order, optionally only those before a given one."""
-        names = [name for name in self.folder.children() if name.startswith(_PREFIX)]
-        started = sorted(int(name.removeprefix(_PREFIX)) for name in names)
-        return [id_ for id_ in started if (before is None or id_ < before) and self.has_batch(id_)]
+        names = set(self.folder.children())
+        started = sorted(int(n.removeprefix(_PREFIX)) for n in names if n.startswith(_PREFIX))
+        wanted = [id_ for id_ in started if before is None or id_ < before]
+        return [id_ for id_ in wanted if f"_finished-{id_}" in names or self.has_batch(id_)]
 
     def last_batch_id(self, before: int | None = None) -> int | None:
         return max(self.batch_ids(before), default=None)
@@ -49,12 +78,20 @@ class AppendTable:
         """The rows of all finished batches, or of those before a given one."""
         return self.read_batches(*self.batch_ids(before))
 
+    def read_matching(
+        self, wanted: DataFrame, columns: Sequence[str], before: int | None = None
+    ) -> DataFrame:
+        """The rows that agree with some row of ``wanted`` in ``columns``."""
+        return _narrow(self.read(before), wanted, columns)
+
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is already there, and return it as stored."""
         if not self.has_batch(batch_id):
             declared = rows.select(*self.read_batches().columns)
             writer = declared.write.mode("overwrite").option(SUCCESS_MARK_OPTION, True)
             writer.parquet(self._batch_folder(batch_id).path)
+            # This mark beside the folder spares readers a look into each one.
+            (self.folder / f"_finished-{batch_id}").create()
         return self.read_batches(batch_id)
 
     def move_batch(self, batch_id: int, target: "AppendTable") -> None:
@@ -101,16 +138,16 @@ class KeyedTable:
         """The rows that agree with some row of ``wanted`` in the key columns ``columns``.
 
         Versions are narrowed before they are resolved, so only the wanted part of the table is
-        sorted. ``key_filter``, a condition on the key columns, is pushed into the scan.
+        shuffled. ``key_filter``, a condition on the key columns, is pushed into the scan.
         """
         versions = self._versions(before)
         if key_filter is not None:
             versions = versions.where(key_filter)
-        return self._current(with_match(versions, wanted, columns))
+        return self._current(_narrow(versions, wanted, columns))
 
     def keys_ever_matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
         """At least the keys whose current row agrees with a row of ``wanted`` in ``columns``."""
-        return with_match(self._versions(None), wanted, columns).select(*self._keys)
+        return _narrow(self._versions(None), wanted, columns).select(*self._keys)
 
     def upsert(self, batch_id: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Withdraw the keys of ``withdrawn``, then add or replace ``rows``, as one batch.

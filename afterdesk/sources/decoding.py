@@ -13,9 +13,11 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
-from itertools import islice
+from hashlib import sha256
+from itertools import dropwhile, islice, repeat
 from typing import TYPE_CHECKING
 from xml.etree import ElementTree
 
@@ -31,23 +33,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A row maps the position of each non-empty cell to its text and to whether it is a number cell.
 Row = dict[int, tuple[str, bool]]
 
+CELL_TYPE = pa.struct({"text": pa.string(), "is_number": pa.bool_()})
+NO_CONTENT = "the file has no content"
+
+_FURTHER_CELL_TYPE = pa.struct({"column_no": pa.int32(), "header": pa.string(), "cell": CELL_TYPE})
+
+# Only the verdict on an unusable file keeps its ``content``.
 DECODED_SCHEMA = pa.schema(
     {
         "file_id": pa.int64(),
         "kind": pa.string(),
         "row_no": pa.int64(),
-        "cells": pa.list_(pa.struct({"text": pa.string(), "is_number": pa.bool_()})),
-        "other_columns": pa.map_(pa.string(), pa.string()),
+        "cells": pa.list_(CELL_TYPE),
+        "further_cells": pa.list_(_FURTHER_CELL_TYPE),
         "file_name": pa.string(),
         "data_rows": pa.int64(),
         "problem": pa.string(),
+        "digest": pa.string(),
+        "uploaded_at": pa.timestamp("us"),
+        "content": pa.binary(),
     }
 )
 
+_IDENTITY = ("file_id", "kind", "file_name")
 _RECORDS_PER_BATCH = 10_000
-_ROWS_IN_MEMORY = 50_000
+_BYTES_PER_BATCH = 4 * 2**20
 _XML_PIECE_BYTES = 16 * 1024
-_ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2}|FFF[EF])_")
 _FORMAT_ERRORS = (
     csv.Error,
     zipfile.BadZipFile,
@@ -69,7 +81,7 @@ def _csv_rows(content: bytes, layout: Layout) -> Iterator[tuple[int, Row]]:
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
     lines = io.TextIOWrapper(io.BytesIO(content), layout.encoding, newline="")
     for number, texts in enumerate(csv.reader(lines, delimiter=layout.separator, strict=True), 1):
-        yield number, {position: (text, False) for position, text in enumerate(texts)}
+        yield number, dict(enumerate(zip(texts, repeat(False))))
 
 
 def _column_position(letters: str) -> int:
@@ -79,8 +91,8 @@ def _column_position(letters: str) -> int:
     return position - 1
 
 
-class _FirstSheet:
-    """The first sheet of a workbook, in workbook order."""
+class Workbook:
+    """An XLSX file. ``sheets`` has the name and the part of each sheet, in workbook order."""
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
@@ -95,24 +107,28 @@ class _FirstSheet:
             parts[link.attrib["Id"]] = part
             if link.attrib["Type"].endswith("/sharedStrings"):
                 self._strings = [self._text(item) for item in self._parse(part)]
-        sheet = workbook.findall(f"{namespace}sheets/{namespace}sheet")[0]
-        (self._part,) = [parts[value] for name, value in sheet.items() if name.endswith("}id")]
-
-    def rows(self) -> Iterator[tuple[int, Row]]:
+        self.sheets = [
+            (sheet.get("name"), parts.get(value))
+            for sheet in workbook.findall(f"{namespace}sheets/{namespace}sheet")
+            for name, value in sheet.items()
+            if name.endswith("}id")
+        ]
+
+    def rows(self, sheet: int = 0) -> Iterator[tuple[int, Row]]:
         number = 0
-        for element in self._row_elements():
+        for element in self._row_elements(self.sheets[sheet][1]):
             number = int(element.get("r", number + 1))
             yield number, self._cells(element)
 
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _row_elements(self) -> Iterator[ElementTree.Element]:
+    def _row_elements(self, part: str) -> Iterator[ElementTree.Element]:
         """Parse piece by piece, detaching finished rows. ``iterparse`` would visit every tag."""
         builder = ElementTree.TreeBuilder()
         document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         path = f"*/{self._tags['sheetData']}"
-        with self._archive.open(self._part) as stream:
+        with self._archive.open(part) as stream:
             while piece := stream.read(_XML_PIECE_BYTES):
                 parser.feed(piece)
                 for table in document.findall(path):
@@ -145,7 +161,7 @@ class _FirstSheet:
 
 def _filled_rows(content: bytes, layout: Layout) -> Iterator[tuple[int, Row]]:
     try:
-        rows = _csv_rows(content, layout) if layout.format == "csv" else _FirstSheet(content).rows()
+        rows = _csv_rows(content, layout) if layout.format == "csv" else Workbook(content).rows()
         for number, row in rows:
             if filled := {at: cell for at, cell in row.items() if cell[0] not in layout.null_texts}:
                 yield number, filled
@@ -153,31 +169,10 @@ def _filled_rows(content: bytes, layout: Layout) -> Iterator[tuple[int, Row]]:
         raise UnusableFile(f"not well-formed {layout.format.upper()}: {error}") from error
 
 
-def _split_file(content: bytes | None, layout: Layout) -> tuple[dict[int, str], Iterator[Row]]:
-    """A file's headers by position, and its data rows without titles, blanks and totals.
-
-    Damage at its very end makes a file unusable, so it is read through before any row is given
-    out. A long file is then read a second time rather than held in memory.
-    """
-    if not content:
-        raise UnusableFile("the file has no content")
-    headers, body, count = {}, [], 0
-    for number, row in _filled_rows(content, layout):
-        if number == layout.header_row:
-            headers = {at: text for at, (text, _) in sorted(row.items())}
-        elif number > layout.header_row:
-            count += 1
-            if count <= _ROWS_IN_MEMORY:
-                body.append(row)
-    if count > len(body):
-        body = (row for number, row in _filled_rows(content, layout) if number > layout.header_row)
-    return headers, islice(body, max(count - layout.footer_rows, 0))
-
-
 def _locate_fields(
     headers: Mapping[int, str], layout: Layout
-) -> tuple[list[int | None], dict[str, int]]:
-    """The position of each kept field, and those of the unknown columns by a unique header."""
+) -> tuple[list[int | None], dict[int, str]]:
+    """The position of each field, and the headers of the further columns by position."""
     unclaimed, positions, missing = dict(headers), [], []
     for field in layout.fields:
         if isinstance(field.source, int):
@@ -187,42 +182,75 @@ def _locate_fields(
             label = field.source
         if unclaimed.pop(position, None) is None and field.required:
             missing.append(label)
-        if field.kept:
-            positions.append(position)
+        positions.append(position)
     if missing:
         raise UnusableFile(f"missing headers: {', '.join(missing)}")
-    others = {}
-    for position, text in unclaimed.items() if layout.keeps_other_columns else ():
-        others[f"{text} (column {position + 1})" if text in others else text] = position
-    return positions, others
+    further = {at: text for at, text in unclaimed.items() if at not in layout.ignored_positions}
+    return positions, further if layout.has_further_columns else {}
 
 
-def _decode_file(upload: dict, layouts: Mapping[str, Layout]) -> Iterator[dict]:
-    """One record per data row of a file, then a verdict record, which has no ``row_no``."""
-    identity = {"file_id": upload["file_id"], "kind": upload["kind"]}
-    verdict = {**identity, "file_name": upload["file_name"]}
+def _data_rows(content: bytes | None, layout: Layout) -> Iterator[tuple[list, list]]:
+    """The cells of the fields and of the further columns, without titles, blanks and totals."""
+    if not content:
+        raise UnusableFile(NO_CONTENT)
+    rows = dropwhile(lambda row: row[0] < layout.header_row, _filled_rows(content, layout))
+    number, first = next(rows, (0, {}))
+    headers = {at: first[at][0] for at in sorted(first)} if number == layout.header_row else {}
+    positions, further = _locate_fields(headers, layout)
+    held_back = deque()
+    for _, row in rows:
+        cells = list(map(row.get, positions))
+        held_back.append((cells, [(at + 1, header, row.get(at)) for at, header in further.items()]))
+        if len(held_back) > layout.footer_rows:
+            yield held_back.popleft()
+
+
+def _records(size: int, **columns: Sequence) -> pa.RecordBatch:
+    arrays = [
+        pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
+        for f in DECODED_SCHEMA
+    ]
+    return pa.record_batch(arrays, DECODED_SCHEMA)
+
+
+def _decode_file(upload: dict, layouts: Mapping[str, Layout]) -> Iterator[pa.RecordBatch]:
+    """One record per data row of a file, then a verdict record, which has no ``row_no``.
+
+    Damage at its very end makes a file unusable, so its records wait until it has been read through.
+    They wait compressed, which takes about as much memory as the file itself.
+    """
+    content, waiting, count = upload["content"], pa.BufferOutputStream(), 0
+    verdict = {**upload, "digest": sha256(content).hexdigest() if content else None}
+    packed = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
     try:
         if upload["kind"] not in layouts:
             raise UnusableFile(f"unknown kind: {upload['kind']}")
-        layout = layouts[upload["kind"]]
-        headers, body = _split_file(upload["content"], layout)
-        positions, others = _locate_fields(headers, layout)
+        rows = _data_rows(content, layouts[upload["kind"]])
+        with pa.ipc.new_stream(waiting, DECODED_SCHEMA, options=packed) as writer:
+            while chunk := list(islice(rows, _RECORDS_PER_BATCH)):
+                columns = {name: [upload[name]] * len(chunk) for name in _IDENTITY}
+                columns["cells"], columns["further_cells"] = zip(*chunk)
+                numbers = range(count + 1, count + len(chunk) + 1)
+                writer.write(_records(len(chunk), row_no=numbers, **columns))
+                count += len(chunk)
     except UnusableFile as problem:
-        yield {**verdict, "problem": str(problem)}
-        return
-    row_no = 0
-    for row_no, row in enumerate(body, 1):
-        cells = [row.get(position) for position in positions]
-        unknown = [(header, row[at][0]) for header, at in others.items() if at in row]
-        yield {**identity, "row_no": row_no, "cells": cells, "other_columns": unknown}
-    yield {**verdict, "data_rows": row_no}
+        verdict["problem"] = str(problem)
+    else:
+        yield from pa.ipc.open_stream(waiting.getvalue())
+        verdict |= {"data_rows": count, "content": None}
+    yield _records(1, **{name: [value] for name, value in verdict.items()})
 
 
 def decode_batches(
     batches: Iterator[pa.RecordBatch], layouts: Mapping[str, Layout]
 ) -> Iterator[pa.RecordBatch]:
-    """Decode a task's uploads one file at a time into batches of ``DECODED_SCHEMA``."""
+    """Decode a task's uploads one file at a time, each once, into batches of ``DECODED_SCHEMA``."""
     uploads = (upload for batch in batches for upload in batch.to_pylist())
-    records = (record for upload in uploads for record in _decode_file(upload, layouts))
-    while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, DECODED_SCHEMA)
+    gathered, size = [], 0
+    for records in (part for upload in uploads for part in _decode_file(upload, layouts)):
+        gathered.append(records)
+        if (size := size + records.get_total_buffer_size()) >= _BYTES_PER_BATCH:
+            yield pa.concat_batches(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.concat_batches(gathered)

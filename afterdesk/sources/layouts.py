@@ -37,7 +37,9 @@ class Layout:
         fields: The known columns.
         header_row: Number of the record or sheet row that holds the headers, from 1.
         footer_rows: Number of rows of totals at the end of each file.
-        keeps_other_columns: Whether unknown columns are loaded too, as a map by header.
+        has_further_columns: Whether unknown columns with a header are decoded too.
+        ignored_positions: Positions, from 0, that never hold such a column.
+        keeps_other_columns: Whether the loaded table has their values as a map by header.
         null_texts: Texts that stand for a missing value.
         encoding: Character set of a CSV file.
         separator: Field separator of a CSV file.
@@ -48,6 +50,8 @@ class Layout:
     fields: tuple[Field, ...]
     header_row: int = 1
     footer_rows: int = 0
+    has_further_columns: bool = True
+    ignored_positions: tuple[int, ...] = ()
     keeps_other_columns: bool = False
     null_texts: frozenset[str] = frozenset({"", "NA", "N/A", "NULL"})
     encoding: str = "windows-1251"
@@ -86,6 +90,7 @@ LAYOUTS = {
             Field("text", "Текст"),
             Field("created_at", "Дата создания", TIME),
         ),
+        ignored_positions=(3,),
     ),
     "case": Layout(
         CASES,
@@ -138,5 +143,6 @@ LAYOUTS = {
         ),
         header_row=3,
         footer_rows=1,
+        has_further_columns=False,
     ),
 }

@@ -1,24 +1,30 @@
-"""The loaded export tables, and cutting them into batches of whole exports."""
+"""The loaded export tables, and telling whether they have changed."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterable, Mapping
+from datetime import date
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterdesk.folders import Folder
-from afterdesk.functions.times import from_micros, to_micros
 from afterdesk.operators.shaping import union_exports
+from afterdesk.rules import Rules
 from afterdesk.schemas import COLUMN_TYPES
+from afterdesk.session import apply_defaults
+
+
+def _path(spark: SparkSession, data_dir: str, table: str) -> str:
+    return (Folder(spark, str(data_dir)) / f"{table}.parquet").path
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder.
 
-    Known columns are brought to their declared types; unknown ones pass through.
+    Known columns are brought to their declared types; unknown ones pass through. Every job starts
+    here, so this also gives the session the defaults that the jobs count on.
     """
-    rows = spark.read.parquet((Folder(spark, str(data_dir)) / f"{table}.parquet").path)
+    rows = apply_defaults(spark).read.parquet(_path(spark, data_dir, table))
     declared = COLUMN_TYPES[table]
     casts = {
         name: F.col(name).cast(declared[name])
@@ -28,47 +34,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
-@dataclass(frozen=True)
-class ExportBatch:
-    """The exports that arrived after one batch and up to the end of the next.
-
-    A batch's id is the time at which it ends, in microseconds, so the last finished id is all
-    that a job needs to know to go on.
-    """
-
-    id: int
-    previous_id: int | None
-
-    def take(self, rows: DataFrame, arrival: str = "exported_at") -> DataFrame:
-        """The rows of this batch, by a range filter that reaches the scan."""
-        inside = F.col(arrival) <= from_micros(self.id)
-        if self.previous_id is not None:
-            inside &= F.col(arrival) > from_micros(self.previous_id)
-        return rows.where(inside)
-
-
-def pending_batches(
-    tables: Sequence[DataFrame],
-    last_id: int | None,
-    count: int,
-    begun_id: int | None = None,
-    arrival: str = "exported_at",
-) -> list[ExportBatch]:
-    """Cut what arrived after batch ``last_id`` into at most ``count`` spans of equal length.
-
-    A job with several outputs passes the last batch of the one it writes first as ``begun_id``. If
-    that batch was left unfinished, it comes first, with the bounds that it had.
-    """
-    if count < 1:
-        raise ValueError("the number of batches must be at least 1")
-    if begun_id is not None and begun_id != last_id:
-        rest = pending_batches(tables, begun_id, count, arrival=arrival)
-        return [ExportBatch(begun_id, last_id), *rest]
-    arrivals = union_exports(table.select(arrival) for table in tables)
-    if last_id is not None:
-        arrivals = arrivals.where(F.col(arrival) > from_micros(last_id))
-    first, last = arrivals.agg(to_micros(F.min(arrival)), to_micros(F.max(arrival))).first()
-    if first is None:
-        return []
-    ends = sorted({first + (last - first) * step // count for step in range(1, count + 1)})
-    return [ExportBatch(end, previous) for previous, end in pairwise([last_id, *ends])]
+def file_fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
+    """A text that changes when any file of the tables is added, removed or written again."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([_path(spark, data_dir, table) for table in tables])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{} files, {}".format(*files.agg(F.count("*"), digest).first())
+
+
+def period_fingerprints(
+    tables: Mapping[str, DataFrame], period: Column, rules: Rules
+) -> dict[date, str]:
+    """For each day or month with rows, a text that changes when those rows or the rules do."""
+    hashed = union_exports(
+        rows.select(period.alias("period"), F.hash(F.lit(name), "*").alias("hash"))
+        for name, rows in tables.items()
+    )
+    totals = hashed.groupBy("period").agg(F.count("*"), F.sum("hash")).collect()
+    return {start: sha256(repr((sums, rules)).encode()).hexdigest() for start, *sums in totals}

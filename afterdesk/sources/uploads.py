@@ -21,12 +21,13 @@ from afterdesk.folders import Folder
 from afterdesk.functions.identifiers import parse_digits
 from afterdesk.functions.times import moment, parse_timestamp_lenient, seconds_between
 from afterdesk.operators.shaping import union_exports
-from afterdesk.rules import DEFAULT_RULES
-from afterdesk.schemas import UPLOADS, require_columns
+from afterdesk.rules import DEFAULT_RULES, Rules
+from afterdesk.schemas import COLUMN_TYPES, UPLOADS, require_columns
+from afterdesk.session import apply_defaults
 from afterdesk.sinks.datasets import write_counted, write_dataset
 from afterdesk.sources import layouts as layouts_module
-from afterdesk.sources.decoding import DECODED_SCHEMA, decode_batches
-from afterdesk.sources.layouts import LAYOUTS, TIME, Field, Layout
+from afterdesk.sources.decoding import DECODED_SCHEMA, NO_CONTENT, decode_batches
+from afterdesk.sources.layouts import LAYOUTS, TIME, Layout
 from afterdesk.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -38,61 +39,26 @@ UploadSource = str | Mapping[str, str | Sequence[str]]
 
 UPLOAD_COLUMNS = ("file_id", "kind", "file_name", "content")
 
-_SPREADSHEET_EPOCH = "1899-12-30"
-
-
-def read_uploads(spark: SparkSession, source: UploadSource) -> DataFrame:
-    """The uploads frame of a stored table of uploads, or of files named by kind."""
-    if isinstance(source, Mapping):
-        return _read_files(spark, source)
-    uploads = read_table(spark, source, UPLOADS)
-    require_columns(uploads, UPLOADS, UPLOAD_COLUMNS)
-    return spread_over_cores(uploads)
-
-
-def spread_over_cores(uploads: DataFrame) -> DataFrame:
-    """Spread a scan of few splits out, since decoding costs far more per byte than reading."""
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    if uploads.rdd.getNumPartitions() >= cores:
-        return uploads
-    return uploads.repartition(cores, "file_id")
-
+FURTHER = "further_columns"
+UNREADABLE_TIMES = "unreadable_times"
 
-def _read_files(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> DataFrame:
-    """Files are numbered by kind and path, so the order in which they are named does not matter."""
+# One task holds a whole file in memory, so a larger one is listed as unusable instead.
+MAX_FILE_BYTES_SETTING = "spark.afterdesk.maxUploadBytes"
+DEFAULT_MAX_FILE_BYTES = 2**30
 
-    def location(uri: Column) -> Column:
-        return F.regexp_replace(uri, r"\A(\w+):/+", "$1:/").alias("location")
-
-    frames, next_id = [], 1
-    for kind in sorted(paths):
-        named = [paths[kind]] if isinstance(paths[kind], str) else list(paths[kind])
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(named)
-        uris = sorted(files.inputFiles())
-        listing = {
-            "file_id": pa.array(range(next_id, next_id + len(uris)), pa.int64()),
-            "file_name": pa.array(map(unquote, uris), pa.string()),
-            "uri": pa.array(uris, pa.string()),
-        }
-        next_id += len(uris)
-        catalog = spark.createDataFrame(pa.table(listing)).select(
-            "file_id", F.lit(kind).alias("kind"), "file_name", location(F.col("uri"))
-        )
-        contents = files.select(location(F.col("_metadata.file_path")), "content")
-        # The scan skips files of no bytes, which still have to be reported as unusable.
-        frames += [catalog.join(contents, "location"), catalog.join(contents, "location", "anti")]
-    return union_exports(frames).select(*UPLOAD_COLUMNS)
+_SPREADSHEET_EPOCH = "1899-12-30"
+_DECISIVE_TIMES = ("changed_at", "auth_at")
+_NAMED_CELLS = "array<struct<column_name string, cell struct<text string, is_number boolean>>>"
 
 
-def content_digest() -> Column:
-    """A ``digest`` by which copies are recognized, so that their bytes need not be shuffled."""
-    return F.sha2("content", 256).alias("digest")
+class UnreadableTimeError(ValueError):
+    """A strict audit met a time that it cannot read."""
 
 
-def _typed_value(cell: Column, field: Field, time_layouts: Sequence[str]) -> Column:
-    """The value of a decoded cell in the type of its field; null if it does not fit."""
+def typed_value(cell: Column, type_: str, time_layouts: Sequence[str]) -> Column:
+    """The value of a decoded cell in a Spark type; null if it does not fit."""
     text, is_number = cell["text"], cell["is_number"]
-    if field.type == TIME:
+    if type_ == TIME:
         epoch = moment(_SPREADSHEET_EPOCH)
         seconds = F.round(text.try_cast("double") * 86_400)
         in_calendar = seconds.between(
@@ -101,13 +67,33 @@ def _typed_value(cell: Column, field: Field, time_layouts: Sequence[str]) -> Col
         )
         serial = F.when(in_calendar, epoch + F.expr("INTERVAL 1 SECOND") * seconds.cast("bigint"))
         return F.when(is_number, serial).otherwise(parse_timestamp_lenient(text, time_layouts))
-    if field.type.startswith("decimal"):
-        return text.try_cast(field.type)
+    if type_.startswith("decimal"):
+        return text.try_cast(type_)
     number = F.when(is_number, text.try_cast("decimal(38,18)"))
     whole = F.when(number % 1 == 0, number.cast("decimal(38,0)"))
-    if field.type == "string":
+    if type_ == "string":
         return F.coalesce(whole.cast("string"), text)
-    return F.coalesce(whole.try_cast(field.type), parse_digits(text, field.type))
+    return F.coalesce(whole.try_cast(type_), parse_digits(text, type_))
+
+
+def _further_columns() -> Column:
+    def read(further: Column) -> Column:
+        value = typed_value(further["cell"], "string", ())
+        return further.withField("value", value).dropFields("cell")
+
+    return F.transform("further_cells", read)
+
+
+def _by_header(further: Column) -> Column:
+    """The filled further columns as a map. A repeated header gains its column's number."""
+
+    def entry(column: Column, index: Column) -> Column:
+        is_first = F.array_position(further["header"], column["header"]) == index + 1
+        numbered = F.format_string("%s (column %d)", column["header"], column["column_no"])
+        key = F.when(is_first, column["header"]).otherwise(numbered)
+        return F.struct(key, column["value"].alias("value"))
+
+    return F.map_from_entries(F.filter(F.transform(further, entry), lambda e: e["value"].isNotNull()))
 
 
 @dataclass(frozen=True)
@@ -117,69 +103,185 @@ class DecodedUploads:
     records: DataFrame
     layouts: Mapping[str, Layout]
 
-    def stored(self) -> "DecodedUploads":
-        """The same, computed now, so that several readers share one pass over the files."""
-        return DecodedUploads(scratch.materialize(self.records), self.layouts)
-
     def verdicts(self) -> DataFrame:
-        """One row per file, with its ``data_rows`` if it is usable and its ``problem`` if not."""
-        verdicts = self.records.where(F.col("row_no").isNull())
-        return verdicts.select("file_id", "kind", "file_name", "data_rows", "problem")
+        """One row per file: its ``digest``, and its ``data_rows`` or ``problem`` and ``content``."""
+        return self.records.where(F.col("row_no").isNull()).drop("row_no", "cells", "further_cells")
 
-    def unusable(self, kind: str) -> DataFrame:
-        """The files of one kind that could not be loaded, each with its ``problem``."""
-        failed = (F.col("kind") == kind) & F.col("problem").isNotNull()
-        return self.verdicts().where(failed).drop("data_rows")
+    def unusable(self) -> DataFrame:
+        """The files that could not be loaded, each with its ``problem``."""
+        failed = self.verdicts().where(F.col("problem").isNotNull())
+        return failed.select("file_id", "kind", "file_name", "problem")
 
     def rows(
         self, kind: str, time_layouts: Sequence[str] = DEFAULT_RULES.time_layouts
     ) -> DataFrame:
-        """The typed data rows of one kind, located by ``file_id`` and ``row_no``."""
+        """The typed data rows of one kind, located by ``file_id`` and ``row_no``.
+
+        ``FURTHER`` lists ``column_no``, ``header`` and ``value`` of the columns that an office added.
+        """
         layout = self.layouts[kind]
         values = [
-            _typed_value(F.get("cells", index), field, time_layouts).alias(field.name)
-            for index, field in enumerate(layout.kept_fields)
+            typed_value(F.get("cells", index), field.type, time_layouts).alias(field.name)
+            for index, field in enumerate(layout.fields)
+            if field.kept
         ]
-        others = ["other_columns"] if layout.keeps_other_columns else []
-        data = self.records.where((F.col("kind") == kind) & F.col("row_no").isNotNull())
-        return data.select("file_id", "row_no", *values, *others)
+        rows = self._data(kind).select("file_id", "row_no", *values, _further_columns().alias(FURTHER))
+        if layout.keeps_other_columns:
+            return rows.withColumn("other_columns", _by_header(F.col(FURTHER)))
+        return rows
+
+    def unreadable_times(self, time_layouts: Sequence[str]) -> DataFrame:
+        """Each value of a time column that would be read as null, with its place and its row."""
+
+        def failures(kind: str) -> DataFrame:
+            times = [
+                F.struct(F.lit(field.name).alias("column_name"), F.get("cells", at).alias("cell"))
+                for at, field in enumerate(self.layouts[kind].fields)
+                if field.type == TIME
+            ]
+            return self._data(kind).select("*", F.inline(F.array(*times).cast(_NAMED_CELLS)))
+
+        cell = F.col("cell")
+        return (
+            union_exports(map(failures, self.layouts))
+            .where(cell.isNotNull() & typed_value(cell, TIME, time_layouts).isNull())
+            .withColumns({"raw_text": cell["text"], "raw_row": F.col("cells.text")})
+            .select("file_id", "row_no", "column_name", "kind", "file_name", "raw_text", "raw_row")
+        )
+
+    def _data(self, kind: str) -> DataFrame:
+        return self.records.where((F.col("kind") == kind) & F.col("row_no").isNotNull())
+
+
+def _decode(uploads: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    files = uploads.select(*[name for name in uploads.columns if name in COLUMN_TYPES[UPLOADS]])
+    schema = from_arrow_schema(DECODED_SCHEMA, prefer_timestamp_ntz=True)
+    return files.mapInArrow(partial(decode_batches, layouts=dict(layouts)), schema)
 
 
 def decode_uploads(uploads: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DecodedUploads:
-    """Decode each upload by the layout of its kind. No file, however damaged, fails the job."""
-    files = uploads.select(*UPLOAD_COLUMNS)
-    decode = partial(decode_batches, layouts=dict(layouts))
-    return DecodedUploads(files.mapInArrow(decode, from_arrow_schema(DECODED_SCHEMA)), layouts)
+    """Decode each upload once, by the layout of its kind. No file, however damaged, fails the job.
+
+    A scan of few splits is spread out first, since decoding costs far more per byte than reading.
+    """
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    if uploads.rdd.getNumPartitions() < cores:
+        uploads = uploads.repartition(cores, "file_id")
+    return DecodedUploads(scratch.materialize(_decode(uploads, layouts)), layouts)
+
+
+def decode_files(
+    spark: SparkSession, paths: Mapping[str, str | Sequence[str]], layouts: Mapping[str, Layout]
+) -> DataFrame:
+    """The records of the named files, decoded where they are read, so their bytes never move.
+
+    Files are numbered by kind and path, so the order in which they are named does not matter.
+    """
+
+    def location(uri: Column) -> Column:
+        return F.regexp_replace(uri, r"\A(\w+):/+", "$1:/").alias("location")
+
+    apply_defaults(spark)
+    max_bytes = int(spark.conf.get(MAX_FILE_BYTES_SETTING, str(DEFAULT_MAX_FILE_BYTES)))
+    frames, next_id = [], 1
+    for kind in sorted(paths):
+        named = [paths[kind]] if isinstance(paths[kind], str) else list(paths[kind])
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(named)
+        uris = sorted(files.inputFiles())
+        listing = {
+            "file_id": pa.array(range(next_id, next_id + len(uris)), pa.int64()),
+            "file_name": pa.array(map(unquote, uris), pa.string()),
+            "uri": pa.array(uris, pa.string()),
+        }
+        next_id += len(uris)
+        catalog = spark.createDataFrame(pa.table(listing))
+        catalog = catalog.select("file_id", "file_name", location(F.col("uri")))
+        files = files.select(location(F.col("_metadata.file_path")), "length", "content")
+        readable = files.where(F.col("length") <= max_bytes).withColumns(
+            {"file_id": F.lit(0), "kind": F.lit(kind), "file_name": F.col("location")}
+        )
+        records = _decode(readable, layouts).withColumnRenamed("file_name", "location")
+        # The scan skips files of no bytes, which still have to be reported as unusable.
+        problem = F.when(F.col("length").isNull(), NO_CONTENT).when(
+            F.col("length") > max_bytes, f"the file has more than {max_bytes} bytes"
+        )
+        unread = catalog.join(files.drop("content"), "location", "left").select(
+            "file_id", "file_name", F.lit(kind).alias("kind"), problem.alias("problem")
+        )
+        frames += [records.drop("file_id").join(catalog, "location"), unread.dropna()]
+    return union_exports(frames).drop("location")
+
+
+def decode_source(
+    spark: SparkSession,
+    source: UploadSource,
+    kinds: Sequence[str] | None = None,
+    layouts: Mapping[str, Layout] = LAYOUTS,
+) -> DecodedUploads:
+    """Decode the uploads of the given kinds, or all of them."""
+    layouts = {kind: layouts[kind] for kind in kinds or layouts}
+    wanted = F.col("kind").isin(*kinds) if kinds else F.lit(True)
+    if isinstance(source, Mapping):
+        records = decode_files(spark, source, layouts).where(wanted)
+        return DecodedUploads(scratch.materialize(records), layouts)
+    uploads = read_table(spark, source, UPLOADS)
+    require_columns(uploads, UPLOADS, UPLOAD_COLUMNS)
+    return decode_uploads(uploads.where(wanted), layouts)
 
 
 def read_export_files(spark: SparkSession, paths: str | Sequence[str], layout: Layout) -> DataFrame:
-    """Read CSV files or workbooks of any layout lazily, passing over the unusable ones."""
-    uploads = read_uploads(spark, {layout.table: paths})
-    return decode_uploads(uploads, {layout.table: layout}).rows(layout.table)
+    """Read CSV files or workbooks of any layout. Unusable ones are listed, logged and passed over."""
+    decoded = decode_source(spark, {layout.table: paths}, layouts={layout.table: layout})
+    list_unusable(decoded.unusable(), scratch.new_folder(spark), "unusable_files")
+    return decoded.rows(layout.table).drop(FURTHER)
 
 
-def _list_unusable(decoded: DecodedUploads, kind: str, folder: Folder) -> None:
-    name = f"unusable_{kind}_files"
-    _, count = write_counted(decoded.unusable(kind), folder, name)
+def list_unusable(files: DataFrame, folder: Folder, name: str) -> None:
+    """Write the list of unusable files, and warn if it is not empty."""
+    _, count = write_counted(files, folder, name)
     if count:
         logger.warning("Skipped %d unusable files, listed in %s", count, (folder / name).path)
 
 
+def list_unreadable_times(failures: DataFrame, folder: Folder) -> DataFrame:
+    """Write the unreadable times with their rows, report their number, and return them."""
+    written, count = write_counted(failures, folder, UNREADABLE_TIMES)
+    folder.write_note(f"{UNREADABLE_TIMES}.json", {UNREADABLE_TIMES: count})
+    if count:
+        logger.warning("%d times are unreadable, see %s", count, (folder / UNREADABLE_TIMES).path)
+    return written
+
+
+def require_readable_times(failures: DataFrame) -> None:
+    """Fail on the first unreadable time that decides an audit, naming its file and row."""
+    decisive = failures.where(F.col("column_name").isin(*_DECISIVE_TIMES))
+    if first := decisive.orderBy("file_id", "row_no").first():
+        place = f"{first.file_name} (file {first.file_id}), row {first.row_no}"
+        raise UnreadableTimeError(f"unreadable {first.column_name} in {place}: {first.raw_text!r}")
+
+
 def load_uploads(
-    uploads: DataFrame,
-    kinds: Sequence[str],
-    folder: Folder,
-    time_layouts: Sequence[str] = DEFAULT_RULES.time_layouts,
-    layouts: Mapping[str, Layout] = LAYOUTS,
+    source: UploadSource, kinds: Sequence[str] | None, folder: Folder, rules: Rules = DEFAULT_RULES
 ) -> list[DataFrame]:
-    """For each kind, write a typed table and a list of unusable files; return the tables.
+    """For each of the kinds, or of all, write a typed table and a list of unusable files.
 
-    Each file is read once.
+    Returns the tables. Each file is read once, and unreadable times are listed too. Under
+    ``strict_times``, one that decides an audit stops the job before anything is written.
     """
-    decoded = decode_uploads(uploads.where(F.col("kind").isin(*kinds)), layouts).stored()
+    decoded = decode_source(folder.spark, source, kinds)
+    failures = decoded.unreadable_times(rules.time_layouts)
+    if rules.strict_times:
+        require_readable_times(failures)
     writes = [
-        partial(write_dataset, decoded.rows(kind, time_layouts), folder, layouts[kind].table)
-        for kind in kinds
+        partial(write_dataset, decoded.rows(kind, rules.time_layouts), folder, layout.table)
+        for kind, layout in decoded.layouts.items()
+    ]
+    groups = {kind: F.col("kind") == kind for kind in decoded.layouts}
+    if not kinds:
+        groups["other"] = ~F.col("kind").isin(*decoded.layouts)
+    listings = [
+        partial(list_unusable, decoded.unusable().where(chosen), folder, f"unusable_{name}_files")
+        for name, chosen in groups.items()
     ]
-    listings = [partial(_list_unusable, decoded, kind, folder) for kind in kinds]
-    return run_together(folder.spark, *writes, *listings)[: len(kinds)]
+    listings.append(partial(list_unreadable_times, failures, folder))
+    return run_together(folder.spark, *writes, *listings)[: len(writes)]

@@ -10,7 +10,7 @@ from afterdesk.audits import calls
 from afterdesk.concurrency import run_together
 from afterdesk.folders import Folder
 from afterdesk.functions.times import moment
-from afterdesk.operators.joins import with_match, without_match
+from afterdesk.operators.joins import without_match
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import BLOCKS, CALLS
 from afterdesk.sinks.stored import AppendTable, KeyedTable
@@ -25,7 +25,7 @@ _LIST_SCHEMA = "operation_id string, promise_rows bigint, promised_since timesta
 
 
 class OpenCallbackMonitor(Monitor):
-    """Checks open promises against new calls, and new promises against earlier calls too."""
+    """Checks new promises and new calls against each other and the earlier ones of their phones."""
 
     tables = (BLOCKS, CALLS)
 
@@ -47,25 +47,33 @@ class OpenCallbackMonitor(Monitor):
         self._run({"promises": promises, "attempts": attempts}, self._merge)
 
     def _merge(self, batch_id: int, promises: DataFrame, attempts: DataFrame) -> None:
-        new_promises, new_calls, (earliest_promise,) = run_together(
+        new_promises, new_calls, (earliest_promise,), (earliest_call,) = run_together(
             self.spark,
             partial(self.promises.append, batch_id, promises),
             partial(self.calls.append, batch_id, attempts),
             promises.agg(F.min("handled_at")).first,
+            attempts.agg(F.min("started_at")).first,
+        )
+        old_promises, old_calls, of_same_operations, met_before = run_together(
+            self.spark,
+            partial(self.promises.read_matching, new_calls, ["phone"], batch_id),
+            partial(self.calls.read_matching, new_promises, ["phone"], batch_id),
+            partial(self.promises.read_matching, new_promises, _OPERATION, batch_id),
+            partial(self.met.read_matching, new_promises, _OPERATION, batch_id),
+        )
+        still_running = old_promises.where(F.col("closed_at") >= moment(earliest_call))
+        late_enough = old_calls.where(F.col("started_at") >= moment(earliest_promise))
+        kept = calls.callbacks_made(
+            new_promises.unionByName(still_running), new_calls.unionByName(late_enough), self.rules
         )
-        met_before = self.met.read(before=batch_id)
-        waiting = scratch.materialize(without_match(self.promises.read(), met_before, _OPERATION))
-        in_reach = F.col("started_at") >= moment(earliest_promise)
-        candidates = new_calls.unionByName(self.calls.read(before=batch_id).where(in_reach))
-        kept = calls.callbacks_made(waiting, candidates, self.rules)
         newly_met = self.met.append(batch_id, kept.select(*_OPERATION).distinct())
 
         entries = (
-            with_match(waiting, new_promises, _OPERATION)
+            new_promises.unionByName(of_same_operations)
             .groupBy(*_OPERATION)
             .agg(F.count("*").alias("promise_rows"), F.min("handled_at").alias("promised_since"))
         )
-        still_open = without_match(entries, newly_met, _OPERATION)
+        still_open = without_match(entries, newly_met.union(met_before), _OPERATION)
         self.open_callbacks.upsert(batch_id, still_open, withdrawn=newly_met)
 
     def result(self) -> DataFrame:

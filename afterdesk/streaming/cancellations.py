@@ -43,6 +43,7 @@ class CancelledCallMonitor(Monitor):
     """
 
     tables = (CALLS,)
+    oldest_first = True
 
     def __init__(
         self,

@@ -40,6 +40,7 @@ class FirstCallMonitor(Monitor):
     """
 
     tables = (BLOCKS, CALLS)
+    oldest_first = True
 
     def __init__(
         self,
@@ -103,7 +104,7 @@ class FirstCallMonitor(Monitor):
         return uncalled.where(~F.col("overdue")).drop("overdue")
 
     def _alert(self, alerts_id: int, duties: DataFrame) -> None:
-        raised = self.alerts.read(before=alerts_id)
+        raised = self.alerts.read_matching(duties, _DUTY, before=alerts_id)
         self.alerts.append(alerts_id, without_match(duties, raised, _DUTY))
 
     def result(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from dataclasses import asdict
 from functools import partial
 from typing import ClassVar, Self
 
@@ -15,9 +16,13 @@ from afterdesk.functions.times import minutes
 from afterdesk.operators.shaping import union_exports
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import declared_schema
+from afterdesk.session import apply_defaults
 from afterdesk.sinks.stored import AppendTable
-from afterdesk.sources.tables import ExportBatch, pending_batches, read_table
+from afterdesk.sources.ledger import ExportLedger
+from afterdesk.sources.tables import read_table
 
+BATCH_BYTES_SETTING = "spark.afterdesk.microBatchBytes"
+DEFAULT_BATCH_BYTES = 64 * 2**30
 DEFAULT_DELIVERIES = 3
 DEFAULT_LATENESS_HOURS = 7 * 24
 
@@ -31,17 +36,22 @@ def arrived_in_time(time: str, lateness_hours: int) -> Column:
 class Monitor(ABC):
     """A Structured Streaming job over an inbox of exports.
 
-    Exports are dropped as Parquet files anywhere below ``<inbox>/<table>``, whole and oldest first.
+    Exports are dropped whole, as Parquet files, anywhere below ``<inbox>/<table>``.
     Each :meth:`catch_up` takes in what has arrived since the last one and then stops, which suits
     daily deliveries better than a query that holds executors all day. Progress and results live in
     ``folder``, so a new process goes on where the last one stopped without losing or doubling rows.
+
+    Attributes:
+        tables: The tables that the monitor reads.
+        oldest_first: Whether its verdicts are final, so that a table's exports must come in order
+            and each within one micro-batch. Other monitors take a backlog in bounded portions.
     """
 
     tables: ClassVar[tuple[str, ...]]
-    arrival: ClassVar[str] = "exported_at"
+    oldest_first: ClassVar[bool] = False
 
     def __init__(self, inbox: Folder, folder: Folder, rules: Rules = DEFAULT_RULES):
-        self.spark = folder.spark
+        self.spark = apply_defaults(folder.spark)
         self.inbox = inbox
         self.folder = folder
         self.rules = rules
@@ -61,31 +71,34 @@ class Monitor(ABC):
     def replay(self, data_dir: str, deliveries: int = DEFAULT_DELIVERIES) -> Self:
         """Feed stored exports through the inbox in order of arrival.
 
-        This starts a monitor off from history. Exports that were delivered before are skipped.
+        This starts a monitor off from history. Exports that were delivered before are skipped, and
+        all others are delivered. One that comes too late for ``oldest_first`` is an error.
         """
-        sources = {table: read_table(self.spark, data_dir, table) for table in self.tables}
-        delivered = [set(self._drop(table).batch_ids()) for table in self.tables]
-        finished = max(set.intersection(*delivered), default=None)
-        begun = max(set.union(*delivered), default=None)
-        frames = list(sources.values())
-        for batch in pending_batches(frames, finished, deliveries, begun, self.arrival):
-            run_together(self.spark, *[partial(self._deliver, batch, *s) for s in sources.items()])
-            self.catch_up()
-        if begun is not None:
-            # An earlier replay may have stopped between its last delivery and taking it in.
+
+        def take_in(batch_id: int, *exports: DataFrame) -> None:
+            drops = [partial(self._deliver, batch_id, *pair) for pair in zip(self.tables, exports)]
+            run_together(self.spark, *drops)
             self.catch_up()
+
+        self._pin_settings()
+        sources = {table: read_table(self.spark, data_dir, table) for table in self.tables}
+        ExportLedger(self.inbox / "_ledger", self.oldest_first).apply(sources, deliveries, take_in)
         return self
 
+    def _pin_settings(self) -> None:
+        numbers = {name: value for name, value in vars(self).items() if isinstance(value, int)}
+        self.folder.pin_settings(type(self).__name__, {**asdict(self.rules), **numbers})
+
     def _drop(self, table: str) -> AppendTable:
         return AppendTable(self.inbox / table, declared_schema(table))
 
-    def _deliver(self, batch: ExportBatch, table: str, source: DataFrame) -> None:
+    def _deliver(self, batch_id: int, table: str, rows: DataFrame) -> None:
         """Write a delivery beside the inbox and move it in, so that no stream sees half of it."""
         drop = self._drop(table)
-        if not drop.has_batch(batch.id):
+        if not drop.has_batch(batch_id):
             staging = AppendTable(self.inbox / "_incoming" / table, drop.schema)
-            staging.append(batch.id, batch.take(source, self.arrival))
-            staging.move_batch(batch.id, drop)
+            staging.append(batch_id, rows)
+            staging.move_batch(batch_id, drop)
 
     def _stream(self, table: str) -> DataFrame:
         return self._stream_folder(self.inbox / table, declared_schema(table))
@@ -93,6 +106,9 @@ class Monitor(ABC):
     def _stream_folder(self, folder: Folder, schema: str) -> DataFrame:
         folder.create()
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        if not self.oldest_first:
+            limit = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+            reader = reader.option("maxBytesPerTrigger", limit)
         return reader.parquet(folder.path)
 
     def _run(self, streams: Mapping[str, DataFrame], merge: Callable[..., None]) -> None:
@@ -128,6 +144,7 @@ class Monitor(ABC):
     def _await(
         self, stream: DataFrame, name: str, mode: str, sink: Callable[[DataFrame, int], None]
     ) -> None:
+        self._pin_settings()
         query = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", (self.folder / "_checkpoints" / name).path)

@@ -22,6 +22,7 @@ class SlaMonitor(Monitor):
     """Appends an alert for each breaching operation that the stored alerts do not have yet."""
 
     tables = (BLOCKS,)
+    oldest_first = True
 
     def __init__(self, inbox: Folder, folder: Folder, rules: Rules = DEFAULT_RULES):
         super().__init__(inbox, folder, rules)
@@ -42,7 +43,8 @@ class SlaMonitor(Monitor):
                 F.min_by(handling_delay(), earliest_then_slowest).alias("delay_seconds"),
             )
         )
-        new = without_match(firsts, self.alerts.read(before=batch_id), ["operation_id"])
+        sent = self.alerts.read_matching(firsts, ["operation_id"], before=batch_id)
+        new = without_match(firsts, sent, ["operation_id"])
         run_together(
             self.spark,
             partial(self.alerts.append, batch_id, new),

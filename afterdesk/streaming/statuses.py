@@ -49,20 +49,21 @@ class StatusMismatchMonitor(Monitor):
         )
         citing = self.cards.table.keys_ever_matching(new_verdicts, ["txn_id"])
         affected = self.cards.table.read_matching(changes.select("pan").union(citing), ["pan"])
-        judged = look_up(affected, self._case_totals(), ["txn_id"], match_nulls=False)
+        affected = scratch.materialize(affected.drop("newest_two"))
+        totals = self._case_totals(self.verdicts.read_matching(affected, ["txn_id"]))
+        judged = look_up(affected, totals, ["txn_id"], match_nulls=False)
         breaking = F.try_element_at("breaking_by_status", "new_status")
         self.mismatches.revise(
             batch_id, judged.withColumn("breaking_cases", breaking), F.col("breaking_cases") > 0
         )
 
-    def _case_totals(self) -> DataFrame:
+    def _case_totals(self, verdicts: DataFrame) -> DataFrame:
         """Per transaction, the number of cases and how many of them contradict each status."""
         contradicted = status.contradicted_statuses(self.rules)
         ruled = sorted({rule.status for rule in self.rules.status_rules})
         breaking = [F.sum(F.when(F.array_contains(contradicted, s), F.col("cases"))) for s in ruled]
         by_status = F.map_from_arrays(F.lit(ruled), F.array(*breaking))
-        per_transaction = self.verdicts.read().groupBy("txn_id")
-        return per_transaction.agg(
+        return verdicts.groupBy("txn_id").agg(
             F.sum("cases").alias("cases"), by_status.alias("breaking_by_status")
         )
 

@@ -1,6 +1,8 @@
 """Loading uploaded files as they arrive."""
 
 from functools import partial
+from math import ceil
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +10,14 @@ from pyspark.sql import functions as F
 from afterdesk import scratch
 from afterdesk.concurrency import run_together
 from afterdesk.folders import Folder
-from afterdesk.operators.joins import look_up, without_match
+from afterdesk.operators.joins import look_up
+from afterdesk.operators.running import number_rows
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import UPLOADS, declared_schema
-from afterdesk.sinks.stored import AppendTable
+from afterdesk.sinks.stored import MAX_BROADCAST_KEYS, AppendTable
 from afterdesk.sources.layouts import LAYOUTS
-from afterdesk.sources.uploads import content_digest, decode_uploads, spread_over_cores
+from afterdesk.sources.tables import read_table
+from afterdesk.sources.uploads import decode_uploads
 from afterdesk.streaming.monitor import DEFAULT_DELIVERIES, Monitor
 
 _CONTENT = ("kind", "digest")
@@ -27,11 +31,10 @@ class UploadLoader(Monitor):
     """Appends each distinct content to its kind's table once, and keeps a ledger of all files.
 
     In the ledger, ``outcome`` is ``loaded``, ``copy`` or ``rejected``, and ``original_id`` is the
-    file that was decoded for this content.
+    file whose rows were taken for this content.
     """
 
     tables = (UPLOADS,)
-    arrival = "uploaded_at"
 
     def __init__(self, inbox: Folder, folder: Folder, rules: Rules = DEFAULT_RULES):
         super().__init__(inbox, folder, rules)
@@ -44,32 +47,53 @@ class UploadLoader(Monitor):
         }
 
     def catch_up(self) -> None:
-        self._run({"uploads": self._stream(UPLOADS).select("*", content_digest())}, self._load)
-
-    def _load(self, batch_id: int, uploads: DataFrame) -> None:
+        self._await(self._stream(UPLOADS), "arrivals", "append", self._load)
+
+    def replay(self, data_dir: str, deliveries: int = DEFAULT_DELIVERIES) -> Self:
+        """Feed the stored uploads whose ``file_id`` the inbox lacks through it, whatever their age."""
+        if deliveries < 1:
+            raise ValueError("the number of deliveries must be at least 1")
+        drop, file_id = self._drop(UPLOADS), F.col("file_id")
+        uploads, delivered = read_table(self.spark, data_dir, UPLOADS), drop.read().select(file_id)
+        if drop.batch_ids():
+            # An earlier replay may have stopped between its last delivery and taking it in.
+            self.catch_up()
+        pending = uploads.select(file_id).join(delivered, "file_id", "anti")
+        pending = number_rows(pending, ["file_id"], "place")
+        count = pending.count()
+        # A delivery's ids are few enough to broadcast, so the bytes are never shuffled.
+        size = min(max(ceil(count / deliveries), 1), MAX_BROADCAST_KEYS)
+        for first in range(1, count + 1, size):
+            ids = pending.where(F.col("place").between(first, first + size - 1)).select(file_id)
+            in_range = uploads.where(file_id.between(*ids.agg(F.min(file_id), F.max(file_id)).first()))
+            files = in_range.join(F.broadcast(ids), "file_id", "semi")
+            self._deliver(len(drop.batch_ids()), UPLOADS, files)
+            self.catch_up()
+        return self
+
+    def _load(self, uploads: DataFrame, batch_id: int) -> None:
         is_original = F.col("file_id") == F.col("original_id")
         is_rejected = F.col("problem").isNotNull()
-        known = self.ledger.read(before=batch_id).where(is_original)
-        contents = uploads.groupBy(*_CONTENT).agg(F.min("file_id").alias("file_id"))
-        unseen = without_match(contents, known, _CONTENT)
-        originals = spread_over_cores(uploads).join(unseen, "file_id", "semi")
-        decoded = decode_uploads(originals).stored()
-
-        verdict = [*_CONTENT, F.col("file_id").alias("original_id"), "data_rows", "problem"]
-        fresh = contents.join(decoded.verdicts().drop("kind"), "file_id")
-        verdicts = fresh.select(*verdict).unionByName(known.select(*verdict))
+        decoded = decode_uploads(uploads)
+        files = decoded.verdicts().drop("content")
+        known = self.ledger.read_matching(files, _CONTENT, before=batch_id).where(is_original)
+        originals = (
+            files.unionByName(known.select(*_CONTENT, "original_id"), allowMissingColumns=True)
+            .groupBy(*_CONTENT)
+            .agg(F.coalesce(F.min("original_id"), F.min("file_id")).alias("original_id"))
+        )
         outcome = F.when(is_rejected, "rejected").when(is_original, "loaded").otherwise("copy")
-        judged = look_up(uploads, verdicts, _CONTENT).withColumn("outcome", outcome)
-        entries = self.ledger.append(batch_id, judged)
+        judged = look_up(files, originals, _CONTENT).withColumn("outcome", outcome)
+        copies = self.ledger.append(batch_id, judged).where("outcome = 'copy'").select("file_id")
+
+        def land(kind: str) -> None:
+            rows = decoded.rows(kind, self.rules.time_layouts)
+            self.loaded[kind].append(batch_id, rows.join(copies, "file_id", "anti"))
 
-        rejected = uploads.join(entries.where(is_rejected).select("file_id", "problem"), "file_id")
         run_together(
             self.spark,
-            partial(self.quarantine.append, batch_id, rejected),
-            *[
-                partial(table.append, batch_id, decoded.rows(kind, self.rules.time_layouts))
-                for kind, table in self.loaded.items()
-            ],
+            partial(self.quarantine.append, batch_id, decoded.verdicts().where(is_rejected)),
+            *[partial(land, kind) for kind in self.loaded],
         )
 
     def result(self) -> DataFrame:

@@ -12,7 +12,8 @@ from afterdesk.plans.incremental.cards import LatestCardStatus
 from afterdesk.plans.incremental.register import FindingRegister
 from afterdesk.plans.incremental.verdicts import VerdictHistory
 from afterdesk.schemas import BLOCKS, CASES, CHANGES
-from afterdesk.sources.tables import pending_batches, read_table
+from afterdesk.sources.ledger import pending_batches
+from afterdesk.sources.tables import read_table
 from tests.support.faults import stopped_at
 from tests.support.tables import assert_same_rows, at, rows_of, stated_rows, tuples_of, write_tables
 
@@ -61,14 +62,14 @@ def test_a_stop_quarantines_no_row_twice(
 
 def test_batches_hold_every_export_whole_and_once(spark, odd_dir):
     blocks = read_table(spark, odd_dir, BLOCKS)
-    batches = pending_batches([blocks], None, 7)
-    exports = [tuples_of(batch.take(blocks).groupBy("exported_at").count()) for batch in batches]
+    batches = pending_batches({BLOCKS: blocks}, [], 7)
+    exports = [tuples_of(b.take(BLOCKS, blocks).groupBy("exported_at").count()) for b in batches]
     assert sum(exports, []) == tuples_of(blocks.groupBy("exported_at").count())
-    assert pending_batches([blocks], batches[-1].id, 7) == []
+    assert pending_batches({BLOCKS: blocks}, batches, 7) == []
 
 
 def newer_older_and_newer_again(rows):
-    older, newer = (batch.take(rows) for batch in pending_batches([rows], None, 2))
+    older, newer = (batch.take("any", rows) for batch in pending_batches({"any": rows}, [], 2))
     return enumerate([newer, older, newer])
 
 

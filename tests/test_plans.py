@@ -12,7 +12,8 @@ from afterdesk.operators.running import running_count
 from afterdesk.operators.temporal import Events, as_of_join
 from afterdesk.schemas import BLOCKS, DAILY_EXPORTS
 from afterdesk.session import apply_defaults
-from afterdesk.sources.tables import pending_batches, read_table
+from afterdesk.sources.ledger import pending_batches
+from afterdesk.sources.tables import read_table
 from tests.support.sessions import crowded_session
 
 
@@ -56,8 +57,8 @@ def test_filters_and_column_choices_reach_the_scans(session, small_dir):
     assert not re.search("comment|dialing|exported_at", plan)
 
     blocks = read_table(session, small_dir, BLOCKS)
-    batch_plan = plan_of(pending_batches([blocks], None, 3)[1].take(blocks))
-    assert re.search(r"PushedFilters: .*LessThanOrEqual\(exported_at.*GreaterThan", batch_plan)
+    batch_plan = plan_of(pending_batches({BLOCKS: blocks}, [], 3)[1].take(BLOCKS, blocks))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(exported_at.*LessThan", batch_plan)
 
 
 @pytest.mark.parametrize(
