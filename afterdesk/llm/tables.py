@@ -44,12 +44,12 @@ def training_labels(rows: DataFrame, label: str) -> DataFrame:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``text``, ``label`` and ``weight`` for at most ``max_examples`` labelled ids.
+    """``text``, ``label`` and ``weight`` of at most ``max_examples`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``label``. Every class gets an equal quota, so that a rare one is
     not crowded out, and ``weight`` is the number of labelled rows that an example stands for. Null
-    ids, labels and texts are passed over, and copies count once. Only the chosen ids are
-    broadcast, so the corpus is not shuffled.
+    ids, labels and texts are passed over, and repeated ids or texts count once. Only the chosen ids
+    are broadcast, so the corpus is not shuffled.
     """
     labels = labels.select("doc_id", "label").dropna()
     sizes = labels.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
@@ -62,8 +62,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
         weight = F.map_from_arrays(classes, F.lit(weights))[F.col("label")]
     luck = draw(_SAMPLE_SEED, "doc_id") * F.col("weight")
     chosen = labels.withColumn("weight", weight).where(luck < 1).orderBy(luck).limit(max_examples)
-    texts = documents.select("doc_id", "text").dropna()
-    return texts.join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct()
+    texts = documents.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
+    one_per_id = texts.groupBy(*chosen.columns).agg(F.min("text").alias("text"))
+    return one_per_id.drop("doc_id").distinct()
 
 
 def fetch_examples(sample: DataFrame, **columns: Column) -> pa.Table:

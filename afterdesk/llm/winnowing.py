@@ -17,7 +17,7 @@ DEFAULT_WINDOW = 4
 MAX_GRAM_WORDS = 32
 
 # Kana and ideographs are written without spaces, so each of them is a word.
-_WORD = r"[\p{L}\p{M}\p{N}&&[^぀-鿿]]++|[぀-鿿]"
+_WORD = r"[\p{L}\p{M}\p{N}&&[^\u3040-\u9fff]]++|[\u3040-\u9fff]"
 
 
 def _starts(values: Column, length: int) -> Column:

@@ -64,7 +64,7 @@ ODD_ROWS = [
     (4, prose(4), "aa", "s1", 1),
     (None, prose(5, lang="bb"), "bb", None, 1),
     (6, prose(6, 40_000, "bb"), "bb", "s2", 1),
-    (7, "﻿😀 é\x00 漢字 ١٢٣", None, "s2", 1),
+    (7, "\ufeff😀 e\u0301\x00 漢字 ١٢٣", None, "s2", 1),
     (8, "a" * 30_000, "aa", "s2", 1),
     (None, None, None, None, None),
 ]

@@ -80,7 +80,7 @@ def test_decoding_odd_ids(spark, library):
     lists = f"NULL, array(), array(64, NULL, -1, 99999, 50256), array({half_a_character}, 65)"
     rows = spark.sql(f"SELECT explode(array({lists})) AS ids")
     decoded = rows.select(bpe.Tokenizer(spark).decode(F.col("ids"))).collect()
-    assert [text for (text,) in decoded] == ["", "", "a<|endoftext|>", "�b"]
+    assert [text for (text,) in decoded] == ["", "", "a<|endoftext|>", "\ufffdb"]
 
 
 def test_another_kind_of_tokenizer_is_refused():

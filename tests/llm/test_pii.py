@@ -103,8 +103,8 @@ def test_precision_and_recall_on_unseen_sentences(spark, detector):
 
 
 def test_redaction_merges_overlaps_and_keeps_the_rest(spark, detector):
-    texts = ["﻿😀 a@b.co﻿é 10.0.0.1", "10.0.0.1@b.co!", "+1 555 010 0199@b.co and"]
-    expected = ["﻿😀 [EMAIL]﻿é [IP]", "[EMAIL]!", "[PHONE] and"]
+    texts = ["\ufeff😀 a@b.co\ufeffé 10.0.0.1", "10.0.0.1@b.co!", "+1 555 010 0199@b.co and"]
+    expected = ["\ufeff😀 [EMAIL]\ufeffé [IP]", "[EMAIL]!", "[PHONE] and"]
     assert redacted(spark, detector, texts) == expected
 
 

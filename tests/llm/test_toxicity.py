@@ -19,8 +19,8 @@ def scores(spark, texts, lexicon=LEXICON):
 
 
 def test_disguises_change_nothing(spark):
-    disguises = ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "id​iot", "1053r", "$tupidity"]
-    disguises += ["tr@sh", "idiot$$$", "(idiot)", "i̶diot"]
+    disguises = ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "1053r", "$tupidity"]
+    disguises += ["tr@sh", "idiot$$$", "(idiot)", "i\u0336diot"]
     assert len(set(scores(spark, [f"you {word}" for word in ["idiot", *disguises]]))) == 1
 
 
