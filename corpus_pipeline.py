@@ -15,9 +15,10 @@ from afterdesk.sinks.datasets import write_dataset
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learnt from the folder's ``labels`` rejects."""
+    """Drop the documents that a lexicon learnt from the folder's labelled ones rejects."""
+    labelled = read_corpus_table(spark, sf_dir, "documents")
     labels = training_labels(read_corpus_table(spark, sf_dir, "labels"), "toxic")
-    return toxicity.drop_toxic(docs, toxicity.learn_lexicon(docs, labels))
+    return toxicity.drop_toxic(docs, toxicity.learn_lexicon(labelled, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
