@@ -27,7 +27,7 @@ _ROWS_PER_BATCH = 10_000
 _EPOCH = datetime(1899, 12, 30)
 # Spreadsheets disagree about earlier days, so those are written as text.
 _FIRST_DATE_CELL = datetime(1900, 3, 1)
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 # The fixed names of the Office Open XML format.
 _SCHEMAS = "http://schemas.openxmlformats.org"

@@ -122,7 +122,7 @@ def test_workbooks_give_back_all_findings(spark, odd_dir, tmp_path):
 
 
 def test_cells_survive_and_full_sheets_go_on(spark, folder, tmp_path):
-    texts = ["=1+1", " 007 ", "NA", "<b>&😀\r\n\x00\x1f￿", "_x000D_ _x0041\x01", "я" * 32_768]
+    texts = ["=1+1", " 007 ", "NA", "<b>&😀\r\n\x00\x1f\uffff", "_x000D_ _x0041\x01", "я" * 32_768]
     times = [at("0001-01-01"), at("1900-02-28"), at("9999-12-31 23:59:59"), *[at("10:00:01")] * 3]
     values = [(-(2**63) + n, text, time) for n, (text, time) in enumerate(zip(texts, times))]
     schema = "day date, sheet string, id bigint, text string, time timestamp_ntz"
