@@ -54,7 +54,7 @@ class Vocabulary(NamedTuple):
 
 
 def _byte_alphabet() -> list[str]:
-    """The character that stands for each byte in a tokenizer file; unprintable ones are moved up."""
+    """The character that stands for each byte in a tokenizer file: itself, if it is visible."""
     stand_ins = map(chr, range(256, 512))
     return [c if c.isprintable() and c != " " else next(stand_ins) for c in map(chr, range(256))]
 
@@ -92,7 +92,7 @@ def _stay_apart(vocabulary: Vocabulary, left: int, right: int, before: int) -> b
 
 
 def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
-    """Read a tokenizer in JSON; by default ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``."""
+    """Read a tokenizer in JSON; by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
     path = path or Path(os.environ[TOKENIZER_FOLDER_VARIABLE], DEFAULT_TOKENIZER_FILE)
     description = json.loads(Path(path).read_text(encoding="utf-8"))
     _require_plain_byte_bpe(description)
@@ -100,7 +100,9 @@ def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
     pairs = [m.split(" ") if isinstance(m, str) else m for m in description["model"]["merges"]]
     tokens = alphabet + [left + right for left, right in pairs]
     rank_of = {token: rank for rank, token in enumerate(tokens)}
-    merged = {(rank_of[left], rank_of[right]): rank for rank, (left, right) in enumerate(pairs, 256)}
+    merged = {
+        (rank_of[left], rank_of[right]): rank for rank, (left, right) in enumerate(pairs, 256)
+    }
     if len(rank_of) < len(tokens) or any(max(pair) > rank for pair, rank in merged.items()):
         raise ValueError("each merge must make a new token out of earlier ones")
 

@@ -70,14 +70,15 @@ def _direction(embedding: Column) -> Column:
 
 
 def _split(placed: DataFrame, sizes: DataFrame, cell_size: int, level: int) -> DataFrame:
-    """Move each point to the nearest of a few centres in its cell, of which the old one is the first.
+    """Move each point to the nearest of a few centres in its cell, the old one among them.
 
     A cell is named after the point at its centre, and one that is small enough keeps only that.
     """
     order = [F.col("point") != F.col("cell"), F.xxhash64(F.lit(level), "vector")]
     wanted = F.when(F.col("size") > cell_size, F.ceil(2 * F.col("size") / cell_size)).otherwise(1)
+    candidates = placed.select("cell", "point", "vector")
     centres = (
-        top_per_key(placed.select("cell", "point", "vector"), ["cell"], order, _MAX_CHILDREN, "rank")
+        top_per_key(candidates, ["cell"], order, _MAX_CHILDREN, "rank")
         .join(sizes.select("cell", "size"), "cell")
         .where(F.col("rank") <= wanted)
         .groupBy("cell")
@@ -155,7 +156,9 @@ def _traverse(cells: pa.Table, threshold: float) -> pa.Table:
         vectors, *nodes = (cells[name][row].values.to_numpy() for name in _TREE_ARRAYS)
         return CoverTree(vectors.reshape(len(cells["points"][row]), -1), *nodes)
 
-    points, weights = (cells[n].combine_chunks().flatten().to_numpy() for n in ("points", "weights"))
+    points, weights = (
+        cells[n].combine_chunks().flatten().to_numpy() for n in ("points", "weights")
+    )
     left, right = tree(0), tree(len(cells) - 1)
     right_start = len(points) - len(right.vectors)
     linked, roots = np.zeros_like(weights), np.arange(len(points))
@@ -192,7 +195,8 @@ def _links_in_bulk(placed: DataFrame, cells: DataFrame, pairs: DataFrame) -> Dat
         .agg(F.sum("weight").alias("linked"))
     )
     members = join_on(placed, partners, ["cell"]).select("point", "cell", "linked")
-    return members.union(pairs.select("left", "right", F.lit(0))).toDF("node", "neighbour", "linked")
+    between_centres = pairs.select("left", "right", F.lit(0))
+    return members.union(between_centres).toDF("node", "neighbour", "linked")
 
 
 def near_duplicate_vectors(

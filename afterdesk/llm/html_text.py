@@ -90,11 +90,11 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = DEFAULT_TEMPLATE_
     parsed = parse_pages(pages)
     parts, size = scratch.materialize_counted(site_templates(parsed, rules))
     templates = parts.groupBy("host").agg(F.collect_list("subtree").alias("template"))
-    templates = F.broadcast(templates) if size <= rules.max_broadcast else never_broadcast(templates)
+    planned = F.broadcast if size <= rules.max_broadcast else never_broadcast
     deleted = F.array_intersect("subtrees.subtree", F.coalesce("template", F.array()))
     kept = F.filter("blocks", lambda block: ~F.arrays_overlap(block["subtrees"], "deleted"))
     return (
-        look_up(parsed, templates, ["host"])
+        look_up(parsed, planned(templates), ["host"])
         .withColumn("deleted", deleted)
         .select(
             "page_id",

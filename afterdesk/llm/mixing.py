@@ -177,7 +177,9 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> F
     while np.abs(shortfall := targets - expected).max() > mixture.tolerance * targets.sum():
         error = shortfall**2 @ (1 / sizes)
         if len(steps) == mixture.max_steps or error > (1 - 10 * mixture.tolerance) * last_error:
-            logger.warning("Tokens short of the targets: %s", dict(zip(domains, shortfall.tolist())))
+            logger.warning(
+                "Tokens short of the targets: %s", dict(zip(domains, shortfall.tolist()))
+            )
             break
         steps.append(shortfall / sizes)
         expected, last_error = totals(_replay(F.col("posterior"), steps, mixture)), error

@@ -1,8 +1,8 @@
 """Finding and redacting personal data, in Spark expressions alone and without a shuffle.
 
-Strict rules find the certain cases. Loose generators propose further spans, boosted trees judge each
-by its format and the words around it, and it is taken if its calibrated probability reaches the
-threshold of its kind. The trees are fitted on a bounded sample and then written out as SQL.
+Strict rules find the certain cases. Loose generators propose further spans, boosted trees judge
+each by its format and the words around it, and it is taken if its calibrated probability reaches
+the threshold of its kind. The trees are fitted on a bounded sample and then written out as SQL.
 """
 
 from collections.abc import Mapping
@@ -60,7 +60,9 @@ def _cheapest_threshold(chances: np.ndarray, labels: np.ndarray) -> float:
     return min((step / 20 for step in range(2, 19)), key=cost)
 
 
-def train_detector(annotated: DataFrame, max_candidates: int = DEFAULT_MAX_CANDIDATES) -> PiiDetector:
+def train_detector(
+    annotated: DataFrame, max_candidates: int = DEFAULT_MAX_CANDIDATES
+) -> PiiDetector:
     """Learn from at most ``max_candidates`` candidates in rows of ``text`` and its true ``spans``.
 
     A candidate is right if a true span has its kind and bounds. Those of a third of the texts are
@@ -99,10 +101,12 @@ def default_detector(spark: SparkSession) -> PiiDetector:
 
 
 def _ranked(span: Column, probability: Column, certain: bool) -> Column:
-    """A span in a form that sorts by start, then the longest, the certain and the likeliest first."""
+    """A span that sorts by start, then the longest, the certain and the likeliest first."""
     fields = [span[name].alias(name) for name in ("kind", "start", "end")]
     found = F.struct(*fields, probability.alias("probability"), F.lit(certain).alias("certain"))
-    return F.struct(span["start"], -span["end"], F.lit(not certain), -probability, found.alias("it"))
+    return F.struct(
+        span["start"], -span["end"], F.lit(not certain), -probability, found.alias("it")
+    )
 
 
 def _covered_until(spans: Column) -> Column:

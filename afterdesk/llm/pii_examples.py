@@ -58,7 +58,11 @@ _PATTERNS = (
     ("secret", (*_DIGESTS, *_KEYS), ("token: {}", 'API_KEY = "{}"', "Bearer {}", "password={}")),
     ("secret", _KEYS, ("{}",)),
     ("", (*_DIGESTS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"), ("{}", "commit {}", "sha256: {}")),
-    ("", ("~~~~-~~~~~~-~~-~~~~~-20##", "~~~~/~~~~~/20##/~~~~~~", "~~~~_~~~~~~~_~~~~~~_v#"), ("{}",)),
+    (
+        "", (
+            "~~~~-~~~~~~-~~-~~~~~-20##", "~~~~/~~~~~/20##/~~~~~~", "~~~~_~~~~~~~_~~~~~~_v#"
+        ), ("{}",)
+    ),
 )
 
 _FILLERS = ("", "and", "Then,", "it was", "see below.\n", "here:", "|", "für uns", "et voilà !")

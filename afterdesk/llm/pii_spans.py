@@ -111,7 +111,7 @@ _CUES_AFTER = (r"\A[.,/-]\d", r"(?i)\A ?(?:usd|eur|km|kg|ms|bytes|people|views)\
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """The leftmost matches, with ``start``, ``end``, ``value`` and the text ``before`` and ``after``.
+    """The leftmost matches, with ``start``, ``end``, ``value``, ``before`` and ``after``.
 
     No function gives the positions of all matches, so they are summed up from the lengths of the
     matches and of the gaps between them.
@@ -166,7 +166,9 @@ def candidate_spans(text: Column) -> Column:
     def features(found: Column) -> Column:
         match = found["match"]
         patterns = {"value": _FORMAT, "before": _CUES_BEFORE, "after": _CUES_AFTER}
-        counts = [F.regexp_count(match[part], F.lit(p)) for part in patterns for p in patterns[part]]
+        counts = [
+            F.regexp_count(match[part], F.lit(p)) for part in patterns for p in patterns[part]
+        ]
         kinds = [found["kind"] == kind for kind in CANDIDATE_KINDS]
         luhn = bind(_digits(match["value"]), _passes_luhn)
         values = [*kinds, F.length(match["value"]), luhn, *counts]

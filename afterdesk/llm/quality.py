@@ -66,7 +66,9 @@ def train_quality_classifier(
 
     Without examples, the classifier gives even odds for every text.
     """
-    examples = fetch_examples(labelled_sample(documents, labels, max_examples), features=_features())
+    examples = fetch_examples(
+        labelled_sample(documents, labels, max_examples), features=_features()
+    )
     if not len(examples):
         return BoostedTrees(0.0, ())
     is_good, weights = (examples[name].to_numpy().astype(float) for name in ("label", "weight"))
@@ -143,14 +145,16 @@ def _chance(log_odds: Column) -> Column:
 
 
 def pool_evidence(judged: DataFrame) -> DataFrame:
-    """Add ``host_score``, ``path_score`` and ``score`` to rows of ``host``, ``path`` and ``margin``.
+    """Add ``host_score``, ``path_score`` and ``score`` to rows with a ``host`` and a ``path``.
 
-    ``margin`` is the log-odds that a classifier gives the document under the corpus's prior.
+    Their ``margin`` is the log-odds that a classifier gives the document under the corpus's prior.
     """
     own, size, total = _chance(F.col("margin")), F.col("documents"), F.col("total")
     paths = scratch.materialize(
         judged.groupBy("host", "path").agg(
-            F.count("*").alias("documents"), F.sum(own).alias("total"), F.sum(own**2).alias("squares")
+            F.count("*").alias(
+                "documents"
+            ), F.sum(own).alias("total"), F.sum(own**2).alias("squares")
         )
     )
     model = _estimate_hierarchy(paths)
@@ -161,7 +165,8 @@ def pool_evidence(judged: DataFrame) -> DataFrame:
     precision, pull = model.precision(size - 1), model.pull(size - 1, total - own)
     host_precision = F.col("host_precision") - model.precision(size) + precision
     host_pull = F.col("host_pull") - model.pull(size, total) + pull
-    host = (model.mean + model.between_hosts * host_pull) / (1 + model.between_hosts * host_precision)
+    spread = model.between_hosts
+    host = (model.mean + spread * host_pull) / (1 + spread * host_precision)
     path = host + model.between_paths * (pull - precision * host)
     evidence = F.col("margin") - _log_odds(F.lit(model.mean))
     return join_on(judged, join_on(paths, hosts, ["host"]), ["host", "path"]).select(

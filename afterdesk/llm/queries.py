@@ -86,7 +86,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all spans of personal data per document, with counts and a digest of the certain ones."""
+    """List each document's personal data, with counts and a digest of the certain spans."""
     found = pii.find_personal_data(read_texts(spark, data_dir), pii.default_detector(spark))
     certain = F.filter("spans", lambda span: span["certain"])
     kinds = F.col("spans.kind")
@@ -104,4 +104,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = training_labels(read_corpus_table(spark, data_dir, "labels"), "toxic")
     score = toxicity.toxicity("text", toxicity.learn_lexicon(documents, labels))
     scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int"))
+    return scored.withColumn(
+        "predicted", (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int")
+    )

@@ -99,7 +99,7 @@ def _probes(fingerprints: DataFrame, segments: int, radius: int) -> DataFrame:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare each probe with the block that it fetched, and keep a spanning forest of the links."""
+    """Compare each probe with its block, and keep a spanning forest of the links."""
     for batch in batches:
         theirs = batch["members"].flatten().to_numpy()
         ours = np.repeat(batch["node"].to_numpy(), batch["members"].value_lengths().to_numpy())
@@ -133,7 +133,7 @@ def spanning_links(fingerprints: DataFrame, settings: SimHash = DEFAULT_SIMHASH)
 
 
 def _signed(documents: DataFrame, name: Column, settings: SimHash) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``name`` and fingerprint, and each fingerprint's ``leader``: the least in reach."""
+    """Each row's ``name`` and fingerprint, and each fingerprint's ``leader``, the least name."""
     node = fingerprint("text", settings).alias("node")
     signed = scratch.materialize(documents.select(name.alias("name"), node))
     nodes = scratch.materialize(signed.groupBy("node").agg(F.min("name").alias("leader")))
@@ -166,6 +166,7 @@ def keep_one_per_group(documents: DataFrame, settings: SimHash = DEFAULT_SIMHASH
     others = [documents[at] for at, column in enumerate(documents.columns) if column != "text"]
     order = [F.xxhash64(F.to_json(F.struct(*others)))]
     # As text the key needs no cast, so the window and the join share one shuffle of the documents.
-    distinct = top_per_key(documents.withColumn(name, identity.cast("string")), [name], order, 1, rank)
+    named = documents.withColumn(name, identity.cast("string"))
+    distinct = top_per_key(named, [name], order, 1, rank)
     kept = leaders.select(F.col("leader").cast("string")).distinct()
     return distinct.join(kept, distinct[name] == kept["leader"], "semi").drop(name, rank)

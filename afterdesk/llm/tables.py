@@ -68,7 +68,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
 
 
 def fetch_examples(sample: DataFrame, **columns: Column) -> pa.Table:
-    """``label``, ``weight`` and ``columns`` of a sample, in an order that no partitioning alters."""
+    """``label``, ``weight`` and ``columns`` of a sample, in a fixed order."""
     named = [column.alias(name) for name, column in columns.items()]
     place = F.xxhash64("text", "label").alias("place")
     return sample.select("label", "weight", place, *named).toArrow().sort_by("place")

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ADDRESS = r"\A\s*(?:[A-Za-z][\w+.-]*+:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*(?:/([^/?#]*)/)?"
+_SCHEME_AND_USER = r"\A\s*(?:[A-Za-z][\w+.-]*+:)?//(?:[^/?#]*@)?"
+_ADDRESS = _SCHEME_AND_USER + r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*(?:/([^/?#]*)/)?"
 
 
 def url_host(url: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Document fingerprints by winnowing, in Spark expressions alone and without a shuffle.
 
-Every run of ``gram_words`` words is hashed, and of every ``window`` neighbouring hashes the least is
-kept with its position. Two texts that share ``gram_words + window - 1`` words in a row therefore
+Every run of ``gram_words`` words is hashed, and of every ``window`` neighbouring hashes the least
+is kept with its position. Two texts that share ``gram_words + window - 1`` words in a row therefore
 share a hash, and its positions say where; a shared run of under ``gram_words`` words never counts.
 """
 
@@ -50,7 +50,9 @@ def _window_minima(hashes: Column, window: int) -> Column:
         return (start + window - F.array_position(backwards, F.array_min(backwards))).cast("int")
 
     positions = F.array_distinct(F.transform(_starts(hashes, window), rightmost_least))
-    return F.transform(positions, lambda at: F.struct(at.alias("position"), hashes[at].alias("hash")))
+    return F.transform(
+        positions, lambda at: F.struct(at.alias("position"), hashes[at].alias("hash"))
+    )
 
 
 def winnow(

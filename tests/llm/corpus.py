@@ -86,7 +86,9 @@ def least_linked(count, linked):
         reached = [start] if least[start] is None else []
         for item in reached:
             least[item] = start
-            found = [other for other in range(count) if least[other] is None and linked(item, other)]
+            found = [
+                other for other in range(count) if least[other] is None and linked(item, other)
+            ]
             for other in found:
                 least[other] = start
             reached += found

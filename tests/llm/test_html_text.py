@@ -27,8 +27,16 @@ SCHEMA = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
         ("<header>site</header><nav>menu</nav><p>text</p><footer>legal</footer>", ["text"]),
         ("<div><a href=/>Home</a> | <a href=/b>News</a></div><p>see <a>it</a> now", ["see it now"]),
-        ("intro<ARTICLE><header><h1>title</h1></header><p><a>link</a></ARTICLE>", ["title", "link"]),
-        ("<main>a<div class='x ad-slot'>buy</div><form>mail</form><aside>more</aside>b", ["a", "b"]),
+        (
+            "intro<ARTICLE><header><h1>title</h1></header><p><a>link</a></ARTICLE>", [
+                "title", "link"
+            ]
+        ),
+        (
+            "<main>a<div class='x ad-slot'>buy</div><form>mail</form><aside>more</aside>b", [
+                "a", "b"
+            ]
+        ),
         ("<article>text</article><div id=comments><article>first!</article></div>", ["text"]),
         ("<form><div class='sidebar-left'><main>text</main>links</div></form>", ["text"]),
         ("<div class='has-sidebar'>a<span hidden>b</span><i style='display: none'>c</i>", ["a"]),

@@ -21,7 +21,9 @@ def train(rows):
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    return documents(spark, [(at, prose(at, 40, lang), lang) for at, lang in enumerate(LANGUAGES * 30)])
+    return documents(
+        spark, [(at, prose(at, 40, lang), lang) for at, lang in enumerate(LANGUAGES * 30)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +33,9 @@ def network(examples):
 
 def test_held_out_accuracy(spark, sample_dir):
     truth = read_corpus_table(spark, sample_dir, "documents")
-    held_out = document_languages(spark, sample_dir).where("held_out").join(truth, "doc_id").collect()
+    held_out = document_languages(
+        spark, sample_dir
+    ).where("held_out").join(truth, "doc_id").collect()
     assert np.mean([row.lang == row.lang_pred for row in held_out]) >= 0.98
 
 
@@ -67,11 +71,15 @@ def test_odd_documents(spark, network):
     rows = language.identify_languages(odd_documents(spark), network).collect()
     assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in rows)
     assert all(row.lang_pred in LANGUAGES for row in rows if row.doc_id in (7, 8))
-    expected = [(id_, "und") for id_ in (1, 2, 3, None)] + [(4, "aa")] * 2 + [(None, "bb"), (6, "bb")]
+    expected = [
+        (id_, "und") for id_ in (1, 2, 3, None)
+    ] + [(4, "aa")] * 2 + [(None, "bb"), (6, "bb")]
     assert in_order(row[:2] for row in rows if row.doc_id not in (7, 8)) == in_order(expected)
 
 
 def test_without_examples_or_documents(spark, network):
     untrained = train(documents(spark, []))
-    assert language.identify_languages(numbered(spark, ["a"]), untrained).collect() == [(0, "und", 0)]
+    assert language.identify_languages(
+        numbered(spark, ["a"]), untrained
+    ).collect() == [(0, "und", 0)]
     assert language.identify_languages(documents(spark, []), network).collect() == []

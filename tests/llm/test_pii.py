@@ -1,4 +1,4 @@
-"""Finding and redacting personal data. All addresses, numbers and keys are made up for the tests."""
+"""Finding and redacting personal data. Addresses, numbers and keys are made up for the tests."""
 
 import random
 import re
@@ -60,7 +60,9 @@ def test_certain_spans_match_plain_patterns(spark, detector):
 
 def test_digests_of_the_sample_documents(spark, small_dir, detector, monkeypatch):
     monkeypatch.setattr(pii, "default_detector", lambda _: detector)
-    texts = dict(read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(
+        read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    )
     rows = queries.personal_data(spark, small_dir).collect()
     assert len(rows) == len(texts)
     for row in rows:
@@ -111,7 +113,9 @@ def test_redaction_merges_overlaps_and_keeps_the_rest(spark, detector):
 def test_long_and_hostile_texts(spark, detector):
     unchanged = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + " 1", "+1" + " " * 100_000]
     many, late = "é a@b.co " * 20_000, prose(0, 50_000)
-    found = redacted(spark, detector, [*unchanged, many, late + " a@b.co", "a@" + "b." * 50_000 + "c"])
+    found = redacted(
+        spark, detector, [*unchanged, many, late + " a@b.co", "a@" + "b." * 50_000 + "c"]
+    )
     assert found == [*unchanged, "é [EMAIL] " * 20_000, late + " [EMAIL]", "[EMAIL]"]
 
 

@@ -27,7 +27,9 @@ def test_trees_learn_an_interaction_and_give_the_same_margins_in_sql(spark):
     margins = trees.margins(features[800:])
     assert np.mean((margins > 0) == truth[800:]) >= 0.93
     rows = spark.createDataFrame(pa.table({"x": features[800:].tolist()}))
-    assert [m for (m,) in rows.selectExpr(trees.margin_sql("x")).collect()] == pytest.approx(margins)
+    assert [
+        m for (m,) in rows.selectExpr(trees.margin_sql("x")).collect()
+    ] == pytest.approx(margins)
 
 
 def test_an_unclear_text_follows_its_site_as_far_as_that_is_known(spark):

@@ -10,7 +10,15 @@ import xxhash
 from afterdesk.llm import simhash
 from afterdesk.llm.queries import simhash_duplicates
 from afterdesk.llm.tables import read_corpus_table
-from tests.llm.corpus import ODD_ROWS, documents, frame, in_order, least_linked, odd_documents, prose
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    frame,
+    in_order,
+    least_linked,
+    odd_documents,
+    prose,
+)
 
 
 def plain_fingerprint(text):
@@ -52,7 +60,9 @@ def test_odd_documents(spark):
     found = simhash.near_duplicate_groups(odd_documents(spark)).collect()
     components = [1, 1, 1, 4, 4, None, 6, 7, 8, 1]
     expected = [(r[0], plain_fingerprint(r[1]), least) for r, least in zip(ODD_ROWS, components)]
-    assert in_order((id_, value % 2**64, least) for id_, value, least in found) == in_order(expected)
+    assert in_order(
+        (id_, value % 2**64, least) for id_, value, least in found
+    ) == in_order(expected)
 
 
 def test_only_ascii_case_and_spacing_are_ignored_and_tied_bits_are_zero(spark):

@@ -4,7 +4,6 @@ import re
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from afterdesk.llm import winnowing
 from tests.llm.corpus import documents, executed_plan, numbered, odd_documents, prose
@@ -38,7 +37,9 @@ def test_a_shared_run_of_eight_words_is_always_found_where_it_is(spark):
     texts = []
     for seed in range(40):
         passage = prose(seed, 8, "cc")
-        texts += [f"{prose(seed, 10)} {passage} {prose(-seed)}", f"{prose(seed, 3, 'bb')} {passage}"]
+        texts += [
+            f"{prose(seed, 10)} {passage} {prose(-seed)}", f"{prose(seed, 3, 'bb')} {passage}"
+        ]
     index = winnowing.fingerprint_index(numbered(spark, texts)).collect()
     for first in range(0, len(texts), 2):
         ours = {(r.position - 10, r.hash) for r in index if r.doc_id == first}
