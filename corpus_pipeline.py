@@ -34,7 +34,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents so that the smaller languages get a larger share of tokens."""
-    return mixing.resample(docs, mixing.train_domain_classifier(docs, training_labels(docs, "lang")))
+    classifier = mixing.train_domain_classifier(docs, training_labels(docs, "lang"))
+    return mixing.resample(docs, classifier)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply ``STAGES`` to the folder's ``documents``, writing each result under its stage's name."""
+    """Apply ``STAGES`` to the folder's ``documents``, writing each result under its name."""
     folder = scratch.output_folder(spark, output_dir)
     docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
