@@ -6,10 +6,12 @@ attempt counts as a call even if it failed.
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from afterdesk import scratch
 from afterdesk.audits.findings import Findings
 from afterdesk.functions.free_text import parse_callback_time
 from afterdesk.functions.identifiers import normalize_phone, strip_agent_prefix
@@ -23,8 +25,14 @@ from afterdesk.functions.times import (
     seconds_between,
 )
 from afterdesk.operators.joins import without_match
-from afterdesk.operators.running import find_hot_keys
-from afterdesk.operators.temporal import Events, first_event_within, interval_join, split_by_day
+from afterdesk.operators.running import hot_keys_in_sample, sample_fraction
+from afterdesk.operators.temporal import (
+    Events,
+    day_number,
+    first_event_within,
+    interval_join,
+    split_by_day,
+)
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import BLOCKS, CALLS, require_columns
 
@@ -49,6 +57,13 @@ FIRST_CALL_DUTY = ("phone", "agent", "blocked_at", "call_deadline")
 CALLBACK_DUTY = ("phone", "handled_at", "closed_at", "promised_minute")
 
 
+class CallProfile(NamedTuple):
+    """What the checks need to know beforehand, as for ``Events``. Each finds out what is None."""
+
+    hot_keys: Sequence[int] | None = None
+    days: Sequence[int] | None = None
+
+
 def check_inputs(blocks: DataFrame, calls: DataFrame) -> None:
     """Fail if either input lacks a column that the audit needs."""
     require_columns(blocks, BLOCKS, BLOCK_COLUMNS)
@@ -150,11 +165,11 @@ def first_calls_made(
     calls: DataFrame,
     rules: Rules = DEFAULT_RULES,
     scope: Sequence[str] = (),
-    hot_keys: Sequence[int] | None = None,
+    profile: CallProfile = CallProfile(),
 ) -> DataFrame:
     """The operation and duty of each block whose own agent called its phone in time."""
     duties = due.select("operation_id", *FIRST_CALL_DUTY, *scope)
-    events = replace(call_events(calls, ["phone", "agent", *scope], rules), hot_keys=hot_keys)
+    events = replace(call_events(calls, ["phone", "agent", *scope], rules), **profile._asdict())
     start, end = F.col("blocked_at"), F.col("call_deadline")
     checked = first_event_within(duties.where(start <= end), events, start, end, "called_at")
     return checked.where(F.col("called_at").isNotNull())
@@ -165,10 +180,10 @@ def callbacks_made(
     calls: DataFrame,
     rules: Rules = DEFAULT_RULES,
     scope: Sequence[str] = (),
-    hot_keys: Sequence[int] | None = None,
+    profile: CallProfile = CallProfile(),
 ) -> DataFrame:
     """The operation and duty of each promise that any agent kept, once per day on which it was."""
-    events = replace(call_events(calls, ["phone", *scope], rules), hot_keys=hot_keys)
+    events = replace(call_events(calls, ["phone", *scope], rules), **profile._asdict())
     duties = promises.select("operation_id", *CALLBACK_DUTY, *scope)
     slots = callback_slots(duties, events, rules.tolerance_minutes)
     checked = first_event_within(slots, events, F.col("slot_start"), F.col("slot_end"), "called_at")
@@ -198,11 +213,11 @@ def missing_first_calls(
     calls: DataFrame,
     rules: Rules = DEFAULT_RULES,
     scope: Sequence[str] = (),
-    hot_keys: Sequence[int] | None = None,
+    profile: CallProfile = CallProfile(),
 ) -> DataFrame:
     """The blocks that demand a first call, of operations that got none in time."""
     due = first_call_required(blocks, rules)
-    done = first_calls_made(due, calls, rules, scope, hot_keys)
+    done = first_calls_made(due, calls, rules, scope, profile)
     return _left_undone(due, done, FIRST_CALL_DUTY, rules, scope)
 
 
@@ -211,11 +226,11 @@ def missing_callbacks(
     calls: DataFrame,
     rules: Rules = DEFAULT_RULES,
     scope: Sequence[str] = (),
-    hot_keys: Sequence[int] | None = None,
+    profile: CallProfile = CallProfile(),
 ) -> DataFrame:
     """The blocks that promise a callback, of operations for which no promise was kept."""
     promises = callback_required(blocks, rules)
-    done = callbacks_made(promises, calls, rules, scope, hot_keys)
+    done = callbacks_made(promises, calls, rules, scope, profile)
     return _left_undone(promises, done, CALLBACK_DUTY, rules, scope)
 
 
@@ -240,17 +255,34 @@ def cancelled_calls(calls: DataFrame) -> DataFrame:
     return calls.where(is_cancelled())
 
 
+def _first_pass(
+    blocks: DataFrame, calls: DataFrame, scope: Sequence[str]
+) -> tuple[DataFrame, CallProfile]:
+    """The cancelled calls and the profile for both other checks, from one scan of the calls."""
+    fraction, calendar = sample_fraction(calls.sparkSession), Observation()
+    noted = scratch.materialize(
+        calls.observe(calendar, F.collect_set(day_number(F.col("started_at"))).alias("days"))
+        .withColumn("_sampled", F.rand(seed=0) < fraction)
+        .where(F.col("_sampled") | is_cancelled())
+    )
+    keys = ["phone", "agent", *scope]
+    sample = noted.where("_sampled").select(keys).union(
+        blocks.select(keys).sample(fraction, seed=0)
+    )
+    hot_keys = hot_keys_in_sample(sample, keys, ["phone", *scope])
+    return cancelled_calls(noted.drop("_sampled")), CallProfile(hot_keys, calendar.get["days"])
+
+
 def audit(
     blocks: DataFrame, calls: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()
 ) -> Findings:
     """Run the call audit on raw blocks and calls. Findings keep all columns of their source."""
     check_inputs(blocks, calls)
     blocks, calls = clean_blocks(blocks, rules), clean_calls(calls, rules)
-    keys = ["phone", "agent", *scope]
-    hot_keys = find_hot_keys(blocks.select(keys).union(calls.select(keys)), keys, ["phone", *scope])
+    cancelled, profile = _first_pass(blocks, calls, scope)
     return {
-        "missing_first_call": missing_first_calls(blocks, calls, rules, scope, hot_keys),
-        "missing_callback": missing_callbacks(blocks, calls, rules, scope, hot_keys),
+        "missing_first_call": missing_first_calls(blocks, calls, rules, scope, profile),
+        "missing_callback": missing_callbacks(blocks, calls, rules, scope, profile),
         "sla_breach": sla_breaches(blocks, rules),
-        "cancelled_call": cancelled_calls(calls),
+        "cancelled_call": cancelled,
     }

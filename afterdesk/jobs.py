@@ -1,8 +1,8 @@
 """Every job by name, as an attribute of this module.
 
-A job is a public function in a subject package of ``plans``, or in ``streaming``, that takes a Spark
-session and a data folder and returns a DataFrame. Those that write also take an ``output_dir``;
-without one they write to a new folder under ``spark.checkpoint.dir``.
+A job is a public function in a subject package of ``plans``, or in ``streaming``, that takes a
+Spark session and a data folder and returns a DataFrame. Those that write also take an
+``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``.
 """
 
 import inspect

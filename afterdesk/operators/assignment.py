@@ -106,9 +106,9 @@ def _sweep_in_slices(timeline: DataFrame, keys: Sequence[str], order: Sequence[s
     """Serve long timelines slice by slice, all slices at once.
 
     A claim left unserved goes straight to the next slice that has a free event for it or a claim
-    that it can displace, and only slices that gained claims are served again. A newcomer never frees
-    an event, so a slice passed over could not have served it later either, and the moves end in the
-    outcome of a single sweep (this is Gale and Shapley's deferred acceptance).
+    that it can displace, and only slices that gained claims are served again. A newcomer never
+    frees an event, so a slice passed over could not have served it later either, and the moves end
+    in the outcome of a single sweep (this is Gale and Shapley's deferred acceptance).
     """
     cell = [*keys, SLICE]
     sliced = cut_into_slices(timeline, keys, order)

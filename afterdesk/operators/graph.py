@@ -107,7 +107,9 @@ def _contract(moves: DataFrame, reached: DataFrame, seed: int) -> tuple[DataFram
     removed = scratch.materialize(
         look_up(join_on(moves, ranked, ["node"]), ranked.toDF("neighbour", "rival"), ["neighbour"])
         .groupBy("node")
-        .agg(F.collect_list(F.struct("neighbour", "length")).alias("links"), goes_first.alias("goes"))
+        .agg(
+            F.collect_list(F.struct("neighbour", "length")).alias("links"), goes_first.alias("goes")
+        )
         .where("goes")
     )
     bypasses = (
@@ -125,8 +127,8 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` in reach of ``sources``, with its ``hops`` and the least nearest ``source``.
 
     Paths spread from all sources at once until none improves. Between passes, the leaves and chains
-    that lie ahead are contracted, so depth costs a logarithmic number of passes. The nodes taken out
-    get their distance from their neighbours at the end, the last ones first.
+    that lie ahead are contracted, so depth costs a logarithmic number of passes. The nodes taken
+    out get their distance from their neighbours at the end, the last ones first.
     """
     steps = _both_directions(edges).where(F.col("node") != F.col("neighbour")).distinct()
     moves = scratch.materialize(steps.withColumn("length", F.lit(1)))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from afterdesk import scratch
@@ -76,29 +76,40 @@ def previous(value: Column) -> Running:
     return Running(value, F.last, lambda column: F.max_by(column, _POSITION), last_row=-1)
 
 
-def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold too many rows for one task, judged from a sample.
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
-    At most one key per shuffle partition is returned, heaviest first; any other key then holds no
-    more than an even share of the rows. The answer affects speed only, never a result. Several sets
-    of key columns share one pass and one answer.
-    """
-    spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of a table's rows from which its hot keys are judged."""
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(spark))
+
+
+def hot_keys_in_sample(sample: DataFrame, *key_sets: Sequence[str]) -> list[int]:
+    """:func:`find_hot_keys` for a sample that is already drawn, and several sets of key columns."""
+    spark = sample.sparkSession
+    hashes = F.array(*[F.xxhash64(*keys) for keys in key_sets])
     heaviest = (
-        rows.select(*dict.fromkeys(key for keys in key_sets for key in keys))
-        .sample(fraction=fraction, seed=0)
-        .select(F.explode(F.array(*[F.xxhash64(*keys) for keys in key_sets])).alias("key_hash"))
+        sample.select(F.explode(hashes).alias("key_hash"))
         .groupBy("key_hash")
         .count()
-        .where(F.col("count") >= hot_rows * fraction)
+        .where(F.col("count") >= _hot_key_rows(spark) * sample_fraction(spark))
         .orderBy(F.desc("count"))
         .limit(len(key_sets) * shuffle_partitions(spark))
     )
     return [row.key_hash for row in heaviest.collect()]
 
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that hold too many rows for one task, judged from a sample.
+
+    At most one key per shuffle partition is returned, heaviest first; any other key then holds no
+    more than an even share of the rows. The answer affects speed only, never a result.
+    """
+    sample = rows.select(*keys).sample(fraction=sample_fraction(rows.sparkSession), seed=0)
+    return hot_keys_in_sample(sample, keys)
+
+
 def split_hot_rows(
     rows: DataFrame, keys: Sequence[str], hot_keys: Sequence[int]
 ) -> tuple[DataFrame, DataFrame]:

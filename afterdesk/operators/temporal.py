@@ -37,6 +37,7 @@ class Events:
         time: Column that holds the time of the event.
         match_nulls: Whether a null key matches a null key.
         hot_keys: What ``find_hot_keys`` gives for events and rows together, if already known.
+        days: The :func:`day_number` of every day with an event, if already known.
     """
 
     rows: DataFrame
@@ -44,6 +45,7 @@ class Events:
     time: str
     match_nulls: bool = True
     hot_keys: Sequence[int] | None = None
+    days: Sequence[int] | None = None
 
     def matchable(self) -> DataFrame:
         needed = [self.time] if self.match_nulls else [self.time, *self.keys]
@@ -115,6 +117,11 @@ def count_events_within(
     )
 
 
+def day_number(time: Column) -> Column:
+    """The day of a time, counted from the beginning of 1970."""
+    return F.unix_date(time.cast("date"))
+
+
 def split_by_day(
     rows: DataFrame, events: Events, start: Column, end: Column, name: str
 ) -> DataFrame:
@@ -123,12 +130,10 @@ def split_by_day(
     A long window takes only the dates on which any event at all happened, so that a placeholder
     end such as the year 9999 costs little. For that, one number per calendar day is collected.
     """
-
-    def day_number(time: Column) -> Column:
-        return F.unix_date(time.cast("date"))
-
-    event_days = events.rows.select(day_number(F.col(events.time))).distinct().collect()
-    calendar = np.array([day for (day,) in event_days if day is not None], dtype=np.int32)
+    event_days = events.days
+    if event_days is None:
+        (event_days,) = events.rows.agg(F.collect_set(day_number(F.col(events.time)))).first()
+    calendar = np.array(event_days, dtype=np.int32)
     first, last = F.col("_first_day"), F.col("_last_day")
     days = F.when(last - first < _LONG_WINDOW_DAYS, F.sequence(first, last)).otherwise(
         F.filter(F.lit(calendar), lambda day: day.between(first, last))

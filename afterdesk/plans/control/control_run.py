@@ -28,7 +28,9 @@ logger = logging.getLogger(__name__)
 def _settings(spark: SparkSession, data_dir: str, audit: Audit, rules: Rules) -> dict:
     """All that an audit's findings depend on, as it reads back from a note."""
     files = file_fingerprint(spark, data_dir, audit.tables)
-    return json.loads(json.dumps({"data_dir": str(data_dir), "files": files, "rules": asdict(rules)}))
+    return json.loads(
+        json.dumps({"data_dir": str(data_dir), "files": files, "rules": asdict(rules)})
+    )
 
 
 def _is_finished(audit: Audit, folder: Folder, settings: dict) -> bool:

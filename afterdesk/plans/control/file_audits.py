@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from afterdesk import scratch
-from afterdesk.audits import calls, sms, status
+from afterdesk.audits import sms, status
 from afterdesk.audits.findings import combine_findings
 from afterdesk.operators.shaping import conform_by_name
 from afterdesk.plans.control.table_audits import (

@@ -78,7 +78,9 @@ def publish_upload_findings(
 
     published = run_together(spark, *[partial(publish, audit) for audit in audits])
     written = {name: rows for findings in published for name, rows in findings.items()}
-    write_dataset(written["missing_first_call"].select(*first_call_columns), folder, "first_call_list")
+    write_dataset(
+        written["missing_first_call"].select(*first_call_columns), folder, "first_call_list"
+    )
     write_dataset(written["missing_callback"].select(*callback_columns), folder, "callback_list")
     sources = union_exports(_sources(name, rows) for name, rows in written.items())
     return sources.select("finding", *_ORIGIN, "kind", F.inline_outer(FURTHER))

@@ -58,5 +58,7 @@ def findings_workbook_export(
         write_workbooks(rows, folder, audit.name, _DAY, list(dated), only_with_rows, max_sheet_rows)
         return read_workbooks(folder, audit.name, _DAY, rows.select(*values).dtypes)
 
-    deliveries = [partial(deliver, audit, _COLUMNS[audit.name]) for audit in choose_audits(_COLUMNS)]
+    deliveries = [
+        partial(deliver, audit, _COLUMNS[audit.name]) for audit in choose_audits(_COLUMNS)
+    ]
     return union_labelled(dict(zip(_COLUMNS, run_together(spark, *deliveries))), "audit")

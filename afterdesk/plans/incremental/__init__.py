@@ -2,6 +2,6 @@
 
 Each job applies the exports that its ``output_dir`` has not seen yet, in ``batches`` steps, and
 returns the stored table. Run it again after a stop or a new delivery and it goes on from the last
-finished batch. No export is ever skipped: one that cannot be applied any more, or a change of rules,
-is an error. The ``merge_*`` methods apply a single batch, for callers that cut their own.
+finished batch. No export is ever skipped: one that cannot be applied any more, or a change of
+rules, is an error. The ``merge_*`` methods apply a single batch, for callers that cut their own.
 """

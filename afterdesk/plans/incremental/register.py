@@ -95,7 +95,9 @@ def _lifetimes(blocks: DataFrame, attempts: DataFrame, rules: Rules) -> Findings
 
     def checked(duties: DataFrame, made: Callable, window: Sequence[str]) -> DataFrame:
         start, end = map(F.col, window)
-        near = [F.when((start <= moment(last)) & (end >= moment(first)), m) for m, first, last in reach]
+        near = [
+            F.when((start <= moment(last)) & (end >= moment(first)), m) for m, first, last in reach
+        ]
         probes = (
             duties.withColumn("call_month", F.explode(F.array(*near).cast("array<date>")))
             .where(F.col("call_month").isNotNull())

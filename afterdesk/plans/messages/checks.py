@@ -77,8 +77,8 @@ def undelivered_sms(
 ) -> DataFrame:
     """Find eligible cases that pass the SMS audit although no message is known to have arrived.
 
-    Each comes with its phone's ``messages``, split into ``rejected``, ``queued`` and ``unknown`` (any
-    other answer of the gateway, or none). The ``verdict`` is ``undelivered`` only if all were
+    Each comes with its phone's ``messages``, split into ``rejected``, ``queued`` and ``unknown``
+    (any other answer of the gateway, or none). The ``verdict`` is ``undelivered`` only if all were
     rejected, ``unknown`` if any may have arrived, and otherwise ``queued``.
     """
     state = F.col("gateway_state")

@@ -42,10 +42,11 @@ def write_workbooks(
 ) -> None:
     """Replace the report ``name`` by workbooks in a folder for each day. ``rows`` are read twice.
 
-    The column ``sheet`` puts a row on one of ``sheets``, all of which every workbook has unless they
-    are optional and empty. Times become date cells and everything else text, so ids keep every digit
-    and nothing is a formula. A sheet has up to ``max_rows`` rows with its header, and a day goes on
-    in further workbooks. Rows with a text too long for a cell are kept in ``<name>_cut_texts``.
+    The column ``sheet`` puts a row on one of ``sheets``, all of which every workbook has unless
+    they are optional and empty. Times become date cells and everything else text, so ids keep every
+    digit and nothing is a formula. A sheet has up to ``max_rows`` rows with its header, and a day
+    goes on in further workbooks. Rows with a text too long for a cell are kept in
+    ``<name>_cut_texts``.
     """
     if not 2 <= max_rows <= MAX_SHEET_ROWS:
         raise ValueError(f"a sheet holds 2 to {MAX_SHEET_ROWS} rows")

@@ -71,7 +71,9 @@ def _relationships(kinds: Mapping[str, str]) -> str:
 
 def _pack(sheets: Mapping[str, list[str]]) -> bytes:
     """A workbook of rendered rows by sheet. It ends in a line feed, as the archive's comment."""
-    parts = {f"worksheets/sheet{number}.xml": rows for number, rows in enumerate(sheets.values(), 1)}
+    parts = {
+        f"worksheets/sheet{number}.xml": rows for number, rows in enumerate(sheets.values(), 1)
+    }
     kinds = dict.fromkeys(parts, "worksheet") | {"styles.xml": "styles"}
     listed = "".join(
         f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
@@ -87,7 +89,8 @@ def _pack(sheets: Mapping[str, list[str]]) -> bytes:
         f'Extension="rels" ContentType="{_MEDIA}-package.relationships+xml"/>{types}</Types>',
         "_rels/.rels": _relationships({"xl/workbook.xml": "officeDocument"}),
         "xl/_rels/workbook.xml.rels": _relationships(kinds),
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{listed}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}">'
+        f"<sheets>{listed}</sheets></workbook>",
         "xl/styles.xml": _STYLES,
     }
     content = io.BytesIO()
@@ -109,7 +112,7 @@ def pack_workbooks(
     optional_sheets: Sequence[str],
     max_rows: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows sorted by ``_book`` into ``_book`` and ``content``; a full workbook is continued."""
+    """Turn rows sorted by ``_book`` into the ``content`` of as many workbooks as they fill."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for book, remaining in groupby(rows, key=itemgetter("_book")):
         while True:

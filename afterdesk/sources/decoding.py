@@ -216,8 +216,8 @@ def _records(size: int, **columns: Sequence) -> pa.RecordBatch:
 def _decode_file(upload: dict, layouts: Mapping[str, Layout]) -> Iterator[pa.RecordBatch]:
     """One record per data row of a file, then a verdict record, which has no ``row_no``.
 
-    Damage at its very end makes a file unusable, so its records wait until it has been read through.
-    They wait compressed, which takes about as much memory as the file itself.
+    Damage at its very end makes a file unusable, so its records wait until it has been read
+    through. They wait compressed, which takes about as much memory as the file itself.
     """
     content, waiting, count = upload["content"], pa.BufferOutputStream(), 0
     verdict = {**upload, "digest": sha256(content).hexdigest() if content else None}

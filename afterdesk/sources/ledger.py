@@ -39,7 +39,7 @@ class ExportBatch:
 
 def _conflict(table: str, time: int, problem: str) -> ExportConflictError:
     arrival = datetime(1970, 1, 1) + timedelta(microseconds=time)
-    return ExportConflictError(f"the {table} export of {arrival} {problem}; use a new output folder")
+    return ExportConflictError(f"the {table} export of {arrival} {problem}; use a new folder")
 
 
 def pending_batches(
@@ -57,10 +57,13 @@ def pending_batches(
         raise ValueError("the number of batches must be at least 1")
     known = {(table, time): rows for batch in applied for table, time, rows in batch.exports}
     newest = dict(sorted(known))
-    arrivals = union_labelled({n: rows.select("exported_at") for n, rows in tables.items()}, "table")
+    arrivals = union_labelled(
+        {n: rows.select("exported_at") for n, rows in tables.items()}, "table"
+    )
     sizes = arrivals.groupBy("table", "exported_at").count()
+    exports = sizes.select("table", to_micros(F.col("exported_at")), "count").collect()
     pending = []
-    for table, time, rows in sizes.select("table", to_micros(F.col("exported_at")), "count").collect():
+    for table, time, rows in exports:
         if (table, time) not in known:
             if oldest_first and time < newest.get(table, time):
                 raise _conflict(table, time, "is older than one that was already applied")
@@ -83,7 +86,9 @@ class ExportLedger:
     folder: Folder
     oldest_first: bool = False
 
-    def apply(self, tables: Mapping[str, DataFrame], count: int, merge: Callable[..., None]) -> None:
+    def apply(
+        self, tables: Mapping[str, DataFrame], count: int, merge: Callable[..., None]
+    ) -> None:
         """Call ``merge(batch_id, *rows of each table)`` for all exports not yet applied in full."""
 
         def finish(batch: ExportBatch) -> None:

@@ -93,7 +93,9 @@ def _by_header(further: Column) -> Column:
         key = F.when(is_first, column["header"]).otherwise(numbered)
         return F.struct(key, column["value"].alias("value"))
 
-    return F.map_from_entries(F.filter(F.transform(further, entry), lambda e: e["value"].isNotNull()))
+    return F.map_from_entries(
+        F.filter(F.transform(further, entry), lambda e: e["value"].isNotNull())
+    )
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ class DecodedUploads:
     layouts: Mapping[str, Layout]
 
     def verdicts(self) -> DataFrame:
-        """One row per file: its ``digest``, and its ``data_rows`` or ``problem`` and ``content``."""
+        """Each file's ``digest``, and its ``data_rows`` or ``problem`` and ``content``."""
         return self.records.where(F.col("row_no").isNull()).drop("row_no", "cells", "further_cells")
 
     def unusable(self) -> DataFrame:
@@ -117,7 +119,8 @@ class DecodedUploads:
     ) -> DataFrame:
         """The typed data rows of one kind, located by ``file_id`` and ``row_no``.
 
-        ``FURTHER`` lists ``column_no``, ``header`` and ``value`` of the columns that an office added.
+        ``FURTHER`` lists ``column_no``, ``header`` and ``value`` of the columns that an office
+        added.
         """
         layout = self.layouts[kind]
         values = [
@@ -125,7 +128,9 @@ class DecodedUploads:
             for index, field in enumerate(layout.fields)
             if field.kept
         ]
-        rows = self._data(kind).select("file_id", "row_no", *values, _further_columns().alias(FURTHER))
+        rows = self._data(kind).select(
+            "file_id", "row_no", *values, _further_columns().alias(FURTHER)
+        )
         if layout.keeps_other_columns:
             return rows.withColumn("other_columns", _by_header(F.col(FURTHER)))
         return rows
@@ -230,7 +235,7 @@ def decode_source(
 
 
 def read_export_files(spark: SparkSession, paths: str | Sequence[str], layout: Layout) -> DataFrame:
-    """Read CSV files or workbooks of any layout. Unusable ones are listed, logged and passed over."""
+    """Read CSV files or workbooks of any layout. Unusable ones are logged and passed over."""
     decoded = decode_source(spark, {layout.table: paths}, layouts={layout.table: layout})
     list_unusable(decoded.unusable(), scratch.new_folder(spark), "unusable_files")
     return decoded.rows(layout.table).drop(FURTHER)

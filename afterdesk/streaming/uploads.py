@@ -50,7 +50,7 @@ class UploadLoader(Monitor):
         self._await(self._stream(UPLOADS), "arrivals", "append", self._load)
 
     def replay(self, data_dir: str, deliveries: int = DEFAULT_DELIVERIES) -> Self:
-        """Feed the stored uploads whose ``file_id`` the inbox lacks through it, whatever their age."""
+        """Feed the stored uploads whose ``file_id`` the inbox lacks through it, however old."""
         if deliveries < 1:
             raise ValueError("the number of deliveries must be at least 1")
         drop, file_id = self._drop(UPLOADS), F.col("file_id")
@@ -65,7 +65,8 @@ class UploadLoader(Monitor):
         size = min(max(ceil(count / deliveries), 1), MAX_BROADCAST_KEYS)
         for first in range(1, count + 1, size):
             ids = pending.where(F.col("place").between(first, first + size - 1)).select(file_id)
-            in_range = uploads.where(file_id.between(*ids.agg(F.min(file_id), F.max(file_id)).first()))
+            least, greatest = ids.agg(F.min(file_id), F.max(file_id)).first()
+            in_range = uploads.where(file_id.between(least, greatest))
             files = in_range.join(F.broadcast(ids), "file_id", "semi")
             self._deliver(len(drop.batch_ids()), UPLOADS, files)
             self.catch_up()

@@ -1,4 +1,7 @@
-"""A session that makes small inputs take the paths of very large ones."""
+"""A session that makes small inputs take the paths of very large ones, and measuring jobs."""
+
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +23,18 @@ def crowded_session(spark: SparkSession) -> SparkSession:
     for name, value in CROWDED_SETTINGS.items():
         session.conf.set(name, value)
     return session
+
+
+def total_metric(spark: SparkSession, metric: str, action: Callable[[], object]) -> int:
+    """The sum of a stage metric, such as ``inputRecords``, over the jobs that ``action`` starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages)

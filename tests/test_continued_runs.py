@@ -11,6 +11,7 @@ from afterdesk.plans.incremental.cards import LatestCardStatus
 from afterdesk.rules import BLOCKED, NO_SMS, NOT_FRAUD
 from afterdesk.sources.ledger import ExportConflictError
 from tests.support.files import export_file
+from tests.support.sessions import total_metric
 from tests.support.tables import at, tuples_of, write_tables
 
 OLDER, NEWER = {"exported_at": at("2023-03-06")}, {"exported_at": at("2023-03-10")}
@@ -99,20 +100,6 @@ def test_a_second_run_in_one_month_replaces_the_first(run):
     ]
 
 
-def shuffled_rows(spark, action):
-    """The rows that the jobs of ``action`` write to shuffles."""
-    context, group = spark.sparkContext, f"measured-{id(action)}"
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
-
-
 def test_a_small_batch_shuffles_no_more_when_the_history_grows_tenfold(crowded_spark, folder):
     cards, batch_ids = LatestCardStatus(folder), count()
 
@@ -123,5 +110,7 @@ def test_a_small_batch_shuffles_no_more_when_the_history_grows_tenfold(crowded_s
         return lambda: cards.merge_changes(next(batch_ids), changes)
 
     steps = [merge(0, 1_000), merge(100, 120), merge(1_000, 10_000), merge(200, 220)]
-    _, on_small_history, _, on_large_history = (shuffled_rows(crowded_spark, s) for s in steps)
+    _, on_small_history, _, on_large_history = (
+        total_metric(crowded_spark, "shuffleWriteRecords", s) for s in steps
+    )
     assert 0 < on_small_history == on_large_history <= 5 * 20

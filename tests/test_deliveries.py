@@ -53,7 +53,9 @@ def test_unreadable_times_are_named_and_stop_a_strict_audit(spark, tmp_path):
 
 def test_published_findings_keep_the_further_columns_of_their_sources(spark, tmp_path):
     change = ["05.03.2023 10:00:00", WARM_CARD, "00000000007", None]
-    changes = [[*headers("status"), "Офис", None, "Офис"], ["1", *change, " a ", "x"], ["2", *change]]
+    changes = [
+        [*headers("status"), "Офис", None, "Офис"], ["1", *change, " a ", "x"], ["2", *change]
+    ]
     cases = [["Отчёт"], [*headers("case"), "Балл"], [7, ACTIVE, *[None] * 11, 5.0]]
     messages = [[*headers("sms"), "Статус", "Смена"], ["3", "text", "soon", "ok", "ночь"]]
     slow = [{"operation_id": "op", "fraud_status": "L"}]

@@ -65,7 +65,9 @@ def test_the_best_callback_and_the_bounds_of_a_slot(run):
 
 def test_punctuality_at_its_bounds_and_across_midnight(run):
     times = {"tie": ["14:20", "14:40"], "late": ["14:40:01"], "night": ["23:58"], "none": ["10:09"]}
-    blocks = [*map(promise, ["tie", "late", "none"]), promise("night", "00:02"), promise("x", "24:00")]
+    blocks = [
+        *map(promise, ["tie", "late", "none"]), promise("night", "00:02"), promise("x", "24:00")
+    ]
     found = run(jobs.callback_punctuality, blocks, calls_at(times))
     assert tuples_of(found, "phone", "offset_seconds", "on_time") == [
         ("late", 601, False),
@@ -81,7 +83,9 @@ def test_reasons_for_missing_first_calls(run):
     own = {"2": ["10:00"], "called": ["10:40"], "late": ["2023-03-06 10:40"]}
     own["too late"] = ["09:59:59", "2023-03-06 10:40:01"]
     calls = calls_at(own) + calls_at({"colleague": ["10:40"]}, "102 B")
-    found = run(jobs.missing_first_call_reasons, [{**b, "fraud_status": "L"} for b in blocks], calls)
+    found = run(
+        jobs.missing_first_call_reasons, [{**b, "fraud_status": "L"} for b in blocks], calls
+    )
     assert tuples_of(found, "phone", "reason", "evidence_at") == [
         ("colleague", "other_agent", at("10:40")),
         ("extra", "extra_phone", at("10:00")),
@@ -116,7 +120,9 @@ def test_only_rejected_messages_count_as_undelivered(run):
     states = {"1": [REJECTED, DELIVERED], "2": [REJECTED] * 2, "3": [REJECTED, QUEUED]}
     states |= {"4": [None], "5": [QUEUED, "?"], "6": []}
     messages = [{"phone": p, "gateway_state": state} for p in states for state in states[p]]
-    found = run(jobs.undelivered_sms, cases=[{**OWED, "phone": p} for p in states], messages=messages)
+    found = run(
+        jobs.undelivered_sms, cases=[{**OWED, "phone": p} for p in states], messages=messages
+    )
     assert tuples_of(found, "phone", "rejected", "queued", "unknown", "verdict") == [
         ("2", 2, 0, 0, "undelivered"),
         ("3", 1, 1, 0, "queued"),
@@ -137,3 +143,11 @@ def test_the_date_of_the_ageing_report_is_a_parameter(run):
     changes = [{"pan": "1", "new_status": WARM_CARD, "changed_at": "05.03.2023 23:59:59"}]
     found = run(jobs.warm_card_ageing, changes=changes, report_date="2023-03-08")
     assert tuples_of(found, "age_days") == [(3,)]
+
+
+def test_the_forecast_starts_at_its_cut_off(run):
+    times = ["2023-02-26 10:00", "2023-03-04 23:59:59", "00:00", "10:00", "10:59:59", "2023-03-06"]
+    blocks = [block(time, blocked_at=at(time)) for time in times]
+    found = run(jobs.block_volume_forecast, blocks, cut_off="2023-03-05", days=1)
+    hours = [(at(f"{hour:02}:00"), {0: 1, 10: 2}.get(hour, 0)) for hour in range(24)]
+    assert tuples_of(found, "hour_start", "actual") == hours

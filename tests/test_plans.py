@@ -10,11 +10,11 @@ from afterdesk.audits.catalog import all_findings
 from afterdesk.operators.joins import flag_match, with_match, without_match
 from afterdesk.operators.running import running_count
 from afterdesk.operators.temporal import Events, as_of_join
-from afterdesk.schemas import BLOCKS, DAILY_EXPORTS
+from afterdesk.schemas import BLOCKS, CALLS, DAILY_EXPORTS
 from afterdesk.session import apply_defaults
 from afterdesk.sources.ledger import pending_batches
 from afterdesk.sources.tables import read_table
-from tests.support.sessions import crowded_session
+from tests.support.sessions import crowded_session, total_metric
 
 
 def plan_of(frame):
@@ -34,6 +34,18 @@ def test_defaults_leave_chosen_settings_alone(session):
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
+def test_a_job_gives_a_bare_session_the_defaults(spark, empty_dir):
+    bare = spark.newSession()
+    jobs.prepare_cases(bare, empty_dir)
+    assert "RocksDB" in bare.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_the_call_audit_reads_at_most_four_times_its_input(spark, sample_dir):
+    rows = sum(read_table(spark, sample_dir, table).count() for table in (BLOCKS, CALLS))
+    read = total_metric(spark, "inputRecords", lambda: jobs.audit_calls(spark, sample_dir))
+    assert rows <= read <= 4 * rows
+
+
 def test_the_audits_stay_in_the_jvm_and_in_parallel(session, small_dir):
     tables = {name: read_table(session, small_dir, name) for name in DAILY_EXPORTS}
     unwanted = "Python|MapInArrow|Cartesian|NestedLoop|SinglePartition|Broadcast"
