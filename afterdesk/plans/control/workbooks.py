@@ -40,7 +40,7 @@ def findings_workbook_export(
 ) -> DataFrame:
     """Deliver the status and call findings as XLSX workbooks and return what their reader will get.
 
-    They go to ``<output_dir>/<audit>/finding_date=<day>``, with a sheet for each finding; ``Error``
+    They go to ``<audit>_workbooks/finding_date=<day>``, with a sheet for each finding; ``Error``
     appears only when it has rows. Times lose their fractions of a second, empty text comes back as
     null, and text is cut at a cell's limit, which is reported. A rerun replaces the workbooks.
     """
@@ -54,9 +54,9 @@ def findings_workbook_export(
         }
         values = [column for column in columns if column != "finding"]
         rows = scratch.materialize(union_labelled(dated, "sheet").select(_DAY, "sheet", *values))
-        only_with_rows = [SHEETS["invalid_key"]]
-        write_workbooks(rows, folder, audit.name, _DAY, list(dated), only_with_rows, max_sheet_rows)
-        return read_workbooks(folder, audit.name, _DAY, rows.select(*values).dtypes)
+        report, only_with_rows = f"{audit.name}_workbooks", [SHEETS["invalid_key"]]
+        write_workbooks(rows, folder, report, _DAY, list(dated), only_with_rows, max_sheet_rows)
+        return read_workbooks(folder, report, _DAY, rows.select(*values).dtypes)
 
     deliveries = [
         partial(deliver, audit, _COLUMNS[audit.name]) for audit in choose_audits(_COLUMNS)

@@ -1,8 +1,11 @@
 """A session that makes small inputs take the paths of very large ones, and measuring jobs."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import UnknownException
 from pyspark.sql import SparkSession
 
 from afterdesk.operators.running import HOT_KEY_ROWS_SETTING
@@ -36,5 +39,9 @@ def total_metric(spark: SparkSession, metric: str, action: Callable[[], object])
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages)
+    total = 0
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # A long session forgets skipped stages at once. They did no work.
+        with suppress(Py4JJavaError, UnknownException):
+            total += getattr(store.lastStageAttempt(stage), metric)()
+    return total

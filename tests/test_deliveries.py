@@ -108,8 +108,8 @@ def as_a_cell_holds_it(value):
 
 
 def test_workbooks_give_back_all_findings(spark, odd_dir, tmp_path):
-    (tmp_path / "call").mkdir()
-    (tmp_path / "call" / "earlier.xlsx").write_text("from an earlier run")
+    (tmp_path / "call_workbooks").mkdir()
+    (tmp_path / "call_workbooks" / "earlier.xlsx").write_text("from an earlier run")
     found, expected = jobs.findings_workbook_export(spark, odd_dir, tmp_path), []
     for audit, statement in {"status": "audit_statuses", "call": "audit_calls"}.items():
         for row in stated_rows(odd_dir, statement):
@@ -119,8 +119,8 @@ def test_workbooks_give_back_all_findings(spark, odd_dir, tmp_path):
             values = {name: as_a_cell_holds_it(row.get(name)) for name in found.columns}
             expected.append({name: None if v == "" else v for name, v in values.items()})
     assert_same_rows(rows_of(found), expected)
-    for path in tmp_path.glob("call/*/*.xlsx"):
-        assert [name for name, _ in Workbook(path.read_bytes()).sheets] == [*SHEETS.values()][4:]
+    books = [Workbook(path.read_bytes()) for path in tmp_path.glob("call_workbooks/*/*.xlsx")]
+    assert {tuple(dict(book.sheets)) for book in books} == {tuple(SHEETS.values())[4:]}
 
 
 def test_cells_survive_and_full_sheets_go_on(spark, folder, tmp_path):
