@@ -35,6 +35,7 @@ DEFAULT_THRESHOLD = 0.9
 DEFAULT_CELL_SIZE = 8_192
 
 _MAX_CHILDREN = 16
+_MAX_BROADCAST_COMPONENTS = 4_000_000
 _TREE_ARRAYS = ("vectors", "centre", "radius", "first_child")
 _TREE_SCHEMA = (
     "cell bigint, points array<bigint>, weights array<bigint>, vectors array<double>, "
@@ -76,7 +77,7 @@ def _split(placed: DataFrame, sizes: DataFrame, cell_size: int, level: int) -> D
     """
     order = [F.col("point") != F.col("cell"), F.xxhash64(F.lit(level), "vector")]
     wanted = F.when(F.col("size") > cell_size, F.ceil(2 * F.col("size") / cell_size)).otherwise(1)
-    candidates = placed.select("cell", "point", "vector")
+    candidates, chosen = placed.select("cell", "point", "vector"), Observation()
     centres = (
         top_per_key(candidates, ["cell"], order, _MAX_CHILDREN, "rank")
         .join(sizes.select("cell", "size"), "cell")
@@ -84,6 +85,11 @@ def _split(placed: DataFrame, sizes: DataFrame, cell_size: int, level: int) -> D
         .groupBy("cell")
         .agg(F.collect_list(F.struct("point", "vector")).alias("centres"))
     )
+    components = F.sum(F.size(F.flatten("centres.vector"))).alias("components")
+    centres = scratch.materialize(centres.observe(chosen, components))
+    # Near the root there are few cells, and a shuffle by cell would leave the work to few tasks.
+    if (chosen.get["components"] or 0) <= _MAX_BROADCAST_COMPONENTS:
+        centres = F.broadcast(centres)
 
     def offer(centre: Column) -> Column:
         distance = _distance(centre["vector"], F.col("vector")).alias("distance")
