@@ -11,6 +11,7 @@ DISTANCE_SLACK = 1e-6
 # Lets a cosine that equals the threshold count, whichever way its last digits were rounded.
 _COSINE_SLACK = 1e-14
 _LEAVES_PER_NODE = 32
+_FEW_CHILDREN = 8
 _ROWS_PER_PRODUCT = 256
 
 
@@ -38,14 +39,17 @@ class CoverTree:
     def centres(self, nodes: np.ndarray) -> np.ndarray:
         return self.vectors[self.centre[nodes]]
 
+    def child_counts(self, nodes: np.ndarray) -> np.ndarray:
+        return self.first_child[nodes + 1] - self.first_child[nodes]
+
     def leaves_and_balls(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        is_leaf = self.first_child[nodes] == self.first_child[nodes + 1]
+        is_leaf = self.child_counts(nodes) == 0
         return nodes[is_leaf], nodes[~is_leaf]
 
     def descend(self, nodes: np.ndarray) -> np.ndarray:
         """The children of ``nodes``; a leaf stands for itself."""
         leaves, balls = self.leaves_and_balls(nodes)
-        counts = self.first_child[balls + 1] - self.first_child[balls]
+        counts = self.child_counts(balls)
         shifts = np.repeat(self.first_child[balls + 1] - counts.cumsum(), counts)
         return np.concatenate([leaves, shifts + np.arange(len(shifts))])
 
@@ -118,5 +122,9 @@ def linked_points(
             near = may_link(our_leaves, their_balls)
             visit(our_leaves[near.any(axis=1)], right.descend(their_balls[near.any(axis=0)]))
         if len(our_balls):
-            for ball, near in zip(our_balls[:, None], may_link(our_balls, theirs)):
-                visit(left.descend(ball), right.descend(theirs[near]))
+            near = may_link(our_balls, theirs)
+            # Small balls that rule out little are not worth a visit each, so they share one.
+            shared = (left.child_counts(our_balls) <= _FEW_CHILDREN) & (near.mean(axis=1) > 0.25)
+            visit(left.descend(our_balls[shared]), right.descend(theirs[near[shared].any(axis=0)]))
+            for ball, is_near in zip(our_balls[~shared, None], near[~shared]):
+                visit(left.descend(ball), right.descend(theirs[is_near]))
