@@ -74,7 +74,10 @@ def publish_upload_findings(
     }
 
     def publish(audit: str) -> dict[str, DataFrame]:
-        return write_findings(audits[audit](rules), folder, audit)
+        findings = audits[audit](rules)
+        for name in findings.keys() & sms.REASONS:
+            findings[name] = findings[name].withColumn("reason", F.lit(sms.REASONS[name]))
+        return write_findings(findings, folder, audit)
 
     published = run_together(spark, *[partial(publish, audit) for audit in audits])
     written = {name: rows for findings in published for name, rows in findings.items()}

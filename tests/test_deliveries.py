@@ -11,7 +11,7 @@ import pytest
 from afterdesk import Rules, jobs
 from afterdesk.audits.catalog import FINDING_TIMES
 from afterdesk.plans.control.workbooks import SHEETS
-from afterdesk.rules import ACTIVE, WARM_CARD
+from afterdesk.rules import ACTIVE, NO_CASE, WARM_CARD
 from afterdesk.sinks.workbooks import read_workbooks, write_workbooks
 from afterdesk.sources.decoding import Workbook
 from afterdesk.sources.layouts import LAYOUTS
@@ -76,6 +76,7 @@ def test_published_findings_keep_the_further_columns_of_their_sources(spark, tmp
         ("status_mismatch", 2, 1, "case", 14, "Балл", "5"),
     ]
     assert tuples_of(spark.read.parquet(str(out / "first_call_list"))) == [("op",)]
+    assert tuples_of(spark.read.parquet(str(out / "missing_case")), "reason") == [(NO_CASE,)]
     assert tuples_of(spark.read.parquet(str(out / "unusable_other_files")), "kind") == [("fax",)]
     assert json.loads((out / "unreadable_times.json").read_text()) == {"unreadable_times": 1}
     assert all((out / finding / "_SUCCESS").exists() for finding in FINDING_TIMES)
