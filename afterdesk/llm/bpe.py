@@ -8,6 +8,7 @@ candidates, and the ids are read back from the end. No merge is ever carried out
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Hashable
 from functools import partial
@@ -18,18 +19,16 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterdesk.llm.columns import arrow_function, utf8
+from afterdesk.llm.pieces import cut_into_pieces, unknown_letters
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# How byte-level tokenizers cut a text into pieces, which no token may span.
-_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED_RESULTS = 340_000
 
 
@@ -43,6 +42,7 @@ class Vocabulary(NamedTuple):
         ids: The id of each rank.
         special_ids: The ids of the texts that are one token wherever they stand.
         spellings: The bytes of each id.
+        signs: Matches the letters and digits that count as signs when a text is cut into pieces.
     """
 
     suffixes: ahocorasick.Automaton
@@ -51,6 +51,7 @@ class Vocabulary(NamedTuple):
     ids: list[int]
     special_ids: dict[str, int]
     spellings: pa.Array
+    signs: re.Pattern
 
 
 def _byte_alphabet() -> list[str]:
@@ -117,6 +118,7 @@ def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
         ids=[id_of[token] for token in tokens],
         special_ids=special_ids,
         spellings=pa.array([spelt.get(id_, b"") for id_ in range(max(spelt) + 2)]),
+        signs=unknown_letters(),
     )
     for rank, token in enumerate(tokens):
         # A token whose own bytes are merged in some other way can never occur.
@@ -162,9 +164,8 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._pieces = regex.compile(_PIECE).findall
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         ranks = len(vocabulary.ids)
         compatible = _Memo(lambda pair: _stay_apart(vocabulary, *divmod(pair, ranks), before=ranks))
         self._piece_ids = _Memo(partial(_encode_piece, vocabulary, compatible)).__getitem__
@@ -175,7 +176,8 @@ class Encoder:
             if index % 2:
                 ids.append(self.vocabulary.special_ids[part])
             else:
-                ids.frombytes(b"".join(map(self._piece_ids, self._pieces(part, concurrent=False))))
+                pieces = cut_into_pieces(part, self.vocabulary.signs)
+                ids.frombytes(b"".join(map(self._piece_ids, pieces)))
         return np.frombuffer(ids, np.int32)
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:

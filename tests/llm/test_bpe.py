@@ -35,13 +35,19 @@ def ids_of(library, text):
 
 @settings(max_examples=1_000, deadline=None, derandomize=True)
 @given(
-    st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+    st.text(st.characters(exclude_categories=["Cs"]))
     | st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "\x1c", "\x85"])).map("".join)
 )
 def test_any_text_gets_the_ids_of_the_library(library, encoder, text):
     assert encoder.encode(text).tolist() == ids_of(library, text)
 
 
+def test_every_character_of_the_planes_in_use_before_a_contraction(library, encoder):
+    for codes in (range(0xD800), range(0xE000, 0x40000)):
+        text = "".join(f"{chr(code)}'s " for code in codes)
+        assert encoder.encode(text).tolist() == ids_of(library, text)
+
+
 def test_runs_in_which_merges_tie(library, encoder):
     for text in (part * count for part in FRAGMENTS for count in range(1, 70)):
         assert encoder.encode(text).tolist() == ids_of(library, text)
