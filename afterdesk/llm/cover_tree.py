@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, repeat
 
 import numpy as np
 
@@ -27,18 +28,23 @@ class CoverTree:
     Attributes:
         vectors: The points, one to a row.
         centre: The point at the centre of each node, which is also that of its first child.
+        size: The points of node ``i`` are ``centre[i]:centre[i] + size[i]``.
         radius: The distance from each node's centre to its farthest point.
         first_child: The children of node ``i`` are ``first_child[i]:first_child[i + 1]``.
     """
 
     vectors: np.ndarray
     centre: np.ndarray
+    size: np.ndarray
     radius: np.ndarray
     first_child: np.ndarray
 
     def centres(self, nodes: np.ndarray) -> np.ndarray:
         return self.vectors[self.centre[nodes]]
 
+    def is_crowded(self, nodes: np.ndarray) -> np.ndarray:
+        return self.size[nodes] > _LEAVES_PER_NODE
+
     def child_counts(self, nodes: np.ndarray) -> np.ndarray:
         return self.first_child[nodes + 1] - self.first_child[nodes]
 
@@ -54,8 +60,8 @@ class CoverTree:
         return np.concatenate([leaves, shifts + np.arange(len(shifts))])
 
 
-def _cover(vectors: np.ndarray, radius: float) -> list[np.ndarray]:
-    """Divide the rows into balls of ``radius``, each led by a centre that no earlier one covers."""
+def _cover(vectors: np.ndarray, radius: float) -> np.ndarray:
+    """For each row, a centre within ``radius``; a centre is a row that no earlier one covers."""
     owner = np.full(len(vectors), -1)
     while (free := np.flatnonzero(owner < 0)).size:
         candidates = free[:_ROWS_PER_PRODUCT]
@@ -64,47 +70,63 @@ def _cover(vectors: np.ndarray, radius: float) -> list[np.ndarray]:
             if owner[candidate] < 0:
                 covered = free[is_covered]
                 owner[covered[owner[covered] < 0]] = owner[candidate] = candidate
-    order = np.argsort(owner, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(owner[order])) + 1)
+    return owner
+
 
+def build_cover_tree(vectors: np.ndarray) -> tuple[CoverTree, np.ndarray]:
+    """The tree, and the row of ``vectors`` that each of its points came from.
 
-def build_cover_tree(vectors: np.ndarray) -> CoverTree:
-    """Build the tree from the top. Levels at which a ball would have one child are skipped."""
-    nodes = [(np.arange(len(vectors)), 2.0)]
+    It is built from the top. Levels at which a ball would have one child are skipped.
+    """
+    rows = np.arange(len(vectors))
+    nodes = [(0, len(rows), 2.0)]
     radii, first_child = [], []
-    for members, level in nodes:
+    for start, size, level in nodes:
         first_child.append(len(nodes))
-        if len(members) == 1:
+        if size == 1:
             radii.append(0.0)
             continue
+        members = rows[start : start + size]
         points = vectors[members]
         radii.append(np.linalg.norm(points - points[0], axis=1).max())
         level /= 2
         while level >= max(radii[-1], DISTANCE_SLACK):
             level /= 2
-        if len(members) <= _LEAVES_PER_NODE or level < DISTANCE_SLACK:
-            nodes.extend((leaf, level) for leaf in members[:, None])
-        else:
-            nodes.extend((members[ball], level) for ball in _cover(points, level))
-    centre = np.array([members[0] for members, _ in nodes])
-    return CoverTree(vectors, centre, np.array(radii), np.array([*first_child, len(nodes)]))
+        is_last = size <= _LEAVES_PER_NODE or level < DISTANCE_SLACK
+        owners = np.arange(size) if is_last else _cover(points, level)
+        members[:] = members[np.argsort(owners, kind="stable")]
+        sizes = np.unique(owners, return_counts=True)[1].tolist()
+        nodes.extend(zip(accumulate(sizes, initial=start), sizes, repeat(level)))
+    centre, size, _ = map(np.array, zip(*nodes))
+    children = np.array([*first_child, len(nodes)])
+    return CoverTree(vectors[rows], centre, size, np.array(radii), children), rows
 
 
-def linked_points(
+def linked_nodes(
     left: CoverTree, right: CoverTree, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every pair of a left and a right point with a cosine of ``threshold`` or more, in blocks.
+    """Pairs of a left and a right node whose points all have a cosine of ``threshold`` or more.
 
-    Both trees are descended together. Two nodes are given up when their centres lie farther apart
-    than their covering radii and the link distance combined.
+    The pairs come in blocks, and each link between two points lies in exactly one of them. Both
+    trees are descended together. Two nodes are given up when their covering radii keep all their
+    points too far apart, and two crowded ones are reported whole when they keep them all close
+    enough, so a tight group of near copies costs no more than its size.
     """
-    reach = chord(threshold) + DISTANCE_SLACK
+    reach = chord(threshold)
     root = np.zeros(1, dtype=np.int64)
     pending = [(root, root)]
 
-    def may_link(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        bound = left.radius[ours, None] + right.radius[theirs] + reach
-        return 2 - 2 * (left.centres(ours) @ right.centres(theirs).T) <= bound**2
+    def whole_and_open(ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        apart = np.sqrt(np.maximum(2 - 2 * (left.centres(ours) @ right.centres(theirs).T), 0))
+        radii = left.radius[ours, None] + (right.radius[theirs] + DISTANCE_SLACK)
+        crowded = left.is_crowded(ours)[:, None] | right.is_crowded(theirs)
+        whole = crowded & (apart + radii <= reach)
+        return whole, ~whole & (apart - radii <= reach)
+
+    def marked(ours: np.ndarray, theirs: np.ndarray, marks: np.ndarray) -> Iterator[tuple]:
+        if marks.any():
+            rows, columns = np.divmod(np.flatnonzero(marks), len(theirs))
+            yield ours[rows], theirs[columns]
 
     def visit(ours: np.ndarray, theirs: np.ndarray) -> None:
         for start in range(0, len(ours) if len(theirs) else 0, _ROWS_PER_PRODUCT):
@@ -115,16 +137,22 @@ def linked_points(
         our_leaves, our_balls = left.leaves_and_balls(ours)
         their_leaves, their_balls = right.leaves_and_balls(theirs)
         cosines = left.centres(our_leaves) @ right.centres(their_leaves).T
-        if (is_linked := cosines >= threshold - _COSINE_SLACK).any():
-            rows, columns = np.divmod(np.flatnonzero(is_linked), len(their_leaves))
-            yield left.centre[our_leaves][rows], right.centre[their_leaves][columns]
+        yield from marked(our_leaves, their_leaves, cosines >= threshold - _COSINE_SLACK)
         if len(our_leaves) and len(their_balls):
-            near = may_link(our_leaves, their_balls)
-            visit(our_leaves[near.any(axis=1)], right.descend(their_balls[near.any(axis=0)]))
+            whole, near = whole_and_open(our_leaves, their_balls)
+            yield from marked(our_leaves, their_balls, whole)
+            # A shared visit would find the links of a whole pair a second time.
+            shared = ~whole.any(axis=0)
+            below = right.descend(their_balls[shared & near.any(axis=0)])
+            visit(our_leaves[near[:, shared].any(axis=1)], below)
+            for ball, is_near in zip(their_balls[~shared, None], near.T[~shared]):
+                visit(our_leaves[is_near], right.descend(ball))
         if len(our_balls):
-            near = may_link(our_balls, theirs)
+            whole, near = whole_and_open(our_balls, theirs)
+            yield from marked(our_balls, theirs, whole)
             # Small balls that rule out little are not worth a visit each, so they share one.
             shared = (left.child_counts(our_balls) <= _FEW_CHILDREN) & (near.mean(axis=1) > 0.25)
+            shared &= ~whole.any(axis=1)
             visit(left.descend(our_balls[shared]), right.descend(theirs[near[shared].any(axis=0)]))
             for ball, is_near in zip(our_balls[~shared, None], near[~shared]):
                 visit(left.descend(ball), right.descend(theirs[is_near]))

@@ -24,7 +24,7 @@ from afterdesk.llm.cover_tree import (
     CoverTree,
     build_cover_tree,
     chord,
-    linked_points,
+    linked_nodes,
 )
 from afterdesk.llm.tables import as_matrix
 from afterdesk.operators.history import top_per_key
@@ -36,10 +36,10 @@ DEFAULT_CELL_SIZE = 8_192
 
 _MAX_CHILDREN = 16
 _MAX_BROADCAST_COMPONENTS = 4_000_000
-_TREE_ARRAYS = ("vectors", "centre", "radius", "first_child")
+_TREE_ARRAYS = ("vectors", "centre", "size", "radius", "first_child")
 _TREE_SCHEMA = (
     "cell bigint, points array<bigint>, weights array<bigint>, vectors array<double>, "
-    "centre array<bigint>, radius array<double>, first_child array<bigint>"
+    "centre array<bigint>, size array<bigint>, radius array<double>, first_child array<bigint>"
 )
 # ``linked`` is the weight that ``node`` links with, its own included, in one pair of cells.
 _LINKS_SCHEMA = "node bigint, neighbour bigint, linked bigint"
@@ -149,12 +149,21 @@ def _partition(
 
 def _plant(members: pa.Table) -> pa.Table:
     """One row that holds a cell's points and its cover tree."""
-    tree = build_cover_tree(as_matrix(members["vector"]))
-    arrays = {"points": members["point"].to_numpy(), "weights": members["weight"].to_numpy()}
+    tree, rows = build_cover_tree(as_matrix(members["vector"]))
+    points, weights = (members[name].to_numpy()[rows] for name in ("point", "weight"))
+    arrays = {"points": points, "weights": weights}
     arrays |= {name: getattr(tree, name).ravel() for name in _TREE_ARRAYS}
     return pa.table({"cell": members["cell"][:1]} | {name: [x] for name, x in arrays.items()})
 
 
+def _spread_over(starts: np.ndarray, ends: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """For each place before the last end, the sum of the amounts whose ranges hold it."""
+    steps = np.zeros(ends.max() + 1, dtype=np.int64)
+    np.add.at(steps, starts, amounts)
+    np.subtract.at(steps, ends, amounts)
+    return steps[:-1].cumsum()
+
+
 def _traverse(cells: pa.Table, threshold: float) -> pa.Table:
     """The links between two planted cells, or inside a single one."""
 
@@ -162,18 +171,29 @@ def _traverse(cells: pa.Table, threshold: float) -> pa.Table:
         vectors, *nodes = (cells[name][row].values.to_numpy() for name in _TREE_ARRAYS)
         return CoverTree(vectors.reshape(len(cells["points"][row]), -1), *nodes)
 
-    points, weights = (
-        cells[n].combine_chunks().flatten().to_numpy() for n in ("points", "weights")
-    )
+    def joined(name: str) -> np.ndarray:
+        return np.array(cells[name].combine_chunks().flatten())
+
+    # The points and nodes of the right tree are numbered after those of the left.
+    points, weights, starts, sizes = map(joined, ("points", "weights", "centre", "size"))
     left, right = tree(0), tree(len(cells) - 1)
-    right_start = len(points) - len(right.vectors)
-    linked, roots = np.zeros_like(weights), np.arange(len(points))
-    for ours, theirs in linked_points(left, right, threshold):
-        theirs = theirs + right_start
-        np.add.at(linked, ours, weights[theirs])
-        if right_start:
-            np.add.at(linked, theirs, weights[ours])
-        unite(roots, ours, theirs)
+    right_root = len(starts) - len(right.centre)
+    starts[right_root:] += len(points) - len(right.vectors)
+    ends, weight_before = starts + sizes, np.append(0, weights.cumsum())
+    node_weights = weight_before[ends] - weight_before[starts]
+
+    gained, is_linked, roots = np.zeros_like(starts), np.zeros_like(starts), np.arange(len(points))
+    for ours, theirs in linked_nodes(left, right, threshold):
+        theirs = theirs + right_root
+        np.add.at(gained, ours, node_weights[theirs])
+        if right_root:
+            np.add.at(gained, theirs, node_weights[ours])
+        is_linked[ours] = is_linked[theirs] = 1
+        unite(roots, starts[ours], starts[theirs])
+    # The points of a linked node reach each other by way of its partner.
+    chained = np.flatnonzero(_spread_over(starts, ends - 1, is_linked))
+    unite(roots, chained, chained + 1)
+    linked = _spread_over(starts, ends, gained)
     links = pa.table({"node": points, "neighbour": points[roots], "linked": linked})
     return links.filter(linked > 0)
 

@@ -1,10 +1,12 @@
 """Cover trees and the groups of embeddings, against comparing all pairs."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from afterdesk.llm.cover_tree import CoverTree, build_cover_tree, linked_points
+from afterdesk.llm.cover_tree import CoverTree, build_cover_tree, linked_nodes
 from afterdesk.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.corpus import frame, in_order, least_linked, with_clashes
 
@@ -20,18 +22,53 @@ def clustered(seed, count, dimensions, clusters=12):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def with_near_copies(seed, count, copies, noise):
+    """Evenly spread vectors, shuffled together with noisy copies of the first."""
+    rng = np.random.default_rng(seed)
+    spread = rng.normal(size=(count, 32))
+    near = spread[0] + np.asarray(noise) * rng.normal(size=(copies, 32))
+    vectors = rng.permutation(np.vstack([spread, near]))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def times_found(ours, theirs, threshold):
+    """How many of the reported pairs of nodes hold each pair of vectors, and their number."""
+    (left, our_rows), (right, their_rows) = build_cover_tree(ours), build_cover_tree(theirs)
+    corners, reported = np.zeros((len(ours) + 1, len(theirs) + 1), dtype=int), 0
+    for a, b in linked_nodes(left, right, threshold):
+        reported += len(a)
+        for past_a, past_b in product((0, 1), repeat=2):
+            row = left.centre[a] + past_a * left.size[a]
+            column = right.centre[b] + past_b * right.size[b]
+            np.add.at(corners, (row, column), 1 if past_a == past_b else -1)
+    found = corners.cumsum(axis=0).cumsum(axis=1)
+    return found[np.ix_(our_rows.argsort(), their_rows.argsort())], reported
+
+
+def expected_groups(vectors):
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    least = least_linked(len(unit), lambda i, j: linked[i, j])
+    return [(i, int(linked[i].sum()) - 1, least[i], least[i] == i) for i in range(len(unit))]
+
+
 @pytest.mark.parametrize("dimensions", [2, 3, 8, 64])
 @pytest.mark.parametrize("threshold", [0.5, 0.9, 0.999])
 def test_traversal_gives_each_linked_pair_once(dimensions, threshold):
     ours, theirs = np.split(clustered(dimensions, 1_300, dimensions), [700])
-    found = np.zeros((len(ours), len(theirs)), dtype=int)
-    for block in linked_points(build_cover_tree(ours), build_cover_tree(theirs), threshold):
-        np.add.at(found, block, 1)
+    found, _ = times_found(ours, theirs, threshold)
     assert np.array_equal(found, ours @ theirs.T >= threshold)
 
 
+def test_a_crowd_of_near_copies_links_without_listing_its_pairs():
+    ours, theirs = np.split(with_near_copies(0, 1_000, 3_000, noise=0.05), 2)
+    found, reported = times_found(ours, theirs, 0.9)
+    assert np.array_equal(found, ours @ theirs.T >= 0.9)
+    assert reported < len(ours) and found.sum() > 2_000_000
+
+
 def test_balls_nest_cover_their_points_and_halve():
-    tree = build_cover_tree(clustered(0, 3_000, 3))
+    tree, _ = build_cover_tree(clustered(0, 3_000, 3))
 
     def points_below(node, depth):
         children = range(tree.first_child[node], tree.first_child[node + 1])
@@ -47,10 +84,10 @@ def test_balls_nest_cover_their_points_and_halve():
 
 def test_far_nodes_are_pruned(monkeypatch):
     vectors = np.random.default_rng(0).normal(size=(4_000, 3))
-    tree = build_cover_tree(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    tree, _ = build_cover_tree(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
     sizes, centres = [], CoverTree.centres
     monkeypatch.setattr(CoverTree, "centres", lambda t, n: sizes.append(len(n)) or centres(t, n))
-    list(linked_points(tree, tree, 0.999))
+    list(linked_nodes(tree, tree, 0.999))
     assert np.dot(sizes[::2], sizes[1::2]) < 0.1 * len(vectors) ** 2
 
 
@@ -61,12 +98,16 @@ def test_groups_match_all_pairs_across_many_cells(spark):
     angles = np.arange(12) * 0.4
     chain = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), ((0, 0), (0, 6)))
     vectors = rng.permutation(np.vstack([vectors, hot, chain, vectors[:20], 4 * vectors[:9]]))
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = unit @ unit.T >= 0.9
-    least = least_linked(len(unit), lambda i, j: linked[i, j])
-    expected = [(i, int(linked[i].sum()) - 1, least[i], least[i] == i) for i in range(len(unit))]
     rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
-    assert sorted(near_duplicate_vectors(rows, cell_size=60).collect()) == expected
+    assert sorted(near_duplicate_vectors(rows, cell_size=60).collect()) == expected_groups(vectors)
+
+
+def test_a_crowd_with_a_loose_rim_among_strangers(spark):
+    noise = np.geomspace(0.01, 0.7, 900)[:, None]
+    vectors = with_near_copies(2, 600, 900, noise)
+    vectors = np.vstack([vectors, vectors[:50]])
+    rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    assert sorted(near_duplicate_vectors(rows, cell_size=500).collect()) == expected_groups(vectors)
 
 
 def test_odd_vectors(spark):
