@@ -13,7 +13,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from afterdesk import scratch
@@ -35,6 +35,8 @@ DEFAULT_THRESHOLD = 0.9
 DEFAULT_CELL_SIZE = 8_192
 
 _MAX_CHILDREN = 16
+# A cell that keeps more than this share of its parent's points is ``stuck``.
+_STUCK_SHARE = 2 / 3
 _MAX_BROADCAST_COMPONENTS = 4_000_000
 _TREE_ARRAYS = ("vectors", "centre", "size", "radius", "first_child")
 _TREE_SCHEMA = (
@@ -74,15 +76,18 @@ def _split(placed: DataFrame, sizes: DataFrame, cell_size: int, level: int) -> D
     """Move each point to the nearest of a few centres in its cell, the old one among them.
 
     A cell is named after the point at its centre, and one that is small enough keeps only that.
+    Noisy copies are all nearer to their original than to each other, so distance may never part
+    them. The points of a ``stuck`` cell are therefore dealt out evenly, which bounds the depth by
+    the logarithm of their number.
     """
     order = [F.col("point") != F.col("cell"), F.xxhash64(F.lit(level), "vector")]
     wanted = F.when(F.col("size") > cell_size, F.ceil(2 * F.col("size") / cell_size)).otherwise(1)
     candidates, chosen = placed.select("cell", "point", "vector"), Observation()
     centres = (
         top_per_key(candidates, ["cell"], order, _MAX_CHILDREN, "rank")
-        .join(sizes.select("cell", "size"), "cell")
+        .join(sizes.select("cell", "size", "stuck"), "cell")
         .where(F.col("rank") <= wanted)
-        .groupBy("cell")
+        .groupBy("cell", "stuck")
         .agg(F.collect_list(F.struct("point", "vector")).alias("centres"))
     )
     components = F.sum(F.size(F.flatten("centres.vector"))).alias("components")
@@ -91,12 +96,18 @@ def _split(placed: DataFrame, sizes: DataFrame, cell_size: int, level: int) -> D
     if (chosen.get["components"] or 0) <= _MAX_BROADCAST_COMPONENTS:
         centres = F.broadcast(centres)
 
+    def lot(centre: Column) -> Column:
+        """A random rank for a centre, except that its own point puts it first."""
+        is_other = centre["point"] != F.col("point")
+        return F.when(is_other, F.xxhash64(F.lit(level), "point", centre["point"])).alias("lot")
+
     def offer(centre: Column) -> Column:
         distance = _distance(centre["vector"], F.col("vector")).alias("distance")
-        tie = F.when(centre["point"] != F.col("point"), F.xxhash64("point", centre["point"]))
-        return F.struct(distance, tie.alias("tie"), centre["point"].alias("cell"))
+        return F.struct(distance, lot(centre), centre["point"].alias("cell"))
 
-    nearest = F.array_min(F.transform("centres", offer)).alias("nearest")
+    drawn = F.array_min(F.transform("centres", lambda x: F.struct(lot(x), x.alias("centre"))))
+    on_offer = F.when(F.col("stuck"), F.array(drawn["centre"])).otherwise(F.col("centres"))
+    nearest = F.array_min(F.transform(on_offer, offer)).alias("nearest")
     return (
         join_on(placed, centres, ["cell"])
         .select("point", "vector", "weight", F.col("cell").alias("parent"), nearest)
@@ -128,7 +139,8 @@ def _partition(
     """The points with their cells, the cells, and the pairs of cells that were not ruled out."""
     # Each length of vector has a root of its own, whose name is that of no point.
     placed = points.withColumn("cell", -F.size("vector").cast("bigint"))
-    cells = placed.groupBy("cell").agg(F.count("*").alias("size"))
+    cells = placed.groupBy("cell").agg(F.count("*").alias("size"), F.lit(False).alias("stuck"))
+    stuck = F.col("size") > _STUCK_SHARE * F.sum("size").over(Window.partitionBy("parent"))
     pairs = cells.select(F.col("cell").alias("left"), F.col("cell").alias("right"))
     for level in count():
         placed = scratch.materialize(_split(placed, cells, cell_size, level))
@@ -139,8 +151,8 @@ def _partition(
         )
         centres = placed.where("point = cell").select("cell", F.col("vector").alias("centre"))
         largest = Observation()
-        cells = balls.join(centres, "cell").observe(largest, F.max("size").alias("size"))
-        cells = scratch.materialize(cells)
+        cells = balls.join(centres, "cell").withColumn("stuck", stuck)
+        cells = scratch.materialize(cells.observe(largest, F.max("size").alias("size")))
         pairs = scratch.materialize(_descend(pairs, cells, threshold))
         if (largest.get["size"] or 0) <= cell_size:
             break

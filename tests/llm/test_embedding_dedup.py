@@ -1,11 +1,13 @@
 """Cover trees and the groups of embeddings, against comparing all pairs."""
 
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from afterdesk.llm import embedding_dedup
 from afterdesk.llm.cover_tree import CoverTree, build_cover_tree, linked_nodes
 from afterdesk.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.corpus import frame, in_order, least_linked, with_clashes
@@ -102,12 +104,15 @@ def test_groups_match_all_pairs_across_many_cells(spark):
     assert sorted(near_duplicate_vectors(rows, cell_size=60).collect()) == expected_groups(vectors)
 
 
-def test_a_crowd_with_a_loose_rim_among_strangers(spark):
+def test_a_crowd_around_one_original_is_split_in_few_levels(spark):
     noise = np.geomspace(0.01, 0.7, 900)[:, None]
     vectors = with_near_copies(2, 600, 900, noise)
     vectors = np.vstack([vectors, vectors[:50]])
     rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
-    assert sorted(near_duplicate_vectors(rows, cell_size=500).collect()) == expected_groups(vectors)
+    with patch.object(embedding_dedup, "_split", wraps=embedding_dedup._split) as split:
+        found = near_duplicate_vectors(rows, cell_size=500).collect()
+    assert sorted(found) == expected_groups(vectors)
+    assert split.call_count <= 4
 
 
 def test_odd_vectors(spark):
