@@ -1,12 +1,15 @@
 """Annotated sentences for training a detector of personal data where no annotations exist.
 
 All values are made up by rule: personal data in its usual formats, and harmless numbers and codes
-that look the same and can be told apart only by the words around them.
+that look the same and can be told apart only by a check digit or the words around them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterdesk.llm.columns import bind
+from afterdesk.llm.pii_spans import check_digit
+
 # In a shape, each of these characters stands for a random one of its alphabet.
 _ALPHABETS = {
     "#": "0123456789",
@@ -16,9 +19,13 @@ _ALPHABETS = {
     "^": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "*": "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ",
 }
+# At the end of a shape, these stand for the right check digit of a card and for a wrong one.
+_RIGHT_DIGIT, _WRONG_DIGIT = "!", "?"
 
 _PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####")
 _CARDS = ("#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####")
+_VALID_CARDS = tuple(card[:-1] + _RIGHT_DIGIT for card in (*_CARDS, "####.####.####.####"))
+_INVALID_CARDS = tuple(card[:-1] + _WRONG_DIGIT for card in _VALID_CARDS)
 _PLAIN_NUMBERS = tuple("#" * length for length in range(8, 14))
 _DATES = ("1#.0#.19##", "0#/2#/19##", "19##-0#-1#", "#/1#/200#")
 _DIGESTS = ("%" * 32, "%" * 40, "%" * 64, "&" * 32, "&" * 40)
@@ -44,7 +51,9 @@ _PATTERNS = (
     ("", ("###-###-####", "### ### ####", "###-##-####"), ("part {}", "Order no. {}", "SKU: {}")),
     ("", ("## ### ###", "###.###.###"), ("{}", "a population of {}", "{} EUR", "#.{}")),
     ("", ("1##.2##.1##",), ("{}.##", "##.{}")),
-    ("account", _CARDS, ("{}", "{}.", "card {}", "paid by Visa {}")),
+    ("account", _VALID_CARDS, ("{}", "{}.", "card {}")),
+    ("account", _INVALID_CARDS, ("card {}", "paid by Visa {}")),
+    ("", _INVALID_CARDS, ("{}", "{}.")),
     ("account", _PLAIN_NUMBERS, ("account {}", "Bank acct: {}")),
     ("account", ("^^## #### #### #### #### ##", "^^##^^^^" + "#" * 14), ("{}", "IBAN {}")),
     ("", _CARDS, ("tracking number {}", "Serial: {}", "order {}")),
@@ -59,9 +68,9 @@ _PATTERNS = (
     ("secret", _KEYS, ("{}",)),
     ("", (*_DIGESTS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"), ("{}", "commit {}", "sha256: {}")),
     (
-        "", (
-            "~~~~-~~~~~~-~~-~~~~~-20##", "~~~~/~~~~~/20##/~~~~~~", "~~~~_~~~~~~~_~~~~~~_v#"
-        ), ("{}",)
+        "",
+        ("~~~~-~~~~~~-~~-~~~~~-20##", "~~~~/~~~~~/20##/~~~~~~", "~~~~_~~~~~~~_~~~~~~_v#"),
+        ("{}",),
     ),
 )
 
@@ -82,6 +91,14 @@ def _filled(shape: Column, part: str) -> Column:
     return F.array_join(F.transform(F.split(shape, ""), fill), "")
 
 
+def _with_check_digit(value: Column) -> Column:
+    start = F.left(value, F.length(value) - 1)
+    slip = F.when(value.endswith(_RIGHT_DIGIT), 0).when(
+        value.endswith(_WRONG_DIGIT), 1 + F.pmod(F.xxhash64(start), 9)
+    )
+    return F.coalesce(F.concat(start, ((slip + check_digit(start)) % 10).cast("string")), value)
+
+
 def made_up_annotations(spark: SparkSession, sentences: int) -> DataFrame:
     """``text`` and its true ``spans`` for a number of sentences, the same ones every time."""
     recipes = [
@@ -95,7 +112,7 @@ def made_up_annotations(spark: SparkSession, sentences: int) -> DataFrame:
     parts = spark.range(sentences).select(
         recipe[0].alias("kind"),
         F.concat_ws(" ", opening, _filled(recipe[2], "before")).alias("before"),
-        _filled(recipe[1], "value").alias("value"),
+        bind(_filled(recipe[1], "value"), _with_check_digit).alias("value"),
         F.concat_ws(" ", _filled(recipe[3], "after"), closing).alias("after"),
     )
     start = F.length("before")

@@ -19,13 +19,21 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
-def _passes_luhn(digits: Column) -> Column:
+def _luhn_sum(digits: Column) -> Column:
     def add(total: Column, place: Column) -> Column:
         value = (F.ascii(F.substring(digits, -place, 1)) - ord("0")) * (2 - place % 2)
         return total + F.when(value > 9, value - 9).otherwise(value)
 
-    checksum = F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
-    return F.length(digits).between(13, 19) & (checksum % 10 == 0)
+    return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
+
+
+def _passes_luhn(digits: Column) -> Column:
+    return F.length(digits).between(13, 19) & (_luhn_sum(digits) % 10 == 0)
+
+
+def check_digit(start: Column) -> Column:
+    """The digit that completes the start of a card number."""
+    return F.pmod(-bind(F.concat(_digits(start), F.lit("0")), _luhn_sum), 10)
 
 
 def _is_octet(part: Column) -> Column:

@@ -152,9 +152,9 @@ def pool_evidence(judged: DataFrame) -> DataFrame:
     own, size, total = _chance(F.col("margin")), F.col("documents"), F.col("total")
     paths = scratch.materialize(
         judged.groupBy("host", "path").agg(
-            F.count("*").alias(
-                "documents"
-            ), F.sum(own).alias("total"), F.sum(own**2).alias("squares")
+            F.count("*").alias("documents"),
+            F.sum(own).alias("total"),
+            F.sum(own**2).alias("squares"),
         )
     )
     model = _estimate_hierarchy(paths)

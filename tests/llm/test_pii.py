@@ -94,6 +94,17 @@ def test_context_decides_between_equal_formats(spark, detector):
     assert redacted(spark, detector, [*changed, *harmless]) == [*changed.values(), *harmless]
 
 
+def test_a_number_with_a_wrong_check_digit_needs_a_cue(spark, detector):
+    rng = random.Random(1)
+    numbers = [n for _ in range(60) if luhn(n := str(rng.randrange(10**15, 10**16)))]
+    harmless = [f"{prose(at, 8)} {number} {prose(-at, 8)}" for at, number in enumerate(numbers)]
+    changed = {
+        "My card 4111 1111 1111 1112 was refused": "My card [ACCOUNT] was refused",
+        "and 4111.1111.1111.1111 too": "and [ACCOUNT] too",
+    }
+    assert redacted(spark, detector, [*changed, *harmless]) == [*changed.values(), *harmless]
+
+
 def test_precision_and_recall_on_unseen_sentences(spark, detector):
     unseen = made_up_annotations(spark, 9_000).collect()[8_000:]
     found = pii.find_personal_data(numbered(spark, [row.text for row in unseen]), detector)
