@@ -13,15 +13,16 @@ import re
 import sys
 import zipfile
 import zlib
-from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 from hashlib import sha256
-from itertools import dropwhile, islice, repeat
+from itertools import islice
 from typing import TYPE_CHECKING
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 if TYPE_CHECKING:
@@ -32,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A row maps the position of each non-empty cell to its text and to whether it is a number cell.
 Row = dict[int, tuple[str, bool]]
+# For each of some rows, the cells of the layout's fields, and those of the further columns.
+Chunk = tuple[Sequence, Sequence]
 
 CELL_TYPE = pa.struct({"text": pa.string(), "is_number": pa.bool_()})
 NO_CONTENT = "the file has no content"
@@ -77,13 +80,6 @@ class UnusableFile(Exception):
     """A file cannot be loaded; the message says why."""
 
 
-def _csv_rows(content: bytes, layout: Layout) -> Iterator[tuple[int, Row]]:
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    lines = io.TextIOWrapper(io.BytesIO(content), layout.encoding, newline="")
-    for number, texts in enumerate(csv.reader(lines, delimiter=layout.separator, strict=True), 1):
-        yield number, dict(enumerate(zip(texts, repeat(False))))
-
-
 def _column_position(letters: str) -> int:
     position = 0
     for letter in letters:
@@ -159,16 +155,6 @@ class Workbook:
         return row
 
 
-def _filled_rows(content: bytes, layout: Layout) -> Iterator[tuple[int, Row]]:
-    try:
-        rows = _csv_rows(content, layout) if layout.format == "csv" else Workbook(content).rows()
-        for number, row in rows:
-            if filled := {at: cell for at, cell in row.items() if cell[0] not in layout.null_texts}:
-                yield number, filled
-    except _FORMAT_ERRORS as error:
-        raise UnusableFile(f"not well-formed {layout.format.upper()}: {error}") from error
-
-
 def _locate_fields(
     headers: Mapping[int, str], layout: Layout
 ) -> tuple[list[int | None], dict[int, str]]:
@@ -189,20 +175,81 @@ def _locate_fields(
     return positions, further if layout.has_further_columns else {}
 
 
-def _data_rows(content: bytes | None, layout: Layout) -> Iterator[tuple[list, list]]:
-    """The cells of the fields and of the further columns, without titles, blanks and totals."""
-    if not content:
-        raise UnusableFile(NO_CONTENT)
-    rows = dropwhile(lambda row: row[0] < layout.header_row, _filled_rows(content, layout))
+def _lists_across(columns: Sequence[pa.Array], size: int, type_: pa.DataType) -> pa.Array:
+    """For each of ``size`` rows, the list of its values in ``columns``."""
+    by_row = np.arange(size * len(columns)).reshape(len(columns), size).T.ravel()
+    values = pa.chunked_array(columns, type_).combine_chunks().take(by_row)
+    return pa.ListArray.from_arrays(np.arange(size + 1) * len(columns), values)
+
+
+def _csv_chunk(
+    lines: pa.ListArray, positions: Sequence[int | None], further: Mapping[int, str], layout: Layout
+) -> Chunk:
+    """Align lines of any length, one column at a time."""
+    texts, offsets = lines.values, lines.offsets.to_numpy()
+    is_null = pc.is_in(texts, pa.array(layout.null_texts, pa.string()))
+    # The place after the last text stands for every cell that a line lacks.
+    is_null = np.append(is_null.to_numpy(zero_copy_only=False), True)
+    has_values = np.diff(np.append(0, np.cumsum(~is_null))[offsets]) > 0
+    starts, ends, size = offsets[:-1][has_values], offsets[1:][has_values], int(has_values.sum())
+
+    def cells(position: int | None) -> pa.Array:
+        places = ends if position is None else starts + position
+        places = np.where(places < ends, places, len(texts))
+        found = texts.take(pa.array(places, mask=is_null[places]))
+        parts = [found, pa.array(np.zeros(size, dtype=bool))]
+        return pa.StructArray.from_arrays(parts, fields=list(CELL_TYPE), mask=found.is_null())
+
+    def further_cells(position: int) -> pa.Array:
+        labels = (pa.scalar(position + 1, pa.int32()), pa.scalar(further[position], pa.string()))
+        parts = [*(pa.repeat(label, size) for label in labels), cells(position)]
+        return pa.StructArray.from_arrays(parts, fields=list(_FURTHER_CELL_TYPE))
+
+    return (
+        _lists_across(list(map(cells, positions)), size, CELL_TYPE),
+        _lists_across(list(map(further_cells, further)), size, _FURTHER_CELL_TYPE),
+    )
+
+
+def _csv_chunks(content: bytes, layout: Layout) -> Iterator[Chunk]:
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    text = io.TextIOWrapper(io.BytesIO(content), layout.encoding, newline="")
+    lines = csv.reader(text, delimiter=layout.separator, strict=True)
+    first = next(islice(lines, layout.header_row - 1, None), [])
+    headers = {at: header for at, header in enumerate(first) if header not in layout.null_texts}
+    positions, further = _locate_fields(headers, layout)
+    while chunk := list(islice(lines, _RECORDS_PER_BATCH)):
+        yield _csv_chunk(pa.array(chunk, pa.list_(pa.string())), positions, further, layout)
+
+
+def _sheet_rows(content: bytes, layout: Layout) -> Iterator[tuple[int, Row]]:
+    """The rows of the first sheet that have a value, from the header row on."""
+    for number, row in Workbook(content).rows():
+        filled = {at: cell for at, cell in row.items() if cell[0] not in layout.null_texts}
+        if filled and number >= layout.header_row:
+            yield number, filled
+
+
+def _sheet_chunks(content: bytes, layout: Layout) -> Iterator[Chunk]:
+    rows = _sheet_rows(content, layout)
     number, first = next(rows, (0, {}))
     headers = {at: first[at][0] for at in sorted(first)} if number == layout.header_row else {}
     positions, further = _locate_fields(headers, layout)
-    held_back = deque()
-    for _, row in rows:
-        cells = list(map(row.get, positions))
-        held_back.append((cells, [(at + 1, header, row.get(at)) for at, header in further.items()]))
-        if len(held_back) > layout.footer_rows:
-            yield held_back.popleft()
+    while chunk := [row for _, row in islice(rows, _RECORDS_PER_BATCH)]:
+        yield (
+            [list(map(row.get, positions)) for row in chunk],
+            [[(at + 1, header, row.get(at)) for at, header in further.items()] for row in chunk],
+        )
+
+
+def _chunks(content: bytes | None, layout: Layout) -> Iterator[Chunk]:
+    """The rows below the header that have a value, totals included."""
+    if not content:
+        raise UnusableFile(NO_CONTENT)
+    try:
+        yield from (_csv_chunks if layout.format == "csv" else _sheet_chunks)(content, layout)
+    except _FORMAT_ERRORS as error:
+        raise UnusableFile(f"not well-formed {layout.format.upper()}: {error}") from error
 
 
 def _records(size: int, **columns: Sequence) -> pa.RecordBatch:
@@ -225,19 +272,21 @@ def _decode_file(upload: dict, layouts: Mapping[str, Layout]) -> Iterator[pa.Rec
     try:
         if upload["kind"] not in layouts:
             raise UnusableFile(f"unknown kind: {upload['kind']}")
-        rows = _data_rows(content, layouts[upload["kind"]])
+        layout = layouts[upload["kind"]]
         with pa.ipc.new_stream(waiting, DECODED_SCHEMA, options=packed) as writer:
-            while chunk := list(islice(rows, _RECORDS_PER_BATCH)):
-                columns = {name: [upload[name]] * len(chunk) for name in _IDENTITY}
-                columns["cells"], columns["further_cells"] = zip(*chunk)
-                numbers = range(count + 1, count + len(chunk) + 1)
-                writer.write(_records(len(chunk), row_no=numbers, **columns))
-                count += len(chunk)
+            for cells, further_cells in _chunks(content, layout):
+                size = len(cells)
+                columns = {name: [upload[name]] * size for name in _IDENTITY}
+                columns["row_no"] = np.arange(count + 1, count + size + 1)
+                writer.write(_records(size, cells=cells, further_cells=further_cells, **columns))
+                count += size
     except UnusableFile as problem:
         verdict["problem"] = str(problem)
     else:
-        yield from pa.ipc.open_stream(waiting.getvalue())
-        verdict |= {"data_rows": count, "content": None}
+        data_rows = max(count - layout.footer_rows, 0)
+        for records in pa.ipc.open_stream(waiting.getvalue()):
+            yield records[: np.count_nonzero(records["row_no"].to_numpy() <= data_rows)]
+        verdict |= {"data_rows": data_rows, "content": None}
     yield _records(1, **{name: [value] for name, value in verdict.items()})
 
 
