@@ -30,6 +30,8 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _REMEMBERED_RESULTS = 340_000
+# Longer pieces, as in texts without spaces, seldom recur and would fill a worker's memory.
+_LONGEST_REMEMBERED_PIECE = 32
 
 
 class Vocabulary(NamedTuple):
@@ -129,17 +131,20 @@ def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
 
 
 class _Memo(dict):
-    """A bounded number of results of a function."""
+    """A bounded number of results of a function, for arguments that are numbers or short texts."""
 
     def __init__(self, function: Callable[[Hashable], object]):
         self._function = function
 
     def __missing__(self, argument: Hashable) -> object:
+        result = self._function(argument)
+        if isinstance(argument, str) and len(argument) > _LONGEST_REMEMBERED_PIECE:
+            return result
         if len(self) >= _REMEMBERED_RESULTS:
             # What is frequent came early, so the later entries make room.
             for _ in range(_REMEMBERED_RESULTS // 4):
                 self.popitem()
-        self[argument] = result = self._function(argument)
+        self[argument] = result
         return result
 
 

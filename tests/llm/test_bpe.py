@@ -1,6 +1,7 @@
 """BPE by dynamic programming, against the tokenizers library."""
 
 import os
+import tracemalloc
 from hashlib import sha256
 from pathlib import Path
 
@@ -59,6 +60,18 @@ def test_the_whole_vocabulary_run_together(library, encoder):
         assert encoder.encode(variant).tolist() == ids_of(library, variant)
 
 
+def test_texts_without_spaces_leave_nothing_behind(encoder):
+    texts = ["漢字" * count for count in range(200, 300)]
+    tracemalloc.start()
+    try:
+        for text in texts:
+            encoder.encode(text)
+        kept_bytes, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept_bytes < sum(map(len, texts))
+
+
 def test_digests_of_the_sample_documents(spark, small_dir, library):
     expected = []
     for row in read_corpus_table(spark, small_dir, "documents").collect():
