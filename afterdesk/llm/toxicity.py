@@ -55,6 +55,8 @@ _LETTER_FOR = dict(f"{_HOMOGLYPHS} {_DIGITS} {_SIGNS}".split())
 _SIGN_IN_WORD = re.compile(r"[!$@](?=[^\W_])(?<!\W!)(?<!^!)")
 _MIN_STEM, _MAX_STEM = 4, 10
 _MIN_TOXIC_DOCUMENTS = 2
+# A document votes for a stem once for each of its forms, but no more often than this.
+_MAX_VOTES = 2
 _MIN_LIFT = 4
 # The log-likelihood ratio that chance alone exceeds for one term in a thousand.
 _MIN_EVIDENCE = 4.8
@@ -136,11 +138,12 @@ class _Matcher:
         return {index: scale * count for index, count in counts.items()}
 
 
-def _words_and_stems(text: bytes) -> list[str]:
+def _forms_by_term(text: bytes) -> dict[str, int]:
+    """Each word and stem of a text, with the number of different words that it matches there."""
     words = set(fold(text.decode(errors="replace")))
     lengths = range(_MIN_STEM, _MAX_STEM + 1)
-    stems = {word[:length] for length in lengths for word in words if len(word) >= length}
-    return [*words, *(f"{stem}*" for stem in stems)]
+    stems = [f"{word[:length]}*" for length in lengths for word in words if len(word) >= length]
+    return Counter([*words, *stems])
 
 
 def _shortlist(sample: DataFrame, max_terms: int) -> list[str]:
@@ -148,24 +151,36 @@ def _shortlist(sample: DataFrame, max_terms: int) -> list[str]:
     is_toxic = F.col("label") == 1
     toxic_share = sample.agg((F.count_if(is_toxic) + 0.5) / (F.count("*") + 1)).first()[0]
     toxic, clean = F.col("toxic"), F.col("clean")
+    votes_for, votes_against = F.col("votes_for"), F.col("votes_against")
+
+    def total(condition: Column, amount: Column) -> Column:
+        return F.sum(F.when(condition, amount).otherwise(0))
 
     def surprise(count: Column, share: float) -> Column:
-        return F.when(count > 0, count * F.log(count / (toxic + clean) / share)).otherwise(0)
+        expected = share * (votes_for + votes_against)
+        return F.when(count > 0, count * F.log(count / expected)).otherwise(0)
 
-    terms = F.explode(map_texts(_words_and_stems, "text", pa.list_(pa.string())))
+    terms = F.explode(map_texts(_forms_by_term, "text", pa.map_(pa.string(), pa.int32())))
+    votes = F.least("forms", F.lit(_MAX_VOTES))
+    evidence = surprise(votes_for, toxic_share) + surprise(votes_against, 1 - toxic_share)
     strongest = (
-        sample.select("label", terms.alias("term"))
+        sample.select("label", terms.alias("term", "forms"))
         .groupBy("term")
-        .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
+        .agg(
+            F.count_if(is_toxic).alias("toxic"),
+            F.count_if(~is_toxic).alias("clean"),
+            total(is_toxic, votes).alias("votes_for"),
+            total(~is_toxic, votes).alias("votes_against"),
+            total(is_toxic, F.col("forms")).alias("toxic_forms"),
+        )
         .where(toxic >= _MIN_TOXIC_DOCUMENTS)
         .where(toxic / toxic_share >= _MIN_LIFT * clean / (1 - toxic_share))
-        .withColumn("evidence", surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
+        .where(evidence >= _MIN_EVIDENCE)
+        .orderBy(evidence.desc(), "term")
         .limit(max_terms)
     )
-    counts = dict(strongest.select("term", "toxic").collect())
-    # A stem adds nothing if a longer term finds all the same examples.
+    counts = dict(strongest.select("term", "toxic_forms").collect())
+    # A stem adds nothing if a longer term finds all the same words.
     covered = {
         stem
         for term, count in counts.items()

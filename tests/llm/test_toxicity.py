@@ -44,6 +44,14 @@ def test_a_learnt_stem_finds_unseen_forms(spark):
     assert clean < 0.1 < 0.5 < toxic
 
 
+def test_two_examples_teach_a_stem_that_they_use_in_several_forms(spark):
+    texts = [f"{prose(0)} zorgal zorgen", f"{prose(1)} zorgam zorgux", *map(prose, range(2, 16))]
+    taught = labels(spark, [(at, int(at < 2)) for at in range(len(texts))])
+    lexicon = toxicity.learn_lexicon(numbered(spark, texts), taught)
+    toxic, clean = scores(spark, [f"{prose(100)} zorgo zorgy", prose(100)], lexicon)
+    assert clean < 0.5 < toxic
+
+
 def test_held_out_accuracy(spark, sample_dir):
     truth = read_corpus_table(spark, sample_dir, "labels")
     rows = toxicity_scores(spark, sample_dir).where("held_out").join(truth, "doc_id").collect()
