@@ -102,15 +102,22 @@ _FORMAT = (
     *(r"\d", r"\p{Ll}", r"\p{Lu}", "[g-zG-Z]", " ", r"\.", "-", ":", "/", "_", r"[(\[{]", "@"),
     *(r"\A\+", r"\A0", r"\d+", r"\p{Ll}\p{Lu}|\p{L}\d", "::"),
 )
+# Each group of cue words is English first, then German, French and Spanish.
 _CUES_BEFORE = (
-    r"(?i)\b(?:call|phone|tel|mobile|cell|fax|whatsapp|contact|e-?mail|write)",
-    r"(?i)\b(?:card|visa|mastercard|amex|account|acct|iban|bank)",
-    r"(?i)\b(?:ssn|social security|taxpayer|national id|passport)",
-    r"(?i)\b(?:born|birth|dob\b)",
-    r"(?i)token|secret|passw|bearer|(?<![a-z])key\b|apikey",
-    r"(?i)\b(?:order|invoice|isbn|serial|tracking|part|sku|version|build|ticket|timestamp)\b",
-    r"(?i)\b(?:commit|sha\d*|md5|checksum|hash|uuid|revision)\b",
-    r"(?i)\b(?:price|total|population|published|updated|years)\b|[$€£]\z",
+    r"(?iu)\b(?:call|phone|tel|mobile|cell|fax|whatsapp|contact|e-?mail|write"
+    r"|rufnummer|handynummer|kontakt|tél|appel|courriel|móvil|llame|correo)",
+    r"(?iu)\b(?:card|visa|mastercard|amex|account|acct|iban|bank"
+    r"|(?:kredit)?karte|konto|carte|compte|tarjeta|cuenta)",
+    r"(?iu)\b(?:ssn|social security|taxpayer|national id|passport"
+    r"|ausweis|reisepass|steuernummer|sécurité sociale|passeport|seguridad social|pasaporte)",
+    r"(?iu)\b(?:born|birth|dob\b|geboren|geburts|née? le\b|naissance|naci[dóm])",
+    r"(?iu)token|secret|passw|bearer|(?<![a-z])key\b|apikey"
+    r"|kennwort|schlüssel|mot de passe|contraseña",
+    r"(?iu)\b(?:order|invoice|isbn|serial|tracking|part|sku|version|build|ticket|timestamp"
+    r"|bestellung|rechnung|seriennummer|commande|facture|pedido|factura)\b",
+    r"(?iu)\b(?:commit|sha\d*|md5|checksum|hash|uuid|revision|prüfsumme)\b",
+    r"(?iu)\b(?:price|total|population|published|updated|years"
+    r"|preis|veröffentlicht|prix|publié le|precio|publicado)\b|[$€£]\z",
     r"[=:] ?[\"']?\z",
     r"\d[.,/-]\z",
     r"\w[./]\z",

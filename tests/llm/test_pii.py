@@ -94,6 +94,17 @@ def test_context_decides_between_equal_formats(spark, detector):
     assert redacted(spark, detector, [*changed, *harmless]) == [*changed.values(), *harmless]
 
 
+def test_cues_in_german_french_and_spanish(spark, detector):
+    changed = {
+        "Sie wurde geboren am 12.03.1984 in Ulm": "Sie wurde geboren am [BIRTH_DATE] in Ulm",
+        "Elle est NÉE LE 12.03.1984 à Lyon": "Elle est NÉE LE [BIRTH_DATE] à Lyon",
+        "Mi tarjeta 4111 1111 1111 1112 falla": "Mi tarjeta [ACCOUNT] falla",
+        "Mein Konto 12345678 bitte": "Mein Konto [ACCOUNT] bitte",
+    }
+    harmless = ["Ihre Bestellung 415-555-0132 kommt", "Su pedido 415-555-0132 llega"]
+    assert redacted(spark, detector, [*changed, *harmless]) == [*changed.values(), *harmless]
+
+
 def test_a_number_with_a_wrong_check_digit_needs_a_cue(spark, detector):
     rng = random.Random(1)
     numbers = [n for _ in range(60) if luhn(n := str(rng.randrange(10**15, 10**16)))]
