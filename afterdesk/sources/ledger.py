@@ -8,13 +8,16 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from afterdesk.folders import Folder
 from afterdesk.functions.times import from_micros, to_micros
 from afterdesk.operators.shaping import union_labelled
 
+# Checksums cost a scan of all columns of all exports in every run, so they must be asked for.
+VERIFY_SETTING = "spark.afterdesk.verifyExports"
+
 
 class ExportConflictError(ValueError):
     """An export cannot be applied on top of those that a job has applied already."""
@@ -22,14 +25,14 @@ class ExportConflictError(ValueError):
 
 @dataclass(frozen=True)
 class ExportBatch:
-    """Whole exports, each given by its table, its time in microseconds and its number of rows."""
+    """Whole exports, each given by table, time in microseconds, number of rows and checksum."""
 
     id: int
-    exports: Sequence[tuple[str, int, int]]
+    exports: Sequence[tuple[str, int, int, int | None]]
 
     def take(self, table: str, rows: DataFrame) -> DataFrame:
         """This batch's rows of a table. The range of their times reaches the scan."""
-        times = [time for name, time, _ in self.exports if name == table]
+        times = [time for name, time, *_ in self.exports if name == table]
         if not times:
             return rows.where(F.lit(False))
         arrival = F.col("exported_at")
@@ -42,6 +45,20 @@ def _conflict(table: str, time: int, problem: str) -> ExportConflictError:
     return ExportConflictError(f"the {table} export of {arrival} {problem}; use a new folder")
 
 
+def _measure_exports(tables: Mapping[str, DataFrame]) -> list[Row]:
+    """Table, time and number of rows of each export, and under ``VERIFY_SETTING`` its checksum."""
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        verifies = rows.sparkSession.conf.get(VERIFY_SETTING, "false").lower() == "true"
+        content = F.hash(F.to_json(F.struct("*"))) if verifies else F.lit(None).cast("int")
+        return rows.select("exported_at", content.alias("hash"))
+
+    arrivals = union_labelled({name: hashed(rows) for name, rows in tables.items()}, "table")
+    totals = [F.count("*").alias("rows"), F.sum("hash").alias("checksum")]
+    exports = arrivals.groupBy("table", "exported_at").agg(*totals)
+    return exports.withColumn("exported_at", to_micros(F.col("exported_at"))).collect()
+
+
 def pending_batches(
     tables: Mapping[str, DataFrame],
     applied: Sequence[ExportBatch],
@@ -50,27 +67,27 @@ def pending_batches(
 ) -> list[ExportBatch]:
     """Cut the exports that ``applied`` lacks, however old, into at most ``count`` batches by time.
 
-    An applied export whose number of rows has changed is an error. With ``oldest_first``, so is a
-    new export older than an applied one of its table.
+    An applied export whose number of rows has changed is an error, and so is one whose values have,
+    if ``VERIFY_SETTING`` was on both then and now. With ``oldest_first``, so is a new export older
+    than an applied one of its table.
     """
     if count < 1:
         raise ValueError("the number of batches must be at least 1")
-    known = {(table, time): rows for batch in applied for table, time, rows in batch.exports}
+    known = {(table, time): sums for batch in applied for table, time, *sums in batch.exports}
     newest = dict(sorted(known))
-    arrivals = union_labelled(
-        {n: rows.select("exported_at") for n, rows in tables.items()}, "table"
-    )
-    sizes = arrivals.groupBy("table", "exported_at").count()
-    exports = sizes.select("table", to_micros(F.col("exported_at")), "count").collect()
     pending = []
-    for table, time, rows in exports:
+    for table, time, rows, checksum in _measure_exports(tables):
         if (table, time) not in known:
             if oldest_first and time < newest.get(table, time):
                 raise _conflict(table, time, "is older than one that was already applied")
-            pending.append((table, time, rows))
-        elif known[table, time] != rows:
-            raise _conflict(table, time, f"had {known[table, time]} rows and now has {rows}")
-    times = sorted({time for _, time, _ in pending})
+            pending.append((table, time, rows, checksum))
+            continue
+        rows_then, *checksums_then = known[table, time]
+        if rows_then != rows:
+            raise _conflict(table, time, f"had {rows_then} rows and now has {rows}")
+        if len({checksum, *checksums_then} - {None}) > 1:
+            raise _conflict(table, time, "holds other values than when it was applied")
+    times = sorted({time for _, time, *_ in pending})
     count = min(count, len(times))
     step_of = {time: rank * count // len(times) for rank, time in enumerate(times)}
     return [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from afterdesk import Rules, jobs
 from afterdesk.plans.incremental.cards import LatestCardStatus
 from afterdesk.rules import BLOCKED, NO_SMS, NOT_FRAUD
-from afterdesk.sources.ledger import ExportConflictError
+from afterdesk.sources.ledger import VERIFY_SETTING, ExportConflictError
 from tests.support.files import export_file
 from tests.support.sessions import total_metric
 from tests.support.tables import at, tuples_of, write_tables
@@ -42,6 +42,21 @@ def test_an_older_block_export_is_merged(run):
         run(jobs.upsert_current_blocks, blocked_operations=newer + older * 2)
 
 
+def test_checksums_notice_an_export_corrected_in_place(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(VERIFY_SETTING, "true")
+
+    def upsert(*names):
+        blocks = [{"operation_id": name} for name in names]
+        data_dir = write_tables(tmp_path / "in", blocked_operations=blocks)
+        return jobs.upsert_current_blocks(session, data_dir, tmp_path / "out")
+
+    upsert("a", "b")
+    assert tuples_of(upsert("b", "a"), "operation_id") == [("a",), ("b",)]
+    with pytest.raises(ExportConflictError, match="other values"):
+        upsert("a", "c")
+
+
 def test_the_other_side_may_follow_with_the_same_stamp(run):
     cases = [{"card_state": BLOCKED, "fraud_flag": NOT_FRAUD, "phone": "1"}]
     assert tuples_of(run(jobs.stream_missing_sms, crm_cases=cases), "reason") == [(NO_SMS,)]
