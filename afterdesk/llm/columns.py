@@ -49,14 +49,18 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return F.aggregate(exponents, values, widen)
 
 
-def arrow_function(function: Callable, result: DataType | str) -> Callable[..., Column]:
-    """An Arrow UDF. Unless the session says otherwise, batches are cut at a few megabytes.
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Cut Arrow batches at a few megabytes, unless the session says otherwise.
 
     Spark's own limit suits narrow rows; with texts it makes each worker hold hundreds of megabytes.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, "2MB")
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2MB")
+
+
+def arrow_function(function: Callable, result: DataType | str) -> Callable[..., Column]:
+    """An Arrow UDF whose batches are cut by :func:`limit_batch_bytes`."""
+    limit_batch_bytes(SparkSession.active())
     return F.arrow_udf(function, result)
 
 

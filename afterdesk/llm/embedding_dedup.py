@@ -1,15 +1,20 @@
 """Exact near-duplicate groups of embeddings, by dual traversal of cover trees.
 
-Equal directions collapse into one weighted *point*. Spark splits the points into nested balls until
-each *cell* fits a task, and descends all pairs of balls level by level, dropping those that their
-covering radii keep apart. Every cell then gets a cover tree, and one task traverses each remaining
-pair of trees. Tasks report link counts and a spanning forest, never the links themselves.
+The copies of a frequent vector collapse into one weighted *point*; any other row is a point of its
+own. Spark splits the points into nested balls until each *cell* fits a task, and descends all pairs
+of balls level by level, dropping those that their covering radii keep apart. Every cell then gets a
+cover tree, and each remaining pair of trees is traversed. Tasks report link counts and a spanning
+forest, never the links themselves.
+
+The vectors are shuffled once and stored once, as trees, in the precision in which they came. Tasks
+read the trees where they lie, so a cell takes the same disk space however many partners it has.
 
 The bounds prune as far as the data is clustered. Vectors spread evenly over many dimensions defeat
-every exact index, and the work then grows with the square of the number of cells.
+every exact index, and the time then grows with the square of the number of cells.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from afterdesk import scratch
-from afterdesk.llm.columns import bind
+from afterdesk.llm.columns import draw, limit_batch_bytes
 from afterdesk.llm.components import least_reachable, unite
 from afterdesk.llm.cover_tree import (
     DISTANCE_SLACK,
@@ -27,97 +32,84 @@ from afterdesk.llm.cover_tree import (
     linked_nodes,
 )
 from afterdesk.llm.tables import as_matrix
-from afterdesk.operators.history import top_per_key
-from afterdesk.operators.joins import join_on, look_up, never_broadcast
+from afterdesk.llm.vector_cells import Level, as_level, directions, list_centres, place
+from afterdesk.operators.joins import join_on, look_up
+from afterdesk.operators.shaping import union_exports
 from afterdesk.session import shuffle_partitions
+from afterdesk.sinks.datasets import read_parquet
 
 DEFAULT_THRESHOLD = 0.9
 DEFAULT_CELL_SIZE = 8_192
 
 _MAX_CHILDREN = 16
+_CANDIDATES_PER_CENTRE = 32
+_LUCK_SEED = -1
 # A cell that keeps more than this share of its parent's points is ``stuck``.
 _STUCK_SHARE = 2 / 3
-_MAX_BROADCAST_COMPONENTS = 4_000_000
-_TREE_ARRAYS = ("vectors", "centre", "size", "radius", "first_child")
+# A vector is frequent if its copies would fill more than this share of a cell.
+_FREQUENT_SHARE = 1 / 32
+_COMPONENTS_PER_FILE = 4_000_000
+# A point's ``node`` is its cell, followed by so many bits for its position in the cell's tree.
+_POSITION_BITS = 32
+_NODE_ARRAYS = ("centre", "size", "radius", "first_child")
 _TREE_SCHEMA = (
-    "cell bigint, points array<bigint>, weights array<bigint>, vectors array<double>, "
+    "cell bigint, partners array<bigint>, ids array<{id_type}>, originals array<bigint>, "
+    "weights array<bigint>, vectors binary, component_type string, "
     "centre array<bigint>, size array<bigint>, radius array<double>, first_child array<bigint>"
 )
-# ``linked`` is the weight that ``node`` links with, its own included, in one pair of cells.
+# ``linked`` is the weight of the other points that ``node`` links with in one pair of cells.
 _LINKS_SCHEMA = "node bigint, neighbour bigint, linked bigint"
 
 
-def _length(vector: Column) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+def _distance(left: Column, right: Column) -> Column:
+    differences = F.zip_with(left, right, lambda x, y: x - y)
+    return F.sqrt(F.aggregate(differences, F.lit(0.0), lambda total, x: total + x * x))
 
 
-def _distance(left: Column, right: Column) -> Column:
-    return _length(F.zip_with(left, right, lambda x, y: x - y))
+def _has_direction(vector: Column | str) -> Column:
+    """Whether all components are finite numbers and some are not zero. NaN sorts last."""
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    is_whole = F.forall(vector, lambda x: x.isNotNull())
+    return ((largest > 0) & (largest < float("inf")) & is_whole).eqNullSafe(True)
 
 
-def _direction(embedding: Column) -> Column:
-    """The unit vector, or null if there is none. Scaling first keeps the squares in range."""
+def _luck() -> Column:
+    return draw(_LUCK_SEED, "vector")
 
-    def divided(vector: Column, divisor: Column) -> Column:
-        return bind(divisor, lambda by: F.transform(vector, lambda x: x / by))
 
-    vector, infinity = embedding.cast("array<double>"), F.lit(float("inf"))
-    largest = F.array_max(F.transform(vector, lambda x: F.coalesce(F.abs(x), infinity)))
-    return bind(
-        largest,
-        lambda scale: F.when(
-            (scale > 0) & (scale < infinity),
-            bind(divided(vector, scale), lambda scaled: divided(scaled, _length(scaled))),
-        ),
-    )
+def _rare_and_frequent(rows: DataFrame, cell_size: int) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows by how often their vector occurs, shuffling only hashes."""
+    hashed = rows.withColumn("hash", F.xxhash64("vector"))
+    counts = hashed.groupBy("hash").count()
+    frequent = counts.where(F.col("count") > max(1, _FREQUENT_SHARE * cell_size)).select("hash")
+    frequent = F.broadcast(scratch.materialize(frequent))
+    return tuple(hashed.join(frequent, "hash", how).drop("hash") for how in ("anti", "semi"))
 
 
-def _split(placed: DataFrame, sizes: DataFrame, cell_size: int, level: int) -> DataFrame:
-    """Move each point to the nearest of a few centres in its cell, the old one among them.
+def _split(placed: DataFrame, cells: DataFrame, cell_size: int) -> Level:
+    """Draw a few different vectors of each cell as centres; one if the cell is small enough.
 
-    A cell is named after the point at its centre, and one that is small enough keeps only that.
-    Noisy copies are all nearer to their original than to each other, so distance may never part
-    them. The points of a ``stuck`` cell are therefore dealt out evenly, which bounds the depth by
-    the logarithm of their number.
+    The order of the draw is the same on every level, so a cell's old centre comes first again. Only
+    the points whose luck is close to the cell's best are ranked, which leaves little to shuffle.
     """
-    order = [F.col("point") != F.col("cell"), F.xxhash64(F.lit(level), "vector")]
     wanted = F.when(F.col("size") > cell_size, F.ceil(2 * F.col("size") / cell_size)).otherwise(1)
-    candidates, chosen = placed.select("cell", "point", "vector"), Observation()
-    centres = (
-        top_per_key(candidates, ["cell"], order, _MAX_CHILDREN, "rank")
-        .join(sizes.select("cell", "size", "stuck"), "cell")
-        .where(F.col("rank") <= wanted)
-        .groupBy("cell", "stuck")
-        .agg(F.collect_list(F.struct("point", "vector")).alias("centres"))
-    )
-    components = F.sum(F.size(F.flatten("centres.vector"))).alias("components")
-    centres = scratch.materialize(centres.observe(chosen, components))
-    # Near the root there are few cells, and a shuffle by cell would leave the work to few tasks.
-    if (chosen.get["components"] or 0) <= _MAX_BROADCAST_COMPONENTS:
-        centres = F.broadcast(centres)
-
-    def lot(centre: Column) -> Column:
-        """A random rank for a centre, except that its own point puts it first."""
-        is_other = centre["point"] != F.col("point")
-        return F.when(is_other, F.xxhash64(F.lit(level), "point", centre["point"])).alias("lot")
-
-    def offer(centre: Column) -> Column:
-        distance = _distance(centre["vector"], F.col("vector")).alias("distance")
-        return F.struct(distance, lot(centre), centre["point"].alias("cell"))
-
-    drawn = F.array_min(F.transform("centres", lambda x: F.struct(lot(x), x.alias("centre"))))
-    on_offer = F.when(F.col("stuck"), F.array(drawn["centre"])).otherwise(F.col("centres"))
-    nearest = F.array_min(F.transform(on_offer, offer)).alias("nearest")
-    return (
-        join_on(placed, centres, ["cell"])
-        .select("point", "vector", "weight", F.col("cell").alias("parent"), nearest)
-        .select("point", "vector", "weight", "parent", "nearest.cell", "nearest.distance")
+    wanted = F.least(wanted, F.lit(_MAX_CHILDREN))
+    cutoff = F.col("luck") + _CANDIDATES_PER_CENTRE * wanted / F.col("different")
+    draws = cells.select("cell", "stuck", wanted.alias("wanted"), cutoff.alias("cutoff"))
+    order = Window.partitionBy("cell").orderBy(_luck(), "vector")
+    drawn = (
+        placed.join(F.broadcast(draws), "cell")
+        .where(_luck() <= F.col("cutoff"))
+        .select("cell", "vector", "stuck", "wanted", F.dense_rank().over(order).alias("rank"))
+        .where("rank <= wanted")
+        .distinct()
     )
+    return as_level(drawn.toArrow())
 
 
 def _descend(pairs: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
     """The pairs of children that may hold a link; ``whole`` if all of their points must link."""
-    ours, theirs = (cells.select(F.struct("*").alias(side)) for side in ("a", "b"))
+    ours, theirs = (F.broadcast(cells.select(F.struct("*").alias(side))) for side in ("a", "b"))
     a, b = F.col("a"), F.col("b")
     apart, radii = _distance(a["centre"], b["centre"]), a["radius"] + b["radius"] + DISTANCE_SLACK
     return (
@@ -137,35 +129,56 @@ def _partition(
     points: DataFrame, threshold: float, cell_size: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The points with their cells, the cells, and the pairs of cells that were not ruled out."""
-    # Each length of vector has a root of its own, whose name is that of no point.
-    placed = points.withColumn("cell", -F.size("vector").cast("bigint"))
-    cells = placed.groupBy("cell").agg(F.count("*").alias("size"), F.lit(False).alias("stuck"))
+    # Each length of vector has a root of its own.
+    placed = at_roots = points.withColumn("cell", F.size("vector").cast("bigint"))
+    census = [
+        F.count("*").alias("size"),
+        F.approx_count_distinct(_luck(), 0.25).alias("different"),
+        F.min(_luck()).alias("luck"),
+    ]
+    roots = placed.groupBy("cell").agg(*census, F.lit(False).alias("stuck"))
+    cells, levels = scratch.materialize(roots), []
     stuck = F.col("size") > _STUCK_SHARE * F.sum("size").over(Window.partitionBy("parent"))
     pairs = cells.select(F.col("cell").alias("left"), F.col("cell").alias("right"))
-    for level in count():
-        placed = scratch.materialize(_split(placed, cells, cell_size, level))
-        balls = placed.groupBy("parent", "cell").agg(
-            F.count("*").alias("size"),
-            F.sum("weight").alias("weight"),
-            F.max("distance").alias("radius"),
+    while True:
+        levels.append(_split(placed, cells, cell_size))
+        placed = place(at_roots, levels)
+        balls = placed.groupBy("cell").agg(
+            *census, F.sum("weight").alias("weight"), F.max("distance").alias("radius")
         )
-        centres = placed.where("point = cell").select("cell", F.col("vector").alias("centre"))
+        centres = points.sparkSession.createDataFrame(list_centres(levels[-1]))
         largest = Observation()
-        cells = balls.join(centres, "cell").withColumn("stuck", stuck)
+        cells = balls.join(F.broadcast(centres), "cell").withColumn("stuck", stuck)
         cells = scratch.materialize(cells.observe(largest, F.max("size").alias("size")))
         pairs = scratch.materialize(_descend(pairs, cells, threshold))
         if (largest.get["size"] or 0) <= cell_size:
-            break
-    return placed, cells, pairs
-
-
-def _plant(members: pa.Table) -> pa.Table:
-    """One row that holds a cell's points and its cover tree."""
-    tree, rows = build_cover_tree(as_matrix(members["vector"]))
-    points, weights = (members[name].to_numpy()[rows] for name in ("point", "weight"))
-    arrays = {"points": points, "weights": weights}
-    arrays |= {name: getattr(tree, name).ravel() for name in _TREE_ARRAYS}
-    return pa.table({"cell": members["cell"][:1]} | {name: [x] for name, x in arrays.items()})
+            return placed, cells, pairs
+
+
+def _plant(members: pa.Table, pairs: pa.Table) -> pa.Table:
+    """One row that holds a cell's points, its cover tree and the cells to compare it with."""
+    vectors = as_matrix(members["vector"])
+    tree, rows = build_cover_tree(directions(vectors))
+    columns = {"ids": "vec_id", "originals": "original", "weights": "weight"}
+    arrays = {name: members[column].take(rows).combine_chunks() for name, column in columns.items()}
+    arrays |= {name: getattr(tree, name) for name in _NODE_ARRAYS}
+    arrays["partners"] = pairs["right"].combine_chunks()
+    lists = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in arrays.items()}
+    packed = {"vectors": [vectors[rows].tobytes()], "component_type": [vectors.dtype.str]}
+    return pa.table({"cell": members["cell"][:1]} | lists | packed)
+
+
+def _store_trees(placed: DataFrame, cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Plant every cell. Parquet would gather a hundred rows at least, so files are cut by count."""
+    spark = placed.sparkSession
+    partitions, path = shuffle_partitions(spark), scratch.new_folder(spark).path
+    schema = _TREE_SCHEMA.format(id_type=dict(placed.dtypes)["vec_id"])
+    members = placed.drop("distance").repartition(partitions, "cell").groupBy("cell")
+    partners = pairs.repartition(partitions, "left").groupBy("left")
+    trees = members.cogroup(partners).applyInArrow(_plant, schema)
+    components = cells.agg(F.max(F.col("size") * F.size("centre"))).first()[0] or 1
+    trees.write.option("maxRecordsPerFile", 1 + _COMPONENTS_PER_FILE // components).parquet(path)
+    return read_parquet(spark, [path], trees.schema)
 
 
 def _spread_over(starts: np.ndarray, ends: np.ndarray, amounts: np.ndarray) -> np.ndarray:
@@ -176,19 +189,24 @@ def _spread_over(starts: np.ndarray, ends: np.ndarray, amounts: np.ndarray) -> n
     return steps[:-1].cumsum()
 
 
-def _traverse(cells: pa.Table, threshold: float) -> pa.Table:
+def _traverse(cells: list[pa.StructScalar], threshold: float) -> pa.RecordBatch:
     """The links between two planted cells, or inside a single one."""
 
-    def tree(row: int) -> CoverTree:
-        vectors, *nodes = (cells[name][row].values.to_numpy() for name in _TREE_ARRAYS)
-        return CoverTree(vectors.reshape(len(cells["points"][row]), -1), *nodes)
+    def tree(cell: pa.StructScalar) -> CoverTree:
+        vectors = np.frombuffer(cell["vectors"].as_buffer(), cell["component_type"].as_py())
+        nodes = (cell[name].values.to_numpy() for name in _NODE_ARRAYS)
+        return CoverTree(directions(vectors.reshape(len(cell["weights"]), -1)), *nodes)
+
+    def numbered(cell: pa.StructScalar) -> np.ndarray:
+        return (cell["cell"].as_py() << _POSITION_BITS) + np.arange(len(cell["weights"]))
 
     def joined(name: str) -> np.ndarray:
-        return np.array(cells[name].combine_chunks().flatten())
+        return np.concatenate([cell[name].values.to_numpy() for cell in cells])
 
     # The points and nodes of the right tree are numbered after those of the left.
-    points, weights, starts, sizes = map(joined, ("points", "weights", "centre", "size"))
-    left, right = tree(0), tree(len(cells) - 1)
+    weights, starts, sizes = map(joined, ("weights", "centre", "size"))
+    points, trees = np.concatenate(list(map(numbered, cells))), list(map(tree, cells))
+    left, right = trees[0], trees[-1]
     right_root = len(starts) - len(right.centre)
     starts[right_root:] += len(points) - len(right.vectors)
     ends, weight_before = starts + sizes, np.append(0, weights.cumsum())
@@ -205,26 +223,40 @@ def _traverse(cells: pa.Table, threshold: float) -> pa.Table:
     # The points of a linked node reach each other by way of its partner.
     chained = np.flatnonzero(_spread_over(starts, ends - 1, is_linked))
     unite(roots, chained, chained + 1)
-    linked = _spread_over(starts, ends, gained)
-    links = pa.table({"node": points, "neighbour": points[roots], "linked": linked})
+    # Inside a single cell every point has also met itself.
+    linked = _spread_over(starts, ends, gained) - (0 if right_root else weights)
+    links = pa.record_batch({"node": points, "neighbour": points[roots], "linked": linked})
     return links.filter(linked > 0)
 
 
-def _links_by_traversal(placed: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    def traverse(cells: pa.Table) -> pa.Table:
-        return _traverse(cells, threshold)
+def _traverse_pairs(
+    batches: Iterator[pa.RecordBatch], threshold: float
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for left, right in zip(batch["left"], batch["right"]):
+            yield _traverse([left] if left["cell"] == right["cell"] else [left, right], threshold)
 
-    trees = placed.groupBy("cell").applyInArrow(_plant, _TREE_SCHEMA)
-    sides = pairs.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
+
+def _links_by_traversal(trees: DataFrame, threshold: float) -> DataFrame:
+    """Pair the stored trees file by file. A join by key would shuffle a copy for every partner."""
+    tree = F.struct("cell", "weights", "vectors", "component_type", *_NODE_ARRAYS)
+    theirs = trees.select(tree.alias("right")).hint("shuffle_replicate_nl")
     return (
-        join_on(sides, never_broadcast(trees), ["cell"])
-        .repartition(shuffle_partitions(placed.sparkSession), "left", "right")
-        .groupBy("left", "right")
-        .applyInArrow(traverse, _LINKS_SCHEMA)
+        trees.select(tree.alias("left"), "partners")
+        .join(theirs, F.array_contains("partners", F.col("right.cell")))
+        .drop("partners")
+        .mapInArrow(partial(_traverse_pairs, threshold=threshold), _LINKS_SCHEMA)
     )
 
 
-def _links_in_bulk(placed: DataFrame, cells: DataFrame, pairs: DataFrame) -> DataFrame:
+def _planted_points(trees: DataFrame) -> DataFrame:
+    """The ``node``, ``cell``, ``vec_id``, ``original`` and ``weight`` of every point."""
+    points = trees.select("cell", F.posexplode(F.arrays_zip("ids", "originals", "weights")))
+    node = F.shiftleft("cell", _POSITION_BITS) + F.col("pos")
+    return points.select(node, "cell", "col.*").toDF("node", "cell", "vec_id", "original", "weight")
+
+
+def _links_in_bulk(points: DataFrame, cells: DataFrame, pairs: DataFrame) -> DataFrame:
     """The links of cells so close together that no point needs to be compared."""
     both_ways = pairs.select("left", "right").union(pairs.select("right", "left")).distinct()
     partners = (
@@ -232,9 +264,11 @@ def _links_in_bulk(placed: DataFrame, cells: DataFrame, pairs: DataFrame) -> Dat
         .groupBy(F.col("left").alias("cell"))
         .agg(F.sum("weight").alias("linked"))
     )
-    members = join_on(placed, partners, ["cell"]).select("point", "cell", "linked")
-    between_centres = pairs.select("left", "right", F.lit(0))
-    return members.union(between_centres).toDF("node", "neighbour", "linked")
+    first_point = partial(F.shiftleft, numBits=_POSITION_BITS)
+    others = F.col("linked") - F.col("weight")
+    members = join_on(points, partners, ["cell"]).select("node", first_point("cell"), others)
+    between_cells = pairs.select(first_point("left"), first_point("right"), F.lit(0))
+    return members.union(between_cells).toDF("node", "neighbour", "linked")
 
 
 def near_duplicate_vectors(
@@ -246,7 +280,8 @@ def near_duplicate_vectors(
 
     Takes ``vec_id`` and ``embedding`` and ignores other columns. Returns for every row its
     ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least id in reach)
-    and ``kept`` (whether that is its own). A task holds two cells of at most ``cell_size`` vectors.
+    and ``kept`` (whether that is its own). A task compares two cells of at most ``cell_size``
+    vectors at a time. ``embeddings`` are read several times and must give the same rows each time.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and so do vectors of different lengths. A tie with the threshold links. Repeated rows link with
@@ -254,24 +289,33 @@ def near_duplicate_vectors(
     """
     if not -1 <= threshold <= 1 or cell_size < 1:
         raise ValueError("the threshold must be a cosine and the cell size positive")
-    rows = embeddings.select("vec_id", _direction(F.col("embedding")).alias("vector"))
-    points = scratch.materialize(
-        rows.groupBy("vector")
-        .agg(F.count("vector").alias("weight"), F.min("vec_id").alias("least_id"))
-        .where(F.col("weight") > 0)
-        .withColumn("point", F.monotonically_increasing_id())
+    limit_batch_bytes(embeddings.sparkSession)
+    is_single = dict(embeddings.select("embedding").dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows, usable = embeddings.select("vec_id", vector.alias("vector")), _has_direction("vector")
+    rare, copies = _rare_and_frequent(rows.where(usable), cell_size)
+    originals = scratch.materialize(
+        copies.groupBy("vector")
+        .agg(F.count("*").alias("weight"), F.min("vec_id").alias("vec_id"))
+        .withColumn("original", F.monotonically_increasing_id())
     )
-    placed, cells, pairs = _partition(points, threshold, cell_size)
-    compared = _links_by_traversal(placed, pairs.where("NOT whole"), threshold)
-    links = scratch.materialize(compared.union(_links_in_bulk(placed, cells, pairs.where("whole"))))
+    weighted = union_exports([originals, rare.withColumn("weight", F.lit(1))])
+    placed, cells, pairs = _partition(weighted, threshold, cell_size)
+    trees = _store_trees(placed, cells, pairs.where("NOT whole"))
+    points, compared = _planted_points(trees), _links_by_traversal(trees, threshold)
+    links = scratch.materialize(compared.union(_links_in_bulk(points, cells, pairs.where("whole"))))
 
-    totals = links.groupBy("node").agg((F.sum("linked") - 1).alias("n_links"))
+    totals = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     edges = links.where("node != neighbour").select("node", "neighbour")
-    grouped = least_reachable(points.withColumnRenamed("point", "node"), edges, "least_id")
+    grouped = least_reachable(points.withColumn("least_id", F.col("vec_id")), edges, "least_id")
+    found = scratch.materialize(grouped.join(totals, "node", "left").drop("node", "cell"))
+    of_originals = found.drop("vec_id").join(originals.select("original", "vector"), "original")
+    of_copies = look_up(copies, of_originals, ["vector"])
+    n_links = F.coalesce("linked", F.lit(0)) + F.coalesce("weight", F.lit(1)) - 1
     component = F.coalesce("least_id", "vec_id")
-    return look_up(rows, grouped.join(totals, "node"), ["vector"]).select(
+    return union_exports([found.where("original IS NULL"), of_copies, rows.where(~usable)]).select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        n_links.alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).eqNullSafe(True).alias("kept"),
     )

@@ -11,6 +11,7 @@ from afterdesk.llm import embedding_dedup
 from afterdesk.llm.cover_tree import CoverTree, build_cover_tree, linked_nodes
 from afterdesk.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.corpus import frame, in_order, least_linked, with_clashes
+from tests.support.sessions import total_metric
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
@@ -115,6 +116,24 @@ def test_a_crowd_around_one_original_is_split_in_few_levels(spark):
     assert split.call_count <= 4
 
 
+def test_the_shuffle_does_not_grow_with_the_pairs_of_cells(spark):
+    vectors = np.random.default_rng(3).normal(size=(6_000, 128)).astype(np.float32)
+    schema = SCHEMA.set(1, pa.field("embedding", pa.list_(pa.float32())))
+    rows = frame(spark, schema, enumerate(vectors.tolist()))
+    shuffled = total_metric(
+        spark, "shuffleWriteBytes", lambda: near_duplicate_vectors(rows, cell_size=900).collect()
+    )
+    assert shuffled < 2 * vectors.nbytes
+
+
+def test_rare_and_frequent_copies_count_alike(spark):
+    vectors = clustered(4, 60, 8)
+    vectors[:5, 0] = -0.0
+    vectors = np.repeat(vectors, [150, 70, 3, 2, 2, *[1] * 55], axis=0)
+    rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    assert sorted(near_duplicate_vectors(rows, cell_size=64).collect()) == expected_groups(vectors)
+
+
 def test_odd_vectors(spark):
     rows = [
         (1, None),
