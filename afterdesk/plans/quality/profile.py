@@ -1,11 +1,15 @@
 """Profile of the text columns on which the audits match."""
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterdesk.operators.shaping import union_exports
+from afterdesk.operators.shaping import union_labelled
 from afterdesk.schemas import BLOCKS, CALLS, CASES, CHANGES, MESSAGES
-from afterdesk.sources.tables import read_table
+from afterdesk.session import apply_defaults, session_with, shuffle_partitions
+from afterdesk.sources.tables import read_table, table_bytes
 
 MATCHED_COLUMNS = {
     CHANGES: ("pan", "new_status", "comment"),
@@ -15,39 +19,25 @@ MATCHED_COLUMNS = {
     CALLS: ("phone", "agent"),
 }
 
-_PROFILED = ("source_table", "column_name")
-
-
-def _occurrences(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table's matched values, one per row, from a single scan."""
-    names = list(MATCHED_COLUMNS[table])
-    values = read_table(spark, data_dir, table).unpivot([], names, "column_name", "value")
-    # A weightless entry keeps the columns of an empty table in the profile.
-    columns = spark.range(1).select(F.explode(F.lit(names)).alias("column_name"))
-    weighted = [values.withColumn("rows", F.lit(1)), columns.withColumn("rows", F.lit(0))]
-    return union_exports(weighted).withColumn("source_table", F.lit(table))
+# Counting takes some ten times the memory that the values take compressed.
+_BYTES_PER_COUNT = 8 * 2**20
+_BYTES_PER_SCAN = 32 * 2**20
 
 
-def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where nulls, blanks, padding and one dominant value will distort the findings.
-
-    Counts are exact. Of equally frequent values the smallest is reported as ``top_value``.
-    """
-    value, rows = F.col("value"), F.col("rows")
-    frequencies = (
-        union_exports(_occurrences(spark, data_dir, table) for table in MATCHED_COLUMNS)
-        .groupBy(*_PROFILED, "value")
-        .agg(F.sum(rows).alias("rows"))
-    )
+def _summary(position: int, name: str) -> Column:
+    """The figures of one column, from the frequencies of all values in its table."""
+    is_own, rows = F.col("position") == position, F.col("rows")
+    value = F.when(is_own, F.col("value"))
 
     def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, rows).otherwise(0))
+        return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
 
     blank = F.trim(value) == ""
-    top = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("negated_rows"), value)))
-    return frequencies.groupBy(*_PROFILED).agg(
-        F.sum(rows).alias("total_rows"),
-        rows_where(value.isNull()).alias("null_rows"),
+    top = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("negated_rows"), "value")))
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        rows_where(is_own).alias("total_rows"),
+        rows_where(is_own & value.isNull()).alias("null_rows"),
         rows_where(blank).alias("blank_rows"),
         rows_where(~blank & (F.trim(value) != value)).alias("padded_rows"),
         F.count(value).alias("distinct_values"),
@@ -55,3 +45,37 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         top["value"].alias("top_value"),
         (-top["negated_rows"]).alias("top_rows"),
     )
+
+
+def _profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A row for each named column, from a single scan.
+
+    The columns are summed up side by side. Grouped by column, Spark would sort all distinct values
+    to find the most frequent one.
+    """
+    values = rows.select(F.posexplode(F.array(*names)).alias("position", "value"))
+    frequencies = values.groupBy("position", "value").agg(F.count("*").alias("rows"))
+    summaries = F.array([_summary(position, name) for position, name in enumerate(names)])
+    return frequencies.agg(summaries.alias("summaries")).select(F.inline("summaries"))
+
+
+def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where nulls, blanks, padding and one dominant value will distort the findings.
+
+    Counts are exact. Of equally frequent values the smallest is reported as ``top_value``. Larger
+    tables are counted in more tasks, not in larger ones.
+    """
+    largest = max(table_bytes(spark, data_dir, table) for table in MATCHED_COLUMNS)
+    partitions = max(shuffle_partitions(spark), ceil(largest / _BYTES_PER_COUNT))
+    task_sizes = {
+        "spark.sql.files.maxPartitionBytes": str(_BYTES_PER_SCAN),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_BYTES_PER_COUNT),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+    session = session_with(apply_defaults(spark), task_sizes)
+    profiles = {
+        table: _profile(read_table(session, data_dir, table), names)
+        for table, names in MATCHED_COLUMNS.items()
+    }
+    profile = union_labelled(profiles, "source_table")
+    return spark.createDataFrame(profile.toArrow(), profile.schema)

@@ -1,7 +1,9 @@
 """Settings of the Spark session."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # These can be set only before a session starts.
@@ -51,6 +53,16 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A sibling of ``spark`` for a single job, with those ``defaults`` that nobody has set."""
+    sibling = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        # Settings that are fixed at start-up cannot be set, and the sibling shares them anyway.
+        with suppress(AnalysisException):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
     chosen = {**START_UP_SETTINGS, **(settings or {})}

@@ -34,6 +34,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
+def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
+    """The size of a table's files."""
+    location = Folder(spark, _path(spark, data_dir, table))
+    files = location.file_system()
+    found = files.globStatus(location.hadoop_path()) or []
+    return sum(files.getContentSummary(entry.getPath()).getLength() for entry in found)
+
+
 def file_fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
     """A text that changes when any file of the tables is added, removed or written again."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)

@@ -28,8 +28,8 @@ def crowded_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-def total_metric(spark: SparkSession, metric: str, action: Callable[[], object]) -> int:
-    """The sum of a stage metric, such as ``inputRecords``, over the jobs that ``action`` starts."""
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The records of all stages of the jobs that ``action`` starts."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -39,9 +39,14 @@ def total_metric(spark: SparkSession, metric: str, action: Callable[[], object])
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    total = 0
+    stages = []
     for stage in {stage for job in jobs for stage in job.stageIds}:
         # A long session forgets skipped stages at once. They did no work.
         with suppress(Py4JJavaError, UnknownException):
-            total += getattr(store.lastStageAttempt(stage), metric)()
-    return total
+            stages.append(store.lastStageAttempt(stage))
+    return stages
+
+
+def total_metric(spark: SparkSession, metric: str, action: Callable[[], object]) -> int:
+    """The sum of a stage metric, such as ``inputRecords``, over the jobs that ``action`` starts."""
+    return sum(getattr(stage, metric)() for stage in stages_of(spark, action))

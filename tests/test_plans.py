@@ -14,7 +14,8 @@ from afterdesk.schemas import BLOCKS, CALLS, DAILY_EXPORTS
 from afterdesk.session import apply_defaults
 from afterdesk.sources.ledger import pending_batches
 from afterdesk.sources.tables import read_table
-from tests.support.sessions import crowded_session, total_metric
+from tests.support.sessions import crowded_session, stages_of, total_metric
+from tests.support.tables import write_tables
 
 
 def plan_of(frame):
@@ -98,3 +99,20 @@ def test_no_task_of_an_as_of_join_gets_the_whole_hot_key(session):
     tasks = counted.rdd.glom().collect()
     assert max(map(len, tasks)) < 2_000
     assert all(row.n == (1 if row.key else row.time // 3 + 1) for task in tasks for row in task)
+
+
+def test_a_larger_table_is_profiled_in_more_tasks(spark, tmp_path):
+    session, data_dir, count = spark.newSession(), write_tables(tmp_path), 200_000
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    phone = F.sha2(F.col("id").cast("string"), 512).alias("phone")
+    calls = session.range(count).select(phone, F.lit("IVR").alias("agent"))
+    calls.write.mode("overwrite").parquet(f"{data_dir}/{CALLS}.parquet")
+    settings, rows = apply_defaults(session).conf.getAll, []
+    stages = stages_of(
+        session, lambda: rows.extend(jobs.source_column_profile(session, data_dir).collect())
+    )
+    distinct = {row.column_name: row.distinct_values for row in rows if row.source_table == CALLS}
+    assert distinct == {"phone": count, "agent": 1}
+    with_tasks = [stage for stage in stages if stage.numTasks()]
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in with_tasks) < count / 2
+    assert session.conf.getAll == settings
