@@ -59,12 +59,13 @@ def write_workbooks(
     # Spark has no sink for binary files. Its text sink writes bytes as they are, on any file system
     # and safely under retries, and then adds the line feed that each workbook ends in.
     content = F.substring("content", 1, F.length("content") - 1).cast("string")
+    sheet_number = F.array_position(F.lit(list(sheets)).cast("array<string>"), F.col("sheet"))
     report = folder / name
     (
         rows.withColumns({text: F.substring(text, 1, MAX_CELL_CHARACTERS) for text in texts})
         .withColumn("_book", F.coalesce(F.col(day_column).cast("string"), F.lit(_NO_DAY)))
         .hint("rebalance", "_book")
-        .sortWithinPartitions("_book")
+        .sortWithinPartitions("_book", sheet_number)
         .mapInArrow(pack, "_book string, content binary")
         .select(F.col("_book").alias(day_column), content.alias("content"))
         .write.mode("overwrite")

@@ -5,9 +5,10 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import islice
+from typing import TextIO
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ SHEET_ROWS_SCHEMA = pa.schema(
 )
 
 _MAX_XML_CHARACTERS = 64 * 2**20
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 1_000
 _EPOCH = datetime(1899, 12, 30)
 # Spreadsheets disagree about earlier days, so those are written as text.
 _FIRST_DATE_CELL = datetime(1900, 3, 1)
@@ -69,11 +70,9 @@ def _relationships(kinds: Mapping[str, str]) -> str:
     return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{links}</Relationships>'
 
 
-def _pack(sheets: Mapping[str, list[str]]) -> bytes:
-    """A workbook of rendered rows by sheet. It ends in a line feed, as the archive's comment."""
-    parts = {
-        f"worksheets/sheet{number}.xml": rows for number, rows in enumerate(sheets.values(), 1)
-    }
+def _write_index(archive: zipfile.ZipFile, sheets: Sequence[str]) -> None:
+    """Add the parts that make a workbook of the sheets in an archive."""
+    parts = [f"worksheets/sheet{number}.xml" for number in range(1, len(sheets) + 1)]
     kinds = dict.fromkeys(parts, "worksheet") | {"styles.xml": "styles"}
     listed = "".join(
         f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
@@ -93,16 +92,26 @@ def _pack(sheets: Mapping[str, list[str]]) -> bytes:
         f"<sheets>{listed}</sheets></workbook>",
         "xl/styles.xml": _STYLES,
     }
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        archive.comment = b"\n"
-        for name, xml in files.items():
-            archive.writestr(name, xml)
-        for part, rows in parts.items():
-            layout = '<sheetFormatPr defaultColWidth="20" defaultRowHeight="15"/>'
-            table = f"<sheetData>{''.join(rows)}</sheetData>"
-            archive.writestr(f"xl/{part}", f"<worksheet {_MAIN}>{layout}{table}</worksheet>")
-    return content.getvalue()
+    for name, xml in files.items():
+        archive.writestr(name, xml)
+
+
+@contextmanager
+def _open_sheet(archive: zipfile.ZipFile, number: int, header: Sequence[str]) -> Iterator[TextIO]:
+    """A stream for the rows below the header, which are compressed as they are written."""
+    part = archive.open(f"xl/worksheets/sheet{number}.xml", "w")
+    with io.TextIOWrapper(part, "utf-8", newline="") as xml:
+        layout = '<sheetFormatPr defaultColWidth="20" defaultRowHeight="15"/>'
+        xml.write(f"<worksheet {_MAIN}>{layout}<sheetData>{_row(1, header)}")
+        yield xml
+        xml.write("</sheetData></worksheet>")
+
+
+def _records(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[dict]:
+    """The rows of ``batches``, of which only ``at_once`` are Python objects at any time."""
+    for batch in batches:
+        for start in range(0, len(batch), at_once):
+            yield from batch.slice(start, at_once).to_pylist()
 
 
 def pack_workbooks(
@@ -112,21 +121,35 @@ def pack_workbooks(
     optional_sheets: Sequence[str],
     max_rows: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows sorted by ``_book`` into the ``content`` of as many workbooks as they fill."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for book, remaining in groupby(rows, key=itemgetter("_book")):
-        while True:
-            tables, size = {sheet: [_row(1, columns)] for sheet in sheets}, 0
-            for row in remaining:
-                table = tables[row["sheet"]]
-                table.append(_row(len(table) + 1, [row[name] for name in columns]))
-                size += len(table[-1])
-                if len(table) >= max_rows or size >= _MAX_XML_CHARACTERS:
-                    break
-            if not size:
-                break
-            shown = {s: t for s, t in tables.items() if len(t) > 1 or s not in optional_sheets}
-            yield pa.record_batch({"_book": [book], "content": [_pack(shown)]})
+    """Turn rows into the ``content`` of as many workbooks as they fill.
+
+    The rows come sorted by ``_book`` and then in the order of ``sheets``, so they go straight into
+    the archive and a worker holds one compressed workbook. It ends in a line feed, as its comment.
+    """
+    rows = _records(batches, _ROWS_PER_BATCH)
+    row = next(rows, None)
+
+    def next_goes_on(sheet: str) -> bool:
+        has_room = size < _MAX_XML_CHARACTERS
+        return has_room and row is not None and (row["_book"], row["sheet"]) == (book, sheet)
+
+    while row is not None:
+        if row["sheet"] not in sheets:
+            raise KeyError(row["sheet"])
+        book, shown, size, content = row["_book"], [], 0, io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+            archive.comment = b"\n"
+            for sheet in sheets:
+                if sheet in optional_sheets and not next_goes_on(sheet):
+                    continue
+                shown.append(sheet)
+                with _open_sheet(archive, len(shown), columns) as xml:
+                    number = 2
+                    while number <= max_rows and next_goes_on(sheet):
+                        size += xml.write(_row(number, [row[name] for name in columns]))
+                        number, row = number + 1, next(rows, None)
+            _write_index(archive, shown)
+        yield pa.record_batch({"_book": [book], "content": [content.getvalue()]})
 
 
 def unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,6 +164,6 @@ def unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 cells = [(headers[at][0], cell) for at, cell in row.items()]
                 yield {"path": path, "sheet": sheet, "cells": cells}
 
-    rows = (row for batch in batches for file in batch.to_pylist() for row in records(**file))
+    rows = (row for file in _records(batches, 1) for row in records(**file))
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, SHEET_ROWS_SCHEMA)

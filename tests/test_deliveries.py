@@ -2,17 +2,20 @@
 
 import json
 import re
+import tracemalloc
 import zipfile
 from datetime import datetime
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pytest
 
 from afterdesk import Rules, jobs
 from afterdesk.audits.catalog import FINDING_TIMES
 from afterdesk.plans.control.workbooks import SHEETS
 from afterdesk.rules import ACTIVE, NO_CASE, WARM_CARD
-from afterdesk.sinks.workbooks import read_workbooks, write_workbooks
+from afterdesk.sinks.workbooks import MAX_SHEET_ROWS, read_workbooks, write_workbooks
+from afterdesk.sinks.xlsx import pack_workbooks, unpack_workbooks
 from afterdesk.sources.decoding import Workbook
 from afterdesk.sources.layouts import LAYOUTS
 from afterdesk.sources.uploads import MAX_FILE_BYTES_SETTING, UnreadableTimeError, decode_files
@@ -141,3 +144,22 @@ def test_cells_survive_and_full_sheets_go_on(spark, folder, tmp_path):
     with zipfile.ZipFile(files[0]) as archive:
         assert archive.comment == b"\n" and archive.testzip() is None
         assert all(len(ElementTree.fromstring(archive.read(n))) for n in archive.namelist())
+
+
+def with_peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_worker_never_holds_the_text_of_a_whole_sheet():
+    count, text = 20_000, "Перезвонить 📞 " * 20
+    rows = pa.record_batch({"_book": ["day"] * count, "sheet": ["A"] * count, "t": [text] * count})
+    books = pack_workbooks(iter([rows]), ["t"], ["A"], [], MAX_SHEET_ROWS)
+    (book,), writing = with_peak_bytes(lambda: list(books))
+    read = unpack_workbooks(iter([book.rename_columns(["path", "content"])]))
+    returned, reading = with_peak_bytes(lambda: sum(map(len, read)))
+    assert returned == count
+    assert max(writing, reading) < count * len(text.encode()) / 2
