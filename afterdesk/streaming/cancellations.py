stream_cancelled_call_windows: process state once per delivery

Symptom: The monitor repeated its stateful stages and ran out of disk or memory, even on small input.
Evidence: Each catch-up ran an extra empty micro-batch, rebuilt earlier state from the change log and left all stores open, each reserving 4 MB. Unchanged, it was stopped at 0.31 GB of disk on 17,976 calls, so the before figures are with only that reservation switched off; that run later passed 3000 MB in an executor.
Fix: In a session of the monitor's own, skip the empty micro-batch, and snapshot and close each store when it commits. Old state is evicted with the next delivery.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1778 -> 1593 s, shuffle 2.81 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.77 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14024 -> 4972 s, shuffle 16.98 -> 16.94 GB, spill 1.61 -> 1.12 GB, read 27.53 -> 22.74 GB, longest task 691 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2062 -> 1585 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 3.73 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -13,6 +13,7 @@ from afterdesk.functions.identifiers import strip_agent_prefix
 from afterdesk.functions.times import from_micros, to_micros
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import CALLS, declared_schema
+from afterdesk.session import session_with
 from afterdesk.sinks.stored import AppendTable, KeyedTable
 from afterdesk.streaming.monitor import (
     DEFAULT_DELIVERIES,
@@ -29,6 +30,15 @@ _WINDOWS_SCHEMA = (
     "cancelled_calls bigint"
 )
 
+# A catch-up is a single micro-batch, and the next one opens the state stores anew.
+_CATCH_UP_DEFAULTS = {
+    # An empty micro-batch would only evict old state, which the next delivery does anyway.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Each store is saved whole and closed, so it is neither left open nor rebuilt from its log.
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
+
 
 def _event_time(column: str) -> Column:
     """Watermarks take only instants, so the wall-clock time is read as UTC."""
@@ -53,6 +63,7 @@ class CancelledCallMonitor(Monitor):
         lateness_hours: int = DEFAULT_LATENESS_HOURS,
     ):
         super().__init__(inbox, folder, rules)
+        self.spark = session_with(self.spark, _CATCH_UP_DEFAULTS)
         self.lateness_hours = lateness_hours
         self.set_aside = AppendTable(folder / "calls_set_aside", declared_schema(CALLS))
         self.admitted = AppendTable(folder / "admitted_calls", declared_schema(CALLS))

@@ -8,6 +8,7 @@ import pytest
 
 from afterdesk import jobs
 from afterdesk.rules import ACTIVE, BLOCKED, NO_CASE, NO_SMS, NOT_FRAUD, VALID_CARD, WARM_CARD
+from afterdesk.session import apply_defaults
 from afterdesk.streaming.callbacks import OpenCallbackMonitor
 from afterdesk.streaming.cancellations import CancelledCallMonitor
 from afterdesk.streaming.first_calls import FirstCallMonitor
@@ -144,6 +145,24 @@ def test_a_call_dated_far_ahead_does_not_make_others_late(folder):
     assert tuples_of(monitor.set_aside.read(), "phone") == [("3",)]
 
 
+def test_window_state_is_saved_once_per_delivery_and_closed(spark, folder):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    stores_of_other_jobs = set(local.glob("StateStoreId*"))
+    settings = apply_defaults(spark).conf.getAll
+    monitor = CancelledCallMonitor(folder / "inbox", folder, lateness_hours=24)
+    days = ["2023-03-01", "2023-03-10", "2023-03-20"]
+    for day in days:
+        deliver(monitor, day, call_attempts=[call(None, day), call("1", None)])
+
+    checkpoint = Path(folder.path, "_checkpoints", "aggregation")
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == len(days)
+    assert (checkpoint / f"state/0/0/{len(days)}.zip").exists()
+    assert set(local.glob("StateStoreId*")) <= stores_of_other_jobs
+    assert spark.conf.getAll == settings
+    remembered = spark.read.format("statestore").option("operatorId", 1).load(str(checkpoint))
+    assert tuples_of(remembered, "key.started_at") == [(at(day),) for day in days[1:]]
+
+
 def test_a_late_call_joins_two_sessions(folder):
     monitor = RedialMonitor(folder / "inbox", folder)
     apart = [call("1", "10:00", failed=1, cancelled=1), call("1", "10:30", failed=1)]
