stream_cancelled_call_windows: read each delivery once per step

Symptom: Delivered calls were read almost twice to admit them, and twice more to count them.
Evidence: Two writes started together on an unfilled cache, so both scanned the delivery. A second branch of the window query scanned all admitted calls only to feed the export watermark.
Fix: Write the set-aside rows first, which fills the cache. Put both watermarks on one scan, which needs Spark's shared-watermark mode in the monitor's own session. The watermark values are the same. Existing checkpoints still resume, by a branch that new folders never take and whose cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1778 -> 1593 s, shuffle 2.81 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.77 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14024 -> 4972 s, shuffle 16.98 -> 16.94 GB, spill 1.61 -> 1.12 GB, read 27.53 -> 22.74 GB, longest task 691 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2062 -> 1585 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 3.73 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,13 +1,12 @@
 """Agents who are hanging up on unanswered calls, in sliding windows."""
 
-from functools import partial
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterdesk import scratch
 from afterdesk.audits.calls import CALL_COLUMNS, exclude_phone_prefix, is_cancelled
-from afterdesk.concurrency import run_together
 from afterdesk.folders import Folder
 from afterdesk.functions.identifiers import strip_agent_prefix
 from afterdesk.functions.times import from_micros, to_micros
@@ -42,7 +41,7 @@ _CATCH_UP_DEFAULTS = {
 
 def _event_time(column: str) -> Column:
     """Watermarks take only instants, so the wall-clock time is read as UTC."""
-    return F.timestamp_micros(to_micros(F.col(column))).alias("event_time")
+    return F.timestamp_micros(to_micros(F.col(column)))
 
 
 class CancelledCallMonitor(Monitor):
@@ -64,6 +63,8 @@ class CancelledCallMonitor(Monitor):
     ):
         super().__init__(inbox, folder, rules)
         self.spark = session_with(self.spark, _CATCH_UP_DEFAULTS)
+        # One stream may have two watermarks only if all its operators share the slower one.
+        self.spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
         self.lateness_hours = lateness_hours
         self.set_aside = AppendTable(folder / "calls_set_aside", declared_schema(CALLS))
         self.admitted = AppendTable(folder / "admitted_calls", declared_schema(CALLS))
@@ -81,28 +82,37 @@ class CancelledCallMonitor(Monitor):
             .groupBy(*CALL_COLUMNS)
             .agg(F.min("src_order").alias("src_order"), F.max("exported_at").alias("exported_at"))
         )
-        run_together(
-            self.spark,
-            partial(self.admitted.append, batch_id, admitted),
-            partial(self.set_aside.append, batch_id, attempts.where(~in_time)),
-        )
+        # The first write fills the batch's cache. Side by side, both would read the exports.
+        self.set_aside.append(batch_id, attempts.where(~in_time))
+        self.admitted.append(batch_id, admitted)
+
+    def _sources_in_checkpoint(self) -> int:
+        """How many file sources the window query's last micro-batch had; 0 if there was none."""
+        offsets = self.folder / "_checkpoints/aggregation/offsets"
+        last = max(filter(str.isdigit, offsets.children()), key=int, default=None)
+        if last is None:
+            return 0
+        with closing(offsets.file_system().open((offsets / last).hadoop_path())) as entry:
+            return bytes(entry.readAllBytes()).count(b'"logOffset"')
 
     def _window_counts(self) -> DataFrame:
         admitted = self._stream_folder(self.admitted.folder, self.admitted.schema)
+        # A checkpoint that lists the source twice resumes only with both. The copy gives no rows.
+        if self._sources_in_checkpoint() == 2:
+            admitted = admitted.union(admitted.where(F.col("agent").isNull()))
         # A watermark drops rows exactly on it, whereas admission lets them in.
         delay = f"{self.lateness_hours} hours 1 second"
-        timed = admitted.select("*", _event_time("started_at")).withWatermark("event_time", delay)
-        # Spark follows the slowest watermark of a query. This branch gives no rows; it ties the
-        # watermark to the exports, so that one call dated far ahead cannot make the others late.
-        export_clock = (
-            admitted.select(_event_time("exported_at"))
+        # Spark follows the slowest watermark of a query. The first one ties it to the exports, so
+        # that one call dated far ahead cannot make the others late.
+        timed = (
+            admitted.withColumn("export_time", _event_time("exported_at"))
+            .withWatermark("export_time", delay)
+            .withColumn("event_time", _event_time("started_at"))
             .withWatermark("event_time", delay)
-            .where(F.col("event_time").isNull())
         )
         agent = strip_agent_prefix(F.col("agent"), self.rules.agent_prefix_width).alias("agent")
         return (
-            timed.unionByName(export_clock, allowMissingColumns=True)
-            .dropDuplicates([*CALL_COLUMNS, "event_time"])
+            timed.dropDuplicates([*CALL_COLUMNS, "event_time"])
             .groupBy(agent, F.window("event_time", WINDOW_LENGTH, WINDOW_SLIDE))
             .agg(
                 F.count("*").alias("calls"),

@@ -50,3 +50,15 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
 def total_metric(spark: SparkSession, metric: str, action: Callable[[], object]) -> int:
     """The sum of a stage metric, such as ``inputRecords``, over the jobs that ``action`` starts."""
     return sum(getattr(stage, metric)() for stage in stages_of(spark, action))
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows read while ``action`` runs, also by streams, which have job groups of their own."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage, rows = context.dagScheduler().nextStageId(), 0
+    action()
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first_stage, context.dagScheduler().nextStageId()):
+        with suppress(Py4JJavaError, UnknownException):
+            rows += context.statusStore().lastStageAttempt(stage).inputRecords()
+    return rows

@@ -18,6 +18,7 @@ from afterdesk.streaming.sla import SlaMonitor
 from afterdesk.streaming.statuses import StatusMismatchMonitor
 from afterdesk.streaming.uploads import UploadLoader
 from tests.support.faults import stopped_at
+from tests.support.sessions import rows_read
 from tests.support.tables import arrow_table, assert_same_rows, at, rows_of, stated_rows, tuples_of
 
 
@@ -163,6 +164,29 @@ def test_window_state_is_saved_once_per_delivery_and_closed(spark, folder):
     assert tuples_of(remembered, "key.started_at") == [(at(day),) for day in days[1:]]
 
 
+def test_calls_are_read_once_to_admit_and_once_to_count_them(spark, folder):
+    monitor = CancelledCallMonitor(folder / "inbox", folder)
+    no_phone = call(None, "10:10", failed=1, cancelled=1)
+    odd = [no_phone, no_phone, no_phone | {"agent": None}, no_phone | {"started_at": None}]
+    attempts = [*odd, *(call(f"7{number}", "10:10") for number in range(1000))]
+    read = rows_read(spark, lambda: deliver(monitor, call_attempts=attempts))
+    assert len(attempts) <= read < 2.1 * len(attempts)
+    assert tuples_of(monitor.result()) == [("A", at(t), 1001, 1, 1) for t in ("09:30", "10:00")]
+    assert tuples_of(monitor.set_aside.read(), "started_at") == [(None,)]
+
+
+def test_a_window_checkpoint_with_two_sources_is_resumed(folder):
+    hung_up = call("1", "10:10", failed=1, cancelled=1)
+    earlier = CancelledCallMonitor(folder / "inbox", folder)
+    earlier._sources_in_checkpoint = lambda: 2
+    deliver(earlier, call_attempts=[hung_up])
+
+    restarted = CancelledCallMonitor(folder / "inbox", folder)
+    assert restarted._sources_in_checkpoint() == 2
+    windows = deliver(restarted, call_attempts=[hung_up, call("2", "10:10")])
+    assert tuples_of(windows, "calls", "cancelled_calls") == [(2, 1), (2, 1)]
+
+
 def test_a_late_call_joins_two_sessions(folder):
     monitor = RedialMonitor(folder / "inbox", folder)
     apart = [call("1", "10:00", failed=1, cancelled=1), call("1", "10:30", failed=1)]
