@@ -56,9 +56,15 @@ CALL_COLUMNS = ("phone", "agent", "started_at", "dialing", "failed", "cancelled"
 FIRST_CALL_DUTY = ("phone", "agent", "blocked_at", "call_deadline")
 CALLBACK_DUTY = ("phone", "handled_at", "closed_at", "promised_minute")
 
+# What a duty and a call must share. No callback slot crosses midnight, so the day is part of that,
+# which spreads a switchboard's calls over as many groups as there are days.
+_DAY = "_call_day"
+_FIRST_CALL_KEYS = ("phone", "agent")
+_CALLBACK_KEYS = ("phone", _DAY)
+
 
 class CallProfile(NamedTuple):
-    """What the checks need to know beforehand, as for ``Events``. Each finds out what is None."""
+    """What a check needs to know beforehand, as for ``Events``. It finds out what is None."""
 
     hot_keys: Sequence[int] | None = None
     days: Sequence[int] | None = None
@@ -169,7 +175,7 @@ def first_calls_made(
 ) -> DataFrame:
     """The operation and duty of each block whose own agent called its phone in time."""
     duties = due.select("operation_id", *FIRST_CALL_DUTY, *scope)
-    events = replace(call_events(calls, ["phone", "agent", *scope], rules), **profile._asdict())
+    events = replace(call_events(calls, [*_FIRST_CALL_KEYS, *scope], rules), **profile._asdict())
     start, end = F.col("blocked_at"), F.col("call_deadline")
     checked = first_event_within(duties.where(start <= end), events, start, end, "called_at")
     return checked.where(F.col("called_at").isNotNull())
@@ -183,11 +189,14 @@ def callbacks_made(
     profile: CallProfile = CallProfile(),
 ) -> DataFrame:
     """The operation and duty of each promise that any agent kept, once per day on which it was."""
-    events = replace(call_events(calls, ["phone", *scope], rules), **profile._asdict())
+    calls = calls.withColumn(_DAY, day_number(F.col("started_at")))
+    events = replace(call_events(calls, [*_CALLBACK_KEYS, *scope], rules), **profile._asdict())
     duties = promises.select("operation_id", *CALLBACK_DUTY, *scope)
+    start, end = F.col("slot_start"), F.col("slot_end")
     slots = callback_slots(duties, events, rules.tolerance_minutes)
-    checked = first_event_within(slots, events, F.col("slot_start"), F.col("slot_end"), "called_at")
-    return checked.where(F.col("called_at").isNotNull()).drop("slot_start", "slot_end")
+    slots = slots.withColumn(_DAY, day_number(start))
+    checked = first_event_within(slots, events, start, end, "called_at")
+    return checked.where(F.col("called_at").isNotNull()).drop(_DAY, "slot_start", "slot_end")
 
 
 def clearing_key(duty: Sequence[str], rules: Rules = DEFAULT_RULES) -> Column:
@@ -257,20 +266,29 @@ def cancelled_calls(calls: DataFrame) -> DataFrame:
 
 def _first_pass(
     blocks: DataFrame, calls: DataFrame, scope: Sequence[str]
-) -> tuple[DataFrame, CallProfile]:
-    """The cancelled calls and the profile for both other checks, from one scan of the calls."""
+) -> tuple[DataFrame, list[CallProfile]]:
+    """The cancelled calls and the first-call and callback profiles, from one scan of the calls.
+
+    Each check gets only its own hot keys, since having any costs it two more scans of its inputs.
+    """
     fraction, calendar = sample_fraction(calls.sparkSession), Observation()
     noted = scratch.materialize(
         calls.observe(calendar, F.collect_set(day_number(F.col("started_at"))).alias("days"))
         .withColumn("_sampled", F.rand(seed=0) < fraction)
         .where(F.col("_sampled") | is_cancelled())
     )
-    keys = ["phone", "agent", *scope]
-    sample = noted.where("_sampled").select(keys).union(
-        blocks.select(keys).sample(fraction, seed=0)
+    columns = ["phone", "agent", *scope]
+    call_day, block_day = day_number(F.col("started_at")), day_number(F.col("handled_at"))
+    sample = scratch.materialize(
+        noted.where("_sampled")
+        .select(*columns, call_day.alias(_DAY))
+        .union(blocks.select(*columns, block_day).sample(fraction, seed=0))
     )
-    hot_keys = hot_keys_in_sample(sample, keys, ["phone", *scope])
-    return cancelled_calls(noted.drop("_sampled")), CallProfile(hot_keys, calendar.get["days"])
+    profiles = [
+        CallProfile(hot_keys_in_sample(sample, [*keys, *scope]), calendar.get["days"])
+        for keys in (_FIRST_CALL_KEYS, _CALLBACK_KEYS)
+    ]
+    return cancelled_calls(noted.drop("_sampled")), profiles
 
 
 def audit(
@@ -279,10 +297,10 @@ def audit(
     """Run the call audit on raw blocks and calls. Findings keep all columns of their source."""
     check_inputs(blocks, calls)
     blocks, calls = clean_blocks(blocks, rules), clean_calls(calls, rules)
-    cancelled, profile = _first_pass(blocks, calls, scope)
+    cancelled, (first_call_profile, callback_profile) = _first_pass(blocks, calls, scope)
     return {
-        "missing_first_call": missing_first_calls(blocks, calls, rules, scope, profile),
-        "missing_callback": missing_callbacks(blocks, calls, rules, scope, profile),
+        "missing_first_call": missing_first_calls(blocks, calls, rules, scope, first_call_profile),
+        "missing_callback": missing_callbacks(blocks, calls, rules, scope, callback_profile),
         "sla_breach": sla_breaches(blocks, rules),
         "cancelled_call": cancelled,
     }

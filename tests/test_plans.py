@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from afterdesk import jobs
 from afterdesk.audits.catalog import all_findings
 from afterdesk.operators.joins import flag_match, with_match, without_match
-from afterdesk.operators.running import running_count
+from afterdesk.operators.running import HOT_KEY_ROWS_SETTING, running_count
 from afterdesk.operators.temporal import Events, as_of_join
 from afterdesk.schemas import BLOCKS, CALLS, DAILY_EXPORTS
 from afterdesk.session import apply_defaults
 from afterdesk.sources.ledger import pending_batches
 from afterdesk.sources.tables import read_table
 from tests.support.sessions import crowded_session, stages_of, total_metric
-from tests.support.tables import write_tables
+from tests.support.tables import at, tuples_of, write_tables
 
 
 def plan_of(frame):
@@ -47,6 +47,39 @@ def test_the_call_audit_reads_at_most_four_times_its_input(spark, sample_dir):
     assert rows <= read <= 4 * rows
 
 
+@pytest.mark.parametrize(
+    ("days", "agents", "scans"), [(20, 20, 3), (1, 20, 5), (20, 1, 5)], ids=["none", "day", "agent"]
+)
+def test_a_check_rescans_the_calls_only_for_its_own_hot_key(session, tmp_path, days, agents, scans):
+    session.conf.set(HOT_KEY_ROWS_SETTING, "1000")
+    attempts = [
+        {"phone": "1", "agent": f"101 {n % agents}", "started_at": at(f"2023-03-{10 + n % days}")}
+        for n in range(4000)
+    ]
+    both_duties = {"fraud_status": "L", "comment": "Перезвонить в 14:30"}
+    data_dir = write_tables(tmp_path, blocked_operations=[both_duties], call_attempts=attempts)
+    stages = stages_of(session, lambda: jobs.findings_workbook_export(session, data_dir))
+    # The stored slices of a hot key are read twice too, and here they hold all calls.
+    passes = scans + 2 * (1 in (days, agents))
+    assert sum(stage.inputRecords() for stage in stages) // len(attempts) == passes
+
+
+@pytest.mark.parametrize("phone", ["1", None])
+def test_callbacks_are_matched_day_by_day_up_to_midnight(spark, tmp_path, phone):
+    def promise(operation_id, clock, handled="10:00"):
+        times = {"handled_at": handled and at(handled), "closed_at": at("9999-01-01")}
+        comment = f"Перезвонить в {clock}"
+        return {"operation_id": operation_id, "phone": phone, "comment": comment, **times}
+
+    kept = [promise("last moment", "23:55"), promise("first moment", "00:05")]
+    broken = [*[promise("no wrap", "23:55", "2023-03-07")] * 2, promise(None, "23:55", None)]
+    times = [at("2023-03-06 23:59:59.999999"), at("2023-03-09"), None]
+    attempts = [{"phone": phone, "started_at": time} for time in times]
+    data_dir = write_tables(tmp_path, blocked_operations=kept + broken, call_attempts=attempts)
+    missing = tuples_of(jobs.missing_callbacks(spark, data_dir), "operation_id")
+    assert missing == [(None,), ("no wrap",), ("no wrap",)]
+
+
 def test_the_audits_stay_in_the_jvm_and_in_parallel(session, small_dir):
     tables = {name: read_table(session, small_dir, name) for name in DAILY_EXPORTS}
     unwanted = "Python|MapInArrow|Cartesian|NestedLoop|SinglePartition|Broadcast"
