@@ -12,7 +12,7 @@ from afterdesk.concurrency import run_together
 from afterdesk.folders import Folder
 from afterdesk.functions.times import minutes, moment
 from afterdesk.operators.joins import without_match
-from afterdesk.operators.temporal import first_event_within
+from afterdesk.operators.temporal import day_number, first_event_within
 from afterdesk.rules import DEFAULT_RULES, Rules
 from afterdesk.schemas import BLOCKS, CALLS, declared_schema
 from afterdesk.sinks.stored import AppendTable
@@ -28,7 +28,8 @@ _DUTY_SCHEMA = (
     "operation_id string, phone string, agent string, blocked_at timestamp_ntz, "
     "call_deadline timestamp_ntz"
 )
-_CALL_SCHEMA = "phone string, agent string, started_at timestamp_ntz"
+# Spark skips Parquet data by the number of a day, but not by a wall-clock time.
+_CALL_SCHEMA = "phone string, agent string, started_at timestamp_ntz, day int"
 
 
 class FirstCallMonitor(Monitor):
@@ -65,30 +66,46 @@ class FirstCallMonitor(Monitor):
     def _merge(self, batch_id: int, blocks: DataFrame, attempts: DataFrame) -> None:
         block_in_time = arrived_in_time("blocked_at", self.lateness_hours)
         call_in_time = arrived_in_time("started_at", self.lateness_hours)
-        new_calls = calls.clean_calls(attempts.where(call_in_time), self.rules)
+        new_calls = calls.clean_calls(attempts.where(call_in_time), self.rules).select(
+            "phone", "agent", "started_at", day_number(F.col("started_at")).alias("day")
+        )
         new_blocks = calls.clean_blocks(blocks.where(block_in_time), self.rules)
+        waiting = self._waiting(self.uncalled.last_batch_id(before=batch_id))
         duties = (
             calls.first_call_required(new_blocks, self.rules)
             .where(F.col("call_deadline").isNotNull())
-            .select(*_DUTY)
-            .unionByName(self._waiting(self.uncalled.last_batch_id(before=batch_id)))
+            .select(*_DUTY, F.col("blocked_at").alias("new_block_at"))
+            .unionByName(waiting, allowMissingColumns=True)
         )
-        (earliest_block,), (latest_export,), *_ = run_together(
+        # The first write fills the batch's cache. Side by side, each job would read the exports.
+        self.calls.append(batch_id, new_calls)
+        (earliest_block, earliest_new_block), (latest_export,), *_ = run_together(
             self.spark,
-            duties.agg(F.min("blocked_at")).first,
+            duties.agg(F.min("blocked_at"), F.min("new_block_at")).first,
             attempts.agg(F.max("exported_at")).first,
-            partial(self.calls.append, batch_id, new_calls),
             partial(self.blocks_set_aside.append, batch_id, blocks.where(~block_in_time)),
             partial(self.calls_set_aside.append, batch_id, attempts.where(~call_in_time)),
         )
-        judged = self._judge(duties, earliest_block, latest_export)
+        # Waiting blocks were judged by the earlier calls already, so only new ones reach back.
+        candidates = new_calls.unionByName(self._earlier_calls(batch_id, earliest_new_block))
+        judged = self._judge(duties.select(*_DUTY), candidates, earliest_block, latest_export)
         self._alert(2 * batch_id, self.uncalled.append(batch_id, judged).where("overdue"))
 
+    def _earlier_calls(self, batch_id: int, since: datetime | None) -> DataFrame:
+        """The calls of earlier batches from ``since`` on, also those stored without a ``day``."""
+        day, start = F.col("day"), moment(since)
+        in_reach = self.calls.read(before=batch_id).where(day.isNull() | (day >= day_number(start)))
+        return in_reach.where(F.col("started_at") >= start)
+
     def _judge(
-        self, duties: DataFrame, earliest_block: datetime | None, latest_export: datetime | None
+        self,
+        duties: DataFrame,
+        candidates: DataFrame,
+        earliest_block: datetime | None,
+        latest_export: datetime | None,
     ) -> DataFrame:
         """The duties without a call; ``overdue`` if any call still to come would be set aside."""
-        recent = self.calls.read().where(F.col("started_at") >= moment(earliest_block))
+        recent = candidates.where(F.col("started_at") >= moment(earliest_block))
         events = calls.call_events(recent, ["phone", "agent"], self.rules)
         deadline = F.col("call_deadline")
         overdue = deadline + minutes(60 * self.lateness_hours) < moment(latest_export)

@@ -9,6 +9,7 @@ import pytest
 from afterdesk import jobs
 from afterdesk.rules import ACTIVE, BLOCKED, NO_CASE, NO_SMS, NOT_FRAUD, VALID_CARD, WARM_CARD
 from afterdesk.session import apply_defaults
+from afterdesk.sinks.stored import AppendTable
 from afterdesk.streaming.callbacks import OpenCallbackMonitor
 from afterdesk.streaming.cancellations import CancelledCallMonitor
 from afterdesk.streaming.first_calls import FirstCallMonitor
@@ -105,6 +106,39 @@ def test_a_first_call_alert_waits_for_late_exports(folder):
     assert deliver(monitor, "2023-04-01", call_attempts=[call("z", None)]).count() == 2
 
 
+def duty(operation_id, phone, **others):
+    identity = {"operation_id": operation_id, "phone": phone, "agent": "A", "fraud_status": "L"}
+    return {**identity, "blocked_at": at("10:00"), "handled_at": at("10:30"), **others}
+
+
+def test_first_calls_are_read_once_and_old_ones_not_again(spark, folder):
+    monitor = FirstCallMonitor(folder / "inbox", folder)
+    old = [call(f"7{number}", "2023-01-01") for number in range(1000)]
+    long_wait = duty("long wait", "1", blocked_at=at("2023-01-01"))
+    january = {"blocked_operations": [long_wait], "call_attempts": old}
+    march = {"blocked_operations": [duty("new", "70")], "call_attempts": [call("1", "09:00")]}
+    assert 1000 <= rows_read(spark, lambda: deliver(monitor, "2023-01-02", **january)) < 1100
+    assert rows_read(spark, lambda: deliver(monitor, **march)) < 100
+    assert tuples_of(monitor.finish(), "operation_id") == [("new",)]
+
+
+@pytest.mark.parametrize("stored_with_day", [True, False])
+def test_a_first_call_may_arrive_before_its_block(spark, folder, stored_with_day):
+    monitor = FirstCallMonitor(folder / "inbox", folder)
+    attempts = [call("1", "10:00"), call(None, "11:00", agent=None), call("", "09:59:59")]
+    if not stored_with_day:
+        schema = "phone string, agent string, started_at timestamp_ntz"
+        rows = [(row["phone"], row["agent"] and "A", row["started_at"]) for row in attempts]
+        AppendTable(monitor.calls.folder, schema).append(0, spark.createDataFrame(rows, schema))
+    deliver(monitor, call_attempts=attempts)
+
+    restarted = FirstCallMonitor(folder / "inbox", folder)
+    called = [duty("op", "1"), duty("op", None, agent=None)]
+    uncalled = [duty("op", ""), duty(None, None), duty(None, None)]
+    deliver(restarted, "2023-03-12", blocked_operations=called + uncalled)
+    assert tuples_of(restarted.finish(), "operation_id", "phone") == [(None, None), ("op", "")]
+
+
 def test_a_callback_may_arrive_before_or_after_its_promise(folder):
     def promise(phone):
         identity = {"operation_id": phone, "phone": phone}
